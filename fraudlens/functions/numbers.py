@@ -1,5 +1,6 @@
 """Binning of numbers."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -7,13 +8,24 @@ from pyspark.sql import functions as F
 
 
 def bin_number(name: str, edges: Sequence[float]) -> Column:
-    """How many of the ascending ``edges`` lie strictly below a column's value, by binary search."""
+    """How many of the ascending ``edges`` lie strictly below a column's value."""
+    return F.expr(_search(name, edges, [str(number) for number in range(len(edges) + 1)]))
 
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        within = f"`{name}` <= double('{float(edges[middle])!r}')"
-        return f"if({within}, {search(low, middle)}, {search(middle + 1, high)})"
 
-    return F.expr(search(0, len(edges)))
+def bin_value(name: str, edges: Sequence[float], values: Sequence[float]) -> Column:
+    """The one of ``values`` that stands at the column's :func:`bin_number`."""
+    return F.expr(_search(name, edges, [_literal(value) for value in values]))
+
+
+def _search(name: str, edges: Sequence[float], results: list[str]) -> str:
+    """A binary search, written out as nested conditions."""
+    if not len(edges):
+        return results[0]
+    middle = len(edges) // 2
+    lower = _search(name, edges[:middle], results[: middle + 1])
+    upper = _search(name, edges[middle + 1 :], results[middle + 1 :])
+    return f"if(`{name}` <= {_literal(edges[middle])}, {lower}, {upper})"
+
+
+def _literal(number: float) -> str:
+    return f"{float(number)!r}D" if math.isfinite(number) else f"double('{number}')"

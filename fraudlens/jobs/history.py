@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import DateType, StructType
 
 from fraudlens.errors import StorageError
 from fraudlens.functions.payments import finite_sum
@@ -22,27 +22,37 @@ from fraudlens.sources.history import SAME_MESSAGE, DatedArchive
 from fraudlens.workspace import cut_lineage
 
 
-def compact_history(history: DataFrame, path: str) -> DataFrame:
-    """Rewrite a history into few large files per ``event_date``, and return the new table.
+class CompactHistory:
+    """A history stored in few large files per ``event_date``, each in time order."""
 
-    Rebalancing splits busy dates and combines quiet ones, so files come out evenly sized. The
-    result becomes visible only if it has as many rows as the source. A rerun replaces the dates
-    that it covers.
-    """
-    expected = history.count()
-
-    def check_size(written: DataFrame) -> None:
-        if (found := written.count()) != expected:
-            raise StorageError(f"compaction wrote {found} rows instead of {expected}")
-
-    table = BatchTable(history.sparkSession, path, record(history.schema, event_date=DateType()))
-    laid_out = (
-        history.select("*", event_date())
-        .hint("rebalance", "event_date")
-        .sortWithinPartitions("event_date", EVENT_TIME)
-    )
-    table.write(laid_out, partition_by=["event_date"], audit=check_size)
-    return table.current_partitions("event_date")
+    def __init__(
+        self, spark: SparkSession, path: str, columns: StructType = HISTORY_SCHEMA
+    ) -> None:
+        self._table = BatchTable(spark, path, record(columns, event_date=DateType()))
+
+    def rewrite(self, history: DataFrame) -> str:
+        """Store the dates of ``history``, replacing earlier copies, and return their folder.
+
+        Rebalancing splits busy dates and combines quiet ones, so files come out evenly sized.
+        The result becomes visible only if it has as many rows as the source.
+        """
+        expected = history.count()
+
+        def check_size(written: DataFrame) -> None:
+            if (found := written.count()) != expected:
+                raise StorageError(f"compaction wrote {found} rows instead of {expected}")
+
+        laid_out = (
+            history.withColumn("event_date", event_date())
+            .hint("rebalance", "event_date")
+            .sortWithinPartitions("event_date", EVENT_TIME)
+        )
+        self._table.write(laid_out, partition_by=["event_date"], audit=check_size)
+        return self._table.folder(self._table.last_batch())
+
+    def read(self) -> DataFrame:
+        """The newest copy of every date."""
+        return self._table.current_partitions("event_date")
 
 
 def replay_dead_letters(dead_letters: DataFrame, archive: DatedArchive, rest_path: str) -> None:

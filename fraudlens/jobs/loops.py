@@ -35,13 +35,13 @@ def cold_start(
     No counter is consulted, so ``alert`` is the stored model's own prediction.
     """
     spark = messages.sparkSession
-    ingest = Ingest(spark, f"{folder}/ingest").run(messages, drain=True)
+    history = Ingest(spark, f"{folder}/ingest").run(messages, drain=True).history()
     registry = ModelRegistry(spark, f"{folder}/registry")
-    retrain(spark, ingest.path("history"), registry, params)
+    retrain(history, registry, params)
     model = registry.load()
     return model.apply(valid_requests(requests)).withColumns(
         {
-            "archived_rows": F.lit(ingest.history().count()).cast("bigint"),
+            "archived_rows": F.lit(history.count()).cast("bigint"),
             "usable_rows": F.lit(model.run.usable_rows).cast("bigint"),
             "alert": predicts_fraud(),
         }

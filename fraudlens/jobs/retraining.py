@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
@@ -12,9 +12,8 @@ from fraudlens.functions.rules import predicts_fraud
 from fraudlens.ml.examples import usable
 from fraudlens.ml.registry import ModelRegistry
 from fraudlens.ml.training import train_and_test
-from fraudlens.schema import DOUBLE, INT, LONG, TRAINING_COLUMNS, record
+from fraudlens.schema import DOUBLE, INT, LONG, record
 from fraudlens.session import side_by_side, small_frame
-from fraudlens.sources.history import read_history
 
 logger = logging.getLogger(__name__)
 
@@ -28,8 +27,7 @@ _ROLLOVER_SCHEMA = record(
 
 
 def retrain(
-    spark: SparkSession,
-    history_path: str,
+    history: DataFrame,
     registry: ModelRegistry,
     params: ForestParams = DEFAULT_FOREST,
     name: str = MODEL_NAME,
@@ -38,8 +36,7 @@ def retrain(
 
     Returns the run's record as it was logged.
     """
-    columns = list(dict.fromkeys((*TRAINING_COLUMNS, *params.features)))
-    run = train_and_test(read_history(spark, history_path, columns), params)
+    run = train_and_test(history, params)
     version = registry.register(run, name)
     logger.info("registered %s version %d with PR-AUC %.4f", name, version, run.pr_auc)
     is_new = (F.col("model_name") == name) & (F.col("model_version") == version)

@@ -20,13 +20,15 @@ from fraudlens.ml.examples import (
     usable,
     with_class_weight,
 )
+from fraudlens.ml.forest import Forest
+from fraudlens.ml.inspection import areas
 from fraudlens.ml.metrics import pr_auc
 from fraudlens.ml.registry import ModelRegistry, run_record
 from fraudlens.ml.training import fit_forest
 from fraudlens.operators.trailing import with_recent_distinct
 from fraudlens.schema import DOUBLE, EVENT_TIME, INT, LABEL, LONG, TIMESTAMP, record
 from fraudlens.session import side_by_side, small_frame
-from fraudlens.workspace import cut_and_measure, cut_lineage
+from fraudlens.workspace import cut_and_measure, cut_lineage, new_folder
 
 _SEARCH_SCHEMA = record(
     num_trees=INT,
@@ -52,7 +54,9 @@ def grid_search(
 ) -> DataFrame:
     """Cross-validate each forest shape on the same folds and log it as a run.
 
-    ``best`` marks the highest mean PR-AUC; ties go to fewer trees, then to less depth.
+    Only the largest shape is grown for each fold; the others are the parts of it that their own
+    training would have given. ``best`` marks the highest mean PR-AUC; ties go to fewer trees,
+    then to less depth.
     """
     spark, started_at = history.sparkSession, datetime.now(UTC)
     rows = usable(history).select(*params.features, LABEL)
@@ -62,15 +66,16 @@ def grid_search(
         for trees, depth in product(sorted(tree_counts), sorted(depths))
     ]
 
-    def held_out_area(trial: tuple[ForestParams, int]) -> float:
-        shape, fold = trial
+    def held_out_areas(fold: int) -> list[float]:
         held_out = F.col("fold") == fold
-        return pr_auc(fit_forest(dealt.where(~held_out), shape).apply(dealt.where(held_out)))
-
-    trials = list(product(reversed(shapes), range(folds)))
-    measured = dict(zip(trials, side_by_side(spark, held_out_area, trials)))
-    areas = {shape: [measured[shape, fold] for fold in range(folds)] for shape in shapes}
-    means = {shape: fmean(values) for shape, values in areas.items()}
+        fitted = fit_forest(dealt.where(~held_out), shapes[-1])
+        largest = Forest.from_nodes(fitted.save(spark, new_folder(spark, "fold")), params.features)
+        forests = dict(enumerate(largest.cut_down(s.num_trees, s.max_depth) for s in shapes))
+        found = dict(areas(dealt.where(held_out), forests).select("run_id", "pr_auc").collect())
+        return [found.get(number, 0.0) for number in forests]
+
+    by_shape = dict(zip(shapes, zip(*side_by_side(spark, held_out_areas, range(folds)))))
+    means = {shape: fmean(values) for shape, values in by_shape.items()}
     registry.log(*(run_record(shape, started_at, means[shape], "grid_search") for shape in shapes))
     summary = [
         {
@@ -78,8 +83,8 @@ def grid_search(
             "max_depth": shape.max_depth,
             "usable_rows": total,
             "mean_pr_auc": means[shape],
-            "min_pr_auc": min(areas[shape]),
-            "max_pr_auc": max(areas[shape]),
+            "min_pr_auc": min(by_shape[shape]),
+            "max_pr_auc": max(by_shape[shape]),
             "best": shape == max(shapes, key=means.get),
         }
         for shape in shapes

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType
 from fraudlens.errors import NoModelError
 from fraudlens.functions.numbers import bin_number
 from fraudlens.functions.payments import all_present
+from fraudlens.functions.rules import FRAUD_CUTOFF
 from fraudlens.schema import DOUBLE, FEATURES, INT, LONG, record
 from fraudlens.session import small_frame
 
@@ -78,6 +79,27 @@ class Forest:
             for number, name in enumerate(self.features)
         }
 
+    def cut_down(self, num_trees: int, max_depth: int) -> "Forest":
+        """The smaller forest that the same training would have given.
+
+        Trees are independent and grown greedily from the root, so it consists of the first
+        trees, cut off at the depth. As in MLlib, two sibling leaves that predict the same label
+        are then merged.
+        """
+        roots, tested = self.roots[:num_trees], np.full_like(self.tested, -1)
+        splits_by_level, nodes = [], roots
+        for _ in range(max_depth):
+            splits = nodes[self.tested[nodes] >= 0]
+            splits_by_level.append(splits)
+            nodes = np.concatenate([self.left[splits], self.right[splits]])
+        says_fraud = self.fraud_share > FRAUD_CUTOFF
+        for splits in reversed(splits_by_level):
+            left, right = self.left[splits], self.right[splits]
+            branches = (tested[left] >= 0) | (tested[right] >= 0)
+            kept = splits[branches | (says_fraud[left] != says_fraud[right])]
+            tested[kept] = self.tested[kept]
+        return replace(self, roots=roots, tested=tested)
+
     def apply(self, rows: DataFrame, name: str = "score", max_cells: int = MAX_CELLS) -> DataFrame:
         """Add the score of each row of a table or stream; null if a feature is null.
 

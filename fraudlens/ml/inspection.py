@@ -1,21 +1,22 @@
 """Looking into registered models, and comparing them."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.numbers import bin_number
+from fraudlens.functions.numbers import bin_value
 from fraudlens.functions.rules import predicts_fraud
 from fraudlens.ml.forest import Forest
 from fraudlens.ml.metrics import curve_area, curve_points, squared_error
-from fraudlens.ml.registry import Model, ModelRegistry
+from fraudlens.ml.registry import ModelRegistry
 from fraudlens.schema import DOUBLE, LABEL, LONG, record
 from fraudlens.session import small_frame
 from fraudlens.workspace import cut_and_measure
 
-_MODELS_PER_SCAN = 8
+_FORESTS_PER_SCAN = 8
 _AREA_SCHEMA = record(run_id=LONG, usable_rows=LONG, frauds=LONG, pr_auc=DOUBLE)
 
 
@@ -28,25 +29,34 @@ def version_flips(rows: DataFrame, previous: Forest, current: Forest) -> DataFra
     return flipped.withColumn("change", change)
 
 
-def area_by_version(rows: DataFrame, registry: ModelRegistry) -> DataFrame:
-    """Measure every registered model on the same usable rows, beside what its run logged."""
+def areas(rows: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
+    """Measure several forests, each named by a ``run_id``, on the same usable rows.
+
+    Up to eight of them share one scan of the rows.
+    """
 
-    def measure(group: Sequence[Model]) -> DataFrame:
-        names, scored = [str(model.run.run_id) for model in group], rows
-        for model, name in zip(group, names):
-            scored = model.forest.apply(scored, name)
-        points = curve_points(scored.unpivot(LABEL, names, "run_id", "score"), ["run_id"])
-        return curve_area(points, ["run_id"]).withColumn("run_id", F.col("run_id").cast(LONG))
+    def measure(run_ids: Sequence[int]) -> DataFrame:
+        scored = rows
+        for run_id in run_ids:
+            scored = forests[run_id].apply(scored, str(run_id))
+        tall = scored.unpivot(LABEL, [str(run_id) for run_id in run_ids], "run_id", "score")
+        numbered = tall.withColumn("run_id", F.col("run_id").cast(LONG))
+        return curve_area(curve_points(numbered, ["run_id"]), ["run_id"])
 
-    models = registry.load_all()
-    groups = [models[at : at + _MODELS_PER_SCAN] for at in range(0, len(models), _MODELS_PER_SCAN)]
+    ids = list(forests)
+    groups = [ids[at : at + _FORESTS_PER_SCAN] for at in range(0, len(ids), _FORESTS_PER_SCAN)]
     nothing = small_frame(rows.sparkSession, [], _AREA_SCHEMA)
+    return reduce(DataFrame.unionByName, map(measure, groups), nothing)
+
+
+def area_by_version(rows: DataFrame, registry: ModelRegistry) -> DataFrame:
+    """Measure every registered model on the same usable rows, beside what its run logged."""
+    measured = areas(rows, {model.run.run_id: model.forest for model in registry.load_all()})
     return (
-        registry.runs()
-        .where(F.isnotnull("model_version"))
+        registry.registered()
         .withColumnRenamed("pr_auc", "logged_pr_auc")
         .select("run_id", "model_name", "model_version", "num_trees", "max_depth", "logged_pr_auc")
-        .join(reduce(DataFrame.unionByName, map(measure, groups), nothing), "run_id", "left")
+        .join(measured, "run_id", "left")
         .fillna(0, ["usable_rows", "frauds", "pr_auc"])
         .drop("run_id")
     )
@@ -62,8 +72,7 @@ def permutation_importance(rows: DataFrame, forest: Forest) -> DataFrame:
     """
 
     def upper_edge(name: str) -> Column:
-        edges = forest.edges[name].tolist()
-        return F.lit([*edges, float("inf")])[bin_number(name, edges)].alias(name)
+        return bin_value(name, forest.edges[name], [*forest.edges[name], math.inf]).alias(name)
 
     counts = rows.groupBy(*map(upper_edge, forest.features), LABEL).count()
     cells, total = cut_and_measure(forest.apply(counts, "base_score"), F.col("count"))

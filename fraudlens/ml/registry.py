@@ -67,6 +67,10 @@ class ModelRegistry:
         """Every logged run, registered or not."""
         return self._read(self._runs_path, RUN_SCHEMA)
 
+    def registered(self) -> DataFrame:
+        """The runs that have a version."""
+        return self.runs().where(F.isnotnull("model_version"))
+
     def nodes(self) -> DataFrame:
         """The tree nodes of every saved forest."""
         return self._read(self._nodes_path, STORED_NODE_SCHEMA)
@@ -77,7 +81,7 @@ class ModelRegistry:
 
     def newest_runs(self, count: int, name: str = MODEL_NAME) -> list[Row]:
         """The records of a name's highest versions, newest first; there must be at least one."""
-        registered = self._registered().where(F.col("model_name") == name)
+        registered = self.registered().where(F.col("model_name") == name)
         if runs := registered.orderBy(F.desc("model_version")).take(count):
             return runs
         raise NoModelError(f"no version of {name} is registered in {self.folder}")
@@ -93,7 +97,7 @@ class ModelRegistry:
 
     def load_all(self) -> list[Model]:
         """Load every registered version of every name."""
-        return side_by_side(self.spark, self.model_of, self._registered().collect())
+        return side_by_side(self.spark, self.model_of, self.registered().collect())
 
     def model_of(self, run: Row) -> Model:
         """Load the forest of a run record."""
@@ -132,9 +136,6 @@ class ModelRegistry:
         new_nodes.write.mode("append").parquet(self._nodes_path)
         runs.join(self.runs(), "run_id", "left_anti").write.mode("append").parquet(self._runs_path)
 
-    def _registered(self) -> DataFrame:
-        return self.runs().where(F.isnotnull("model_version"))
-
     def _read(self, path: str, schema: StructType) -> DataFrame:
         if not Files(self.spark).exists(path):
             return small_frame(self.spark, [], schema)

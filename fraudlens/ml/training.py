@@ -23,9 +23,10 @@ from fraudlens.workspace import cut_and_measure
 
 logger = logging.getLogger(__name__)
 
-# Every task of a fit sends a histogram per open tree node, so tasks should not be tiny. They
-# also cache their rows with a weight per tree, so they should not be huge.
-_ROWS_PER_FIT_TASK = (10_000, 1_000_000)
+BUNDLE_FROM_ROWS = 500_000
+
+# Every task of a fit sends a histogram per open tree node, so tasks should not be tiny.
+_MIN_ROWS_PER_TASK = 10_000
 # Declaring two classes saves MLlib a scan, and keeps both in a model that saw only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -70,34 +71,42 @@ class TrainingRun:
 
 
 def fit_forest(
-    rows: DataFrame, params: ForestParams = DEFAULT_FOREST, weight: str | None = None
+    rows: DataFrame,
+    params: ForestParams = DEFAULT_FOREST,
+    weight: str | None = None,
+    bundle_from: int = BUNDLE_FROM_ROWS,
 ) -> FittedForest:
     """Fit a random forest on usable rows, optionally weighted by a column.
 
-    MLlib draws its bootstrap samples by row position. The rows are therefore spread evenly and
-    sorted in each task, so that a partition rebuilt after an executor's loss draws the same.
+    MLlib caches every row with a weight per tree and rereads them all at each tree level. From
+    ``bundle_from`` rows on, like rows are therefore merged into weighted bundles first, which
+    takes two scans and makes the rest independent of the number of rows. Every row still
+    counts; the one difference is that the bootstrap draws bundles instead of single rows.
     """
     total = rows.count()
     if not total:
         raise NoTrainingDataError("no usable payment to train on: is the history labelled?")
-    least, most = _ROWS_PER_FIT_TASK
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(math.ceil(total / most), min(cores, math.ceil(total / least)))
-
-    weights = [weight] if weight else []
-    label = F.col(LABEL).alias(LABEL, metadata=_TWO_CLASSES)
-    inputs = rows.select(*params.features, label, *weights)
-    assembler = VectorAssembler(inputCols=list(params.features), outputCol="features")
-    examples = assembler.transform(inputs.repartition(tasks).sortWithinPartitions(*inputs.columns))
+    spark, own_weight = rows.sparkSession, F.col(weight) if weight else F.lit(1.0)
     classifier = RandomForestClassifier(
-        labelCol=LABEL, numTrees=params.num_trees, maxDepth=params.max_depth, seed=params.seed
+        labelCol=LABEL,
+        weightCol="weight",
+        numTrees=params.num_trees,
+        maxDepth=params.max_depth,
+        seed=params.seed,
     )
-    if weight:
-        classifier.setWeightCol(weight)
-    model = classifier.fit(examples)
+    inputs = rows.select(*params.features, LABEL, own_weight.alias("weight"))
+    if (size := math.ceil(total / bundle_from)) > 1:
+        bundles = bundled(inputs, params.features, classifier.getMaxBins(), size)
+        inputs, total = cut_and_measure(bundles.withColumn("weight", F.expr("weight * copies")))
+
+    # The bootstrap goes by row position, so a partition that is rebuilt must keep its order.
+    tasks = min(math.ceil(total / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    ordered = inputs.repartition(tasks).sortWithinPartitions(*inputs.columns)
+    assembler = VectorAssembler(inputCols=list(params.features), outputCol="features")
+    model = classifier.fit(assembler.transform(ordered.withMetadata(LABEL, _TWO_CLASSES)))
     # The training summary holds the whole session and would travel with every scoring task,
     # which fails once the session has been used with an Observation.
-    model._java_obj.setSummary(rows.sparkSession._jvm.scala.Option.empty())
+    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
     return FittedForest(PipelineModel([assembler, model]), params)
 
 

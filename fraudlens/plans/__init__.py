@@ -24,9 +24,10 @@ from fraudlens.plans import (
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All ready-made queries by name, grouped by subject."""
+    subjects = (ingest, history, counters, accounts, scoring, backtests, training, evaluation)
     return {
         name: member
-        for module in (ingest, history, counters, accounts, scoring, backtests, training, evaluation)
+        for module in subjects
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.jobs.history import Backfill, Relabelling, compact_history
+from fraudlens.jobs.history import Backfill, CompactHistory, Relabelling
 from fraudlens.operators.history import daily_totals, quality_profile
 from fraudlens.operators.messages import accepted_payments
 from fraudlens.operators.requests import valid_requests
@@ -19,8 +19,9 @@ def history_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history as a compact table partitioned by date, and summarise each date."""
-    history = Catalog(spark, data_dir).history()
-    return daily_totals(compact_history(history, new_folder(spark, "compacted_history")))
+    compact = CompactHistory(spark, new_folder(spark, "compact_history"))
+    compact.rewrite(Catalog(spark, data_dir).history())
+    return daily_totals(compact.read())
 
 
 def history_backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,7 +62,7 @@ def nightly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly training job against a copy of the registry, and show its run record."""
     registry = ModelRegistry(spark, new_folder(spark, "registry"))
     registry.copy_from(ModelRegistry(spark, data_dir))
-    run = retrain(spark, Catalog(spark, data_dir).path("payment_history"), registry)
+    run = retrain(Catalog(spark, data_dir).history(TRAINING_COLUMNS), registry)
     sizes = ("usable_rows", "train_rows", "test_rows")
     return run.select("model_name", "model_version", "num_trees", "max_depth", *sizes, "pr_auc")
 

@@ -28,6 +28,8 @@ def read_history(
         history = spark.read.parquet(path)
     except (PySparkException, Py4JJavaError) as error:
         raise StorageError(f"cannot read the payment history at {path}") from error
+    if "attempt" in history.columns:
+        raise StorageError(f"{path} holds several writes of a table; name the folder of one")
     if missing := [name for name in columns if name not in history.columns]:
         raise StorageError(f"the payment history at {path} lacks {', '.join(missing)}")
     return history.select(*columns)
