@@ -34,7 +34,8 @@ _EPOCH_SECONDS_RANGE = "-62135596800 AND 9000000000000"
 
 
 def _number(token: str) -> str:
-    return f"""if({token} RLIKE r'{_NUMBER_TOKEN}', try_cast(btrim({token}, '"') AS DOUBLE), NULL)"""
+    unquoted = f"""btrim({token}, '"')"""
+    return f"if({token} RLIKE r'{_NUMBER_TOKEN}', try_cast({unquoted} AS DOUBLE), NULL)"
 
 
 def _integer(token: str, sql_type: str = "INT") -> str:

@@ -14,7 +14,8 @@ from fraudlens.operators.counters import (
     window_counts,
 )
 from fraudlens.schema import LONG, TIMESTAMP, record
-from fraudlens.sources.batch_table import BatchTable, write_version
+from fraudlens.sources.batch_table import write_version
+from fraudlens.sources.keyed_table import KeyedTable
 from fraudlens.workspace import cut_lineage
 
 
@@ -51,32 +52,23 @@ class WindowCountTable:
         self, spark: SparkSession, path: str, policy: CounterPolicy = DEFAULT_POLICY
     ) -> None:
         self.policy, self._keys = policy, [policy.key, "window_start"]
-        columns = record(window_start=TIMESTAMP, payments=LONG, added=LONG, increment=LONG)
-        self._table = BatchTable(spark, path, record(policy.key_schema, columns))
+        schema = record(policy.key_schema, window_start=TIMESTAMP, payments=LONG, added=LONG)
+        self._table = KeyedTable(spark, path, schema, self._keys)
 
     def add(self, payments: DataFrame, increment: int) -> None:
         """Add payments, however late, and write the windows that they change.
 
         Increments are numbered in the order in which they are added; a repeat does nothing.
         """
-        if self._table.has(increment):
-            return
-        self._table.require_in_order(increment)
-        counts = window_counts(payments, self.policy).withColumnRenamed("payments", "added")
-        stored = self._table.current(self._keys).select(*self._keys, "payments")
-        changed = counts.join(stored, self._keys, "left").withColumns(
-            {
-                "payments": F.zeroifnull("payments") + F.col("added"),
-                "increment": F.lit(increment).cast(LONG),
-            }
-        )
-        self._table.write(changed, increment)
+        counts = window_counts(payments, self.policy).withColumn("new", F.col("payments"))
+        sums = (F.sum("payments").alias("payments"), F.sum("new").alias("added"))
+        self._table.merge(counts, increment, lambda rows: rows.groupBy(*self._keys).agg(*sums))
 
     def counts(self) -> DataFrame:
         """All windows, with what the last increment ``added`` and the kind of ``change``."""
-        touched = F.col("increment") == F.lit(self._table.last_batch())
+        touched = F.col("changed_in") == F.lit(self._table.last_batch())
         change = F.when(F.col("added") == F.col("payments"), "inserted").otherwise("updated")
-        return self._table.current(self._keys).select(
+        return self._table.read().select(
             *self._keys,
             "payments",
             F.when(touched, F.col("added")).otherwise(0).alias("added"),

@@ -109,7 +109,7 @@ class Relabelling:
 
     def merge(self, history: DataFrame, reports: DataFrame) -> DataFrame:
         """Take in new reports, then store and return the history with its latest verdicts."""
-        known = self.verdicts.merge(reports, None, verdicts)
+        known = self.verdicts.write(verdicts(self.verdicts.latest().unionByName(reports)))
         return write_version(relabel(history, known), f"{self.folder}/history")
 
     def waiting(self, history: DataFrame) -> DataFrame:

@@ -9,9 +9,10 @@ from pyspark.sql.types import BooleanType
 
 from fraudlens.config import DEFAULT_FOREST, MODEL_NAME, ForestParams
 from fraudlens.functions.rules import predicts_fraud
-from fraudlens.ml.examples import usable
-from fraudlens.ml.registry import ModelRegistry
-from fraudlens.ml.training import train_and_test
+from fraudlens.ml.examples import TEST, TRAIN, side, usable
+from fraudlens.ml.metrics import curve_area, curve_points
+from fraudlens.ml.registry import ModelRegistry, new_run
+from fraudlens.ml.training import FittedForest, fit_forest, split_examples
 from fraudlens.schema import DOUBLE, INT, LONG, record
 from fraudlens.session import side_by_side, small_frame
 
@@ -36,15 +37,17 @@ def retrain(
 
     Returns the run's record as it was logged.
     """
-    run = train_and_test(history, params)
-    version = registry.register(run, name)
-    logger.info("registered %s version %d with PR-AUC %.4f", name, version, run.pr_auc)
-    is_new = (F.col("model_name") == name) & (F.col("model_version") == version)
-    return registry.runs().where(is_new)
+    run, fitted = _train_and_test(history, registry, params, name)
+    version = registry.register(run, fitted.nodes)
+    logger.info("registered %s version %d with PR-AUC %.4f", name, version, run["pr_auc"])
+    return registry.runs().where(F.col("run_id") == run["run_id"])
 
 
 def retrain_in_turn(
-    histories: Sequence[DataFrame], registry: ModelRegistry, params: ForestParams = DEFAULT_FOREST
+    histories: Sequence[DataFrame],
+    registry: ModelRegistry,
+    params: ForestParams = DEFAULT_FOREST,
+    name: str = MODEL_NAME,
 ) -> DataFrame:
     """Register one version per history, in order, as when catching up on missed nights.
 
@@ -52,17 +55,37 @@ def retrain_in_turn(
     on which it then predicts otherwise than it did before it was saved.
     """
     spark = registry.spark
-    runs = side_by_side(spark, lambda history: train_and_test(history, params), histories)
-    versions = [registry.register(run) for run in runs]
-    latest = registry.load().version
+    nights = side_by_side(
+        spark, lambda history: _train_and_test(history, registry, params, name), histories
+    )
+    versions = [registry.register(run, fitted.nodes) for run, fitted in nights]
+    latest = registry.newest_runs(1, name)[0].model_version
 
     def check(night: int) -> dict:
-        reloaded = registry.load(version=versions[night])
-        scored = reloaded.apply(runs[night].forest.apply(usable(histories[night]), "fitted"))
+        (_, fitted), reloaded = nights[night], registry.load(name, versions[night])
+        scored = reloaded.apply(fitted.apply_pipeline(usable(histories[night]), "fitted"))
         return {
             **reloaded.run.asDict(),
             "is_latest": reloaded.version == latest,
             "reload_mismatches": scored.where(predicts_fraud() != predicts_fraud("fitted")).count(),
         }
 
-    return small_frame(spark, side_by_side(spark, check, range(len(runs))), _ROLLOVER_SCHEMA)
+    return small_frame(spark, side_by_side(spark, check, range(len(nights))), _ROLLOVER_SCHEMA)
+
+
+def _train_and_test(
+    history: DataFrame, registry: ModelRegistry, params: ForestParams, name: str
+) -> tuple[dict, FittedForest]:
+    """Fit and save a forest on 70% of the usable history, and measure the saved one on the rest."""
+    run, examples = new_run(params, "nightly", name), split_examples(history, params)
+    total = examples.count()
+    logger.info("%d payments are usable for training", total)
+    fitted = fit_forest(side(examples, TRAIN), params, path=registry.pipeline_path(run["run_id"]))
+    test = curve_area(curve_points(fitted.forest.apply(side(examples, TEST)))).first()
+    measured = {
+        "usable_rows": total,
+        "train_rows": total - test.usable_rows,
+        "test_rows": test.usable_rows,
+        "pr_auc": test.pr_auc,
+    }
+    return {**run, **measured}, fitted

@@ -1,5 +1,7 @@
 """Deciding requests and archived payments, and storing the results."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -11,7 +13,13 @@ from fraudlens.ml.registry import Model
 from fraudlens.operators.counters import with_count_as_of
 from fraudlens.operators.decisions import as_records, decide
 from fraudlens.operators.messages import encode_events
-from fraudlens.operators.requests import check_requests, invalid, valid, valid_requests
+from fraudlens.operators.requests import (
+    arrival_span,
+    check_requests,
+    invalid,
+    valid,
+    valid_requests,
+)
 from fraudlens.schema import (
     DOUBLE,
     FEATURE_SCHEMA,
@@ -26,6 +34,7 @@ from fraudlens.schema import (
 from fraudlens.sources.batch_table import BatchTable, write_version
 from fraudlens.sources.counter_stores import Counters
 from fraudlens.sources.topics import FileTopic, Topic
+from fraudlens.workspace import cached
 
 DECISION_SCHEMA = record(
     record(request_id=LONG, received_at=TIMESTAMP),
@@ -40,11 +49,9 @@ DECISION_SCHEMA = record(
 )
 
 
-def assess(
-    requests: DataFrame, model: Model, counters: Counters, arrivals: tuple[int, int] | None = None
-) -> DataFrame:
+def assess(requests: DataFrame, model: Model, counters: Counters) -> DataFrame:
     """Keep the valid ones of raw requests, with their ``recent_count`` and ``score``."""
-    return model.apply(counters.attach(valid_requests(requests), arrivals))
+    return model.apply(counters.attach(valid_requests(requests)))
 
 
 class Scorer:
@@ -69,17 +76,17 @@ class Scorer:
         )
         self.events = events or FileTopic(spark, f"{folder}/events")
 
-    def score(
-        self, requests: DataFrame, batch: int, arrivals: tuple[int, int] | None = None
-    ) -> DataFrame:
+    def score(self, requests: DataFrame, batch: int) -> DataFrame:
         """Decide one numbered batch of raw requests and return its stored decision records.
 
         Repeating a batch only writes the outputs that it still lacks, so a request is never
         decided twice, not even by a newer model.
         """
-        self.invalid.write(invalid(check_requests(requests)), batch)
-        assessed = assess(requests, self.model, self.counters, arrivals)
-        records = self.decisions.write(as_records(decide(assessed, self.counters.policy)), batch)
+        with _checked_once(requests) as checked:
+            self.invalid.write(invalid(checked), batch)
+            counted = self.counters.attach(valid(checked), arrival_span(checked))
+            decided = decide(self.model.apply(counted), self.counters.policy)
+            records = self.decisions.write(as_records(decided), batch)
         echoed = records.select("*", "request.*")
         self.events.publish(encode_events(echoed, F.col("received_at")), batch)
         return records
@@ -90,11 +97,11 @@ def sort_requests(requests: DataFrame, folder: str) -> tuple[DataFrame, DataFram
 
     Invalid requests keep their body beside the features that could be read.
     """
-    checked = check_requests(requests)
-    return (
-        write_version(valid(checked), f"{folder}/valid"),
-        write_version(invalid(checked), f"{folder}/invalid"),
-    )
+    with _checked_once(requests) as checked:
+        return (
+            write_version(valid(checked), f"{folder}/valid"),
+            write_version(invalid(checked), f"{folder}/invalid"),
+        )
 
 
 def score_history(history: DataFrame, model: Model, folder: str) -> DataFrame:
@@ -115,5 +122,11 @@ def replay_decisions(
     return write_version(decided, f"{folder}/decisions")
 
 
+def _checked_once(requests: DataFrame) -> AbstractContextManager[DataFrame]:
+    """Cache checked requests for several outputs, without the bodies that none of them needs."""
+    needed_body = F.when(~F.col("valid"), F.col("body"))
+    return cached(check_requests(requests).withColumn("body", needed_body))
+
+
 def _predicted(payments: DataFrame, model: Model) -> DataFrame:
     return model.apply(payments.where(is_scorable())).withColumn("prediction", prediction())

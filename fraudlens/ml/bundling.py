@@ -1,0 +1,61 @@
+"""Pre-aggregation of training rows for a tree learner.
+
+A tree learner sees only the bin that each feature falls into. With a handful of features, a
+large history has the same combinations of bins over and over, and those rows can enter the fit
+as one row with a weight.
+"""
+
+from collections.abc import Sequence
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fraudlens.functions.numbers import bin_value
+
+_QUANTILES = 1024
+
+
+def bundled(rows: DataFrame, features: Sequence[str], bins: int, size: int) -> DataFrame:
+    """Merge rows that a tree learner with ``bins`` bins per feature cannot tell apart.
+
+    Returns the same columns and ``copies``, the rows that each bundle stands for: at most
+    ``size``, and in sum all of them. A feature with too many values is moved to the nearest of
+    ``bins`` quantiles. The learner splits halfway between values, so each of its thresholds
+    sends an original value the same way as the moved one.
+    """
+    shares = F.expr(f"array({', '.join(f'{share}D' for share in _midpoints(_QUANTILES))})")
+    quantiles = rows.agg(
+        *(
+            F.when(F.approx_count_distinct(name) > bins, F.percentile_approx(name, shares))
+            for name in features
+        )
+    ).first()
+    moved = {}
+    for name, found in zip(features, quantiles):
+        if found:
+            values = bin_centres(found, bins)
+            moved[name] = bin_value(name, [a / 2 + b / 2 for a, b in pairwise(values)], values)
+    cells = rows.withColumns(moved).groupBy(*rows.columns).count()
+    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(size))).alias("first")
+    copies = F.least(F.col("count") - F.col("first"), F.lit(size)).alias("copies")
+    return cells.select("*", firsts).select(*rows.columns, copies)
+
+
+def bin_centres(quantiles: Sequence[float], bins: int) -> list[float]:
+    """At most ``bins`` distinct values, taken at equal steps through ascending quantiles.
+
+    A value that most rows share would swallow most steps and leave the others without
+    resolution, so the steps are shortened for as long as the values still fit.
+    """
+    centres: list[float] = []
+    for steps in range(bins, len(quantiles) + 1):
+        values = sorted({quantiles[int(share * len(quantiles))] for share in _midpoints(steps)})
+        if len(values) > bins:
+            break
+        centres = values
+    return centres
+
+
+def _midpoints(steps: int) -> list[float]:
+    return [(step + 0.5) / steps for step in range(steps)]

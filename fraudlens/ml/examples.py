@@ -2,13 +2,11 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.config import SEED, TRAIN_SHARE
-from fraudlens.functions.numbers import bin_value
 from fraudlens.functions.payments import is_usable, label_counts
 from fraudlens.schema import EVENT_TIME, FEATURES, LABEL
 
@@ -79,29 +77,3 @@ def with_class_weight(rows: DataFrame) -> DataFrame:
     peers = F.when(F.col(LABEL) == 1, 2.0 * frauds).otherwise(2.0 * legitimate)
     weight = F.try_divide(F.lit(frauds + legitimate), peers)
     return rows.withColumn("weight", F.when(F.col("split") == TRAIN, weight))
-
-
-def bundled(rows: DataFrame, features: Sequence[str], bins: int, size: int) -> DataFrame:
-    """Merge rows that a tree learner with ``bins`` bins per feature cannot tell apart.
-
-    Returns the same columns and ``copies``, the rows that each bundle stands for: at most
-    ``size``, and in sum all of them. A feature with too many values is moved to the nearest of
-    ``bins`` quantiles. The learner splits halfway between values, so each of its thresholds
-    sends an original value the same way as the moved one.
-    """
-    shares = F.lit([(number + 0.5) / bins for number in range(bins)])
-    quantiles = rows.agg(
-        *(
-            F.when(F.approx_count_distinct(name) > bins, F.percentile_approx(name, shares))
-            for name in features
-        )
-    ).first()
-    moved = {}
-    for name, found in zip(features, quantiles):
-        if found:
-            values = sorted(set(found))
-            moved[name] = bin_value(name, [(a + b) / 2 for a, b in pairwise(values)], values)
-    cells = rows.withColumns(moved).groupBy(*rows.columns).count()
-    firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(size))).alias("first")
-    copies = F.least(F.col("count") - F.col("first"), F.lit(size)).alias("copies")
-    return cells.select("*", firsts).select(*rows.columns, copies)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 from itertools import product
 from statistics import fmean
 
@@ -20,15 +20,14 @@ from fraudlens.ml.examples import (
     usable,
     with_class_weight,
 )
-from fraudlens.ml.forest import Forest
 from fraudlens.ml.inspection import areas
 from fraudlens.ml.metrics import pr_auc
-from fraudlens.ml.registry import ModelRegistry, run_record
+from fraudlens.ml.registry import ModelRegistry, new_run
 from fraudlens.ml.training import fit_forest
 from fraudlens.operators.trailing import with_recent_distinct
 from fraudlens.schema import DOUBLE, EVENT_TIME, INT, LABEL, LONG, TIMESTAMP, record
 from fraudlens.session import side_by_side, small_frame
-from fraudlens.workspace import cut_and_measure, cut_lineage, new_folder
+from fraudlens.workspace import staged
 
 _SEARCH_SCHEMA = record(
     num_trees=INT,
@@ -58,25 +57,25 @@ def grid_search(
     training would have given. ``best`` marks the highest mean PR-AUC; ties go to fewer trees,
     then to less depth.
     """
-    spark, started_at = history.sparkSession, datetime.now(UTC)
-    rows = usable(history).select(*params.features, LABEL)
-    dealt, total = cut_and_measure(deal_into_folds(rows, folds, params.seed))
     shapes = [
         replace(params, num_trees=trees, max_depth=depth)
         for trees, depth in product(sorted(tree_counts), sorted(depths))
     ]
+    runs = {shape: new_run(shape, "grid_search") for shape in shapes}
+    spark, rows = history.sparkSession, usable(history).select(*params.features, LABEL)
+    dealt = staged(deal_into_folds(rows, folds, params.seed))
+    total = dealt.count()
 
     def held_out_areas(fold: int) -> list[float]:
         held_out = F.col("fold") == fold
-        fitted = fit_forest(dealt.where(~held_out), shapes[-1])
-        largest = Forest.from_nodes(fitted.save(spark, new_folder(spark, "fold")), params.features)
+        largest = fit_forest(dealt.where(~held_out), shapes[-1]).forest
         forests = dict(enumerate(largest.cut_down(s.num_trees, s.max_depth) for s in shapes))
         found = dict(areas(dealt.where(held_out), forests).select("run_id", "pr_auc").collect())
         return [found.get(number, 0.0) for number in forests]
 
     by_shape = dict(zip(shapes, zip(*side_by_side(spark, held_out_areas, range(folds)))))
     means = {shape: fmean(values) for shape, values in by_shape.items()}
-    registry.log(*(run_record(shape, started_at, means[shape], "grid_search") for shape in shapes))
+    registry.log(*({**run, "pr_auc": means[shape]} for shape, run in runs.items()))
     summary = [
         {
             "num_trees": shape.num_trees,
@@ -113,7 +112,7 @@ def walk_forward(
         ).first()
         area = None
         if sizes.train_rows and sizes.test_rows:
-            area = pr_auc(fit_forest(rows.where(past), params).apply(rows.where(ahead)))
+            area = pr_auc(fit_forest(rows.where(past), params).forest.apply(rows.where(ahead)))
         return {"cutoff": cutoff, **sizes.asDict(), "pr_auc": area}
 
     spark = history.sparkSession
@@ -130,10 +129,10 @@ def compare_with_velocity(
     """
     anonymous = history.where(F.isnull("account_id")).withColumn("distinct_keys", F.lit(0))
     enriched = usable(with_recent_distinct(history).unionByName(anonymous))
-    rows = cut_lineage(split_by_time(enriched.drop("account_id", "pay_key"), cutoff))
+    rows = staged(split_by_time(enriched.drop("account_id", "pay_key"), cutoff))
     base, velocity = side_by_side(
         history.sparkSession,
-        lambda variant: fit_forest(side(rows, TRAIN), variant),
+        lambda variant: fit_forest(side(rows, TRAIN), variant).forest,
         [params, replace(params, features=(*params.features, "distinct_keys"))],
     )
     return velocity.apply(base.apply(rows, "base_score"), "velocity_score")
@@ -144,5 +143,5 @@ def balanced_scores(
 ) -> DataFrame:
     """Score the usable rows with a class-weighted forest trained before ``cutoff``."""
     rows = with_class_weight(split_by_time(usable(history), cutoff))
-    forest = fit_forest(side(rows, TRAIN), params, weight="weight")
+    forest = fit_forest(side(rows, TRAIN), params, weight="weight").forest
     return forest.apply(rows).withColumn("prediction", prediction())

@@ -2,7 +2,7 @@
 
 import secrets
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from pyspark.sql.types import ArrayType, StructType
 from fraudlens.config import MODEL_NAME, ForestParams
 from fraudlens.errors import NoModelError
 from fraudlens.ml.forest import NODE_SCHEMA, Forest
-from fraudlens.ml.training import TrainingRun
 from fraudlens.schema import DOUBLE, FEATURES, INT, LONG, STRING, TIMESTAMP, record
 from fraudlens.session import side_by_side, small_frame
 from fraudlens.sources.files import Files
@@ -104,27 +103,17 @@ class ModelRegistry:
         nodes = self.nodes().where(F.col("run_id") == run.run_id)
         return Model(run, Forest.from_nodes(nodes, run.features or FEATURES))
 
-    def register(
-        self, run: TrainingRun, name: str = MODEL_NAME, experiment: str = "nightly"
-    ) -> int:
-        """Save a trained forest as the next version of ``name``, and return that version."""
-        entry = run_record(run.forest.params, run.started_at, run.pr_auc, experiment, name)
-        nodes = run.forest.save(self.spark, self.pipeline_path(entry["run_id"]))
-        identified = nodes.select(F.lit(entry["run_id"]).cast(LONG).alias("run_id"), "*")
+    def register(self, run: dict, nodes: DataFrame) -> int:
+        """Store a run's forest as the next version of its model name; return that version."""
+        identified = nodes.withColumn("run_id", F.lit(run["run_id"])).to(STORED_NODE_SCHEMA)
         identified.write.mode("append").parquet(self._nodes_path)
-
-        named = self.runs().where(F.col("model_name") == name)
+        named = self.runs().where(F.col("model_name") == run["model_name"])
         version = (named.agg(F.max("model_version")).first()[0] or 0) + 1
-        sizes = {
-            "usable_rows": run.usable_rows,
-            "train_rows": run.usable_rows - run.test_rows,
-            "test_rows": run.test_rows,
-        }
-        self.log({**entry, **sizes, "model_version": version})
+        self.log({**run, "model_version": version})
         return version
 
     def log(self, *entries: dict) -> None:
-        """Append records made by :func:`run_record` to the run log, in one file."""
+        """Append records begun by :func:`new_run` to the run log, in one file."""
         rows = small_frame(self.spark, entries, RUN_SCHEMA)
         rows.coalesce(1).write.mode("append").parquet(self._runs_path)
 
@@ -142,21 +131,14 @@ class ModelRegistry:
         return self.spark.read.schema(schema).parquet(path)
 
 
-def run_record(
-    params: ForestParams,
-    started_at: datetime,
-    pr_auc: float,
-    experiment: str,
-    name: str = MODEL_NAME,
-) -> dict:
-    """The log entry of a run that has no version yet, under a new random ``run_id``."""
+def new_run(params: ForestParams, experiment: str, name: str = MODEL_NAME) -> dict:
+    """The record of a run that starts now, under a new random ``run_id``."""
     return {
         "run_id": secrets.randbits(63),
         "experiment": experiment,
-        "started_at": started_at,
+        "started_at": datetime.now(UTC),
         "num_trees": params.num_trees,
         "max_depth": params.max_depth,
-        "pr_auc": pr_auc,
         "model_name": name,
         "features": list(params.features),
     }

@@ -1,10 +1,8 @@
 """Fitting models with MLlib."""
 
-import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -16,14 +14,13 @@ from pyspark.sql import functions as F
 from fraudlens.config import DEFAULT_FOREST, ForestParams
 from fraudlens.errors import NoTrainingDataError
 from fraudlens.functions.payments import label_counts
-from fraudlens.ml.examples import TEST, TRAIN, side, split_at_random, usable
-from fraudlens.ml.metrics import curve_area, curve_points
+from fraudlens.ml.bundling import bundled
+from fraudlens.ml.examples import split_at_random, usable
+from fraudlens.ml.forest import Forest
 from fraudlens.schema import AMOUNT, FEATURES, LABEL
-from fraudlens.workspace import cut_and_measure
+from fraudlens.workspace import cut_lineage, new_folder, staged
 
-logger = logging.getLogger(__name__)
-
-BUNDLE_FROM_ROWS = 500_000
+BUNDLE_FROM_ROWS = 250_000
 
 # Every task of a fit sends a histogram per open tree node, so tasks should not be tiny.
 _MIN_ROWS_PER_TASK = 10_000
@@ -33,100 +30,81 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 @dataclass(frozen=True)
 class FittedForest:
-    """An MLlib pipeline of feature assembly and a random forest."""
+    """An MLlib ``pipeline`` as it was fitted, its saved ``nodes``, and the ``forest`` in them."""
 
     pipeline: PipelineModel
-    params: ForestParams
+    nodes: DataFrame
+    forest: Forest
 
-    def apply(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add each row's fraud probability."""
-        score = vector_to_array(F.col("rawPrediction"))[1] / self.params.num_trees
+    def apply_pipeline(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Add MLlib's own fraud probability; ``forest.apply`` gives the same at far less cost."""
+        score = vector_to_array(F.col("rawPrediction"))[1] / len(self.forest.roots)
         return self.pipeline.transform(rows).select(*rows.columns, score.alias(name))
 
-    def save(self, spark: SparkSession, path: str) -> DataFrame:
-        """Save the pipeline to a new folder, and return its trees as rows of ``NODE_SCHEMA``."""
-        self.pipeline.save(path)
-        saved = spark.read.parquet(f"{path}/stages/1_{self.pipeline.stages[1].uid}/data")
-        return saved.selectExpr(
-            "treeID AS tree_no",
-            "nodeData.id AS node_no",
-            "nodeData.split.featureIndex AS feature_no",
-            "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
-            "nodeData.leftChild AS left_no",
-            "nodeData.rightChild AS right_no",
-            "bigint(nodeData.impurityStats[0]) AS n_legit",
-            "bigint(nodeData.impurityStats[1]) AS n_fraud",
-        )
-
-
-@dataclass(frozen=True)
-class TrainingRun:
-    """A forest with the facts of its training; ``pr_auc`` was measured on the test rows."""
-
-    forest: FittedForest
-    started_at: datetime
-    usable_rows: int
-    test_rows: int
-    pr_auc: float
-
 
 def fit_forest(
     rows: DataFrame,
     params: ForestParams = DEFAULT_FOREST,
     weight: str | None = None,
+    path: str | None = None,
     bundle_from: int = BUNDLE_FROM_ROWS,
 ) -> FittedForest:
-    """Fit a random forest on usable rows, optionally weighted by a column.
+    """Fit a random forest on usable rows, optionally weighted, and save it to a new ``path``.
 
     MLlib caches every row with a weight per tree and rereads them all at each tree level. From
     ``bundle_from`` rows on, like rows are therefore merged into weighted bundles first, which
     takes two scans and makes the rest independent of the number of rows. Every row still
     counts; the one difference is that the bootstrap draws bundles instead of single rows.
     """
-    total = rows.count()
+    spark, total = rows.sparkSession, rows.count()
     if not total:
         raise NoTrainingDataError("no usable payment to train on: is the history labelled?")
-    spark, own_weight = rows.sparkSession, F.col(weight) if weight else F.lit(1.0)
+    assembler = VectorAssembler(inputCols=list(params.features), outputCol="features")
     classifier = RandomForestClassifier(
         labelCol=LABEL,
         weightCol="weight",
         numTrees=params.num_trees,
         maxDepth=params.max_depth,
         seed=params.seed,
+        cacheNodeIds=True,
+        checkpointInterval=-1,
     )
+    own_weight = F.col(weight) if weight else F.lit(1.0)
     inputs = rows.select(*params.features, LABEL, own_weight.alias("weight"))
     if (size := math.ceil(total / bundle_from)) > 1:
         bundles = bundled(inputs, params.features, classifier.getMaxBins(), size)
-        inputs, total = cut_and_measure(bundles.withColumn("weight", F.expr("weight * copies")))
-
-    # The bootstrap goes by row position, so a partition that is rebuilt must keep its order.
-    tasks = min(math.ceil(total / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    ordered = inputs.repartition(tasks).sortWithinPartitions(*inputs.columns)
-    assembler = VectorAssembler(inputCols=list(params.features), outputCol="features")
-    model = classifier.fit(assembler.transform(ordered.withMetadata(LABEL, _TWO_CLASSES)))
-    # The training summary holds the whole session and would travel with every scoring task,
-    # which fails once the session has been used with an Observation.
-    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-    return FittedForest(PipelineModel([assembler, model]), params)
+        inputs = bundles.withColumn("weight", F.col("weight") * F.col("copies"))
+
+    # The bootstrap goes by row position, so a lost partition must come back in the same order.
+    tasks = min(math.ceil(total / size / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    fixed = cut_lineage(inputs.repartition(tasks).sortWithinPartitions(*inputs.columns))
+    model = classifier.fit(assembler.transform(fixed.withMetadata(LABEL, _TWO_CLASSES)))
+
+    # A copy lacks the training summary, which would take the session along to every task.
+    pipeline = PipelineModel([assembler, model.copy()])
+    nodes = _saved_nodes(spark, pipeline, path or new_folder(spark, "forest"))
+    return FittedForest(pipeline, nodes, Forest.from_nodes(nodes, params.features))
+
+
+def _saved_nodes(spark: SparkSession, pipeline: PipelineModel, path: str) -> DataFrame:
+    """Save a pipeline and read its trees back, with the total weight of each label per node."""
+    pipeline.save(path)
+    return spark.read.parquet(f"{path}/stages/1_{pipeline.stages[1].uid}/data").selectExpr(
+        "treeID AS tree_no",
+        "nodeData.id AS node_no",
+        "nodeData.split.featureIndex AS feature_no",
+        "coalesce(get(nodeData.split.leftCategoriesOrThreshold, 0), 0D) AS threshold",
+        "nodeData.leftChild AS left_no",
+        "nodeData.rightChild AS right_no",
+        "nodeData.impurityStats[0] AS n_legit",
+        "nodeData.impurityStats[1] AS n_fraud",
+    )
 
 
-def split_examples(
-    history: DataFrame, params: ForestParams = DEFAULT_FOREST
-) -> tuple[DataFrame, int]:
-    """Store the usable rows with their random ``split``; return them and their number."""
+def split_examples(history: DataFrame, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
+    """Store and return the features and label of the usable rows with their random ``split``."""
     rows = usable(history).select(*params.features, LABEL)
-    examples, total = cut_and_measure(split_at_random(rows, seed=params.seed))
-    logger.info("%d payments are usable for training", total)
-    return examples, total
-
-
-def train_and_test(history: DataFrame, params: ForestParams = DEFAULT_FOREST) -> TrainingRun:
-    """Fit a forest on 70% of the usable history and measure it on the rest."""
-    started_at = datetime.now(UTC)
-    examples, total = split_examples(history, params)
-    forest = fit_forest(side(examples, TRAIN), params)
-    test = curve_area(curve_points(forest.apply(side(examples, TEST)))).first()
-    return TrainingRun(forest, started_at, total, test.usable_rows, test.pr_auc)
+    return staged(split_at_random(rows, seed=params.seed))
 
 
 def fit_logistic(

@@ -67,7 +67,8 @@ def exact_edges(rows: DataFrame, bins: int, features: Sequence[str] = FEATURES)
     ranks = F.array(*(F.lit(-(-k * total // bins)).cast("bigint") for k in range(1, bins)))
     through = F.col("through")
     holds_rank = F.exists(ranks, lambda rank: (through - F.col("count") < rank) & (rank <= through))
-    return ranked.where(holds_rank).select("feature", "edge", "through", F.lit(total).alias("total"))
+    edges = ranked.where(holds_rank).select("feature", "edge", "through")
+    return edges.withColumn("total", F.lit(total))
 
 
 def population_drift(

@@ -83,8 +83,8 @@ def relabel(history: DataFrame, latest: DataFrame) -> DataFrame:
     A history that was relabelled before only gives way to a newer report.
     """
     if "old_label" not in history.columns:
-        unreported = {name: F.lit(None).cast(latest.schema[name].dataType) for name in _VERDICT_ORDER}
-        history = history.withColumns({"old_label": F.col(LABEL), **unreported})
+        blanks = {name: F.lit(None).cast(latest.schema[name].dataType) for name in _VERDICT_ORDER}
+        history = history.withColumns({"old_label": F.col(LABEL), **blanks})
     fields = (*_VERDICT_ORDER, LABEL)
     offered = latest.select("txn_id", F.struct(*fields).alias("offered"))
     newer = F.greatest(F.struct(*fields), F.col("offered"))

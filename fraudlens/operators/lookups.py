@@ -19,7 +19,7 @@ def with_live_count(
     requests: DataFrame, entries: DataFrame, clock: Column, policy: CounterPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Add ``recent_count`` from the store's present entries; 0 if missing or expired."""
-    held = entries.select(policy.key, "recent_count", "expires_at")
+    held = lookup_side(entries.select(policy.key, "recent_count", "expires_at"))
     count = F.when(is_live(clock), F.col("recent_count")).otherwise(0)
     return requests.join(held, policy.key, "left").select(
         *requests.columns, count.alias("recent_count")

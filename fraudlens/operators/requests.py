@@ -41,3 +41,10 @@ def invalid(checked: DataFrame) -> DataFrame:
 def valid_requests(requests: DataFrame) -> DataFrame:
     """Check raw requests and keep the valid ones."""
     return valid(check_requests(requests))
+
+
+def arrival_span(requests: DataFrame) -> tuple[int, int] | None:
+    """The first and last ``received_at`` in epoch seconds; ``None`` if there is no request."""
+    second = F.unix_seconds("received_at")
+    first, last = requests.agg(F.min(second), F.max(second)).first()
+    return None if first is None else (first, last)

@@ -54,8 +54,9 @@ def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the fraud forest and show its predictions for the training and the held-out rows."""
-    examples, _ = split_examples(_training_rows(spark, data_dir))
-    return fit_forest(side(examples, TRAIN)).apply(examples).withColumn("prediction", prediction())
+    examples = split_examples(_training_rows(spark, data_dir))
+    forest = fit_forest(side(examples, TRAIN)).forest
+    return forest.apply(examples).withColumn("prediction", prediction())
 
 
 def nightly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,23 +15,17 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # No result depends on these. Microsecond timestamps give Parquet files the statistics that time
-# filters need, and the forced skew split also covers joins that feed an aggregation.
+# filters need, the forced skew split also covers joins that feed an aggregation, and the cleaner
+# keeps a long-running job from piling up checkpoints.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On a local disk, the default checkpoint writer starts several processes for each file it renames.
-_LOCAL_SETTINGS = {
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
+_LOCAL_SETTINGS = {"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false"}
 
 
 def job_session(name: str) -> SparkSession:

@@ -4,11 +4,8 @@ import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fraudlens.errors import StorageError
-from fraudlens.schema import LONG, record
 from fraudlens.session import small_frame
 from fraudlens.sources.files import Files
 
@@ -21,11 +18,9 @@ class BatchTable:
     Every try goes to a folder of its own, ``batch=<number>/attempt=<id>``, and counts once it
     has been marked complete. Writing a complete batch again does nothing, which makes retried
     micro-batches and rerun jobs harmless. Nothing is renamed, overwritten or removed, so this
-    holds on object stores too; expiring old batches is left to the storage's retention rules.
-    A table has one writer at a time.
+    holds on object stores too. A table has one writer at a time.
 
-    The batches may be additions (:meth:`read`), changed rows (:meth:`current`) or successive
-    versions of the whole table (:meth:`latest`).
+    The batches may be additions (:meth:`read`) or versions of the whole table (:meth:`latest`).
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
@@ -39,7 +34,7 @@ class BatchTable:
     def folder(self, batch: int) -> str | None:
         """The plain Parquet folder of a complete batch."""
         parent = f"{self.path}/batch={batch}"
-        attempts = (f"{parent}/{name}" for name in self._files.names(parent, "attempt="))
+        attempts = (f"{parent}/{name}" for name in self._files.names(parent))
         return next((path for path in attempts if self._files.exists(f"{path}/{_COMPLETE}")), None)
 
     def folders(self) -> list[str]:
@@ -74,12 +69,6 @@ class BatchTable:
         self._files.touch(f"{folder}/{_COMPLETE}")
         return written
 
-    def merge(
-        self, changes: DataFrame, batch: int | None, combine: Callable[[DataFrame], DataFrame]
-    ) -> DataFrame:
-        """Write the next version of the table: ``combine`` over the last one and ``changes``."""
-        return self.write(combine(self.latest().unionByName(changes)), batch)
-
     def read(self) -> DataFrame:
         """The rows of all batches."""
         return self.scan(self.folders())
@@ -89,45 +78,24 @@ class BatchTable:
         last = self.last_batch()
         return self.scan([] if last is None else [self.folder(last)])
 
-    def current(self, keys: Sequence[str]) -> DataFrame:
-        """Each key's row from the newest batch that has one."""
-        folders = self.folders()
-        if len(folders) <= 1:
-            return self.scan(folders)
-        values = [name for name in self.schema.names if name not in keys]
-        newest = F.max(F.struct("batch", *values)).alias("newest")
-        rows = self._scan(folders).groupBy(*keys).agg(newest)
-        return rows.select(*keys, "newest.*").select(*self.schema.names)
-
     def current_partitions(self, column: str) -> DataFrame:
         """Each value of a partition column from the newest batch that has it."""
         newest = {
-            name: f"{folder}/{name}"
+            value: f"{folder}/{column}={value}"
             for folder in self.folders()
-            for name in self._files.names(folder, f"{column}=")
+            for value in self._files.partition_values(folder, column)
         }
         return self.scan(newest.values())
 
-    def require_in_order(self, batch: int) -> None:
-        """Refuse a new batch whose number would place it before one that is already stored."""
-        last = self.last_batch()
-        if last is not None and batch < last and not self.has(batch):
-            raise StorageError(f"batch {batch} cannot follow batch {last} in {self.path}")
-
     def scan(self, folders: Iterable[str]) -> DataFrame:
         """The rows under some of the table's folders."""
-        folders = list(folders)
-        if not folders:
+        if not (folders := list(folders)):
             return small_frame(self.spark, [], self.schema)
-        return self._scan(folders).select(*self.schema.names)
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(record(self.schema, batch=LONG))
-        return reader.option("basePath", self.path).parquet(*folders)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*folders).select(*self.schema.names)
 
     def _numbers(self) -> list[int]:
-        names = self._files.names(self.path, "batch=")
-        return sorted(int(name.removeprefix("batch=")) for name in names)
+        return self._files.partition_numbers(self.path, "batch")
 
 
 def write_version(rows: DataFrame, path: str) -> DataFrame:

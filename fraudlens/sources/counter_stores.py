@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fraudlens.config import DEFAULT_POLICY, CounterPolicy
-from fraudlens.operators.counters import newest_entries
+from fraudlens.operators.counters import is_live, newest_entries
 from fraudlens.operators.lookups import with_live_count, with_served_count
 from fraudlens.schema import COUNTER_WRITE_SCHEMA, LONG, TIMESTAMP, record
-from fraudlens.sources.batch_table import BatchTable
 from fraudlens.sources.files import Files
+from fraudlens.sources.keyed_table import KeyedTable
 
 logger = logging.getLogger(__name__)
 
@@ -73,11 +73,11 @@ class CounterStore:
         self, spark: SparkSession, path: str, policy: CounterPolicy = DEFAULT_POLICY
     ) -> None:
         self.policy = policy
-        self._table = BatchTable(spark, path, entry_schema(policy))
+        self._table = KeyedTable(spark, path, entry_schema(policy), [policy.key])
 
     def entries(self) -> DataFrame:
         """The entry of every key that was ever published, expired or not."""
-        return self._table.latest()
+        return self._table.read().drop("changed_in")
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Take in one batch of changed window counts; a repeated batch changes nothing."""
@@ -85,4 +85,6 @@ class CounterStore:
 
     def attach(self, requests: DataFrame, arrivals: tuple[int, int] | None = None) -> DataFrame:
         """Add the count that the store holds now, unless it has expired by ``received_at``."""
-        return with_live_count(requests, self.entries(), F.col("received_at"), self.policy)
+        recent = is_live(F.timestamp_seconds(F.lit(arrivals[0]))) if arrivals else F.lit(True)
+        entries = self._table.read(lambda stored: stored.where(recent))
+        return with_live_count(requests, entries, F.col("received_at"), self.policy)

@@ -9,7 +9,8 @@ class Files:
     """The session's Hadoop file systems, addressed by path."""
 
     def __init__(self, spark: SparkSession) -> None:
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def exists(self, path: str) -> bool:
@@ -22,13 +23,28 @@ class Files:
         system, location = self._open(path)
         return system.exists(location) and system.getFileStatus(location).isFile()
 
-    def names(self, folder: str, prefix: str = "") -> list[str]:
-        """The sorted names in a folder that start with ``prefix``; none if it is absent."""
+    def is_local(self, path: str) -> bool:
+        """Whether ``path`` is reached through the operating system's own file system."""
+        return self._open(path)[0].getUri().getScheme() == "file"
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if it is absent."""
         system, location = self._open(folder)
         if not system.exists(location):
             return []
-        found = (status.getPath().getName() for status in system.listStatus(location))
-        return sorted(name for name in found if name.startswith(prefix))
+        # Joined in the JVM, since fetching the entries one by one takes several calls for each.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(location))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+
+    def partition_values(self, folder: str, column: str) -> list[str]:
+        """The values for which a folder has a subfolder ``<column>=<value>``."""
+        parts = (name.partition("=") for name in self.names(folder))
+        return [value for name, _, value in parts if name == column]
+
+    def partition_numbers(self, folder: str, column: str) -> list[int]:
+        """The values of an integer partition column, in ascending order."""
+        return sorted(map(int, self.partition_values(folder, column)))
 
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents unless they exist."""

@@ -13,6 +13,7 @@ from fraudlens.operators.history import event_date, first_message_per
 from fraudlens.schema import ARCHIVE_SCHEMA, HISTORY_COLUMNS, PAYMENT_FIELDS, record
 from fraudlens.session import small_frame
 from fraudlens.sources.files import Files
+from fraudlens.workspace import cached
 
 #: Payments are the same if they came in the same message.
 SAME_MESSAGE = ("msg_id",)
@@ -56,27 +57,27 @@ class DatedArchive:
         Like payments share their event time, so only the dates of ``payments`` are read.
         """
         rows = _identified(payments.select(*ARCHIVE_SCHEMA.names))
-        fresh = first_message_per(rows, identity).select("*", event_date()).persist()
-        try:
-            same = [F.col(f"new.{name}").eqNullSafe(F.col(f"old.{name}")) for name in identity]
+        fresh = first_message_per(rows, identity).select("*", event_date())
+        if not self._dates():
+            self._append(fresh)
+            return
+        same = [F.expr(f"new.`{name}` <=> old.`{name}`") for name in identity]
+        with cached(fresh):
             stored = _identified(self._scan(self._dates_among(fresh))).alias("old")
             # Narrowed to the new rows first, so that a small batch never shuffles the archive.
             known = stored.join(fresh.alias("new"), same, "left_semi").select(*identity)
-            unseen = fresh.alias("new").join(known.alias("old"), same, "left_anti")
-            by_date = unseen.select(*self._schema.names).hint("rebalance", "event_date")
-            by_date.write.mode("append").partitionBy("event_date").parquet(self.path)
-        finally:
-            fresh.unpersist()
+            self._append(fresh.alias("new").join(known.alias("old"), same, "left_anti"))
+
+    def _append(self, payments: DataFrame) -> None:
+        by_date = payments.select(*self._schema.names).hint("rebalance", "event_date")
+        by_date.write.mode("append").partitionBy("event_date").parquet(self.path)
 
     def _dates(self) -> list[str]:
-        names = Files(self.spark).names(self.path, "event_date=")
-        return [name.removeprefix("event_date=") for name in names]
+        return Files(self.spark).partition_values(self.path, "event_date")
 
     def _dates_among(self, payments: DataFrame) -> list[str]:
-        if not (stored := self._dates()):
-            return []
         dates = payments.select(F.col("event_date").cast("string").alias("date")).distinct()
-        return [row.date for row in dates.where(F.col("date").isin(stored)).collect()]
+        return [row.date for row in dates.where(F.col("date").isin(self._dates())).collect()]
 
     def _scan(self, dates: list[str]) -> DataFrame:
         if not dates:

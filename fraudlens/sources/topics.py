@@ -105,8 +105,7 @@ class FileTopic:
         sliced = messages.withColumn("slice", period_number("appended_at", slice_seconds))
         sliced.write.partitionBy("slice").parquet(staging)
         files = Files(self.spark)
-        names = files.names(staging, "slice=")
-        for number in sorted(int(name.removeprefix("slice=")) for name in names):
+        for number in files.partition_numbers(staging, "slice"):
             files.move(f"{staging}/slice={number}", f"{self._existing_path()}/slice={number}")
             yield number
 

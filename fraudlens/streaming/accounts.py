@@ -36,7 +36,7 @@ class AccountFeatures(StreamJob):
         super().__init__(spark, folder)
         self.policy = policy
         self._open_uses = self._table("open_key_uses", _KEY_USE_SCHEMA)
-        self._features = self._table("account_features", _FEATURE_SCHEMA)
+        self._features = self._keyed_table("account_features", _FEATURE_SCHEMA, _WINDOW.names)
 
     def outputs(self, payments: DataFrame) -> list[Output]:
         """Upsert the changed windows once per refresh period."""
@@ -51,7 +51,7 @@ class AccountFeatures(StreamJob):
 
     def features(self) -> DataFrame:
         """The present row of every account and window."""
-        return self._features.current(_WINDOW.names)
+        return self._features.read().drop("changed_in")
 
     def _roll_up(self, changed: DataFrame, batch: int) -> None:
         """Total the changed keys together with the unchanged keys of their windows."""
@@ -70,7 +70,7 @@ class AccountFeatures(StreamJob):
                 F.max("changed_in").alias("changed_in"),
             )
         )
-        self._features.write(totals.where(F.col("changed_in") == batch), batch)
+        self._features.upsert(totals.where(F.col("changed_in") == batch), batch)
 
     def _still_open(self, batch: int) -> DataFrame:
         """Leave out windows that Spark has closed, which it does by what it saw two batches ago."""

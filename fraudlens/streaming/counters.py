@@ -1,5 +1,7 @@
 """Live counts of recent payments."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,8 @@ from fraudlens.streaming.windows import aggregate_windows
 class CounterPublisher(StreamJob):
     """Count accepted payments per key and window, and publish each change with an expiry time.
 
-    Every changed count is logged. Unless ``online`` is off, each key's newest window also goes
-    to the ``store`` from which scoring reads.
+    Every changed count is upserted into the table ``windows``. Unless ``online`` is off, each
+    key's newest window also goes to the ``store`` from which scoring reads.
     """
 
     OUTPUT = "window_counts"
@@ -29,7 +31,9 @@ class CounterPublisher(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.policy, self.online = policy, online
-        self.changes = self._table(self.OUTPUT, entry_schema(policy))
+        self.windows = self._keyed_table(
+            self.OUTPUT, entry_schema(policy), [policy.key, "window_start"]
+        )
         self.store = CounterStore(spark, self.path("counters"), policy)
 
     def outputs(self, payments: DataFrame) -> list[Output]:
@@ -40,13 +44,14 @@ class CounterPublisher(StreamJob):
 
     def window_counts(self) -> DataFrame:
         """Each window's ``payments``. Published counts are cumulative, so the last one holds."""
-        keys = [self.policy.key, "window_start"]
-        return self.changes.current(keys).select(*keys, F.col("recent_count").alias("payments"))
+        count = F.col("recent_count").alias("payments")
+        return self.windows.read().select(*self.windows.keys, count)
 
     def _publish(self, changed: DataFrame, batch: int) -> None:
-        now = F.current_timestamp()
+        now = F.lit(datetime.now(UTC))
         stamps = {"published_at": now, "expires_at": plus_seconds(now, self.policy.ttl_seconds)}
-        published = self.changes.write(changed.withColumns(stamps), batch)
+        published = changed.withColumns(stamps)
+        self.windows.upsert(published, batch)
         if self.online:
             self.store.upsert(published, batch)
 
@@ -59,9 +64,10 @@ class SlidingCounts(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.policy = policy
-        self._counts = self._table(
+        self._counts = self._keyed_table(
             "sliding_counts",
             record(policy.key_schema, window_start=TIMESTAMP, window_end=TIMESTAMP, payments=LONG),
+            [policy.key, "window_start"],
         )
 
     def outputs(self, payments: DataFrame) -> list[Output]:
@@ -69,9 +75,9 @@ class SlidingCounts(StreamJob):
         policy, count = self.policy, F.count("*").alias("payments")
         counts = aggregate_windows(payments, [policy.key], [count], policy, policy.refresh_seconds)
         ended = counts.withColumn("window_end", plus_seconds("window_start", policy.window_seconds))
-        writer = on_changes(ended, self._counts.write)
+        writer = on_changes(ended, self._counts.upsert)
         return [Output("sliding_counts", writer, policy.refresh_seconds)]
 
     def counts(self) -> DataFrame:
         """The present count of every window."""
-        return self._counts.current([self.policy.key, "window_start"])
+        return self._counts.read().drop("changed_in")

@@ -2,7 +2,7 @@
 
 import math
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -12,10 +12,20 @@ from pyspark.sql.types import StructType
 
 from fraudlens.session import overridden
 from fraudlens.sources.batch_table import BatchTable
+from fraudlens.sources.files import Files
+from fraudlens.sources.keyed_table import KeyedTable
+from fraudlens.workspace import cached
 
 _POLL_SECONDS = 0.1
 _CHANGES_PER_TASK = 100_000
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+# On a mounted disk, Spark's default checkpoint writer starts several processes for each file.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing."
+        "FileSystemBasedCheckpointFileManager"
+    )
+}
 
 
 @dataclass(frozen=True)
@@ -76,11 +86,8 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, drain: bool = False) -> RunningJob:
         """Start all outputs. With ``drain`` they work off the present backlog and end."""
         running = RunningJob(drain)
-        # State is not coalesced adaptively, so Spark's default of 200 rarely fits the cluster.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        partitions = self.spark.conf.get(_PARTITIONS_SETTING, cores)
         try:
-            with overridden(self.spark, {_PARTITIONS_SETTING: partitions, **self.settings}):
+            with overridden(self.spark, {**self._defaults(), **self.settings}):
                 for output in self.outputs(*streams):
                     running.queries[output.name] = self._start(output, drain)
         except BaseException:
@@ -101,9 +108,20 @@ class StreamJob(ABC):
         """Where an output keeps its progress and state."""
         return self.path(f"checkpoints/{name}")
 
+    def _defaults(self) -> dict[str, str]:
+        """Settings that suit a stream, as far as the session has not chosen its own."""
+        # State is not coalesced adaptively, so Spark's 200 partitions rarely fit the cluster.
+        defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        if Files(self.spark).is_local(self.folder):
+            defaults.update(_LOCAL_DISK_DEFAULTS)
+        return {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
+
     def _table(self, name: str, schema: StructType) -> BatchTable:
         return BatchTable(self.spark, self.path(name), schema)
 
+    def _keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
+        return KeyedTable(self.spark, self.path(name), schema, keys)
+
     def _parquet_output(self, name: str, rows: DataFrame, every_seconds: int = 0) -> Output:
         writer = rows.writeStream.format("parquet").option("path", self.path(name))
         return Output(name, writer, every_seconds)
@@ -131,11 +149,8 @@ def on_changes(
     """
 
     def each_batch(changed: DataFrame, batch: int) -> None:
-        changed.persist()
-        try:
+        with cached(changed):
             if rows := changed.count():
                 handle(changed.coalesce(math.ceil(rows / _CHANGES_PER_TASK)), batch)
-        finally:
-            changed.unpersist()
 
     return aggregate.writeStream.outputMode(mode).foreachBatch(each_batch)

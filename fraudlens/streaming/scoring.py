@@ -8,7 +8,7 @@ from fraudlens.functions.payments import finite, finite_sum
 from fraudlens.functions.rules import decision_class
 from fraudlens.jobs.scoring import Scorer
 from fraudlens.ml.registry import Model
-from fraudlens.operators.requests import check_requests
+from fraudlens.operators.requests import arrival_span, check_requests
 from fraudlens.schema import DOUBLE, LONG, TIMESTAMP, record
 from fraudlens.sources.counter_stores import Counters
 from fraudlens.sources.topics import Topic
@@ -42,16 +42,12 @@ class ScoringStream(StreamJob):
         """Score as soon as requests arrive."""
         if self.wall_clock:
             requests = requests.withColumn("received_at", F.current_timestamp())
-        return [Output("decisions", requests.writeStream.foreachBatch(self._score))]
+        return [Output("decisions", requests.writeStream.foreachBatch(self.scorer.score))]
 
     def decisions(self) -> DataFrame:
         """The decision records of all runs."""
         return self.scorer.decisions.read()
 
-    def _score(self, requests: DataFrame, batch: int) -> None:
-        if arrivals := _arrivals(requests):
-            self.scorer.score(requests, batch, arrivals)
-
 
 class DecisionMetrics(StreamJob):
     """Keep the number of invalid, blocked and approved requests per window, with their latency.
@@ -63,7 +59,8 @@ class DecisionMetrics(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, model: Model, counters: Counters) -> None:
         super().__init__(spark, folder)
         self.model, self.counters = model, counters
-        self._totals = self._table("metrics", record(record(window_start=TIMESTAMP), _TOTALS))
+        schema = record(record(window_start=TIMESTAMP), _TOTALS)
+        self._totals = self._keyed_table("metrics", schema, ["window_start"])
 
     def outputs(self, requests: DataFrame) -> list[Output]:
         """Upsert the windows of each batch once per refresh period."""
@@ -73,11 +70,11 @@ class DecisionMetrics(StreamJob):
     def metrics(self) -> DataFrame:
         """The present totals of every window."""
         mean = F.try_divide("latency_sum", "timed").alias("mean_latency_ms")
-        return self._totals.latest().select("window_start", "requests", *_CLASSES, mean)
+        return self._totals.read().select("window_start", "requests", *_CLASSES, mean)
 
     def add_batch(self, requests: DataFrame, batch: int) -> None:
         """Add one numbered batch of raw requests to the totals, unless it is already in them."""
-        if not (arrivals := _arrivals(requests)):
+        if not (arrivals := arrival_span(requests)):
             return
         policy = self.counters.policy
         scored = self.model.apply(self.counters.attach(check_requests(requests), arrivals))
@@ -94,10 +91,3 @@ class DecisionMetrics(StreamJob):
         )
         sums = [F.sum(name).alias(name) for name in _TOTALS.names]
         self._totals.merge(increment, batch, lambda rows: rows.groupBy("window_start").agg(*sums))
-
-
-def _arrivals(requests: DataFrame) -> tuple[int, int] | None:
-    """The first and last ``received_at`` of a batch in epoch seconds; ``None`` if it is empty."""
-    second = F.unix_seconds("received_at")
-    first, last = requests.agg(F.min(second), F.max(second)).first()
-    return None if first is None else (first, last)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,11 +35,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into shared storage and return it as read from there."""
+    """Checkpoint ``frame`` in shared storage, keeping its partitions and their order."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
 
 
+def staged(frame: DataFrame) -> DataFrame:
+    """Compute ``frame`` once into a Parquet table in shared storage, and read it from there.
+
+    For a table with a row per payment this beats a checkpoint: it is far smaller, and later
+    scans read only the columns that they need.
+    """
+    path = new_folder(frame.sparkSession, "staged")
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors within a ``with`` block; a lost part is recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def cut_and_measure(frame: DataFrame, size: Column | None = None) -> tuple[DataFrame, int]:
     """Cut the lineage, then sum ``size`` over the stored rows or else count them."""
     stored = cut_lineage(frame)

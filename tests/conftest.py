@@ -3,11 +3,13 @@ import os
 import pytest
 
 from fraudlens.session import local_session
+from tests.support import Feed
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = local_session(8, {"spark.driver.memory": "6g"})
+def spark(tmp_path_factory):
+    shared = str(tmp_path_factory.mktemp("shared"))
+    session = local_session(8, {"spark.driver.memory": "6g", "spark.checkpoint.dir": shared})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -28,3 +30,9 @@ def small_data_dir():
 def folder(tmp_path):
     """An empty folder for one test's outputs."""
     return str(tmp_path)
+
+
+@pytest.fixture
+def feed(spark, tmp_path_factory):
+    """An empty topic."""
+    return Feed(spark, str(tmp_path_factory.mktemp("topic")))

@@ -1,5 +1,6 @@
 """Builders of small made-up inputs, and comparison of results."""
 
+import itertools
 import json
 import os
 from datetime import UTC, datetime, timedelta
@@ -7,16 +8,21 @@ from datetime import UTC, datetime, timedelta
 import duckdb
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
-from fraudlens.ml.registry import RUN_SCHEMA, STORED_NODE_SCHEMA
+from fraudlens.ml.forest import NODE_SCHEMA, Forest
+from fraudlens.ml.registry import RUN_SCHEMA, STORED_NODE_SCHEMA, Model
 from fraudlens.schema import (
     COUNTER_WRITE_SCHEMA,
+    FEATURES,
     HISTORY_SCHEMA,
     MESSAGE_SCHEMA,
     REPORT_SCHEMA,
     REQUEST_SCHEMA,
 )
+from fraudlens.session import small_frame
+from fraudlens.sources.batch_table import BatchTable
+from fraudlens.sources.topics import FileTopic, file_stream
 
 TABLES = {
     "payment_history": HISTORY_SCHEMA,
@@ -30,7 +36,7 @@ TABLES = {
 
 #: Midnight, and so the start of a tick, a window and a day.
 ORIGIN = datetime(2025, 3, 17, tzinfo=UTC)
-FEATURE_VALUES = {"valor_pix": 100.0, "hora_transacao": 14, "score_conta_origem": 90, "tipo_chave": 1}
+FEATURE_VALUES = dict(zip(FEATURES, [100.0, 14, 90, 1]))
 
 
 def at(seconds):
@@ -73,6 +79,45 @@ def report(report_id, txn_id, label, second):
     return {"report_id": report_id, "txn_id": txn_id, "is_fraude": label, "reported_at": at(second)}
 
 
+class Inbox:
+    """A folder into which rows arrive, to be read as a stream."""
+
+    def __init__(self, spark, path, schema):
+        os.makedirs(path)
+        self._table = BatchTable(spark, path, schema)
+
+    def add(self, *made):
+        self._table.write(small_frame(self._table.spark, made, self._table.schema).coalesce(2))
+
+    def stream(self):
+        return file_stream(self._table.spark, self._table.path, self._table.schema)
+
+
+class Feed:
+    """A topic to which payloads are sent under consecutive message ids."""
+
+    def __init__(self, spark, path):
+        self.topic, self._ids = FileTopic(spark, path), itertools.count()
+
+    def send(self, *contents, **envelope):
+        sent = [message(next(self._ids), content, **envelope) for content in contents]
+        self.topic.publish(small_frame(self.topic.spark, sent, MESSAGE_SCHEMA).coalesce(2))
+
+    def stream(self):
+        return self.topic.stream()
+
+
+def stump_nodes(spark, limit):
+    """A forest of one tree that scores 0.9 for amounts above ``limit`` and 0.1 for the others."""
+    nodes = [(0, 0, float(limit), 1, 2, 10, 10), (1, -1, 0, -1, -1, 9, 1), (2, -1, 0, -1, -1, 1, 9)]
+    return small_frame(spark, [dict(zip(NODE_SCHEMA.names, (0, *n))) for n in nodes], NODE_SCHEMA)
+
+
+def stump_model(spark, limit=1000, version=1):
+    """A model that calls amounts above ``limit`` fraud."""
+    return Model(Row(model_version=version), Forest.from_nodes(stump_nodes(spark, limit)))
+
+
 def rows(frame, *columns):
     """The rows of a DataFrame as sorted tuples, with times in UTC and nulls last."""
     table = (frame.select(*columns) if columns else frame).toArrow()
@@ -94,7 +139,7 @@ def run_sql(sql, data_dir):
 def assert_same_rows(actual, expected):
     """Require equal columns, types and rows in any order; doubles may differ by rounding."""
     actual, expected = _plain_table(actual), _plain_table(expected)
-    assert actual.schema.equals(expected.schema), f"{actual.schema}\n-- instead of\n{expected.schema}"
+    assert list(actual.schema) == list(expected.schema)
     assert actual.num_rows == expected.num_rows
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]
     left, right = _sorted(actual, inexact), _sorted(expected, inexact)
@@ -121,4 +166,5 @@ def _plain_table(result):
 
 def _sorted(table, inexact):
     sortable = [field.name for field in table.schema if not pa.types.is_nested(field.type)]
-    return table.sort_by([(name, "ascending") for name in sorted(sortable, key=inexact.__contains__)])
+    exact_first = sorted(sortable, key=inexact.__contains__)
+    return table.sort_by([(name, "ascending") for name in exact_first])

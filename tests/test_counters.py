@@ -33,7 +33,9 @@ def scattered_seconds(seed):
     """Bursts and lulls around two midnights, one of them the epoch."""
     chance = random.Random(seed)
     centres = [base + chance.randrange(-1500, 1500) for base in [0, -ORIGIN.timestamp()] * 8]
-    return [centre + chance.randrange(90) for centre in centres for _ in range(chance.randrange(20))]
+    return [
+        centre + chance.randrange(90) for centre in centres for _ in range(chance.randrange(20))
+    ]
 
 
 def test_a_count_appears_after_its_tick_and_lasts_until_replaced_or_expired(spark):

@@ -21,7 +21,8 @@ EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 NUMBERS = """0 -0 7 -7 14.0 14.5 1e2 1.5E-3 1e400 2147483647 2147483648 -2147483648 -2147483649
     123456789012345678901234567890 0.1234567890123456789012 NaN Infinity -Infinity""".split()
-TEXTS = [" 5 ", "+5", "-5.00", "5.5", "5.", ".5", "5,5", "1e2", "5\n", "", "NaN", "007", 'a"}', "INF"]
+TEXTS = [" 5 ", "+5", "-5.00", "5.5", "5.", ".5", "5,5", "1e2", "5\n", "", "NaN", "007"]
+TEXTS += ['a"}', "INF"]
 TIMES = [
     "2025-03-17T10:00:00Z",
     "2025-03-17T10:00:00.123456789Z",

@@ -10,6 +10,7 @@ from fraudlens.schema import HEADERS, INT, MESSAGE_SCHEMA, STRING, record
 from fraudlens.session import small_frame
 from fraudlens.sources.batch_table import BatchTable
 from fraudlens.sources.history import read_history
+from fraudlens.sources.keyed_table import KeyedTable
 from fraudlens.sources.topics import (
     KafkaTopic,
     from_kafka_records,
@@ -26,16 +27,39 @@ def pairs(spark, **values):
     return small_frame(spark, [{"key": key, "value": name} for name, key in values.items()], SCHEMA)
 
 
-def test_a_table_can_be_read_as_additions_changes_or_versions(spark, folder):
+def test_a_table_can_be_read_as_additions_or_versions(spark, folder):
     table = BatchTable(spark, folder, SCHEMA)
-    assert rows(table.read()) == rows(table.latest()) == rows(table.current(["key"])) == []
+    assert rows(table.read()) == rows(table.latest()) == []
     table.write(pairs(spark, z=1, y=2), 9)
     table.write(pairs(spark, a=1))
     assert rows(table.read()) == [(1, "a"), (1, "z"), (2, "y")]
-    assert rows(table.current(["key"])) == [(1, "a"), (2, "y")]
     assert rows(table.latest()) == [(1, "a")]
 
 
+def test_the_last_upsert_of_each_key_holds_across_generations(spark, folder):
+    table = KeyedTable(spark, folder, SCHEMA, ["key"], fold_after=2)
+    assert rows(table.read()) == []
+    batches = {3: {"z": 1, "y": 2, "x": None}, 4: {"a": 1}, 9: {"b": 3}, 10: {"c": None}}
+    for batch, changed in batches.items():
+        table.upsert(pairs(spark, **changed), batch)
+    for repeated in batches:
+        table.upsert(pairs(spark, ignored=1), repeated)
+    assert rows(table.read()) == [(1, "a", 4), (2, "y", 3), (3, "b", 9), (None, "c", 10)]
+    assert all("/generation=9/" in name for name in table.read().inputFiles())
+    with pytest.raises(StorageError, match="cannot follow"):
+        table.upsert(pairs(spark, late=1), 5)
+
+
+def test_a_merge_combines_and_rewrites_only_the_keys_that_it_names(spark, folder):
+    def keep_least(both):
+        return both.groupBy("key").agg(F.min("value").alias("value"))
+
+    table = KeyedTable(spark, folder, SCHEMA, ["key"])
+    table.merge(pairs(spark, m=1, n=1, o=2, p=3, q=None), 0, keep_least)
+    table.merge(pairs(spark, a=1, y=2, z=None), 1, keep_least)
+    assert rows(table.read()) == [(1, "a", 1), (2, "o", 1), (3, "p", 0), (None, "q", 1)]
+
+
 def test_a_complete_batch_is_never_written_again(spark, folder):
     table = BatchTable(spark, folder, SCHEMA)
     table.write(pairs(spark, first=1), 0)
