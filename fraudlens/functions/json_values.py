@@ -72,31 +72,36 @@ def _any_number(token: str) -> str:
 class Reading:
     """How a JSON value becomes a column of ``sql_type``.
 
-    ``convert`` takes any token and gives null for a value that does not qualify. ``usual``
-    matches the everyday spelling and captures text for which a cast gives the same result.
+    ``convert`` takes any token and gives null for a value that does not qualify. The two
+    patterns are shortcuts: ``usual`` matches the everyday spelling and ``sloppy`` the commonest
+    others. Each captures text for which a cast gives the same result, or nothing for a null.
     """
 
     sql_type: str
     usual: str
+    sloppy: str
     convert: Callable[[str], str]
 
 
-_USUAL_NUMBER = r"(-?(?:0|[1-9]\d{0,17})(?:\.\d{1,18})?)"
-_USUAL_INTEGER = r"(-?(?:0|[1-9]\d{0,8}))"
+_USUAL_NUMBER = r"(-?+(?:[1-9]\d{0,17}+|0)(?:\.\d++)?+)"
+_USUAL_INTEGER = r"(-?+(?:[1-9]\d{0,8}+|0))"
 _USUAL_INSTANT = rf'"({_DATE}T\d\d:\d\d{_SECONDS}(?:{_ZONE}))"'
+_QUOTED_NUMBER = f'" *+{_USUAL_NUMBER} *+"|null'
+_QUOTED_INTEGER = f'" *+{_USUAL_INTEGER} *+"|null'
+_NO_NUMBER = r'"[\w .,+-]*+"|null'
 
 #: A JSON number, or bare NaN, Infinity or -Infinity.
-NUMBER = Reading("DOUBLE", _USUAL_NUMBER, _number)
+NUMBER = Reading("DOUBLE", _USUAL_NUMBER, _NO_NUMBER, _number)
 #: An integer literal within 32 bits.
-INTEGER = Reading("INT", _USUAL_INTEGER, _integer)
+INTEGER = Reading("INT", _USUAL_INTEGER, _NO_NUMBER, _integer)
 #: ISO-8601 text, in UTC unless it names an offset, or an integer of epoch seconds.
-INSTANT = Reading("TIMESTAMP_LTZ", _USUAL_INSTANT, _instant)
+INSTANT = Reading("TIMESTAMP_LTZ", _USUAL_INSTANT, "null", _instant)
 #: A finite JSON number, or a string that holds a plain decimal number.
-COERCED_NUMBER = Reading("DOUBLE", _USUAL_NUMBER, _coerced_number)
+COERCED_NUMBER = Reading("DOUBLE", _USUAL_NUMBER, _QUOTED_NUMBER, _coerced_number)
 #: A coerced number that is whole and within 32 bits.
-COERCED_INTEGER = Reading("INT", _USUAL_INTEGER, _coerced_integer)
+COERCED_INTEGER = Reading("INT", _USUAL_INTEGER, _QUOTED_INTEGER, _coerced_integer)
 #: A number or a coerced number.
-ANY_NUMBER = Reading("DOUBLE", _USUAL_NUMBER, _any_number)
+ANY_NUMBER = Reading("DOUBLE", _USUAL_NUMBER, _QUOTED_NUMBER, _any_number)
 
 
 def read_members(text: str, readings: Mapping[str, Reading]) -> str:
@@ -131,11 +136,11 @@ def _with_members(text: str, tokens_type: str, body: str) -> str:
 
     The text is parsed as the first item of a list whose second item is a marker. The marker's
     name lacks the leading space, so no text can forge it: finding it in second place proves
-    that the text was exactly one value.
+    that the text was exactly one value. Text without braces around it is spared the parser,
+    for which a failure costs many times as much as a success.
     """
-    readable = (
-        f"is_valid_utf8({text}) AND NOT (contains({text}, 'I') AND {text} RLIKE r'{_ODD_INFINITY}')"
-    )
+    readable = rf"""btrim({text}, ' \t\r\n') LIKE '{{%}}' AND is_valid_utf8({text})
+        AND NOT (contains({text}, 'I') AND {text} RLIKE r'{_ODD_INFINITY}')"""
     wrapped = f"""concat('{{"list":[', replace({text}, '"', '" '), ',{{"end":1}}]}}')"""
     document = f"""from_json(
         if({readable}, {wrapped}, NULL),

@@ -1,17 +1,33 @@
 """Binning of numbers."""
 
 import math
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_MAX_LISTED_INTEGERS = 1024
+
 
 def bin_number(name: str, edges: Sequence[float]) -> Column:
     """How many of the ascending ``edges`` lie strictly below a column's value."""
     return F.expr(_search(name, edges, [str(number) for number in range(len(edges) + 1)]))
 
 
+def integer_bin_number(name: str, edges: Sequence[float]) -> Column:
+    """:func:`bin_number` for an integer column, read from a list if the edges lie close together.
+
+    That takes a tenth of the generated code, which matters because the JVM only interprets a
+    method once it has grown beyond 8,000 bytes.
+    """
+    if not (len(edges) and abs(edges[0]) < 2**31 and edges[-1] - edges[0] < _MAX_LISTED_INTEGERS):
+        return bin_number(name, edges)
+    low, high = math.floor(edges[0]), math.floor(edges[-1]) + 1
+    bins = ", ".join(str(bisect_left(edges, value)) for value in range(low, high + 1))
+    return F.expr(f"get(array({bins}), int(least(greatest(`{name}`, {low}), {high}) - ({low})))")
+
+
 def bin_value(name: str, edges: Sequence[float], values: Sequence[float]) -> Column:
     """The one of ``values`` that stands at the column's :func:`bin_number`."""
     return F.expr(_search(name, edges, [_literal(value) for value in values]))

@@ -19,7 +19,7 @@ from fraudlens.schema import (
 )
 from fraudlens.sources.batch_table import BatchTable, write_version
 from fraudlens.sources.history import SAME_MESSAGE, DatedArchive
-from fraudlens.workspace import cut_lineage
+from fraudlens.workspace import staged
 
 
 class CompactHistory:
@@ -60,7 +60,7 @@ def replay_dead_letters(dead_letters: DataFrame, archive: DatedArchive, rest_pat
 
     The others are stored unchanged as the newest version of the table at ``rest_path``.
     """
-    reparsed = cut_lineage(reparse_leniently(dead_letters))
+    reparsed = staged(reparse_leniently(dead_letters))
     archive.add_new(accepted(reparsed), SAME_MESSAGE)
     write_version(rejected(reparsed), rest_path)
 
@@ -80,7 +80,7 @@ class Backfill:
         """
         self.merged.write(history, 0)
         before = self.merged.read()
-        payments = cut_lineage(payments.select(*ARCHIVE_SCHEMA.names))
+        payments = staged(payments.select(*ARCHIVE_SCHEMA.names))
         self.unidentified.add_new(payments.where(F.isnull("txn_id")), SAME_MESSAGE)
         inserted = self.merged.write(missing_from(before, payments))
         return (

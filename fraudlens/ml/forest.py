@@ -7,12 +7,12 @@ from functools import cached_property
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, IntegralType
 
 from fraudlens.errors import NoModelError
-from fraudlens.functions.numbers import bin_number
+from fraudlens.functions.numbers import bin_number, integer_bin_number
 from fraudlens.functions.payments import all_present
 from fraudlens.functions.rules import FRAUD_CUTOFF
 from fraudlens.schema import DOUBLE, FEATURES, INT, LONG, record
@@ -30,9 +30,9 @@ NODE_SCHEMA = record(
 )
 
 # Bounds on what is sent to every task. Fifty full trees of depth 10 have 102,350 nodes, and four
-# features of 32 bins have 2^20 cells.
+# features of 32 bins have 2^20 cells of eight bytes.
 MAX_NODES = 2_000_000
-MAX_CELLS = 2**21
+MAX_CELLS = 2**22
 
 
 @dataclass(frozen=True, eq=False)
@@ -105,20 +105,23 @@ class Forest:
 
         The thresholds cut the feature space into cells, and the score is constant in each.
         Trees trained on binned features share few thresholds, so the score of every cell is
-        worked out beforehand, and a row costs one binary search per feature in generated code
+        worked out beforehand, and a row costs one lookup or search per feature in generated code
         instead of a walk down each tree. A forest with more than ``max_cells`` is walked, in
         Arrow batches, to the same result.
         """
         cells = math.prod(len(edges) + 1 for edges in self.edges.values())
-        score = self._looked_up(rows.sparkSession) if cells <= max_cells else self._walked()
+        score = self._looked_up(rows) if cells <= max_cells else self._walked()
         return rows.withColumn(name, F.when(all_present(self.features), score))
 
-    def _looked_up(self, spark: SparkSession) -> Column:
+    def _looked_up(self, rows: DataFrame) -> Column:
         cell = F.lit(0)
         for name, edges in self.edges.items():
-            cell = cell * (len(edges) + 1) + bin_number(name, edges)
+            whole = isinstance(rows.schema[name].dataType, IntegralType)
+            find_bin = integer_bin_number if whole else bin_number
+            cell = cell * (len(edges) + 1) + find_bin(name, edges)
         schema = record(scores=ArrayType(DOUBLE))
-        return F.get(small_frame(spark, [{"scores": self._cell_scores}], schema).scalar(), cell)
+        scores = small_frame(rows.sparkSession, [{"scores": self._cell_scores}], schema)
+        return F.get(scores.scalar(), cell)
 
     @cached_property
     def _cell_scores(self) -> np.ndarray:

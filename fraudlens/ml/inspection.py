@@ -16,7 +16,8 @@ from fraudlens.schema import DOUBLE, LABEL, LONG, record
 from fraudlens.session import small_frame
 from fraudlens.workspace import cut_and_measure
 
-_FORESTS_PER_SCAN = 8
+# The code for more forests than this would outgrow what the JVM compiles as one method.
+_FORESTS_PER_SCAN = 2
 _AREA_SCHEMA = record(run_id=LONG, usable_rows=LONG, frauds=LONG, pr_auc=DOUBLE)
 
 
@@ -30,10 +31,7 @@ def version_flips(rows: DataFrame, previous: Forest, current: Forest) -> DataFra
 
 
 def areas(rows: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
-    """Measure several forests, each named by a ``run_id``, on the same usable rows.
-
-    Up to eight of them share one scan of the rows.
-    """
+    """Measure several forests, each named by a ``run_id``, on the same usable rows."""
 
     def measure(run_ids: Sequence[int]) -> DataFrame:
         scored = rows
@@ -75,7 +73,8 @@ def permutation_importance(rows: DataFrame, forest: Forest) -> DataFrame:
         return bin_value(name, forest.edges[name], [*forest.edges[name], math.inf]).alias(name)
 
     counts = rows.groupBy(*map(upper_edge, forest.features), LABEL).count()
-    cells, total = cut_and_measure(forest.apply(counts, "base_score"), F.col("count"))
+    spread = counts.repartition(rows.sparkSession.sparkContext.defaultParallelism, *counts.columns)
+    cells, total = cut_and_measure(forest.apply(spread, "base_score"), F.col("count"))
     share = F.col("count") / max(total, 1)
     bins = (
         cells.unpivot("count", list(forest.features), "feature", "value")

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Mapping
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def with_json_fields(
     text = f"string(`{source}`)"
     matched = ", ".join(
         f"if(_usual[{at}] = '', NULL, try_cast(_usual[{at}] AS {reading.sql_type})) AS `{name}`"
-        for at, (name, reading) in enumerate(members.items())
+        for at, (name, reading) in enumerate(members.items(), 1)
     )
     fields = F.expr(f"if(_usual[0] != '', struct({matched}), {read_members(text, members)})")
     kept = [name for name in frame.columns if name not in readings]
@@ -42,13 +43,19 @@ def with_json_fields(
     )
 
 
-def usual_layout(members: Mapping[str, Reading]) -> str:
-    """A pattern for a flat object of these members in order, all optional but the first."""
-    first, *others = (f'"{name}": ?{reading.usual}' for name, reading in members.items())
-    return r"\{" + first + "".join(f"(?:, ?{member})?" for member in others) + r"\}\z"
+def flat_layout(values: Mapping[str, str]) -> str:
+    """A pattern for an object of these names and value patterns, all optional but the first.
+
+    Its first group captures the opening brace.
+    """
+    first, *others = (f'"{name}": ?+(?:{value})' for name, value in values.items())
+    return r"(\{)" + first + "".join(f"(?:, ?+{member})?+" for member in others) + r"\}\z"
 
 
 def _usual_values(text: Column, members: Mapping[str, Reading]) -> Column:
-    """The text of each value, empty where it is absent; all empty for any other layout."""
-    captured = ",".join(f"${at + 1}" for at in range(len(members)))
-    return F.split(F.regexp_replace(text, rf"(?s)\A(?:{usual_layout(members)}|.*)", captured), ",")
+    """The opening brace, then each value's text or nothing; all empty for any other layout."""
+    values = {name: f"{reading.usual}|{reading.sloppy}" for name, reading in members.items()}
+    groups = (f"${number}" for number in count(2))
+    parts = ("".join(islice(groups, re.compile(value).groups)) for value in values.values())
+    listed = F.regexp_replace(text, rf"(?s)\A(?:{flat_layout(values)}|.*)", ",".join(["$1", *parts]))
+    return F.split(listed, ",")

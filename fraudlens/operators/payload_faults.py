@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from fraudlens.functions.clock import utc_hour
 from fraudlens.functions.json_values import ANY_NUMBER, INSTANT, member_types
 from fraudlens.functions.payments import all_missing, missing_names
-from fraudlens.operators.json_fields import usual_layout, with_json_fields
+from fraudlens.operators.json_fields import flat_layout, with_json_fields
 from fraudlens.operators.messages import PAYLOAD_READINGS, flag_invalid
 from fraudlens.operators.requests import REQUEST_READINGS
 from fraudlens.schema import AMOUNT, PAYMENT_FIELDS, REQUIRED_FIELDS
@@ -48,7 +48,8 @@ def field_census(messages: DataFrame) -> DataFrame:
         " NULL)"
         for name, reading in PAYLOAD_READINGS.items()
     )
-    is_usual = F.col("text").rlike(r"\A" + usual_layout(PAYLOAD_READINGS))
+    layout = flat_layout({name: reading.usual for name, reading in PAYLOAD_READINGS.items()})
+    is_usual = F.col("text").rlike(rf"\A{layout}")
     members = F.when(is_usual, F.expr(f"array({known})")).otherwise(F.expr(member_types("text")))
     return (
         messages.select("appended_at", F.col("payload").cast("string").alias("text"))

@@ -12,12 +12,12 @@ from fraudlens.operators import counters, lookups
 from fraudlens.operators.backtests import lateness_sweep
 from fraudlens.operators.messages import accepted_payments
 from fraudlens.operators.requests import valid_requests
-from fraudlens.schema import EVENT_TIME, KEY_TYPE
+from fraudlens.schema import AMOUNT, EVENT_TIME, KEY_TYPE
 from fraudlens.session import overridden
 from fraudlens.sources.catalog import Catalog
 from fraudlens.sources.topics import FileTopic
 from fraudlens.streaming.counters import CounterPublisher, SlidingCounts
-from fraudlens.workspace import new_folder
+from fraudlens.workspace import new_folder, staged
 
 
 def window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,13 +53,15 @@ def feature_lookup_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each valid request the write that it read from the online store, and its state."""
-    looked_up = lookups.with_lookup_status(*_requests_and_writes(spark, data_dir))
+    requests, writes = _requests_and_writes(spark, data_dir)
+    looked_up = lookups.with_lookup_status(_parsed_once(requests, "request_id"), writes)
     return looked_up.select("request_id", KEY_TYPE, "write_id", "status", "recent_count")
 
 
 def feature_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the periods in which a counter had expired while requests kept arriving."""
-    return lookups.blind_periods(*_requests_and_writes(spark, data_dir))
+    requests, writes = _requests_and_writes(spark, data_dir)
+    return lookups.blind_periods(_parsed_once(requests, AMOUNT), writes)
 
 
 def stale_overwrite_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,3 +126,8 @@ def stream_sliding_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _requests_and_writes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     tables = Catalog(spark, data_dir)
     return valid_requests(tables.requests()), tables.counter_log().writes()
+
+
+def _parsed_once(requests: DataFrame, *columns: str) -> DataFrame:
+    """Store what a lookup needs of the requests; one without an age limit reads them twice."""
+    return staged(requests.select(KEY_TYPE, "received_at", *columns))

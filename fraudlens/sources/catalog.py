@@ -4,13 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlens.operators.messages import accepted_payments
 from fraudlens.schema import HISTORY_COLUMNS, MESSAGE_SCHEMA, REPORT_SCHEMA, REQUEST_SCHEMA
 from fraudlens.sources.counter_stores import CounterLog
+from fraudlens.sources.files import Files
 from fraudlens.sources.history import read_history
 from fraudlens.sources.topics import file_stream
 
+# Stored JSON of this size is some 5,000 rows, enough to be worth a task of its own.
+_JSON_BYTES_PER_TASK = 2**17
+
 
 @dataclass(frozen=True)
 class Catalog:
@@ -29,11 +34,13 @@ class Catalog:
 
     def messages(self) -> DataFrame:
         """A dump of the raw input topic."""
-        return self.spark.read.schema(MESSAGE_SCHEMA).parquet(self.path("topic_messages"))
+        path = self.path("topic_messages")
+        return _spread(self.spark.read.schema(MESSAGE_SCHEMA).parquet(path), path, "msg_id")
 
     def requests(self) -> DataFrame:
         """Raw calls to the scoring service."""
-        return self.spark.read.schema(REQUEST_SCHEMA).parquet(self.path("api_requests"))
+        path = self.path("api_requests")
+        return _spread(self.spark.read.schema(REQUEST_SCHEMA).parquet(path), path, "request_id")
 
     def reports(self) -> DataFrame:
         """Later reports on whether payments were fraud."""
@@ -45,7 +52,8 @@ class Catalog:
 
     def message_stream(self) -> DataFrame:
         """The raw input topic as a stream."""
-        return file_stream(self.spark, self.path("topic_messages"), MESSAGE_SCHEMA)
+        path = self.path("topic_messages")
+        return _spread(file_stream(self.spark, path, MESSAGE_SCHEMA), path, "msg_id")
 
     def payment_stream(self) -> DataFrame:
         """The accepted payments of the input topic as a stream."""
@@ -53,8 +61,24 @@ class Catalog:
 
     def request_stream(self) -> DataFrame:
         """The calls to the scoring service as a stream."""
-        return file_stream(self.spark, self.path("api_requests"), REQUEST_SCHEMA)
+        path = self.path("api_requests")
+        return _spread(file_stream(self.spark, path, REQUEST_SCHEMA), path, "request_id")
 
     def report_stream(self) -> DataFrame:
         """The fraud reports as a stream."""
         return file_stream(self.spark, self.path("fraud_reports"), REPORT_SCHEMA)
+
+
+def _spread(rows: DataFrame, path: str, unique_id: str) -> DataFrame:
+    """Deal a table of JSON over more tasks if its files would leave half of the cores idle.
+
+    Spark sizes a scan by stored bytes, but JSON compresses well and is costly to parse. A table
+    with enough splits of its own is never shuffled. Neighbouring ids stay together, which keeps
+    partial aggregates small.
+    """
+    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
+    splits = spark.read.schema(rows.schema).parquet(path).select().rdd.getNumPartitions()
+    if 2 * splits > cores:
+        return rows
+    tasks = min(cores, Files(spark).size(path) // _JSON_BYTES_PER_TASK)
+    return rows.repartition(tasks, F.shiftright(unique_id, 8)) if tasks > splits else rows

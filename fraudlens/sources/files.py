@@ -27,6 +27,11 @@ class Files:
         """Whether ``path`` is reached through the operating system's own file system."""
         return self._open(path)[0].getUri().getScheme() == "file"
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, location = self._open(path)
+        return system.getContentSummary(location).getLength()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if it is absent."""
         system, location = self._open(folder)

@@ -129,13 +129,18 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self, starting_offsets: str) -> dict[str, str]:
-        """The connector's options for reading; offsets lost to retention are passed over."""
+        """The connector's options for reading.
+
+        Offsets lost to retention are passed over, and the offsets of a batch are shared among
+        all cores however few or uneven the topic's partitions are.
+        """
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": starting_offsets,
             "failOnDataLoss": "false",
             "includeHeaders": "true",
+            "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
 
