@@ -15,6 +15,7 @@ from fraudlens.operators.counters import (
 )
 from fraudlens.schema import LONG, TIMESTAMP, record
 from fraudlens.sources.batch_table import write_version
+from fraudlens.sources.key_value import KeyValueStore
 from fraudlens.sources.keyed_table import KeyedTable
 from fraudlens.workspace import cut_lineage
 
@@ -31,17 +32,21 @@ def export_snapshot(
     path: str,
     clock: datetime | None = None,
     policy: CounterPolicy = DEFAULT_POLICY,
+    mirror: KeyValueStore | None = None,
 ) -> DataFrame:
     """Store the key-value entries that are live at ``clock``, and return all entries.
 
     Payments that were not yet published at ``clock`` are left out. By default the clock stands
-    at the last publication that the history gives rise to.
+    at the last publication that the history gives rise to. The live entries also go to the
+    ``mirror``, if there is one.
     """
     given = None if clock is None else F.lit(clock)
     entries = cut_lineage(counter_snapshot(history, policy, given))
     now = entries.agg(F.max("published_at")).scalar() if given is None else given
     exported = as_key_values(entries, now, policy)
-    write_version(exported.where("live").drop("live"), path)
+    live = write_version(exported.where("live").drop("live"), path)
+    if mirror:
+        mirror.put(live)
     return exported
 
 

@@ -57,5 +57,5 @@ def _usual_values(text: Column, members: Mapping[str, Reading]) -> Column:
     values = {name: f"{reading.usual}|{reading.sloppy}" for name, reading in members.items()}
     groups = (f"${number}" for number in count(2))
     parts = ("".join(islice(groups, re.compile(value).groups)) for value in values.values())
-    listed = F.regexp_replace(text, rf"(?s)\A(?:{flat_layout(values)}|.*)", ",".join(["$1", *parts]))
-    return F.split(listed, ",")
+    any_text = rf"(?s)\A(?:{flat_layout(values)}|.*)"
+    return F.split(F.regexp_replace(text, any_text, ",".join(["$1", *parts])), ",")

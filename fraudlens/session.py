@@ -15,12 +15,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # No result depends on these. Microsecond timestamps give Parquet files the statistics that time
-# filters need, the forced skew split also covers joins that feed an aggregation, and the cleaner
-# keeps a long-running job from piling up checkpoints.
+# filters need, the forced skew split also covers joins that feed an aggregation, the method limit
+# keeps generated code small enough for the JVM to compile, and the cleaner keeps a long-running
+# job from piling up checkpoints.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -45,6 +47,11 @@ def local_session(cores: int, extra: Mapping[str, str] | None = None) -> SparkSe
     return builder.config(map=settings).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in one process rather than on a cluster."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a ``with`` block and restore the former ones after it."""

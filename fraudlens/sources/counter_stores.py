@@ -75,9 +75,10 @@ class CounterStore:
         self.policy = policy
         self._table = KeyedTable(spark, path, entry_schema(policy), [policy.key])
 
-    def entries(self) -> DataFrame:
-        """The entry of every key that was ever published, expired or not."""
-        return self._table.read().drop("changed_in")
+    def entries(self, since_batch: int = 0) -> DataFrame:
+        """The entry of every key that was published from a batch on, expired or not."""
+        recent = self._table.read(lambda stored: stored.where(F.col("changed_in") >= since_batch))
+        return recent.drop("changed_in")
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Take in one batch of changed window counts; a repeated batch changes nothing."""

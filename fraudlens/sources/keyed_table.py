@@ -1,4 +1,4 @@
-"""Upserts into plain Parquet."""
+"""Upserts into plain Parquet, for installations without a table format that has ``MERGE``."""
 
 from collections.abc import Callable, Sequence
 
@@ -15,11 +15,40 @@ from fraudlens.workspace import cached
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class ChangeLog:
+    """One row per key, stored as numbered batches of changed rows.
+
+    A batch holds only its own rows, with its number as ``changed_in``, and readers take each
+    key's newest. Writing never reads or rewrites what is there, which suits a table that grows
+    for as long as its job runs, such as one with a row per window.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+    ) -> None:
+        self.keys = list(keys)
+        self.batches = BatchTable(spark, path, record(schema, changed_in=LONG))
+
+    def upsert(self, changed: DataFrame, batch: int) -> None:
+        """Replace or insert the given rows, one per key. A repeated batch changes nothing."""
+        self.batches.write(_numbered(changed, batch), batch)
+
+    def read(self, narrow: Transform | None = None) -> DataFrame:
+        """The present rows and their ``changed_in``.
+
+        ``narrow`` filters the stored rows before each key's newest is picked. Where it keeps a
+        row, it must also keep the later ones of that key.
+        """
+        folders = self.batches.folders()
+        rows = self.batches.scan(folders)
+        rows = narrow(rows) if narrow else rows
+        return _newest(rows, self.keys) if len(folders) > 1 else rows
+
+
 class KeyedTable:
-    """One row per key, kept up to date by numbered batches of changed rows.
+    """A :class:`ChangeLog` that is read at every batch and is therefore kept short.
 
-    A batch stores only its own rows, with its number as ``changed_in``, and readers take each
-    key's newest. After ``fold_after`` batches the whole table is written as the start of a new
+    After ``fold_after`` batches the whole table is written as the start of a new
     ``generation=<batch>`` folder. So a read opens few folders however long a job has run, and
     earlier generations may be expired.
     """
@@ -32,25 +61,17 @@ class KeyedTable:
         keys: Sequence[str],
         fold_after: int = 32,
     ) -> None:
-        self.spark, self.path, self.keys, self.fold_after = spark, path, list(keys), fold_after
-        self._columns, self._schema = schema.names, record(schema, changed_in=LONG)
+        self.spark, self.path, self.schema = spark, path, schema
+        self.keys, self.fold_after = list(keys), fold_after
         self._files = Files(spark)
 
     def last_batch(self) -> int | None:
         """The number of the newest batch."""
-        return self._generation().last_batch()
+        return self._generation().batches.last_batch()
 
     def read(self, narrow: Transform | None = None) -> DataFrame:
-        """The present rows and their ``changed_in``.
-
-        ``narrow`` filters the stored rows before each key's newest is picked. Where it keeps a
-        row, it must also keep the later ones of that key.
-        """
-        generation = self._generation()
-        folders = generation.folders()
-        rows = generation.scan(folders)
-        rows = narrow(rows) if narrow else rows
-        return self._newest(rows) if len(folders) > 1 else rows
+        """The present rows, as :meth:`ChangeLog.read` gives them."""
+        return self._generation().read(narrow)
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Replace or insert the given rows, one per key. A repeated batch changes nothing."""
@@ -75,31 +96,35 @@ class KeyedTable:
         last = self.last_batch()
         if last is None or batch > last:
             return True
-        if not self._generation(holding=batch).has(batch):
+        if not self._generation(holding=batch).batches.has(batch):
             raise StorageError(f"batch {batch} cannot follow batch {last} in {self.path}")
         return False
 
     def _write(self, changed: DataFrame, batch: int) -> None:
-        rows = changed.select(*self._columns, F.lit(batch).cast(LONG).alias("changed_in"))
         generation = self._generation()
-        folders = generation.folders()
-        if len(folders) < self.fold_after:
-            generation.write(rows, batch)
-        else:
-            whole = self._newest(generation.scan(folders).unionByName(rows))
-            self._starting_at(batch).write(whole, batch)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in self._schema.names if name not in self.keys]
-        newest = (F.max_by(name, "changed_in").alias(name) for name in values)
-        return rows.groupBy(*self.keys).agg(*newest).select(*self._schema.names)
-
-    def _generation(self, holding: int | None = None) -> BatchTable:
+        if len(generation.batches.folders()) < self.fold_after:
+            generation.upsert(changed, batch)
+            return
+        rows = _numbered(changed.select(*self.schema.names), batch)
+        whole = _newest(generation.batches.read().unionByName(rows), self.keys)
+        self._starting_at(batch).batches.write(whole, batch)
+
+    def _generation(self, holding: int | None = None) -> ChangeLog:
         """The newest generation whose first batch is complete, or the one for an earlier batch."""
         for first in reversed(self._files.partition_numbers(self.path, "generation")):
-            if (holding is None or first <= holding) and self._starting_at(first).has(first):
-                return self._starting_at(first)
+            generation = self._starting_at(first)
+            if (holding is None or first <= holding) and generation.batches.has(first):
+                return generation
         return self._starting_at(0)
 
-    def _starting_at(self, first: int) -> BatchTable:
-        return BatchTable(self.spark, f"{self.path}/generation={first}", self._schema)
+    def _starting_at(self, first: int) -> ChangeLog:
+        return ChangeLog(self.spark, f"{self.path}/generation={first}", self.schema, self.keys)
+
+
+def _numbered(changed: DataFrame, batch: int) -> DataFrame:
+    return changed.withColumn("changed_in", F.lit(batch).cast(LONG))
+
+
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = (F.max_by(name, "changed_in").alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*values).select(*rows.columns)

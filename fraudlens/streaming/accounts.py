@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.config import DEFAULT_POLICY, CounterPolicy
-from fraudlens.functions.clock import DAY_SECONDS, plus_seconds
+from fraudlens.functions.clock import plus_seconds
 from fraudlens.functions.payments import finite, finite_sum
 from fraudlens.schema import AMOUNT, DOUBLE, EVENT_TIME, LONG, STRING, TIMESTAMP, record
 from fraudlens.sources.files import Files
 from fraudlens.streaming.runtime import Output, StreamJob, on_changes
-from fraudlens.streaming.windows import aggregate_windows
+from fraudlens.streaming.windows import session_windows, tumbling_windows
 
 _WINDOW = record(account_id=LONG, window_start=TIMESTAMP)
 _KEY_USE_SCHEMA = record(_WINDOW, pay_key=STRING, payments=LONG, amount=DOUBLE, changed_in=LONG)
@@ -18,10 +18,6 @@ _BURST_SCHEMA = record(
     account_id=LONG, first_time=TIMESTAMP, last_time=TIMESTAMP, payments=LONG, amount=DOUBLE
 )
 
-# A new query's watermark stands at the epoch. Sessions run on a clock that is this far ahead,
-# which puts even the year 0 after the epoch and keeps all gaps as they are.
-_SESSION_CLOCK_LEAD = 720_000 * DAY_SECONDS
-
 
 class AccountFeatures(StreamJob):
     """Keep each account's payments, distinct keys and amount per window.
@@ -36,11 +32,11 @@ class AccountFeatures(StreamJob):
         super().__init__(spark, folder)
         self.policy = policy
         self._open_uses = self._table("open_key_uses", _KEY_USE_SCHEMA)
-        self._features = self._keyed_table("account_features", _FEATURE_SCHEMA, _WINDOW.names)
+        self._features = self._change_log("account_features", _FEATURE_SCHEMA, _WINDOW.names)
 
     def outputs(self, payments: DataFrame) -> list[Output]:
         """Upsert the changed windows once per refresh period."""
-        uses = aggregate_windows(
+        uses = tumbling_windows(
             payments.where(F.isnotnull("account_id")),
             ["account_id", "pay_key"],
             [F.count("*").alias("payments"), finite_sum().alias("amount")],
@@ -98,19 +94,14 @@ class AccountBursts(StreamJob):
 
     def outputs(self, payments: DataFrame) -> list[Output]:
         """Append each burst when it has ended."""
-        session = F.session_window("_clock", f"{self.policy.window_seconds} seconds")
-        sessions = (
-            payments.where(F.isnotnull("account_id"))
-            .withColumn("_clock", plus_seconds(EVENT_TIME, _SESSION_CLOCK_LEAD))
-            .withWatermark("_clock", f"{self.policy.lateness_seconds} seconds")
-            .groupBy(session, "account_id")
-            .agg(
-                F.min(EVENT_TIME).alias("min"),
-                F.max(EVENT_TIME).alias("max"),
-                F.count("*").alias("count"),
-                F.sum(finite(AMOUNT)).alias("sum"),
-            )
-        )
+        totals = [
+            F.min(EVENT_TIME).alias("min"),
+            F.max(EVENT_TIME).alias("max"),
+            F.count("*").alias("count"),
+            F.sum(finite(AMOUNT)).alias("sum"),
+        ]
+        known = payments.where(F.isnotnull("account_id"))
+        sessions = session_windows(known, ["account_id"], totals, self.policy)
         return [self._parquet_output("bursts", self._long(sessions), self.policy.refresh_seconds)]
 
     def bursts(self) -> DataFrame:

@@ -7,17 +7,20 @@ from pyspark.sql import functions as F
 
 from fraudlens.config import DEFAULT_POLICY, CounterPolicy
 from fraudlens.functions.clock import plus_seconds
+from fraudlens.operators.counters import as_key_values
 from fraudlens.schema import LONG, TIMESTAMP, record
 from fraudlens.sources.counter_stores import CounterStore, entry_schema
+from fraudlens.sources.key_value import KeyValueStore
 from fraudlens.streaming.runtime import Output, StreamJob, on_changes
-from fraudlens.streaming.windows import aggregate_windows
+from fraudlens.streaming.windows import sliding_windows, tumbling_windows
 
 
 class CounterPublisher(StreamJob):
     """Count accepted payments per key and window, and publish each change with an expiry time.
 
     Every changed count is upserted into the table ``windows``. Unless ``online`` is off, each
-    key's newest window also goes to the ``store`` from which scoring reads.
+    key's newest window also goes to the ``store`` from which scoring reads, and from there to
+    the ``mirror`` for services outside Spark, if there is one.
     """
 
     OUTPUT = "window_counts"
@@ -28,10 +31,11 @@ class CounterPublisher(StreamJob):
         folder: str,
         policy: CounterPolicy = DEFAULT_POLICY,
         online: bool = True,
+        mirror: KeyValueStore | None = None,
     ) -> None:
         super().__init__(spark, folder)
-        self.policy, self.online = policy, online
-        self.windows = self._keyed_table(
+        self.policy, self.online, self.mirror = policy, online, mirror
+        self.windows = self._change_log(
             self.OUTPUT, entry_schema(policy), [policy.key, "window_start"]
         )
         self.store = CounterStore(spark, self.path("counters"), policy)
@@ -39,7 +43,7 @@ class CounterPublisher(StreamJob):
     def outputs(self, payments: DataFrame) -> list[Output]:
         """Publish changed counts, open windows included, once per refresh period."""
         count = F.count("*").alias("recent_count")
-        counts = aggregate_windows(payments, [self.policy.key], [count], self.policy)
+        counts = tumbling_windows(payments, [self.policy.key], [count], self.policy)
         return [Output(self.OUTPUT, on_changes(counts, self._publish), self.policy.refresh_seconds)]
 
     def window_counts(self) -> DataFrame:
@@ -52,8 +56,11 @@ class CounterPublisher(StreamJob):
         stamps = {"published_at": now, "expires_at": plus_seconds(now, self.policy.ttl_seconds)}
         published = changed.withColumns(stamps)
         self.windows.upsert(published, batch)
-        if self.online:
-            self.store.upsert(published, batch)
+        if not self.online:
+            return
+        self.store.upsert(published.where(F.isnotnull(self.policy.key)), batch)
+        if self.mirror:
+            self.mirror.put(as_key_values(self.store.entries(batch), now, self.policy))
 
 
 class SlidingCounts(StreamJob):
@@ -64,7 +71,7 @@ class SlidingCounts(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.policy = policy
-        self._counts = self._keyed_table(
+        self._counts = self._change_log(
             "sliding_counts",
             record(policy.key_schema, window_start=TIMESTAMP, window_end=TIMESTAMP, payments=LONG),
             [policy.key, "window_start"],
@@ -72,11 +79,10 @@ class SlidingCounts(StreamJob):
 
     def outputs(self, payments: DataFrame) -> list[Output]:
         """Store changed counts once per refresh period."""
-        policy, count = self.policy, F.count("*").alias("payments")
-        counts = aggregate_windows(payments, [policy.key], [count], policy, policy.refresh_seconds)
-        ended = counts.withColumn("window_end", plus_seconds("window_start", policy.window_seconds))
-        writer = on_changes(ended, self._counts.upsert)
-        return [Output("sliding_counts", writer, policy.refresh_seconds)]
+        count = F.count("*").alias("payments")
+        counts = sliding_windows(payments, [self.policy.key], [count], self.policy)
+        writer = on_changes(counts, self._counts.upsert)
+        return [Output("sliding_counts", writer, self.policy.refresh_seconds)]
 
     def counts(self) -> DataFrame:
         """The present count of every window."""

@@ -17,6 +17,7 @@ from fraudlens.operators.messages import (
 from fraudlens.schema import ARCHIVE_SCHEMA, EVENT_TIME, MESSAGE_SCHEMA, STRING, record
 from fraudlens.sources.files import Files
 from fraudlens.sources.history import SAME_EVENT, DatedArchive
+from fraudlens.sources.key_value import KeyValueStore
 from fraudlens.sources.topics import FileTopic, Topic
 from fraudlens.streaming.counters import CounterPublisher
 from fraudlens.streaming.runtime import Output, StreamJob
@@ -32,7 +33,7 @@ class Ingest(StreamJob):
     Messages without a required field go unchanged to the ``dead_letters`` topic. Those that
     fail one of the optional ``checks`` go to quarantine. All others are archived and counted;
     one that is too late for its window is still archived. Each output has its own checkpoint
-    and pace, so a slow one holds up no other.
+    and pace, so a slow one holds up no other. Counts also go to the ``mirror``, if given.
     """
 
     def __init__(
@@ -43,11 +44,12 @@ class Ingest(StreamJob):
         checks: Mapping[str, Column] | None = None,
         dead_letters: Topic | None = None,
         flush_seconds: int = HISTORY_FLUSH_SECONDS,
+        mirror: KeyValueStore | None = None,
     ) -> None:
         super().__init__(spark, folder)
         self.policy, self.checks, self.flush_seconds = policy, checks or {}, flush_seconds
         self.dead_letters = dead_letters or FileTopic(spark, self.path("dead_letters"))
-        self.counters = CounterPublisher(spark, folder, policy)
+        self.counters = CounterPublisher(spark, folder, policy, mirror=mirror)
 
     def outputs(self, messages: DataFrame) -> list[Output]:
         """Dead letters, history, counts and, if there are checks, the quarantine."""

@@ -90,6 +90,9 @@ class LabelJoin(StreamJob):
     number for the life of a checkpoint.
     """
 
+    # An empty batch would scan the whole state only to release what the next one releases too.
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
     def __init__(
         self,
         spark: SparkSession,

@@ -10,15 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from fraudlens.session import overridden
+from fraudlens.session import is_local, overridden
 from fraudlens.sources.batch_table import BatchTable
 from fraudlens.sources.files import Files
-from fraudlens.sources.keyed_table import KeyedTable
+from fraudlens.sources.keyed_table import ChangeLog
 from fraudlens.workspace import cached
 
 _POLL_SECONDS = 0.1
 _CHANGES_PER_TASK = 100_000
 
+# State per account or request outgrows an executor's heap, so a cluster keeps it in RocksDB and
+# uploads only the changes of each batch.
+CLUSTER_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # On a mounted disk, Spark's default checkpoint writer starts several processes for each file.
 _LOCAL_DISK_DEFAULTS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -112,6 +121,8 @@ class StreamJob(ABC):
         """Settings that suit a stream, as far as the session has not chosen its own."""
         # State is not coalesced adaptively, so Spark's 200 partitions rarely fit the cluster.
         defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        if not is_local(self.spark):
+            defaults.update(CLUSTER_DEFAULTS)
         if Files(self.spark).is_local(self.folder):
             defaults.update(_LOCAL_DISK_DEFAULTS)
         return {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
@@ -119,8 +130,8 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: StructType) -> BatchTable:
         return BatchTable(self.spark, self.path(name), schema)
 
-    def _keyed_table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, self.path(name), schema, keys)
+    def _change_log(self, name: str, schema: StructType, keys: Sequence[str]) -> ChangeLog:
+        return ChangeLog(self.spark, self.path(name), schema, keys)
 
     def _parquet_output(self, name: str, rows: DataFrame, every_seconds: int = 0) -> Output:
         writer = rows.writeStream.format("parquet").option("path", self.path(name))

@@ -11,6 +11,7 @@ from fraudlens.ml.registry import Model
 from fraudlens.operators.requests import arrival_span, check_requests
 from fraudlens.schema import DOUBLE, LONG, TIMESTAMP, record
 from fraudlens.sources.counter_stores import Counters
+from fraudlens.sources.keyed_table import KeyedTable
 from fraudlens.sources.topics import Topic
 from fraudlens.streaming.runtime import Output, StreamJob
 
@@ -60,7 +61,7 @@ class DecisionMetrics(StreamJob):
         super().__init__(spark, folder)
         self.model, self.counters = model, counters
         schema = record(record(window_start=TIMESTAMP), _TOTALS)
-        self._totals = self._keyed_table("metrics", schema, ["window_start"])
+        self._totals = KeyedTable(spark, self.path("metrics"), schema, ["window_start"])
 
     def outputs(self, requests: DataFrame) -> list[Output]:
         """Upsert the windows of each batch once per refresh period."""

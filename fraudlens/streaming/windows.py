@@ -1,4 +1,9 @@
-"""Event-time windows over a stream of payments."""
+"""Event-time windows over a stream of payments.
+
+A new query's watermark stands at the epoch, so senders with an unset clock would be dropped as
+late before any other row had been seen. Watermarks therefore run on a ``_clock`` column that is
+always later than that.
+"""
 
 from collections.abc import Sequence
 
@@ -6,39 +11,56 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.config import CounterPolicy
-from fraudlens.functions.clock import period_number
+from fraudlens.functions.clock import DAY_SECONDS, period_start, plus_seconds
 from fraudlens.schema import EVENT_TIME
 
+# This many days put even the year 0 after the epoch.
+_LEAD_DAYS = 720_000
 
-def watermark_clock(time: str) -> Column:
-    """``time``, but later than the epoch.
 
-    A new query's watermark stands at the epoch, so senders with an unset clock would otherwise
-    be dropped as late before any other row had been seen.
-    """
+def watermark_clock(time: str) -> Column:
+    """``time``, but at least a moment after the epoch."""
     return F.greatest(time, F.timestamp_millis(F.lit(1)))
 
 
-def aggregate_windows(
-    payments: DataFrame,
-    keys: Sequence[str],
-    aggregates: Sequence[Column],
-    policy: CounterPolicy,
-    slide_seconds: int | None = None,
+def tumbling_windows(
+    payments: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], policy: CounterPolicy
 ) -> DataFrame:
     """Aggregate per ``keys`` and ``window_start``, closing windows after the policy's lateness.
 
     Tasks aggregate before the shuffle, so a hot key costs one row per task and window.
     """
-    slide = slide_seconds or policy.window_seconds
-    window = F.window("_clock", f"{policy.window_seconds} seconds", f"{slide} seconds")
-    backdated = (period_number(EVENT_TIME, slide) - period_number("_clock", slide)) * slide
-    start = F.timestamp_seconds(F.unix_seconds("window.start") + F.col("_backdated"))
+    window = F.window("_clock", f"{policy.window_seconds} seconds")
+    start = period_start(EVENT_TIME, policy.window_seconds).alias("window_start")
+    clocked = _watermarked(payments, watermark_clock(EVENT_TIME), policy)
+    return clocked.groupBy(window, start, *keys).agg(*aggregates).drop("window")
+
+
+def sliding_windows(
+    payments: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], policy: CounterPolicy
+) -> DataFrame:
+    """Aggregate per ``keys`` from ``window_start`` to ``window_end``, starting at every tick."""
+    size, slide = policy.window_seconds, policy.refresh_seconds
+    lead = _LEAD_DAYS * DAY_SECONDS // slide * slide
+    bounds = {f"window_{edge}": plus_seconds(f"window.{edge}", -lead) for edge in ("start", "end")}
     return (
-        payments.withColumn("_clock", watermark_clock(EVENT_TIME))
-        .withWatermark("_clock", f"{policy.lateness_seconds} seconds")
-        .groupBy(window, backdated.alias("_backdated"), *keys)
+        _watermarked(payments, plus_seconds(EVENT_TIME, lead), policy)
+        .groupBy(F.window("_clock", f"{size} seconds", f"{slide} seconds"), *keys)
         .agg(*aggregates)
-        .withColumn("window_start", start)
-        .drop("window", "_backdated")
+        .withColumns(bounds)
+        .drop("window")
     )
+
+
+def session_windows(
+    payments: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], policy: CounterPolicy
+) -> DataFrame:
+    """Aggregate per ``keys`` and run of payments without a pause longer than one window."""
+    session = F.session_window("_clock", f"{policy.window_seconds} seconds")
+    clocked = _watermarked(payments, plus_seconds(EVENT_TIME, _LEAD_DAYS * DAY_SECONDS), policy)
+    return clocked.groupBy(session, *keys).agg(*aggregates).drop("session_window")
+
+
+def _watermarked(payments: DataFrame, clock: Column, policy: CounterPolicy) -> DataFrame:
+    lateness = f"{policy.lateness_seconds} seconds"
+    return payments.withColumn("_clock", clock).withWatermark("_clock", lateness)

@@ -4,17 +4,26 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from fraudlens.operators.messages import accepted_payments
 from fraudlens.operators.publication import unpublished
 from fraudlens.operators.requests import valid_requests
 from fraudlens.schema import HISTORY_SCHEMA, MESSAGE_SCHEMA, REPORT_SCHEMA, REQUEST_SCHEMA
-from fraudlens.session import small_frame
+from fraudlens.session import overridden, small_frame
 from fraudlens.streaming.accounts import AccountBursts, AccountFeatures
 from fraudlens.streaming.matching import LabelJoin, PublicationWatch
 from fraudlens.streaming.monitors import HeavyHitters
+from fraudlens.streaming.runtime import CLUSTER_DEFAULTS
 from tests.support import Inbox, at, message, payload, payment, report, request, rows
 
 
+@pytest.fixture(params=[{}, CLUSTER_DEFAULTS], ids=["heap", "rocksdb"])
+def either_state_store(spark, request):
+    with overridden(spark, request.param):
+        yield
+
+
 def test_account_features_count_a_key_once_across_batches(spark, folder):
     inbox = Inbox(spark, f"{folder}/payments", HISTORY_SCHEMA)
     batches = [
@@ -30,6 +39,7 @@ def test_account_features_count_a_key_once_across_batches(spark, folder):
     assert rows(job.features()) == [(1, at(0), 5, 2, 15.0), (1, at(900), 3, 2, 96.0)]
 
 
+@pytest.mark.usefixtures("either_state_store")
 def test_a_burst_spans_batches_and_gaps_of_exactly_five_minutes(spark, feed, folder):
     def run():
         return AccountBursts(spark, folder).run(accepted_payments(feed.stream()), drain=True)
@@ -94,6 +104,7 @@ def test_a_request_is_overdue_only_once_both_streams_have_passed_its_deadline(sp
     assert advance() == ([(2,)], [(2,), (3,)])
 
 
+@pytest.mark.usefixtures("either_state_store")
 def test_reports_meet_their_requests_once_whichever_comes_first(spark, folder):
     calls = Inbox(spark, f"{folder}/calls", REQUEST_SCHEMA)
     reports, week = Inbox(spark, f"{folder}/reports", REPORT_SCHEMA), 7 * 86_400
