@@ -4,23 +4,26 @@ import argparse
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.config import DEFAULT_FOREST, DEFAULT_POLICY, MODEL_NAME, CounterPolicy, ForestParams
 from fraudlens.errors import FraudLensError
-from fraudlens.jobs.history import CompactHistory
-from fraudlens.jobs.retraining import retrain
+from fraudlens.jobs.counters import export_snapshot
+from fraudlens.jobs.history import Backfill, CompactHistory, Relabelling, replay_dead_letters
+from fraudlens.jobs.retraining import retrain, retrain_unless_worse
 from fraudlens.ml.registry import ModelRegistry
 from fraudlens.operators.history import relabel, verdicts
-from fraudlens.operators.messages import plausibility_checks
+from fraudlens.operators.messages import accepted_payments, plausibility_checks
 from fraudlens.operators.skew import lookup_side
 from fraudlens.plans import named_queries
 from fraudlens.schema import HEADERS, KEY_TYPE, REPORT_SCHEMA, REQUEST_SCHEMA, TRAINING_COLUMNS
 from fraudlens.session import job_session
 from fraudlens.sources.counter_stores import CounterLog, CounterStore
-from fraudlens.sources.history import read_history
+from fraudlens.sources.history import DatedArchive, read_history
+from fraudlens.sources.key_value import KeyValueStore
 from fraudlens.sources.topics import FileTopic, KafkaTopic, Topic, file_stream, scram_options
 from fraudlens.streaming.ingest import Ingest
 from fraudlens.streaming.scoring import ScoringStream
@@ -51,6 +54,7 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         CounterPolicy(key=args.count_by),
         checks=plausibility_checks() if args.guard else None,
         dead_letters=_topic(spark, args, args.dead_letter_topic),
+        mirror=_mirror(args),
     )
     topic = _topic(spark, args, args.topic)
     messages = topic.stream() if args.from_start else topic.subscribe(ingest.checkpoint("bookmark"))
@@ -60,13 +64,17 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on the history and register the next model version."""
     if args.reports:
-        latest = verdicts(spark.read.schema(REPORT_SCHEMA).parquet(args.reports))
+        latest = verdicts(_reports(spark, args))
         unmerged = read_history(spark, args.history, ["txn_id", *TRAINING_COLUMNS])
         history = relabel(unmerged, lookup_side(latest))
     else:
         history = read_history(spark, args.history, TRAINING_COLUMNS)
     params = ForestParams(num_trees=args.trees, max_depth=args.depth)
-    run = retrain(history, ModelRegistry(spark, args.registry), params, args.model)
+    registry = ModelRegistry(spark, args.registry)
+    if args.tolerated_loss is None:
+        run = retrain(history, registry, params, args.model)
+    else:
+        run = retrain_unless_worse(history, registry, params, args.model, args.tolerated_loss)
     run.show(vertical=True, truncate=False)
 
 
@@ -89,6 +97,33 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     print(CompactHistory(spark, args.out).rewrite(read_history(spark, args.history)))
 
 
+def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge a dump of the topic into a copy of the history, adding only unknown payments."""
+    payments = accepted_payments(FileTopic(spark, args.dump).read())
+    effect = Backfill(spark, args.out).merge(read_history(spark, args.history), payments)
+    effect.where("rows_inserted > 0").orderBy("event_date", KEY_TYPE).show(truncate=False)
+
+
+def _relabel(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the history with the verdicts of fraud reports, and print the new Parquet folder."""
+    job = Relabelling(spark, args.out)
+    job.merge(read_history(spark, args.history), _reports(spark, args))
+    print(job.copies.newest_folder())
+
+
+def _recover(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Archive the dead letters whose only fault is the spelling of a number."""
+    archive = DatedArchive(spark, f"{args.out}/history")
+    dead_letters = FileTopic(spark, args.dead_letters).read()
+    replay_dead_letters(dead_letters, archive, f"{args.out}/dead_letters")
+
+
+def _restore_counters(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild the counters that are live now from the history, as after the loss of the store."""
+    history, policy = read_history(spark, args.history), CounterPolicy(key=args.count_by)
+    export_snapshot(history, args.out, args.clock or datetime.now(UTC), policy, _mirror(args))
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = named_queries()[args.name](spark, args.data)
@@ -98,6 +133,14 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
+def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return spark.read.schema(REPORT_SCHEMA).parquet(args.reports)
+
+
+def _mirror(args: argparse.Namespace) -> KeyValueStore | None:
+    return KeyValueStore.at(args.redis) if args.redis else None
+
+
 def _topic(spark: SparkSession, args: argparse.Namespace, name: str | None) -> Topic | None:
     if name is None:
         return None
@@ -120,11 +163,20 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    streams = argparse.ArgumentParser(add_help=False)
+    counts = argparse.ArgumentParser(add_help=False)
+    add = counts.add_argument
+    add("--count-by", choices=[KEY_TYPE, *HEADERS], default=KEY_TYPE, help="the counter's key")
+
+    mirrors = argparse.ArgumentParser(add_help=False)
+    mirrors.add_argument("--redis", metavar="URL", help="also write live counters to this server")
+
+    histories = argparse.ArgumentParser(add_help=False)
+    histories.add_argument("--history", required=True, help="Parquet history of payments")
+
+    streams = argparse.ArgumentParser(add_help=False, parents=[counts])
     add = streams.add_argument
     add("--out", required=True, help="folder of outputs and checkpoints; reuse it to resume")
     add("--drain", action="store_true", help="stop when the backlog is done")
-    add("--count-by", choices=[KEY_TYPE, *HEADERS], default=KEY_TYPE, help="the counter's key")
     add("--kafka", metavar="SERVERS", help="topics are Kafka topics, not folders")
     add("--kafka-login", metavar="FILE", type=Path, help="file holding USER:PASSWORD for SCRAM")
     add("--option", nargs=2, action="append", default=[], help="name and value of a topic option")
@@ -133,17 +185,17 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--registry", required=True, help="folder of the model registry")
     models.add_argument("--model", default=MODEL_NAME, help="name of the model")
 
-    add = command("ingest", _ingest, streams).add_argument
+    add = command("ingest", _ingest, streams, mirrors).add_argument
     add("--topic", required=True, help="topic of payment messages")
     add("--dead-letter-topic", help="topic for rejected messages; by default under --out")
     add("--from-start", action="store_true", help="also read what the topic held at first start")
     add("--guard", action="store_true", help="quarantine impossible amounts and future times")
 
-    add = command("retrain", _retrain, models).add_argument
-    add("--history", required=True, help="Parquet history of payments")
+    add = command("retrain", _retrain, histories, models).add_argument
     add("--reports", help="Parquet fraud reports whose verdicts label the history")
     add("--trees", type=int, default=DEFAULT_FOREST.num_trees)
     add("--depth", type=int, default=DEFAULT_FOREST.max_depth)
+    add("--tolerated-loss", type=float, help="register only if PR-AUC falls by at most this much")
 
     score = command("score", _score, streams, models)
     score.add_argument("--requests", required=True, help="Parquet file or folder of requests")
@@ -153,10 +205,25 @@ def _parser() -> argparse.ArgumentParser:
     add("--counter-store", help="live counters of an ingest job; score on the wall clock")
     add("--counter-log", help="write log of a counter store; score at the recorded times")
 
-    add = command("compact", _compact).add_argument
-    add("--history", required=True, help="Parquet history of payments")
+    add = command("compact", _compact, histories).add_argument
     add("--out", required=True, help="folder of the compact table")
 
+    add = command("backfill", _backfill, histories).add_argument
+    add("--dump", required=True, help="Parquet file or folder of raw messages")
+    add("--out", required=True, help="folder of the merged history; reuse it for further dumps")
+
+    add = command("relabel", _relabel, histories).add_argument
+    add("--reports", required=True, help="Parquet fraud reports")
+    add("--out", required=True, help="folder of the copies and verdicts; reuse it for new reports")
+
+    add = command("recover", _recover).add_argument
+    add("--dead-letters", required=True, help="Parquet file or folder of rejected messages")
+    add("--out", required=True, help="folder of the recovered payments and the remaining messages")
+
+    add = command("restore-counters", _restore_counters, histories, counts, mirrors).add_argument
+    add("--out", required=True, help="folder of the key-value entries")
+    add("--clock", type=datetime.fromisoformat, help="an ISO-8601 instant to use in place of now")
+
     add = command("query", _query).add_argument
     add("name", choices=named_queries(), metavar="NAME", help="see 'fraudlens list'")
     add("--data", required=True, help="folder of the input tables")

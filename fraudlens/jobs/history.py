@@ -13,14 +13,19 @@ from fraudlens.schema import (
     ARCHIVE_SCHEMA,
     EVENT_TIME,
     HISTORY_SCHEMA,
+    INT,
     KEY_TYPE,
+    LONG,
     REPORT_SCHEMA,
+    TIMESTAMP,
     record,
 )
 from fraudlens.sources.batch_table import BatchTable, write_version
 from fraudlens.sources.history import SAME_MESSAGE, DatedArchive
 from fraudlens.workspace import staged
 
+_RELABELLED_SCHEMA = record(HISTORY_SCHEMA, old_label=INT, reported_at=TIMESTAMP, report_id=LONG)
+
 
 class CompactHistory:
     """A history stored in few large files per ``event_date``, each in time order."""
@@ -48,7 +53,7 @@ class CompactHistory:
             .sortWithinPartitions("event_date", EVENT_TIME)
         )
         self._table.write(laid_out, partition_by=["event_date"], audit=check_size)
-        return self._table.folder(self._table.last_batch())
+        return self._table.newest_folder()
 
     def read(self) -> DataFrame:
         """The newest copy of every date."""
@@ -104,13 +109,13 @@ class Relabelling:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.folder = folder
         self.verdicts = BatchTable(spark, f"{folder}/verdicts", REPORT_SCHEMA)
+        self.copies = BatchTable(spark, f"{folder}/history", _RELABELLED_SCHEMA)
 
     def merge(self, history: DataFrame, reports: DataFrame) -> DataFrame:
         """Take in new reports, then store and return the history with its latest verdicts."""
         known = self.verdicts.write(verdicts(self.verdicts.latest().unionByName(reports)))
-        return write_version(relabel(history, known), f"{self.folder}/history")
+        return self.copies.write(relabel(history, known))
 
     def waiting(self, history: DataFrame) -> DataFrame:
         """The verdicts whose payment is not in the history yet."""

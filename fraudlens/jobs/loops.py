@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.config import DEFAULT_FOREST, DEFAULT_POLICY, CounterPolicy, ForestParams
+from fraudlens.errors import NoModelError
 from fraudlens.functions.rules import predicts_fraud
 from fraudlens.jobs.retraining import retrain
 from fraudlens.ml.registry import Model, ModelRegistry
@@ -32,13 +33,17 @@ def cold_start(
 ) -> DataFrame:
     """Bring up an empty installation: ingest a stream, train on its archive, score ``requests``.
 
-    No counter is consulted, so ``alert`` is the stored model's own prediction.
+    Scoring cannot start without a registered model, so one is trained unless an earlier try in
+    ``folder`` got that far. No counter is consulted: ``alert`` is the stored model's prediction.
     """
     spark = messages.sparkSession
     history = Ingest(spark, f"{folder}/ingest").run(messages, drain=True).history()
     registry = ModelRegistry(spark, f"{folder}/registry")
-    retrain(history, registry, params)
-    model = registry.load()
+    try:
+        model = registry.load()
+    except NoModelError:
+        retrain(history, registry, params)
+        model = registry.load()
     return model.apply(valid_requests(requests)).withColumns(
         {
             "archived_rows": F.lit(history.count()).cast("bigint"),

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql.types import BooleanType
 from fraudlens.config import DEFAULT_FOREST, MODEL_NAME, ForestParams
 from fraudlens.functions.rules import predicts_fraud
 from fraudlens.ml.examples import TEST, TRAIN, side, usable
-from fraudlens.ml.metrics import curve_area, curve_points
+from fraudlens.ml.metrics import curve_area, curve_points, pr_auc
 from fraudlens.ml.registry import ModelRegistry, new_run
 from fraudlens.ml.training import FittedForest, fit_forest, split_examples
-from fraudlens.schema import DOUBLE, INT, LONG, record
+from fraudlens.schema import DOUBLE, INT, LONG, STRING, record
 from fraudlens.session import side_by_side, small_frame
 
 logger = logging.getLogger(__name__)
@@ -25,6 +26,26 @@ _ROLLOVER_SCHEMA = record(
     reload_mismatches=LONG,
     pr_auc=DOUBLE,
 )
+_CONTEST_SCHEMA = record(
+    model_name=STRING,
+    test_rows=LONG,
+    serving_version=INT,
+    serving_pr_auc=DOUBLE,
+    pr_auc=DOUBLE,
+    promoted=BooleanType(),
+    model_version=INT,
+)
+
+#: How much PR-AUC a new model may lose against the serving one and still replace it.
+TOLERATED_LOSS = 0.01
+
+
+class _Night(NamedTuple):
+    """A run's record, its saved forest, and the rows that the forest was tested on."""
+
+    run: dict
+    fitted: FittedForest
+    held_out: DataFrame
 
 
 def retrain(
@@ -37,12 +58,37 @@ def retrain(
 
     Returns the run's record as it was logged.
     """
-    run, fitted = _train_and_test(history, registry, params, name)
+    run, fitted, _ = _train_and_test(history, registry, params, name)
     version = registry.register(run, fitted.nodes)
     logger.info("registered %s version %d with PR-AUC %.4f", name, version, run["pr_auc"])
     return registry.runs().where(F.col("run_id") == run["run_id"])
 
 
+def retrain_unless_worse(
+    history: DataFrame,
+    registry: ModelRegistry,
+    params: ForestParams = DEFAULT_FOREST,
+    name: str = MODEL_NAME,
+    tolerated_loss: float = TOLERATED_LOSS,
+) -> DataFrame:
+    """Train as :func:`retrain` does, but keep the serving model if the new one is clearly worse.
+
+    Both are measured on the same held-out rows. A forest that loses is logged without a version,
+    so that it can be examined but is never served. The first model of a name has no rival.
+    """
+    run, fitted, held_out = _train_and_test(history, registry, params, name)
+    outcome = {**run, "serving_version": registry.latest_version(name), "promoted": True}
+    if outcome["serving_version"] is not None:
+        outcome["serving_pr_auc"] = pr_auc(registry.load(name).apply(held_out))
+        outcome["promoted"] = run["pr_auc"] >= outcome["serving_pr_auc"] - tolerated_loss
+    if outcome["promoted"]:
+        outcome["model_version"] = registry.register(run, fitted.nodes)
+    else:
+        registry.log(run)
+        logger.warning("kept %s version %d: the new one is worse", name, outcome["serving_version"])
+    return small_frame(registry.spark, [outcome], _CONTEST_SCHEMA)
+
+
 def retrain_in_turn(
     histories: Sequence[DataFrame],
     registry: ModelRegistry,
@@ -58,11 +104,11 @@ def retrain_in_turn(
     nights = side_by_side(
         spark, lambda history: _train_and_test(history, registry, params, name), histories
     )
-    versions = [registry.register(run, fitted.nodes) for run, fitted in nights]
+    versions = [registry.register(night.run, night.fitted.nodes) for night in nights]
     latest = registry.newest_runs(1, name)[0].model_version
 
     def check(night: int) -> dict:
-        (_, fitted), reloaded = nights[night], registry.load(name, versions[night])
+        fitted, reloaded = nights[night].fitted, registry.load(name, versions[night])
         scored = reloaded.apply(fitted.apply_pipeline(usable(histories[night]), "fitted"))
         return {
             **reloaded.run.asDict(),
@@ -75,17 +121,18 @@ def retrain_in_turn(
 
 def _train_and_test(
     history: DataFrame, registry: ModelRegistry, params: ForestParams, name: str
-) -> tuple[dict, FittedForest]:
+) -> _Night:
     """Fit and save a forest on 70% of the usable history, and measure the saved one on the rest."""
     run, examples = new_run(params, "nightly", name), split_examples(history, params)
     total = examples.count()
     logger.info("%d payments are usable for training", total)
     fitted = fit_forest(side(examples, TRAIN), params, path=registry.pipeline_path(run["run_id"]))
-    test = curve_area(curve_points(fitted.forest.apply(side(examples, TEST)))).first()
+    held_out = side(examples, TEST)
+    test = curve_area(curve_points(fitted.forest.apply(held_out))).first()
     measured = {
         "usable_rows": total,
         "train_rows": total - test.usable_rows,
         "test_rows": test.usable_rows,
         "pr_auc": test.pr_auc,
     }
-    return {**run, **measured}, fitted
+    return _Night({**run, **measured}, fitted, held_out)

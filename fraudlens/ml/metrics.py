@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions.payments import label_counts
+from fraudlens.functions.numbers import bin_number
+from fraudlens.functions.payments import label_counts, sum_where
 from fraudlens.functions.rules import predicts_fraud
-from fraudlens.schema import LABEL
+from fraudlens.schema import AMOUNT, LABEL
 
 PARTS_PER_MILLION = 1_000_000
+SWEEP_CUTOFFS = tuple(step / 20 for step in range(1, 20))
 
 
 def curve_points(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -110,6 +112,27 @@ def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     )
 
 
+def money_by_cutoff(scored: DataFrame, cutoffs: Sequence[float] = SWEEP_CUTOFFS) -> DataFrame:
+    """What blocking above each score would have stopped, missed and turned away, in money.
+
+    Payments are totalled between neighbouring cutoffs first, so more cutoffs cost no more work.
+    """
+    cutoffs, fraud = sorted(cutoffs), F.col(LABEL) == 1
+    blocked = F.col("place") < F.col("cutoffs_below")
+    return (
+        scored.groupBy(bin_number("score", cutoffs).alias("cutoffs_below"), LABEL)
+        .agg(F.count("*").alias("payments"), F.sum(AMOUNT).alias("amount"))
+        .select("*", F.posexplode(F.lit(cutoffs)).alias("place", "cutoff"))
+        .groupBy("cutoff")
+        .agg(
+            sum_where(blocked, "payments").alias("blocked"),
+            sum_where(blocked & fraud, "amount").alias("fraud_stopped"),
+            sum_where(~blocked & fraud, "amount").alias("fraud_missed"),
+            sum_where(blocked & ~fraud, "amount").alias("legitimate_blocked"),
+        )
+    )
+
+
 def squared_error(score: str) -> Column:
     """The squared difference between a score and the label."""
     error = F.col(score) - F.col(LABEL)

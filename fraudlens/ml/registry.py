@@ -78,6 +78,10 @@ class ModelRegistry:
         """Where ``PipelineModel.load`` finds the MLlib form of a run registered in this folder."""
         return f"{self.folder}/pipelines/{run_id}"
 
+    def latest_version(self, name: str = MODEL_NAME) -> int | None:
+        """The highest version of a name, if it has any."""
+        return self.runs().where(F.col("model_name") == name).agg(F.max("model_version")).first()[0]
+
     def newest_runs(self, count: int, name: str = MODEL_NAME) -> list[Row]:
         """The records of a name's highest versions, newest first; there must be at least one."""
         registered = self.registered().where(F.col("model_name") == name)
@@ -107,8 +111,7 @@ class ModelRegistry:
         """Store a run's forest as the next version of its model name; return that version."""
         identified = nodes.withColumn("run_id", F.lit(run["run_id"])).to(STORED_NODE_SCHEMA)
         identified.write.mode("append").parquet(self._nodes_path)
-        named = self.runs().where(F.col("model_name") == run["model_name"])
-        version = (named.agg(F.max("model_version")).first()[0] or 0) + 1
+        version = (self.latest_version(run["model_name"]) or 0) + 1
         self.log({**run, "model_version": version})
         return version
 

@@ -76,6 +76,27 @@ def outcomes_by_verdict(
     )
 
 
+def flipped_retries(scored: DataFrame, policy: CounterPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The payments that were blocked on one try and approved on another.
+
+    The counter starts afresh in every window, so a blocked payer can get through by trying
+    again. ``slipped_through`` tells whether an approval came after the first block.
+    """
+    alert, time = F.col("alert"), F.col("received_at")
+    return (
+        decide(scored.where(F.isnotnull("txn_id")), policy)
+        .groupBy("txn_id")
+        .agg(
+            F.count_if(alert).alias("blocked"),
+            F.count_if(~alert).alias("approved"),
+            F.min(F.when(alert, time)).alias("first_blocked_at"),
+            F.max(F.when(~alert, time)).alias("last_approved_at"),
+        )
+        .where((F.col("blocked") > 0) & (F.col("approved") > 0))
+        .withColumn("slipped_through", F.col("last_approved_at") > F.col("first_blocked_at"))
+    )
+
+
 def riskiest_approved(
     scored: DataFrame, per_day: int = 100, policy: CounterPolicy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions.clock import utc_date
-from fraudlens.functions.payments import finite_sum, is_decided, is_finite, is_usable, sum_where
+from fraudlens.functions.clock import DAY_SECONDS, MICROS_PER_SECOND, utc_date
+from fraudlens.functions.payments import (
+    finite_sum,
+    is_decided,
+    is_finite,
+    is_usable,
+    label_counts,
+    sum_where,
+)
 from fraudlens.schema import ACCOUNT_SCORE, AMOUNT, EVENT_TIME, HISTORY_COLUMNS, HOUR, LABEL
 
 _VERDICT_ORDER = ("reported_at", "report_id")
@@ -76,6 +83,27 @@ def verdicts(reports: DataFrame) -> DataFrame:
     return decided.groupBy("txn_id").agg(latest).select("txn_id", "verdict.*")
 
 
+def verdict_delays(history: DataFrame, latest: DataFrame, last_day: int = 30) -> DataFrame:
+    """Count verdicts by the whole days from a payment's first ``event_time`` to its verdict.
+
+    ``frauds_known`` is the share of all fraud verdicts that were in by the end of that day, and
+    so tells how long a day's labels take to mature. Verdicts dated before their payment count
+    for day 0, and those after ``last_day`` for that day.
+    """
+    paid = history.groupBy("txn_id").agg(F.min(EVENT_TIME).alias("paid_at"))
+    waited = F.unix_micros("reported_at") - F.unix_micros("paid_at")
+    days = F.floor(waited / (DAY_SECONDS * MICROS_PER_SECOND))
+    day = F.least(F.greatest(days, F.lit(0)), F.lit(last_day)).cast("int").alias("delay_days")
+    so_far, whole = Window.orderBy("delay_days"), Window.partitionBy()
+    known = F.try_divide(F.sum("frauds").over(so_far), F.sum("frauds").over(whole))
+    return (
+        paid.join(latest, "txn_id")
+        .groupBy(day)
+        .agg(*label_counts())
+        .withColumn("frauds_known", known)
+    )
+
+
 def relabel(history: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace labels by the verdicts in ``latest``, which has one row per ``txn_id``.
 

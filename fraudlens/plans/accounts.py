@@ -1,6 +1,7 @@
 """Queries on the behaviour of accounts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fraudlens.operators.rings import find_rings
 from fraudlens.operators.sketches import active_counts, daily_sketches
@@ -20,6 +21,17 @@ def distinct_keys_per_account(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_recent_distinct(payments).drop("pay_key")
 
 
+def distinct_payers_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every payment, count the accounts that paid its key in the last five minutes.
+
+    A key that suddenly collects from many payers is the mark of a mule account. Payments with a
+    missing or empty key are left out.
+    """
+    payments = Catalog(spark, data_dir).history([*_PAYMENT, "pay_key"])
+    counted = with_recent_distinct(payments.where(F.col("pay_key") != ""), "pay_key", "account_id")
+    return counted.select("txn_id", "pay_key", EVENT_TIME, F.col("distinct_keys").alias("payers"))
+
+
 def account_trailing_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the payer's own activity in the minutes, hour and day before every payment."""
     payments = Catalog(spark, data_dir).history([*_PAYMENT, AMOUNT])

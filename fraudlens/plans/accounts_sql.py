@@ -10,6 +10,14 @@ SELECT txn_id, account_id, event_time,
 FROM history WHERE account_id IS NOT NULL
 """
 
+RECENT_DISTINCT_PAYERS = f"""
+WITH {HISTORY}
+SELECT txn_id, pay_key, event_time,
+    count(DISTINCT account_id) OVER (
+        PARTITION BY pay_key ORDER BY us RANGE {WINDOW} PRECEDING) AS payers
+FROM history WHERE pay_key != ''
+"""
+
 TRAILING_ACTIVITY = f"""
 WITH {HISTORY}
 SELECT txn_id, account_id, event_time,

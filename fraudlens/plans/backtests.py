@@ -6,7 +6,7 @@ from fraudlens.functions.rules import predicts_fraud, rule_fires
 from fraudlens.jobs.scoring import assess, replay_decisions
 from fraudlens.ml.registry import ModelRegistry
 from fraudlens.operators import backtests
-from fraudlens.operators.decisions import outcomes_by_verdict, riskiest_approved
+from fraudlens.operators.decisions import flipped_retries, outcomes_by_verdict, riskiest_approved
 from fraudlens.operators.history import verdicts
 from fraudlens.schema import AMOUNT, EVENT_TIME, KEY_TYPE
 from fraudlens.sources.catalog import Catalog
@@ -49,6 +49,11 @@ def decision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes_by_verdict(_assessed(spark, data_dir), latest)
 
 
+def retry_decision_flips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the payments that were blocked on one try and approved on another."""
+    return flipped_retries(_assessed(spark, data_dir))
+
+
 def review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each day's hundred riskiest approved requests, for analysts to check by hand."""
     return riskiest_approved(_assessed(spark, data_dir))

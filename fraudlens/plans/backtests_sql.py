@@ -79,6 +79,15 @@ SELECT make_timestamp(us)::DATE AS request_date, {DECISION} AS decision,
 FROM assessed LEFT JOIN verdicts USING (txn_id) GROUP BY ALL
 """
 
+FLIPPED_RETRIES = f"""
+WITH RECURSIVE {_ASSESSED}
+SELECT txn_id, count(*) FILTER ({ALERT}) AS blocked, count(*) - blocked AS approved,
+    make_timestamp(min(us) FILTER ({ALERT})) AS first_blocked_at,
+    make_timestamp(max(us) FILTER (NOT ({ALERT}))) AS last_approved_at,
+    last_approved_at > first_blocked_at AS slipped_through
+FROM assessed WHERE txn_id IS NOT NULL GROUP BY txn_id HAVING blocked > 0 AND approved > 0
+"""
+
 RISKIEST_APPROVED = f"""
 WITH RECURSIVE {_ASSESSED}
 SELECT make_timestamp(us)::DATE AS request_date,

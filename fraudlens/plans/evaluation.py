@@ -28,6 +28,11 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return points.select("cutoff_ppm", "true_positives", "false_positives", "precision", "recall")
 
 
+def cutoff_cost_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Price each blocking cutoff of the current model: fraud stopped against good money refused."""
+    return metrics.money_by_cutoff(_scored(spark, data_dir))
+
+
 def pr_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the current model's PR-AUC from a curve of about a thousand points."""
     model = ModelRegistry(spark, data_dir).load()

@@ -36,6 +36,15 @@ SELECT floor(score * 1000000 + 0.5)::INTEGER AS cutoff_ppm,
 FROM scored GROUP BY cutoff_ppm WINDOW falling AS (ORDER BY cutoff_ppm DESC)
 """
 
+MONEY_BY_CUTOFF = f"""
+WITH RECURSIVE {_SCORED}
+SELECT cutoff, count(*) FILTER (score > cutoff) AS blocked,
+    coalesce(sum(valor_pix) FILTER (score > cutoff AND is_fraude = 1), 0) AS fraud_stopped,
+    coalesce(sum(valor_pix) FILTER (score <= cutoff AND is_fraude = 1), 0) AS fraud_missed,
+    coalesce(sum(valor_pix) FILTER (score > cutoff AND is_fraude = 0), 0) AS legitimate_blocked
+FROM (SELECT *, unnest(range(1, 20)) / 20 AS cutoff FROM scored) GROUP BY cutoff
+"""
+
 AREA_BY_VERSION = f"""
 WITH RECURSIVE {HISTORY},
 registered AS (SELECT * FROM model_runs WHERE model_version IS NOT NULL),

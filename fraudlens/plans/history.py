@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.jobs.history import Backfill, CompactHistory, Relabelling
-from fraudlens.operators.history import daily_totals, quality_profile
+from fraudlens.operators.history import daily_totals, quality_profile, verdict_delays, verdicts
 from fraudlens.operators.messages import accepted_payments
 from fraudlens.operators.requests import valid_requests
 from fraudlens.schema import EVENT_TIME, LABEL
@@ -37,6 +37,12 @@ def label_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return relabelled.select("txn_id", EVENT_TIME, "old_label", LABEL, "report_id")
 
 
+def label_maturity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many days verdicts take to arrive, and so how complete recent labels are."""
+    tables = Catalog(spark, data_dir)
+    return verdict_delays(tables.history(), verdicts(tables.reports()))
+
+
 def stream_label_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn live requests into labelled training examples as fraud reports arrive."""
     tables, join = Catalog(spark, data_dir), LabelJoin(spark, new_folder(spark, "label_join"))

@@ -55,6 +55,20 @@ SELECT txn_id, event_time, h.is_fraude AS old_label,
 FROM history h LEFT JOIN verdicts v USING (txn_id)
 """
 
+VERDICT_DELAYS = f"""
+WITH {HISTORY}, {VERDICTS},
+delays AS (
+    SELECT is_fraude, (epoch_us(reported_at) - min(us)) // {DAY} AS days
+    FROM verdicts JOIN (SELECT txn_id, us FROM history) USING (txn_id)
+    GROUP BY txn_id, is_fraude, reported_at),
+counts AS (
+    SELECT least(greatest(days, 0), 30)::INTEGER AS delay_days,
+        count(*) FILTER (is_fraude = 1) AS frauds, count(*) FILTER (is_fraude = 0) AS legitimate
+    FROM delays GROUP BY ALL)
+SELECT *, sum(frauds) OVER (ORDER BY delay_days) / nullif(sum(frauds) OVER (), 0) AS frauds_known
+FROM counts
+"""
+
 LABELLED_EXAMPLES = f"""
 WITH {REQUESTS}
 SELECT request_id, report_id, {FEATURES}, is_fraude,

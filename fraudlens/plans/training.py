@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.functions.payments import label_counts
 from fraudlens.functions.rules import prediction
-from fraudlens.jobs.retraining import retrain, retrain_in_turn
+from fraudlens.jobs.retraining import retrain, retrain_in_turn, retrain_unless_worse
 from fraudlens.ml import experiments
 from fraudlens.ml.examples import TRAIN, side, split_at_random, usable, with_feature_array
 from fraudlens.ml.registry import ModelRegistry
@@ -61,13 +61,18 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nightly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly training job against a copy of the registry, and show its run record."""
-    registry = ModelRegistry(spark, new_folder(spark, "registry"))
-    registry.copy_from(ModelRegistry(spark, data_dir))
-    run = retrain(Catalog(spark, data_dir).history(TRAINING_COLUMNS), registry)
+    history = Catalog(spark, data_dir).history(TRAINING_COLUMNS)
+    run = retrain(history, _copy_of_registry(spark, data_dir))
     sizes = ("usable_rows", "train_rows", "test_rows")
     return run.select("model_name", "model_version", "num_trees", "max_depth", *sizes, "pr_auc")
 
 
+def gated_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain, but register the new model only if it holds up against the one being served."""
+    history = Catalog(spark, data_dir).history(TRAINING_COLUMNS)
+    return retrain_unless_worse(history, _copy_of_registry(spark, data_dir))
+
+
 def model_rollover(
     spark: SparkSession, data_dir: str, first_night: datetime = FIRST_NIGHT
 ) -> DataFrame:
@@ -115,3 +120,9 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable(Catalog(spark, data_dir).history(TRAINING_COLUMNS))
+
+
+def _copy_of_registry(spark: SparkSession, data_dir: str) -> ModelRegistry:
+    registry = ModelRegistry(spark, new_folder(spark, "registry"))
+    registry.copy_from(ModelRegistry(spark, data_dir))
+    return registry

@@ -41,6 +41,10 @@ class BatchTable:
         """The folders of all complete batches, oldest first."""
         return [folder for folder in map(self.folder, self._numbers()) if folder]
 
+    def newest_folder(self) -> str | None:
+        """The folder of the newest complete batch."""
+        return next(filter(None, map(self.folder, reversed(self._numbers()))), None)
+
     def last_batch(self) -> int | None:
         """The number of the newest complete batch."""
         return next((batch for batch in reversed(self._numbers()) if self.has(batch)), None)
@@ -75,8 +79,7 @@ class BatchTable:
 
     def latest(self) -> DataFrame:
         """The rows of the newest batch."""
-        last = self.last_batch()
-        return self.scan([] if last is None else [self.folder(last)])
+        return self.scan(filter(None, [self.newest_folder()]))
 
     def current_partitions(self, column: str) -> DataFrame:
         """Each value of a partition column from the newest batch that has it."""

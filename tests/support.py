@@ -1,5 +1,7 @@
 """Builders of small made-up inputs, and comparison of results."""
 
+import contextlib
+import io
 import itertools
 import json
 import os
@@ -125,6 +127,13 @@ def rows(frame, *columns):
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
+def physical_plan(frame):
+    """The plan of a DataFrame as ``explain`` prints it."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

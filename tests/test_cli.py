@@ -1,10 +1,14 @@
 """The commands that a scheduler runs."""
 
+from datetime import timedelta
+
 from fraudlens.cli import main
 from fraudlens.ml.registry import ModelRegistry
-from fraudlens.operators.messages import accepted_payments
+from fraudlens.operators.messages import accepted_payments, parse_messages, rejected
 from fraudlens.operators.requests import valid_requests
+from fraudlens.plans import history_sql, ingest_sql
 from fraudlens.sources.catalog import Catalog
+from tests.support import assert_same_rows, rows, run_sql
 
 
 def test_an_installation_comes_up_from_the_command_line(spark, small_data_dir, folder, capsys):
@@ -33,6 +37,33 @@ def test_an_installation_comes_up_from_the_command_line(spark, small_data_dir, f
     assert compact.count() == accepted_payments(tables.messages()).count()
 
 
+def test_the_upkeep_commands_write_what_their_queries_report(spark, small_data_dir, folder, capsys):
+    tables = Catalog(spark, small_data_dir)
+    history, dump = ["--history", tables.path("payment_history")], tables.path("topic_messages")
+
+    def written(command, *arguments, table=""):
+        assert main([command, *arguments, "--out", f"{folder}/{command}"]) == 0
+        return spark.read.parquet(f"{folder}/{command}/{table}")
+
+    merged = written("backfill", *history, "--dump", dump, table="history")
+    effect = run_sql(history_sql.BACKFILL_EFFECT, small_data_dir)
+    assert merged.count() == sum(effect["rows_after"].to_pylist())
+
+    written("relabel", *history, "--reports", tables.path("fraud_reports"), table="history")
+    relabelled = spark.read.parquet(capsys.readouterr().out.splitlines()[-1])
+    expected = run_sql(history_sql.RELABELLED_HISTORY, small_data_dir)
+    assert_same_rows(relabelled.select(*expected.column_names), expected)
+
+    rejected(parse_messages(tables.messages())).write.parquet(f"{folder}/dead")
+    recovered = written("recover", "--dead-letters", f"{folder}/dead", table="history")
+    expected = run_sql(ingest_sql.RECOVERED_PAYMENTS, small_data_dir)
+    assert_same_rows(recovered.select(*expected.column_names), expected)
+
+    last = max(rows(tables.history(), "event_time"))[0]
+    clock = (last + timedelta(seconds=30)).isoformat()
+    assert not written("restore-counters", *history, "--clock", clock).isEmpty()
+
+
 def test_queries_can_be_listed_and_stored(spark, small_data_dir, folder, capsys):
     assert main(["list"]) == 0
     assert "\nwindow_counts: Count archived payments" in capsys.readouterr().out

@@ -20,7 +20,7 @@ from fraudlens.plans import (
     training,
     training_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 EXACT_QUERIES = {
     ingest.parse_messages: ingest_sql.PARSED_MESSAGES,
@@ -39,6 +39,7 @@ EXACT_QUERIES = {
     history.history_quality_profile: history_sql.QUALITY_PROFILE,
     history.history_backfill_merge: history_sql.BACKFILL_EFFECT,
     history.label_merge: history_sql.RELABELLED_HISTORY,
+    history.label_maturity: history_sql.VERDICT_DELAYS,
     history.stream_label_join: history_sql.LABELLED_EXAMPLES,
     counters.window_counts: counters_sql.HISTORY_WINDOW_COUNTS,
     counters.window_counts_upsert: counters_sql.UPSERTED_WINDOW_COUNTS,
@@ -54,6 +55,7 @@ EXACT_QUERIES = {
     counters.stream_late_data: counters_sql.COUNTS_WITHOUT_LATE_MESSAGES,
     counters.stream_sliding_counts: counters_sql.SLIDING_COUNTS,
     accounts.distinct_keys_per_account: accounts_sql.RECENT_DISTINCT_KEYS,
+    accounts.distinct_payers_per_key: accounts_sql.RECENT_DISTINCT_PAYERS,
     accounts.account_trailing_velocity: accounts_sql.TRAILING_ACTIVITY,
     accounts.fraud_rings: accounts_sql.FRAUD_RINGS,
     accounts.stream_account_features: accounts_sql.ACCOUNT_WINDOW_FEATURES,
@@ -69,11 +71,13 @@ EXACT_QUERIES = {
     backtests.velocity_definition_compare: backtests_sql.FIRINGS_BY_DEFINITION,
     backtests.velocity_override: backtests_sql.OVERRIDDEN_REQUESTS,
     backtests.decision_outcomes: backtests_sql.OUTCOMES_BY_VERDICT,
+    backtests.retry_decision_flips: backtests_sql.FLIPPED_RETRIES,
     backtests.review_queue: backtests_sql.RISKIEST_APPROVED,
     training.training_set: training_sql.TRAINING_ROWS,
     training.training_row_count: training_sql.USABLE_ROW_COUNTS,
     evaluation.score_latest_model: evaluation_sql.HISTORY_SCORES,
     evaluation.pr_curve: evaluation_sql.PRECISION_RECALL_CURVE,
+    evaluation.cutoff_cost_sweep: evaluation_sql.MONEY_BY_CUTOFF,
     evaluation.pr_auc_by_version: evaluation_sql.AREA_BY_VERSION,
     evaluation.score_calibration: evaluation_sql.CALIBRATION_BANDS,
     evaluation.daily_model_quality: evaluation_sql.DAILY_QUALITY,
@@ -81,7 +85,13 @@ EXACT_QUERIES = {
     evaluation.feature_drift: evaluation_sql.POPULATION_DRIFT,
 }
 
+#: Operators that compare all pairs of rows, or that hand rows to Python.
+SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
+
 
 @pytest.mark.parametrize("query", EXACT_QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_same_rows(query(spark, data_dir), run_sql(EXACT_QUERIES[query], data_dir))
+def test_query_matches_its_sql_without_a_slow_operator(spark, data_dir, query):
+    result = query(spark, data_dir)
+    assert_same_rows(result, run_sql(EXACT_QUERIES[query], data_dir))
+    plan = physical_plan(result)
+    assert not [name for name in SLOW_OPERATORS if name in plan]

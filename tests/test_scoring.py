@@ -6,8 +6,8 @@ import pytest
 
 from fraudlens.config import CounterPolicy, ForestParams
 from fraudlens.jobs import loops
-from fraudlens.jobs.scoring import Scorer
-from fraudlens.operators.decisions import as_responses
+from fraudlens.jobs.scoring import Scorer, assess
+from fraudlens.operators.decisions import as_responses, flipped_retries
 from fraudlens.operators.messages import accepted_payments
 from fraudlens.operators.requests import valid_requests
 from fraudlens.plans import scoring, scoring_sql
@@ -69,6 +69,16 @@ def test_the_rule_fires_above_ten_and_then_gives_the_reason(spark, folder, log):
     ]
 
 
+def test_a_retry_slips_through_once_the_count_has_fallen(spark, log):
+    append(log, counter_write(1, 10, "11"), counter_write(2, 20, "1"))
+    tries = [(1, 10), (1, 15), (1, 20), (2, 5), (2, 10), (3, 10), (3, 11), (None, 10), (None, 20)]
+    made = calls(spark, *(request(n, second, txn_id=txn) for n, (txn, second) in enumerate(tries)))
+    assert rows(flipped_retries(assess(made, stump_model(spark), log))) == [
+        (1, 2, 1, at(10), at(20), True),
+        (2, 1, 1, at(10), at(5), False),
+    ]
+
+
 def test_a_batch_is_decided_once_even_without_a_counter_table(spark, folder, log):
     made = calls(spark, request(1), request(2, 0, LARGE), request(3, body="amount=1"))
     for model in (stump_model(spark), stump_model(spark, limit=0, version=2)):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.config import ForestParams
 from fraudlens.errors import NoModelError, NoTrainingDataError
-from fraudlens.jobs.retraining import retrain, retrain_in_turn
+from fraudlens.jobs.retraining import retrain, retrain_in_turn, retrain_unless_worse
 from fraudlens.ml import experiments
 from fraudlens.ml.examples import TEST, TRAIN, side, usable
 from fraudlens.ml.metrics import pr_auc
@@ -89,6 +89,18 @@ def test_each_night_adds_a_version_and_leaves_the_earlier_ones_loadable(spark, h
     assert (tuple(assembler.getInputCols()), trees.getNumTrees) == (FEATURES, 4)
 
 
+def test_a_model_that_is_clearly_worse_is_logged_but_not_served(spark, history, folder):
+    registry, stump = ModelRegistry(spark, folder), ForestParams(num_trees=1, max_depth=1)
+    first, worse, equal = (
+        retrain_unless_worse(history, registry, params).first() for params in (SMALL, stump, SMALL)
+    )
+    assert (first.serving_version, first.promoted, first.model_version) == (None, True, 1)
+    assert (worse.serving_version, worse.promoted, worse.model_version) == (1, False, None)
+    assert (equal.serving_version, equal.promoted, equal.model_version) == (1, True, 2)
+    assert worse.pr_auc < 0.7 < worse.serving_pr_auc == pytest.approx(first.pr_auc)
+    assert rows(registry.runs(), "model_version", "num_trees") == [(1, 4), (2, 4), (None, 1)]
+
+
 def test_a_half_saved_model_is_never_served(spark, folder, monkeypatch):
     def fail(*_):
         raise OSError("storage went away")
