@@ -19,7 +19,7 @@ from fraudlens.operators.history import relabel, verdicts
 from fraudlens.operators.messages import accepted_payments, plausibility_checks
 from fraudlens.operators.skew import lookup_side
 from fraudlens.plans import named_queries
-from fraudlens.schema import HEADERS, KEY_TYPE, REPORT_SCHEMA, REQUEST_SCHEMA, TRAINING_COLUMNS
+from fraudlens.schema import HEADERS, KEY_TYPE, PAYMENT_FIELDS, REPORT_SCHEMA, REQUEST_SCHEMA
 from fraudlens.session import job_session
 from fraudlens.sources.counter_stores import CounterLog, CounterStore
 from fraudlens.sources.history import DatedArchive, read_history
@@ -27,6 +27,7 @@ from fraudlens.sources.key_value import KeyValueStore
 from fraudlens.sources.topics import FileTopic, KafkaTopic, Topic, file_stream, scram_options
 from fraudlens.streaming.ingest import Ingest
 from fraudlens.streaming.scoring import ScoringStream
+from fraudlens.workspace import staged
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -65,10 +66,10 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on the history and register the next model version."""
     if args.reports:
         latest = verdicts(_reports(spark, args))
-        unmerged = read_history(spark, args.history, ["txn_id", *TRAINING_COLUMNS])
-        history = relabel(unmerged, lookup_side(latest))
+        unmerged = read_history(spark, args.history, ["txn_id", *PAYMENT_FIELDS])
+        history = staged(relabel(unmerged, lookup_side(latest)).select(*PAYMENT_FIELDS))
     else:
-        history = read_history(spark, args.history, TRAINING_COLUMNS)
+        history = read_history(spark, args.history, PAYMENT_FIELDS)
     params = ForestParams(num_trees=args.trees, max_depth=args.depth)
     registry = ModelRegistry(spark, args.registry)
     if args.tolerated_loss is None:
@@ -146,7 +147,7 @@ def _topic(spark: SparkSession, args: argparse.Namespace, name: str | None) -> T
         return None
     options = dict(args.option)
     if not args.kafka:
-        return FileTopic(spark, name, options)
+        return FileTopic(spark, name, options, producer=args.out)
     if args.kafka_login:
         user, _, password = args.kafka_login.read_text().strip().partition(":")
         options = {**scram_options(user, password), **options}

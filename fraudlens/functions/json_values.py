@@ -14,6 +14,7 @@ The functions here take and return SQL text, so that a whole reader reaches the
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
+_BRACED = r"(?s)\A\s*+\{.*\}\s*+\z"
 # Spellings of infinity that the parser tolerates outside strings although they are not allowed.
 _ODD_INFINITY = r'(?s)\A(?:"(?:[^"\\]++|\\.)*+"|(?!INF|\+I)[^"])*+(?:INF|\+I)'
 
@@ -139,7 +140,7 @@ def _with_members(text: str, tokens_type: str, body: str) -> str:
     that the text was exactly one value. Text without braces around it is spared the parser,
     for which a failure costs many times as much as a success.
     """
-    readable = rf"""btrim({text}, ' \t\r\n') LIKE '{{%}}' AND is_valid_utf8({text})
+    readable = f"""is_valid_utf8({text}) AND {text} RLIKE r'{_BRACED}'
         AND NOT (contains({text}, 'I') AND {text} RLIKE r'{_ODD_INFINITY}')"""
     wrapped = f"""concat('{{"list":[', replace({text}, '"', '" '), ',{{"end":1}}]}}')"""
     document = f"""from_json(

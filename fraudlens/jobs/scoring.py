@@ -1,7 +1,5 @@
 """Deciding requests and archived payments, and storing the results."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
@@ -31,6 +29,7 @@ from fraudlens.schema import (
     TIMESTAMP,
     record,
 )
+from fraudlens.session import overridden
 from fraudlens.sources.batch_table import BatchTable, write_version
 from fraudlens.sources.counter_stores import Counters
 from fraudlens.sources.topics import FileTopic, Topic
@@ -82,7 +81,7 @@ class Scorer:
         Repeating a batch only writes the outputs that it still lacks, so a request is never
         decided twice, not even by a newer model.
         """
-        with _checked_once(requests) as checked:
+        with cached(_checked(requests)) as checked:
             self.invalid.write(invalid(checked), batch)
             counted = self.counters.attach(valid(checked), arrival_span(checked))
             decided = decide(self.model.apply(counted), self.counters.policy)
@@ -92,16 +91,15 @@ class Scorer:
         return records
 
 
-def sort_requests(requests: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Store ``valid`` and ``invalid`` requests apart, and return both as stored.
+def sort_requests(requests: DataFrame, path: str) -> DataFrame:
+    """Store requests apart as ``valid=true`` and ``valid=false``, and return them as stored.
 
-    Invalid requests keep their body beside the features that could be read.
+    Invalid requests keep their body beside the features that could be read. Each task holds
+    both outputs open, so the requests are read once and neither cached nor sorted.
     """
-    with _checked_once(requests) as checked:
-        return (
-            write_version(valid(checked), f"{folder}/valid"),
-            write_version(invalid(checked), f"{folder}/invalid"),
-        )
+    checked = _checked(requests)
+    with overridden(requests.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "3"}):
+        return write_version(checked, path, partition_by=["valid"])
 
 
 def score_history(history: DataFrame, model: Model, folder: str) -> DataFrame:
@@ -122,10 +120,9 @@ def replay_decisions(
     return write_version(decided, f"{folder}/decisions")
 
 
-def _checked_once(requests: DataFrame) -> AbstractContextManager[DataFrame]:
-    """Cache checked requests for several outputs, without the bodies that none of them needs."""
-    needed_body = F.when(~F.col("valid"), F.col("body"))
-    return cached(check_requests(requests).withColumn("body", needed_body))
+def _checked(requests: DataFrame) -> DataFrame:
+    """Check requests, and keep the body of the invalid ones only."""
+    return check_requests(requests).withColumn("body", F.when(~F.col("valid"), F.col("body")))
 
 
 def _predicted(payments: DataFrame, model: Model) -> DataFrame:

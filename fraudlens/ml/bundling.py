@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fraudlens.functions.numbers import bin_value
 
 _QUANTILES = 1024
+# Up to this many distinct values, tallying a feature is cheaper than sketching it.
+_MAX_TALLIED_VALUES = 10_000
 
 
 def bundled(rows: DataFrame, features: Sequence[str], bins: int, size: int) -> DataFrame:
@@ -24,18 +26,10 @@ def bundled(rows: DataFrame, features: Sequence[str], bins: int, size: int) -> D
     ``bins`` quantiles. The learner splits halfway between values, so each of its thresholds
     sends an original value the same way as the moved one.
     """
-    shares = F.expr(f"array({', '.join(f'{share}D' for share in _midpoints(_QUANTILES))})")
-    quantiles = rows.agg(
-        *(
-            F.when(F.approx_count_distinct(name) > bins, F.percentile_approx(name, shares))
-            for name in features
-        )
-    ).first()
     moved = {}
-    for name, found in zip(features, quantiles):
-        if found:
-            values = bin_centres(found, bins)
-            moved[name] = bin_value(name, [a / 2 + b / 2 for a, b in pairwise(values)], values)
+    for name, quantiles in _quantiles_of_wide_features(rows, features, bins).items():
+        values = bin_centres(quantiles, bins)
+        moved[name] = bin_value(name, [a / 2 + b / 2 for a, b in pairwise(values)], values)
     cells = rows.withColumns(moved).groupBy(*rows.columns).count()
     firsts = F.explode(F.sequence(F.lit(0), F.col("count") - 1, F.lit(size))).alias("first")
     copies = F.least(F.col("count") - F.col("first"), F.lit(size)).alias("copies")
@@ -57,5 +51,18 @@ def bin_centres(quantiles: Sequence[float], bins: int) -> list[float]:
     return centres
 
 
+def _quantiles_of_wide_features(
+    rows: DataFrame, features: Sequence[str], bins: int
+) -> dict[str, list[float]]:
+    """Evenly spaced quantiles of the features that have more than ``bins`` values."""
+    shares = F.expr(f"array({', '.join(f'{share}D' for share in _midpoints(_QUANTILES))})")
+    wanted = []
+    for name, values in zip(features, rows.agg(*map(F.approx_count_distinct, features)).first()):
+        if values > bins:
+            quantiles = F.percentile if values <= _MAX_TALLIED_VALUES else F.percentile_approx
+            wanted.append(quantiles(name, shares).alias(name))
+    return rows.agg(*wanted).first().asDict() if wanted else {}
+
+
 def _midpoints(steps: int) -> list[float]:
     return [(step + 0.5) / steps for step in range(steps)]

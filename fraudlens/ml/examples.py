@@ -3,17 +3,20 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.config import SEED, TRAIN_SHARE
 from fraudlens.functions.payments import is_usable, label_counts
 from fraudlens.schema import EVENT_TIME, FEATURES, LABEL
+from fraudlens.workspace import staged
 
 TRAIN, TEST = "train", "test"
 
 _COPIES_PER_TASK = 100_000
 _DRAW_BITS = 53
+# Independent draws miss a share of n rows by this many times sqrt(n) less than once in a million.
+_FAIR_DEVIATION = 2.5
 
 
 def usable(history: DataFrame) -> DataFrame:
@@ -21,39 +24,28 @@ def usable(history: DataFrame) -> DataFrame:
     return history.where(is_usable())
 
 
+def examples_of(history: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+    """The features and label of the usable rows, and the time that tells like payments apart."""
+    return usable(history).select(*features, LABEL, EVENT_TIME)
+
+
 def with_feature_array(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add ``features``: the model's inputs in order, neither scaled nor encoded."""
     return rows.withColumn("features", F.array(*(F.col(name).cast("double") for name in features)))
 
 
-def with_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:
-    """Add ``draw``, uniform in [0, 1), that depends only on the table's content and the seed.
+def split_at_random(
+    rows: DataFrame,
+    share: float = TRAIN_SHARE,
+    seed: int = SEED,
+    fair_within: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Add ``split``: ``train`` for about ``share`` of the rows, else ``test``.
 
-    Unlike ``randomSplit``, it survives retried tasks, another cluster size and rewritten files.
-    A hash of the row alone would put all copies of a row on one side, and a flood of copies
-    would then tip the shares. So copies are counted, numbered and drawn one by one; the
-    numbering of a large flood is spread over tasks.
+    The share holds for the whole table and for each value of the columns ``fair_within``.
     """
-    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    copies, first = F.col("_copies"), F.col("_first")
-    few = groups.where(copies <= _COPIES_PER_TASK).withColumn("_first", F.lit(1))
-    many = (
-        groups.where(copies > _COPIES_PER_TASK)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_TASK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
-    )
-    numbers = F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, copies))
-    # The hash passes over nulls, so their places are hashed as well.
-    bits = F.xxhash64(F.lit(seed), "_copy", *rows.columns, *map(F.isnull, rows.columns))
-    draw = F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / 2**_DRAW_BITS
-    numbered = few.unionByName(many).withColumn("_copy", F.explode(numbers))
-    return numbered.select(*rows.columns, draw.alias("draw"))
-
-
-def split_at_random(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``: ``train`` for about ``share`` of the rows, else ``test``."""
     drawn = F.when(F.col("draw") < share, TRAIN).otherwise(TEST)
-    return with_draw(rows, seed).withColumn("split", drawn).drop("draw")
+    return _with_draw(rows, seed, [share], fair_within).withColumn("split", drawn).drop("draw")
 
 
 def split_by_time(rows: DataFrame, cutoff: datetime) -> DataFrame:
@@ -63,7 +55,8 @@ def split_by_time(rows: DataFrame, cutoff: datetime) -> DataFrame:
 
 def deal_into_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Add ``fold``, from 0 to ``folds - 1``, at random."""
-    return with_draw(rows, seed).withColumn("fold", F.floor(F.col("draw") * folds)).drop("draw")
+    drawn = _with_draw(rows, seed, [fold / folds for fold in range(1, folds + 1)])
+    return drawn.withColumn("fold", F.floor(F.col("draw") * folds)).drop("draw")
 
 
 def side(rows: DataFrame, name: str) -> DataFrame:
@@ -77,3 +70,48 @@ def with_class_weight(rows: DataFrame) -> DataFrame:
     peers = F.when(F.col(LABEL) == 1, 2.0 * frauds).otherwise(2.0 * legitimate)
     weight = F.try_divide(F.lit(frauds + legitimate), peers)
     return rows.withColumn("weight", F.when(F.col("split") == TRAIN, weight))
+
+
+def _with_draw(
+    rows: DataFrame, seed: int, cuts: Sequence[float], fair_within: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Add ``draw``, uniform in [0, 1), that depends only on the table's content and the seed.
+
+    Unlike ``randomSplit``, it survives retried tasks, another cluster size and rewritten files.
+    It is a hash of the row, which needs no shuffle and keeps repeats together. One scan checks
+    that this gives a fair share below each of ``cuts``; if a flood of copies tips one, copies
+    are drawn one by one instead.
+    """
+    hashed = rows.withColumn("draw", _hashed(seed, rows.columns))
+    below = {cut: f"_below_{number}" for number, cut in enumerate(cuts)}
+    tallies = hashed.groupBy(*fair_within).agg(
+        F.count("*").alias("_rows"),
+        *(F.count_if(F.col("draw") < cut).alias(name) for cut, name in below.items()),
+    )
+    misses = (F.abs(F.sum(name) - cut * F.sum("_rows")) for cut, name in below.items())
+    unfair = F.array_max(F.array(*misses)) > _FAIR_DEVIATION * F.sqrt(F.sum("_rows"))
+    groups = tallies.cube(*tallies.columns[: len(fair_within)]) if fair_within else tallies
+    if groups.agg(unfair.alias("unfair")).where("unfair").isEmpty():
+        return hashed
+    draw = _hashed(seed, ["_copy", *rows.columns]).alias("draw")
+    return staged(_numbered_copies(rows).select(*rows.columns, draw))
+
+
+def _hashed(seed: int, columns: Sequence[str]) -> Column:
+    # The hash passes over nulls, so their places are hashed as well.
+    bits = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+    return F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / 2**_DRAW_BITS
+
+
+def _numbered_copies(rows: DataFrame) -> DataFrame:
+    """Add ``_copy``, from 1 among equal rows; the numbering of a flood is spread over tasks."""
+    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    copies, first = F.col("_copies"), F.col("_first")
+    few = groups.where(copies <= _COPIES_PER_TASK).withColumn("_first", F.lit(1))
+    many = (
+        groups.where(copies > _COPIES_PER_TASK)
+        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_TASK))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
+    )
+    numbers = F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, copies))
+    return few.unionByName(many).withColumn("_copy", F.explode(numbers))

@@ -15,6 +15,7 @@ from fraudlens.functions.rules import prediction
 from fraudlens.ml.examples import (
     TRAIN,
     deal_into_folds,
+    examples_of,
     side,
     split_by_time,
     usable,
@@ -62,8 +63,8 @@ def grid_search(
         for trees, depth in product(sorted(tree_counts), sorted(depths))
     ]
     runs = {shape: new_run(shape, "grid_search") for shape in shapes}
-    spark, rows = history.sparkSession, usable(history).select(*params.features, LABEL)
-    dealt = staged(deal_into_folds(rows, folds, params.seed))
+    spark = history.sparkSession
+    dealt = deal_into_folds(examples_of(history, params.features), folds, params.seed)
     total = dealt.count()
 
     def held_out_areas(fold: int) -> list[float]:

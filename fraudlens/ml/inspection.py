@@ -14,7 +14,7 @@ from fraudlens.ml.metrics import curve_area, curve_points, squared_error
 from fraudlens.ml.registry import ModelRegistry
 from fraudlens.schema import DOUBLE, LABEL, LONG, record
 from fraudlens.session import small_frame
-from fraudlens.workspace import cut_and_measure
+from fraudlens.workspace import cut_lineage
 
 # The code for more forests than this would outgrow what the JVM compiles as one method.
 _FORESTS_PER_SCAN = 2
@@ -74,8 +74,10 @@ def permutation_importance(rows: DataFrame, forest: Forest) -> DataFrame:
 
     counts = rows.groupBy(*map(upper_edge, forest.features), LABEL).count()
     spread = counts.repartition(rows.sparkSession.sparkContext.defaultParallelism, *counts.columns)
-    cells, total = cut_and_measure(forest.apply(spread, "base_score"), F.col("count"))
-    share = F.col("count") / max(total, 1)
+    cells = cut_lineage(forest.apply(spread, "base_score"))
+    base_error = squared_error("base_score")
+    total, error_sum = cells.agg(F.sum("count"), F.sum(F.col("count") * base_error)).first()
+    share, mean_error = F.col("count") / F.lit(total), F.lit(error_sum) / F.lit(total)
     bins = (
         cells.unpivot("count", list(forest.features), "feature", "value")
         .groupBy("feature", "value")
@@ -87,19 +89,16 @@ def permutation_importance(rows: DataFrame, forest: Forest) -> DataFrame:
         for name in forest.features
     }
     trials = cells.withColumn("bins", bins.scalar()).select(*cells.columns, F.inline("bins"))
-    weight, base_error = share * F.col("chance"), squared_error("base_score")
+    gain = share * F.col("chance") * (squared_error("score") - base_error)
     return (
         forest.apply(trials.withColumns(replaced))
         .groupBy("feature")
-        .agg(
-            F.sum(weight * base_error).alias("base_error"),
-            F.sum(weight * (squared_error("score") - base_error)).alias("importance"),
-        )
+        .agg(F.sum(gain).alias("importance"))
         .select(
             "feature",
             F.lit(total).cast(LONG).alias("usable_rows"),
-            "base_error",
-            (F.col("base_error") + F.col("importance")).alias("shuffled_error"),
+            mean_error.alias("base_error"),
+            (mean_error + F.col("importance")).alias("shuffled_error"),
             "importance",
         )
     )

@@ -15,10 +15,10 @@ from fraudlens.config import DEFAULT_FOREST, ForestParams
 from fraudlens.errors import NoTrainingDataError
 from fraudlens.functions.payments import label_counts
 from fraudlens.ml.bundling import bundled
-from fraudlens.ml.examples import split_at_random, usable
+from fraudlens.ml.examples import examples_of, split_at_random
 from fraudlens.ml.forest import Forest
-from fraudlens.schema import AMOUNT, FEATURES, LABEL
-from fraudlens.workspace import cut_lineage, new_folder, staged
+from fraudlens.schema import AMOUNT, EVENT_TIME, FEATURES, LABEL
+from fraudlens.workspace import cut_lineage, new_folder
 
 BUNDLE_FROM_ROWS = 250_000
 
@@ -53,7 +53,7 @@ def fit_forest(
 
     MLlib caches every row with a weight per tree and rereads them all at each tree level. From
     ``bundle_from`` rows on, like rows are therefore merged into weighted bundles first, which
-    takes two scans and makes the rest independent of the number of rows. Every row still
+    takes three scans and makes the rest independent of the number of rows. Every row still
     counts; the one difference is that the bootstrap draws bundles instead of single rows.
     """
     spark, total = rows.sparkSession, rows.count()
@@ -102,9 +102,8 @@ def _saved_nodes(spark: SparkSession, pipeline: PipelineModel, path: str) -> Dat
 
 
 def split_examples(history: DataFrame, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
-    """Store and return the features and label of the usable rows with their random ``split``."""
-    rows = usable(history).select(*params.features, LABEL)
-    return staged(split_at_random(rows, seed=params.seed))
+    """The features and label of the usable rows, with their random ``split``."""
+    return split_at_random(examples_of(history, params.features), seed=params.seed).drop(EVENT_TIME)
 
 
 def fit_logistic(

@@ -65,13 +65,15 @@ def over_nearby_ticks(
     """Run window functions that look at most ``reach`` ticks back, or ahead if it is negative.
 
     Time is cut into blocks of whole windows, and rows near the edge of a block are lent to its
-    neighbour. ``add_columns`` gets those rows and the columns to partition by.
+    neighbour. ``add_columns`` gets those rows and the columns to partition by; all its windows
+    share one shuffle, even those that partition more finely.
     """
     size = policy.window_ticks * max(_WINDOWS_PER_BLOCK, abs(reach))
     own, neighbour = F.floor(F.col("tick") / size), F.floor((F.col("tick") + reach) / size)
     blocks = F.when(own == neighbour, F.array(own)).otherwise(F.array(own, neighbour))
-    lent = ticks.withColumn("_block", F.explode(blocks))
-    return add_columns(lent, [policy.key, "_block"]).where(F.col("_block") == own).drop("_block")
+    group = [policy.key, "_block"]
+    lent = ticks.withColumn("_block", F.explode(blocks)).repartition(*group)
+    return add_columns(lent, group).where(F.col("_block") == own).drop("_block")
 
 
 def with_published_count(ticks: DataFrame, policy: CounterPolicy = DEFAULT_POLICY) -> DataFrame:

@@ -45,8 +45,9 @@ def quality_profile(history: DataFrame) -> DataFrame:
 
 def daily_totals(partitioned: DataFrame) -> DataFrame:
     """Summarise each ``event_date`` of a history that is read straight from its files."""
+    starts_file = F.lit(False) if partitioned.isEmpty() else F.col("_metadata.row_index") == 0
     return (
-        partitioned.withColumn("starts_file", F.col("_metadata.row_index") == 0)
+        partitioned.withColumn("starts_file", starts_file)
         .groupBy("event_date")
         .agg(
             F.count("*").alias("row_count"),

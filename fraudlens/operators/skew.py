@@ -67,7 +67,7 @@ def with_running(
     combined with what the earlier blocks carry in, which is computed from one row per block.
     ``values`` maps each new column to ``("sum" | "min" | "max", input)``. Keys may not be null.
     """
-    group = [*keys, "_block"]
+    group = ["_block", *keys]
     blocked = rows.withColumn("_block", block)
     start = Window.unboundedPreceding
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(start, -1)

@@ -2,7 +2,8 @@
 
 Ordinary accounts take one shuffle and are scanned in time order. Every frame used for that only
 grows, so the work is linear however many payments a span holds. Accounts that are too large for
-one task are found first and cut into short blocks of time; the results are the same.
+one task are found first and cut into short blocks of time; the results are the same. There,
+time comes before the account in every sort key, because Spark sorts fastest by the first column.
 """
 
 import math
@@ -60,7 +61,7 @@ def with_trailing_activity(
     counts = {f"payments_{name}": seconds * MICROS_PER_SECOND for name, seconds in spans.items()}
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        return _look_back(rows, [entity], counts, lambda _: F.lit(1), finite(AMOUNT), F.col("_at"))
+        return _look_back(rows, [entity], counts, F.lit(1), finite(AMOUNT), F.col("_at"))
 
     return _by_size(
         payments, entity, hot_rows, ordinary, lambda rows: _activity_in_blocks(rows, entity, counts)
@@ -137,18 +138,18 @@ def _distinct_in_blocks(rows: DataFrame, entity: str, value: str, span: int) ->
     levels = with_running(
         cut_lineage(changes), [entity], ["_at"], block, {"distinct_keys": ("sum", "_change")}
     )
-    return rows.join(levels.drop("_change"), [entity, "_at"], "left")
+    return rows.join(levels.drop("_change"), ["_at", entity], "left")
 
 
 def _look_back(
     rows: DataFrame,
     group: list[str],
     counts: Mapping[str, int],
-    weight: Callable[[int], Column],
+    weight: Column,
     amount: Column,
     latest: Column,
 ) -> DataFrame:
-    """Add the trailing sums of ``weight(span)``, the ``_peak`` amount and the ``_previous`` time.
+    """Add the trailing sums of ``weight``, the ``_peak`` amount and the ``_previous`` time.
 
     For the peak, time is cut into periods as long as the longest span. A span then consists of
     the head of the row's own period and the tail of the one before, and each has a running
@@ -159,8 +160,8 @@ def _look_back(
     backward = Window.partitionBy(*group).orderBy(F.desc("_at"))
     period = floor_to(F.col("_at"), longest)
 
-    def total(span: int, age: int) -> Column:
-        return F.coalesce(F.sum(weight(span)).over(_older_than(age, forward)), F.lit(0))
+    def total(age: int) -> Column:
+        return F.coalesce(F.sum(weight).over(_older_than(age, forward)), F.lit(0))
 
     def peak_by(rank: Column) -> Column:
         return F.max(F.struct(rank.alias("rank"), amount.alias("amount")))
@@ -173,7 +174,7 @@ def _look_back(
     return (
         rows.withColumns(
             {
-                **{name: total(span, 0) - total(span, span) for name, span in counts.items()},
+                **{name: total(0) - total(span) for name, span in counts.items()},
                 "_previous": F.max(latest).over(_older_than(0, forward)),
                 "_head": peak_by(period).over(_older_than(0, forward)),
             }
@@ -187,24 +188,12 @@ def _look_back(
 def _activity_in_blocks(rows: DataFrame, entity: str, counts: Mapping[str, int]) -> DataFrame:
     """Take the two blocks at the ends of a span row by row, and those between them as totals."""
     size = math.gcd(_BLOCK_MICROS, *(span // 2 for span in counts.values()))
-    at, weight, amount, shift = (F.col(name) for name in ("_at", "_rows", "_amount", "_shift"))
+    at, weight, amount = F.col("_at"), F.col("_rows"), F.col("_amount")
     instants = cut_lineage(
         rows.groupBy(entity, "_at").agg(
             F.count("*").alias("_rows"), F.max(finite(AMOUNT)).alias("_amount")
         )
     )
-
-    shifts = F.array(*(F.lit(span).cast("bigint") for span in sorted({0, *counts.values()})))
-    lent = instants.withColumn("_shift", F.explode(shifts))
-    ends = _look_back(
-        lent.withColumn("_block", floor_to(at + shift, size)),
-        [entity, "_block"],
-        counts,
-        lambda span: F.when(shift.isin(0, span), weight),
-        amount,
-        at,
-    ).where(shift == 0)
-
     blocks = instants.groupBy(entity, floor_to(at, size).alias("_block")).agg(
         F.sum(weight).alias("_rows"), F.max(amount).alias("_amount"), F.max(at).alias("_latest")
     )
@@ -212,13 +201,13 @@ def _activity_in_blocks(rows: DataFrame, entity: str, counts: Mapping[str, int])
         blocks.withColumn("_at", F.col("_block")),
         [entity],
         {name: span - size for name, span in counts.items()},
-        lambda _: weight,
+        weight,
         amount,
         F.col("_latest"),
     )
-
     totals = (
-        ends.alias("ends")
+        _span_ends(instants, entity, counts, size)
+        .alias("ends")
         .join(between.alias("between"), [entity, "_block"])
         .select(
             entity,
@@ -228,4 +217,39 @@ def _activity_in_blocks(rows: DataFrame, entity: str, counts: Mapping[str, int])
             F.greatest("ends._previous", "between._previous").alias("_previous"),
         )
     )
-    return rows.join(totals, [entity, "_at"], "left")
+    return rows.join(totals, ["_at", entity], "left")
+
+
+def _span_ends(instants: DataFrame, entity: str, counts: Mapping[str, int], size: int) -> DataFrame:
+    """For each instant, total the earlier part of its block and the part where each span begins.
+
+    Every instant is lent to the block one span ahead. There, own rows count for those after
+    them, and lent rows for those up to them.
+    """
+    shift, weight, amount = F.col("_shift"), F.col("_rows"), F.col("_amount")
+    shifts = F.array(*(F.lit(span).cast("bigint") for span in sorted({0, *counts.values()})))
+    block = Window.partitionBy("_block", entity)
+    before = _older_than(0, block.orderBy("_place"))
+    onwards = block.orderBy(F.desc("_place")).rangeBetween(_START, 0)
+
+    def ends(aggregate: Callable[[Column], Column], value: Column, span: int) -> list[Column]:
+        own, lent = (aggregate(F.when(shift == moved, value)) for moved in (0, span))
+        return [own.over(before), lent.over(onwards)]
+
+    def count(span: int) -> Column:
+        own, lent = (F.coalesce(part, F.lit(0)) for part in ends(F.sum, weight, span))
+        return own + lent
+
+    return (
+        instants.withColumn("_shift", F.explode(shifts))
+        .withColumn("_place", F.col("_at") + shift)
+        .withColumn("_block", floor_to(F.col("_place"), size))
+        .withColumns(
+            {
+                **{name: count(span) for name, span in counts.items()},
+                "_peak": F.greatest(*ends(F.max, amount, max(counts.values()))),
+                "_previous": F.max(F.when(shift == 0, F.col("_at"))).over(before),
+            }
+        )
+        .where(shift == 0)
+    )

@@ -41,7 +41,8 @@ WITH {HISTORY}, {counted("by_type", "history", "history")},
 tried AS (
     SELECT *, unnest([1, 2, 5, 10, 20, 50, 100, 1000, 10000]) AS threshold
     FROM (SELECT 'tipo_chave' AS scope, recent_count, is_fraude FROM by_type
-          UNION ALL SELECT 'account_id', recent_count, is_fraude FROM by_account))
+          UNION ALL SELECT 'account_id', recent_count, is_fraude FROM by_account
+          UNION ALL SELECT unnest(['tipo_chave', 'account_id']), NULL, NULL))
 SELECT scope, threshold, count(*) FILTER (recent_count > threshold) AS blocked,
     count(*) FILTER (recent_count > threshold AND is_fraude = 1) AS frauds_blocked,
     count(*) FILTER (recent_count > threshold AND is_fraude = 0) AS legitimate_blocked,

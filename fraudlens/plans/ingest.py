@@ -17,6 +17,7 @@ from fraudlens.streaming.matching import PublicationWatch
 from fraudlens.streaming.monitors import ConsumptionReport, HeavyHitters
 from fraudlens.workspace import new_folder
 
+# The default moments at which a replay of the topic is interrupted, and subscribed to.
 RESTART_AT = datetime(2025, 3, 18, 15, 2, 30, tzinfo=UTC)
 SUBSCRIBE_AT = datetime(2025, 3, 17, 6, tzinfo=UTC)
 

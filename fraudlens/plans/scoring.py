@@ -19,6 +19,7 @@ from fraudlens.sources.topics import FileTopic, file_stream
 from fraudlens.streaming.scoring import DecisionMetrics, ScoringStream
 from fraudlens.workspace import new_folder
 
+#: The default moment at which a replay of the requests changes to the newer model.
 ROLLOUT_AT = datetime(2025, 3, 18, 2, tzinfo=UTC)
 
 _ANSWER = ("alert", "action", "recent_count", "reason")
@@ -26,11 +27,8 @@ _ANSWER = ("alert", "action", "recent_count", "reason")
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store valid and invalid requests apart, coercing numbers and naming the fields at fault."""
-    good, bad = sort_requests(Catalog(spark, data_dir).requests(), new_folder(spark, "requests"))
-    shared = ("request_id", *FEATURES)
-    return good.selectExpr(*shared, "true AS valid", "'' AS bad_fields").unionByName(
-        bad.selectExpr(*shared, "false AS valid", "bad_fields")
-    )
+    stored = sort_requests(Catalog(spark, data_dir).requests(), new_folder(spark, "requests"))
+    return stored.select("request_id", *FEATURES, "valid", "bad_fields")
 
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:

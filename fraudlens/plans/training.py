@@ -15,13 +15,24 @@ from fraudlens.ml.examples import TRAIN, side, split_at_random, usable, with_fea
 from fraudlens.ml.registry import ModelRegistry
 from fraudlens.ml.training import fit_forest, fit_logistic, split_examples
 from fraudlens.operators.distributions import bin_edges
-from fraudlens.schema import AMOUNT, DOUBLE, EVENT_TIME, LABEL, STRING, TRAINING_COLUMNS, record
+from fraudlens.operators.history import event_date
+from fraudlens.schema import (
+    AMOUNT,
+    DOUBLE,
+    EVENT_TIME,
+    LABEL,
+    PAYMENT_FIELDS,
+    STRING,
+    TRAINING_COLUMNS,
+    record,
+)
 from fraudlens.session import small_frame
 from fraudlens.sources.catalog import Catalog
 from fraudlens.workspace import new_folder
 
 logger = logging.getLogger(__name__)
 
+# The default moments that divide the history into what a model may and may not learn from.
 FIRST_NIGHT = datetime(2025, 3, 16, 2, tzinfo=UTC)
 TEST_FROM = datetime(2025, 3, 13, tzinfo=UTC)
 BACKTEST_NIGHTS = tuple(datetime(2025, 3, day, 2, tzinfo=UTC) for day in (13, 14, 15))
@@ -43,8 +54,8 @@ def training_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the usable rows at random, 70 to 30, the same way every time."""
-    rows = usable(Catalog(spark, data_dir).history())
-    return split_at_random(rows.select("txn_id", EVENT_TIME, AMOUNT, LABEL))
+    rows = usable(Catalog(spark, data_dir).history()).select("txn_id", EVENT_TIME, AMOUNT, LABEL)
+    return split_at_random(rows, fair_within=[LABEL, event_date()])
 
 
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,14 +65,14 @@ def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the fraud forest and show its predictions for the training and the held-out rows."""
-    examples = split_examples(_training_rows(spark, data_dir))
+    examples = split_examples(Catalog(spark, data_dir).history(PAYMENT_FIELDS))
     forest = fit_forest(side(examples, TRAIN)).forest
     return forest.apply(examples).withColumn("prediction", prediction())
 
 
 def nightly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly training job against a copy of the registry, and show its run record."""
-    history = Catalog(spark, data_dir).history(TRAINING_COLUMNS)
+    history = Catalog(spark, data_dir).history(PAYMENT_FIELDS)
     run = retrain(history, _copy_of_registry(spark, data_dir))
     sizes = ("usable_rows", "train_rows", "test_rows")
     return run.select("model_name", "model_version", "num_trees", "max_depth", *sizes, "pr_auc")
@@ -69,7 +80,7 @@ def nightly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gated_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain, but register the new model only if it holds up against the one being served."""
-    history = Catalog(spark, data_dir).history(TRAINING_COLUMNS)
+    history = Catalog(spark, data_dir).history(PAYMENT_FIELDS)
     return retrain_unless_worse(history, _copy_of_registry(spark, data_dir))
 
 

@@ -101,6 +101,6 @@ class BatchTable:
         return self._files.partition_numbers(self.path, "batch")
 
 
-def write_version(rows: DataFrame, path: str) -> DataFrame:
+def write_version(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store ``rows`` as the newest version of the table at ``path``, and return them as stored."""
-    return BatchTable(rows.sparkSession, path, rows.schema).write(rows)
+    return BatchTable(rows.sparkSession, path, rows.schema).write(rows, partition_by=partition_by)

@@ -80,5 +80,5 @@ def _spread(rows: DataFrame, path: str, unique_id: str) -> DataFrame:
     splits = spark.read.schema(rows.schema).parquet(path).select().rdd.getNumPartitions()
     if 2 * splits > cores:
         return rows
-    tasks = min(cores, Files(spark).size(path) // _JSON_BYTES_PER_TASK)
+    tasks = min(cores, round(Files(spark).size(path) / _JSON_BYTES_PER_TASK))
     return rows.repartition(tasks, F.shiftright(unique_id, 8)) if tasks > splits else rows

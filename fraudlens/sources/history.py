@@ -10,7 +10,7 @@ from pyspark.sql.types import DateType
 
 from fraudlens.errors import StorageError
 from fraudlens.operators.history import event_date, first_message_per
-from fraudlens.schema import ARCHIVE_SCHEMA, HISTORY_COLUMNS, PAYMENT_FIELDS, record
+from fraudlens.schema import ARCHIVE_SCHEMA, HEADER_SCHEMA, HISTORY_COLUMNS, PAYMENT_FIELDS, record
 from fraudlens.session import small_frame
 from fraudlens.sources.files import Files
 from fraudlens.workspace import cached
@@ -24,16 +24,21 @@ SAME_EVENT = ("txn_id", *PAYMENT_FIELDS, "_anonymous_id")
 def read_history(
     spark: SparkSession, path: str, columns: Sequence[str] = HISTORY_COLUMNS
 ) -> DataFrame:
-    """Read ``columns`` of a whole history, or raise an error that says why it cannot be done."""
+    """Read ``columns`` of a whole history, or raise an error that says why it cannot be done.
+
+    An archive of the bare payment fields will do; the headers that it lacks are null.
+    """
     try:
         history = spark.read.parquet(path)
     except (PySparkException, Py4JJavaError) as error:
         raise StorageError(f"cannot read the payment history at {path}") from error
     if "attempt" in history.columns:
         raise StorageError(f"{path} holds several writes of a table; name the folder of one")
-    if missing := [name for name in columns if name not in history.columns]:
+    absent = [name for name in columns if name not in history.columns]
+    if missing := [name for name in absent if name not in HEADER_SCHEMA.names]:
         raise StorageError(f"the payment history at {path} lacks {', '.join(missing)}")
-    return history.select(*columns)
+    blanks = {name: F.lit(None).cast(HEADER_SCHEMA[name].dataType).alias(name) for name in absent}
+    return history.select(*(blanks.get(name, name) for name in columns))
 
 
 class DatedArchive:

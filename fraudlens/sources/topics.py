@@ -1,5 +1,6 @@
 """Message topics: Kafka in production, or a folder of Parquet files with the same columns."""
 
+import uuid
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -55,11 +56,16 @@ def file_stream(
 
 @dataclass(frozen=True)
 class FileTopic:
-    """A topic kept as Parquet files. Fill it with either ``publish`` or ``writer``, not both."""
+    """A topic kept as Parquet files. Fill it with either ``publish`` or ``writer``, not both.
+
+    Jobs that publish to the same topic each need a ``producer`` name of their own, because
+    batch numbers count per producer.
+    """
 
     spark: SparkSession
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    producer: str = ""
 
     def read(self) -> DataFrame:
         """The messages that the topic holds now."""
@@ -90,7 +96,8 @@ class FileTopic:
 
     def publish(self, messages: DataFrame, batch: int | None = None) -> None:
         """Append one batch; a number that was published before is skipped."""
-        BatchTable(self.spark, self.path, MESSAGE_SCHEMA).write(messages, batch)
+        folder = f"{self.path}/producer=p{uuid.uuid5(uuid.NAMESPACE_URL, self.producer).hex}"
+        BatchTable(self.spark, folder, MESSAGE_SCHEMA).write(messages, batch)
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends each message of a stream exactly once."""

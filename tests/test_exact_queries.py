@@ -1,5 +1,7 @@
 """Every query with an exact result agrees with its plain SQL statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from fraudlens.plans import (
@@ -89,9 +91,24 @@ EXACT_QUERIES = {
 SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture(scope="module")
+def runs(spark, data_dir, request):
+    """The selected queries, run a few at a time because each leaves most cores idle."""
+
+    def run(query):
+        result = query(spark.newSession(), data_dir)
+        return result, result.toArrow()
+
+    selected = [item for item in request.session.items if item.path == request.path]
+    queries = [item.callspec.params["query"] for item in selected]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", EXACT_QUERIES, ids=lambda query: query.__name__)
-def test_query_matches_its_sql_without_a_slow_operator(spark, data_dir, query):
-    result = query(spark, data_dir)
-    assert_same_rows(result, run_sql(EXACT_QUERIES[query], data_dir))
+def test_query_matches_its_sql_without_a_slow_operator(runs, data_dir, query):
+    result, found = runs[query].result()
+    assert_same_rows(found, run_sql(EXACT_QUERIES[query], data_dir))
     plan = physical_plan(result)
     assert not [name for name in SLOW_OPERATORS if name in plan]

@@ -20,7 +20,7 @@ from fraudlens.plans.training import train_test_split
 from fraudlens.schema import HISTORY_SCHEMA
 from fraudlens.session import small_frame
 from fraudlens.sources.catalog import Catalog
-from tests.support import assert_same_rows, at, payment, rows
+from tests.support import assert_same_rows, at, payment, physical_plan, rows
 
 
 def assert_fair(split, *keys):
@@ -59,6 +59,15 @@ def test_a_flood_of_copies_does_not_tip_the_shares(spark):
     assert_fair(split, F.col("a") == 0)
 
 
+def test_copies_that_are_alone_in_their_group_are_split_too(spark):
+    table = spark.range(90_000).selectExpr("if(id < 200, 0, id) AS a")
+    assert_fair(split_at_random(table, fair_within=[F.col("a") == 0]), F.col("a") == 0)
+
+
+def test_a_table_without_floods_is_split_without_a_shuffle(spark):
+    assert "Exchange" not in physical_plan(split_at_random(spark.range(3000)))
+
+
 def test_folds_are_about_equally_large(spark):
     sizes = dict(rows(deal_into_folds(spark.range(9000), 3).groupBy("fold").count()))
     assert sizes == pytest.approx({0: 3000, 1: 3000, 2: 3000}, rel=0.06)

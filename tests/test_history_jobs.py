@@ -3,7 +3,7 @@
 from datetime import date
 
 from fraudlens.jobs.history import Backfill, CompactHistory, Relabelling, replay_dead_letters
-from fraudlens.operators.history import relabel, verdicts
+from fraudlens.operators.history import daily_totals, relabel, verdicts
 from fraudlens.operators.messages import accepted_payments
 from fraudlens.plans import history as history_plans
 from fraudlens.plans import history_sql
@@ -36,6 +36,12 @@ def test_compacting_again_replaces_only_the_dates_that_it_covers(spark, folder):
     assert found == [(2, date(2025, 3, 16)), (3, date(2025, 3, 17))]
 
 
+def test_an_empty_history_compacts_to_an_empty_report(spark, folder):
+    compact = CompactHistory(spark, folder)
+    compact.rewrite(small_frame(spark, [], HISTORY_SCHEMA))
+    assert rows(daily_totals(compact.read())) == []
+
+
 def test_a_backfill_adds_each_unknown_payment_once(spark, folder):
     history = small_frame(spark, [payment(-86_400, txn_id=1)] * 2, HISTORY_SCHEMA)
     dump = [

@@ -6,7 +6,7 @@ import pytest
 
 from fraudlens.config import CounterPolicy, ForestParams
 from fraudlens.jobs import loops
-from fraudlens.jobs.scoring import Scorer, assess
+from fraudlens.jobs.scoring import Scorer, assess, sort_requests
 from fraudlens.operators.decisions import as_responses, flipped_retries
 from fraudlens.operators.messages import accepted_payments
 from fraudlens.operators.requests import valid_requests
@@ -45,6 +45,13 @@ def calls(spark, *made):
     return small_frame(spark, made, REQUEST_SCHEMA)
 
 
+def test_valid_and_invalid_requests_are_stored_in_folders_of_their_own(spark, folder):
+    sort_requests(calls(spark, request(1), request(2, body='{"valor_pix": "7"}')), folder)
+    good, bad = (spark.read.parquet(f"{folder}/*/*/valid={flag}") for flag in ("true", "false"))
+    assert rows(good, "request_id", "valor_pix", "body") == [(1, 100.0, None)]
+    assert rows(bad, "request_id", "valor_pix", "body") == [(2, 7.0, '{"valor_pix": "7"}')]
+
+
 def test_a_high_recent_count_blocks_what_the_model_would_approve(spark, folder, log):
     append(log, counter_write(1, 0, "15"))
     records = Scorer(spark, folder, stump_model(spark), log).score(calls(spark, request(1)), 0)

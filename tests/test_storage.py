@@ -6,19 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.errors import StorageError
-from fraudlens.schema import HEADERS, INT, MESSAGE_SCHEMA, STRING, record
+from fraudlens.schema import HEADERS, HISTORY_SCHEMA, INT, MESSAGE_SCHEMA, STRING, record
 from fraudlens.session import small_frame
 from fraudlens.sources.batch_table import BatchTable
 from fraudlens.sources.history import read_history
 from fraudlens.sources.keyed_table import KeyedTable
 from fraudlens.sources.topics import (
+    FileTopic,
     KafkaTopic,
     from_kafka_records,
     scram_options,
     to_kafka_records,
 )
 from fraudlens.workspace import new_folder, shared_folder
-from tests.support import ORIGIN, message, rows
+from tests.support import ORIGIN, assert_same_rows, message, payment, rows
 
 SCHEMA = record(key=INT, value=STRING)
 
@@ -89,6 +90,12 @@ def test_an_unusable_history_is_explained(spark, folder):
         read_history(spark, table.folder(0), ["key", "is_fraude"])
 
 
+def test_a_history_without_headers_is_read_with_null_ones(spark, folder):
+    history = small_frame(spark, [payment(0)], HISTORY_SCHEMA)
+    history.drop(*HEADERS).write.parquet(f"{folder}/bare")
+    assert_same_rows(read_history(spark, f"{folder}/bare"), history)
+
+
 def stub_session(master, setting=None):
     chosen = []
     context = SimpleNamespace(
@@ -112,6 +119,13 @@ def test_only_a_local_session_may_do_without_a_shared_folder():
         shared_folder(stub_session("yarn"))
 
 
+def test_producers_of_one_topic_number_their_batches_apart(spark, folder):
+    for msg_id, producer in enumerate(["/jobs/north", "/jobs/south", "/jobs/north"]):
+        sent = small_frame(spark, [message(msg_id, None)], MESSAGE_SCHEMA)
+        FileTopic(spark, folder, producer=producer).publish(sent, 0)
+    assert rows(FileTopic(spark, folder).read(), "msg_id") == [(0,), (1,)]
+
+
 def test_messages_survive_the_trip_through_kafka_records(spark):
     sent = [message(5, b"\xff", txn_id=7, account_id=-8, pay_key="chave é"), message(6, None)]
     messages = small_frame(spark, sent, MESSAGE_SCHEMA)
