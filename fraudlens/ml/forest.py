@@ -79,6 +79,11 @@ class Forest:
             for number, name in enumerate(self.features)
         }
 
+    @property
+    def cells(self) -> int:
+        """The number of boxes into which the thresholds cut the feature space."""
+        return math.prod(len(edges) + 1 for edges in self.edges.values())
+
     def cut_down(self, num_trees: int, max_depth: int) -> "Forest":
         """The smaller forest that the same training would have given.
 
@@ -109,8 +114,7 @@ class Forest:
         instead of a walk down each tree. A forest with more than ``max_cells`` is walked, in
         Arrow batches, to the same result.
         """
-        cells = math.prod(len(edges) + 1 for edges in self.edges.values())
-        score = self._looked_up(rows) if cells <= max_cells else self._walked()
+        score = self._looked_up(rows) if self.cells <= max_cells else self._walked()
         return rows.withColumn(name, F.when(all_present(self.features), score))
 
     def _looked_up(self, rows: DataFrame) -> Column:

@@ -16,7 +16,7 @@ from fraudlens.errors import NoTrainingDataError
 from fraudlens.functions.payments import label_counts
 from fraudlens.ml.bundling import bundled
 from fraudlens.ml.examples import examples_of, split_at_random
-from fraudlens.ml.forest import Forest
+from fraudlens.ml.forest import MAX_CELLS, Forest
 from fraudlens.schema import AMOUNT, EVENT_TIME, FEATURES, LABEL
 from fraudlens.workspace import cut_lineage, new_folder
 
@@ -36,8 +36,13 @@ class FittedForest:
     nodes: DataFrame
     forest: Forest
 
+    def apply(self, rows: DataFrame, name: str = "score") -> DataFrame:
+        """Score complete rows in the JVM: by lookup, or by MLlib if there are too many cells."""
+        score = self.forest.apply if self.forest.cells <= MAX_CELLS else self.apply_pipeline
+        return score(rows, name)
+
     def apply_pipeline(self, rows: DataFrame, name: str = "score") -> DataFrame:
-        """Add MLlib's own fraud probability; ``forest.apply`` gives the same at far less cost."""
+        """Add MLlib's own fraud probability."""
         score = vector_to_array(F.col("rawPrediction"))[1] / len(self.forest.roots)
         return self.pipeline.transform(rows).select(*rows.columns, score.alias(name))
 

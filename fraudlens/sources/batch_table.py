@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -81,6 +82,13 @@ class BatchTable:
         """The rows of the newest batch."""
         return self.scan(filter(None, [self.newest_folder()]))
 
+    def version_before(self, batch: int) -> DataFrame:
+        """The rows of the newest earlier batch; the table is only listed if there is a gap."""
+        if folder := self.folder(batch - 1) or self.folder(batch - 2):
+            return self.scan([folder])
+        earlier = (self.folder(number) for number in reversed(self._numbers()) if number < batch)
+        return self.scan(islice(filter(None, earlier), 1))
+
     def current_partitions(self, column: str) -> DataFrame:
         """Each value of a partition column from the newest batch that has it."""
         newest = {

@@ -52,7 +52,7 @@ class AccountFeatures(StreamJob):
     def _roll_up(self, changed: DataFrame, batch: int) -> None:
         """Total the changed keys together with the unchanged keys of their windows."""
         uses = changed.withColumn("changed_in", F.lit(batch).cast(LONG))
-        if self._open_uses.last_batch() is not None:
+        if batch > 0:
             unchanged = self._still_open(batch).alias("old")
             same = [F.expr(f"old.{name} <=> new.{name}") for name in (*_WINDOW.names, "pay_key")]
             uses = uses.unionByName(unchanged.join(changed.alias("new"), same, "left_anti"))
@@ -70,7 +70,7 @@ class AccountFeatures(StreamJob):
 
     def _still_open(self, batch: int) -> DataFrame:
         """Leave out windows that Spark has closed, which it does by what it saw two batches ago."""
-        uses = self._open_uses.latest()
+        uses = self._open_uses.version_before(batch)
         frontier = uses.where(F.col("changed_in") <= batch - 2).agg(F.max("window_start")).scalar()
         lifetime = self.policy.window_seconds + self.policy.lateness_seconds
         is_open = plus_seconds("window_start", lifetime) > frontier

@@ -60,7 +60,7 @@ class PublicationWatch(StreamJob):
     def _advance(self, arrived: DataFrame, batch: int) -> None:
         if self._recent.has(batch):
             return
-        kept = sightings = arrived.unionByName(self._recent.latest()).persist()
+        kept = sightings = arrived.unionByName(self._recent.version_before(batch)).persist()
         try:
             second, is_message = F.unix_seconds("seen_at"), F.isnull("request_id")
             clocks = (F.max(F.when(kind, second)) for kind in (is_message, ~is_message))

@@ -77,6 +77,7 @@ def test_an_older_window_neither_replaces_nor_renews_a_mirrored_count(spark, fee
 
 
 def test_a_missing_client_package_is_named(monkeypatch):
+    # The address is made up for the test.
     monkeypatch.setitem(sys.modules, "redis", None)
     with pytest.raises(StorageError, match="package redis"):
         KeyValueStore.at("redis://counters.invalid")

@@ -34,7 +34,9 @@ def test_a_table_can_be_read_as_additions_or_versions(spark, folder):
     table.write(pairs(spark, z=1, y=2), 9)
     table.write(pairs(spark, a=1))
     assert rows(table.read()) == [(1, "a"), (1, "z"), (2, "y")]
-    assert rows(table.latest()) == [(1, "a")]
+    assert rows(table.latest()) == rows(table.version_before(50)) == [(1, "a")]
+    assert rows(table.version_before(10)) == [(1, "z"), (2, "y")]
+    assert rows(table.version_before(9)) == []
 
 
 def test_the_last_upsert_of_each_key_holds_across_generations(spark, folder):
