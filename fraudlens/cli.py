@@ -6,6 +6,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 from pathlib import Path
+from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,11 +33,16 @@ from fraudlens.workspace import staged
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         for name, query in named_queries().items():
-            print(f"{name}: {query.__doc__.splitlines()[0]}")
+            moments = "".join(f" [{moment}]" for moment in _moments_of(query))
+            print(f"{name}{moments}: {query.__doc__.splitlines()[0]}")
         return 0
+    if args.command == "query":
+        for name in dict(args.moment).keys() - _moments_of(named_queries()[args.name]):
+            parser.error(f"{args.name} takes no moment called {name}; see 'fraudlens list'")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fraudlens").setLevel(logging.INFO)
     try:
@@ -127,7 +133,7 @@ def _restore_counters(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = named_queries()[args.name](spark, args.data)
+    result = named_queries()[args.name](spark, args.data, **dict(args.moment))
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -154,6 +160,23 @@ def _topic(spark: SparkSession, args: argparse.Namespace, name: str | None) -> T
     return KafkaTopic(spark, args.kafka, name, options)
 
 
+def _instant(text: str) -> datetime:
+    """An ISO-8601 time, in UTC unless it names an offset."""
+    time = datetime.fromisoformat(text)
+    return time if time.tzinfo else time.replace(tzinfo=UTC)
+
+
+def _named_moment(text: str) -> tuple[str, datetime]:
+    name, _, time = text.partition("=")
+    return name, _instant(time)
+
+
+def _moments_of(query: Callable) -> list[str]:
+    """The parameters of a query that take an instant."""
+    hints = get_type_hints(query)
+    return [name for name, hint in hints.items() if hint in (datetime, datetime | None)]
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("fraudlens", description="Fraud detection for payments.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -223,10 +246,18 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command("restore-counters", _restore_counters, histories, counts, mirrors).add_argument
     add("--out", required=True, help="folder of the key-value entries")
-    add("--clock", type=datetime.fromisoformat, help="an ISO-8601 instant to use in place of now")
+    add("--clock", type=_instant, help="an ISO-8601 instant to use in place of now")
 
     add = command("query", _query).add_argument
     add("name", choices=named_queries(), metavar="NAME", help="see 'fraudlens list'")
     add("--data", required=True, help="folder of the input tables")
+    add(
+        "--moment",
+        metavar="PARAMETER=INSTANT",
+        type=_named_moment,
+        action="append",
+        default=[],
+        help="a time that the query takes, such as test_from=2025-03-13T00:00Z",
+    )
     add("--out", help="new folder for the result; by default its first rows are shown")
     return parser

@@ -11,7 +11,7 @@ from fraudlens.workspace import cut_and_measure
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
 # A key is worth splitting above the first number of rows and is always split above the second.
-_HOT_KEY_ROWS = (200_000, 5_000_000)
+_HOT_KEY_ROWS = (250_000, 5_000_000)
 
 # For each kind of running value: its aggregate, and how two nullable partial results combine.
 _RUNNING_KINDS = {
@@ -40,17 +40,15 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int | None = None) -> DataFram
 
     Unless ``hot_rows`` says otherwise, too many is twice the share of one core.
     """
-    sizes = rows.groupBy(key).count()
-    total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
-    if not total:
-        return None
+    total = rows.count()
     if hot_rows is None:
         least, most = _HOT_KEY_ROWS
         share = total // rows.sparkSession.sparkContext.defaultParallelism
         hot_rows = min(max(2 * share, least), most)
-    if largest <= hot_rows:
+    if total <= hot_rows:
         return None
-    return lookup_side(sizes.where(F.col("count") > hot_rows).select(key))
+    hot = lookup_side(rows.groupBy(key).count().where(F.col("count") > hot_rows).select(key))
+    return None if hot.isEmpty() else hot
 
 
 def with_running(

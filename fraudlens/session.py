@@ -14,16 +14,20 @@ from pyspark.sql.types import StructType
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these. Microsecond timestamps give Parquet files the statistics that time
-# filters need, the forced skew split also covers joins that feed an aggregation, the method limit
-# keeps generated code small enough for the JVM to compile, and the cleaner keeps a long-running
-# job from piling up checkpoints.
+# No result depends on these.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Gives Parquet files the statistics that time filters need.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Also splits the hot keys of a join that feeds an aggregation.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keeps generated code small enough for the JVM to compile.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Lets a counter refresh overtake a large batch of another output.
+    "spark.scheduler.mode": "FAIR",
+    # Keeps a long-running job from piling up checkpoints.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Saves several calls to the JVM for each column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -68,6 +72,18 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def scheduler_pool(spark: SparkSession, name: str) -> Iterator[None]:
+    """Give the jobs and streams started inside a ``with`` block a fair share of the cores."""
+    context, setting = spark.sparkContext, "spark.scheduler.pool"
+    former = context.getLocalProperty(setting)
+    context.setLocalProperty(setting, name)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(setting, former)
+
+
 def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
 ) -> list[Result]:

@@ -114,16 +114,17 @@ class ResendFilter(StreamJob):
     """Archive each accepted event once, however often and however late it is sent again.
 
     Streaming ``dropDuplicates`` would have to choose between state that grows without end and
-    a watermark that loses late payments. Checking against the archive needs neither.
+    a watermark that loses late payments. Checking against the archive needs neither. Each batch
+    scans the archive for its own dates, so batches should be minutes apart rather than seconds.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, flush_seconds: int = 900) -> None:
         super().__init__(spark, folder)
-        self.archive = DatedArchive(spark, self.path("history"))
+        self.archive, self.flush_seconds = DatedArchive(spark, self.path("history")), flush_seconds
 
     def outputs(self, payments: DataFrame) -> list[Output]:
         """Append the events of each batch that the archive does not hold."""
         writer = payments.writeStream.foreachBatch(
             lambda batch, _: self.archive.add_new(batch, SAME_EVENT)
         )
-        return [Output("history", writer, HISTORY_FLUSH_SECONDS)]
+        return [Output("history", writer, self.flush_seconds)]

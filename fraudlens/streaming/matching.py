@@ -10,7 +10,9 @@ from fraudlens.schema import FEATURE_SCHEMA, FEATURES, INT, LABEL, LONG, TIMESTA
 from fraudlens.streaming.runtime import Output, StreamJob
 from fraudlens.streaming.windows import watermark_clock
 
-MATCH_SECONDS = 30
+WATCH_SECONDS = 30
+# Every batch of the label join passes over a week of state, and training only runs nightly.
+LABEL_SECONDS = 900
 
 _SIGHTING_SCHEMA = record(request_id=LONG, txn_id=LONG, seen_at=TIMESTAMP)
 _UNPUBLISHED_SCHEMA = record(request_id=LONG, txn_id=LONG, received_at=TIMESTAMP)
@@ -46,7 +48,7 @@ class PublicationWatch(StreamJob):
         sent = messages.selectExpr("txn_id", "appended_at AS seen_at")
         sightings = asked.unionByName(sent, allowMissingColumns=True)
         writer = sightings.where(F.isnotnull("txn_id")).writeStream.foreachBatch(self._advance)
-        return [Output("unpublished", writer, MATCH_SECONDS)]
+        return [Output("unpublished", writer, WATCH_SECONDS)]
 
     def overdue(self) -> DataFrame:
         """The requests that are known to have missed their deadline."""
@@ -136,7 +138,7 @@ class LabelJoin(StreamJob):
             delay.between(0, self.horizon_seconds * MICROS_PER_SECOND),
         ]
         pairs = asked.join(decided, in_time).select(*_EXAMPLE_SCHEMA.names)
-        return [self._parquet_output("examples", pairs, MATCH_SECONDS)]
+        return [self._parquet_output("examples", pairs, LABEL_SECONDS)]
 
     def examples(self) -> DataFrame:
         """The labelled examples so far."""

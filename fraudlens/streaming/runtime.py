@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from fraudlens.session import is_local, overridden
+from fraudlens.session import is_local, overridden, scheduler_pool
 from fraudlens.sources.batch_table import BatchTable
 from fraudlens.sources.files import Files
 from fraudlens.sources.keyed_table import ChangeLog
@@ -142,12 +142,13 @@ class StreamJob(ABC):
 
     def _start(self, output: Output, drain: bool) -> StreamingQuery:
         pace = f"{output.every_seconds} seconds"
-        return (
-            output.writer.queryName(self.path(output.name))
-            .option("checkpointLocation", self.checkpoint(output.name))
-            .trigger(**({"availableNow": True} if drain else {"processingTime": pace}))
-            .start()
-        )
+        with scheduler_pool(self.spark, output.name):
+            return (
+                output.writer.queryName(self.path(output.name))
+                .option("checkpointLocation", self.checkpoint(output.name))
+                .trigger(**({"availableNow": True} if drain else {"processingTime": pace}))
+                .start()
+            )
 
 
 def on_changes(

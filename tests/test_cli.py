@@ -2,6 +2,8 @@
 
 from datetime import timedelta
 
+import pytest
+
 from fraudlens.cli import main
 from fraudlens.ml.registry import ModelRegistry
 from fraudlens.operators.messages import accepted_payments, parse_messages, rejected
@@ -70,3 +72,13 @@ def test_queries_can_be_listed_and_stored(spark, small_data_dir, folder, capsys)
     assert main(["query", "window_counts", "--data", small_data_dir, "--out", f"{folder}/w"]) == 0
     total = spark.read.parquet(f"{folder}/w").groupBy().sum("payments").first()[0]
     assert total == Catalog(spark, small_data_dir).history().count()
+
+
+def test_a_query_takes_the_moments_that_it_lists(spark, small_data_dir, folder, capsys):
+    main(["list"])
+    assert "\nfeature_snapshot_export [clock]: " in capsys.readouterr().out
+    query = ["query", "feature_snapshot_export", "--data", small_data_dir, "--out", f"{folder}/s"]
+    with pytest.raises(SystemExit):
+        main([*query, "--moment", "test_from=1900-01-01"])
+    assert main([*query, "--moment", "clock=1900-01-01"]) == 0
+    assert spark.read.parquet(f"{folder}/s").isEmpty()

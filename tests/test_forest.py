@@ -1,6 +1,5 @@
 """Scoring with stored forests, and judging the scores."""
 
-import math
 import random
 from statistics import fmean
 
