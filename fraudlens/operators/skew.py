@@ -12,6 +12,8 @@ BROADCAST_LIMIT_BYTES = 128 * 2**20
 
 # A key is worth splitting above the first number of rows and is always split above the second.
 _HOT_KEY_ROWS = (250_000, 5_000_000)
+# So few hot keys are broadcast whatever the session says: a shuffle would gather each of them.
+_FEW_HOT_KEYS = 1_000
 
 # For each kind of running value: its aggregate, and how two nullable partial results combine.
 _RUNNING_KINDS = {
@@ -47,8 +49,11 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int | None = None) -> DataFram
         hot_rows = min(max(2 * share, least), most)
     if total <= hot_rows:
         return None
-    hot = lookup_side(rows.groupBy(key).count().where(F.col("count") > hot_rows).select(key))
-    return None if hot.isEmpty() else hot
+    sizes = rows.groupBy(key).count()
+    hot, found = cut_and_measure(sizes.where(F.col("count") > hot_rows).select(key))
+    if not found:
+        return None
+    return F.broadcast(hot) if found <= _FEW_HOT_KEYS else lookup_side(hot)
 
 
 def with_running(

@@ -6,19 +6,16 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from fraudlens.errors import StorageError
-from fraudlens.operators.history import event_date, first_message_per
-from fraudlens.schema import ARCHIVE_SCHEMA, HEADER_SCHEMA, HISTORY_COLUMNS, PAYMENT_FIELDS, record
-from fraudlens.session import small_frame
-from fraudlens.sources.files import Files
-from fraudlens.workspace import cached
+from fraudlens.operators.history import first_message_per
+from fraudlens.schema import ARCHIVE_SCHEMA, HEADER_SCHEMA, HISTORY_COLUMNS, PAYMENT_FIELDS
+from fraudlens.sources.dated_table import DatedTable
 
 #: Payments are the same if they came in the same message.
 SAME_MESSAGE = ("msg_id",)
 #: Payments are the same if a known ``txn_id`` and all payment fields agree.
-SAME_EVENT = ("txn_id", *PAYMENT_FIELDS, "_anonymous_id")
+SAME_EVENT = ("txn_id", *PAYMENT_FIELDS, "if(txn_id IS NULL, msg_id, NULL)")
 
 
 def read_history(
@@ -41,56 +38,21 @@ def read_history(
     return history.select(*(blanks.get(name, name) for name in columns))
 
 
-class DatedArchive:
-    """A plain Parquet history, partitioned by ``event_date``, that takes each payment once.
-
-    The archive itself is the memory of what was seen. That needs no state store and has no
-    time limit, and an interrupted write is completed by repeating it.
-    """
+class DatedArchive(DatedTable):
+    """A history, partitioned by ``event_date``, that takes each payment once."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.spark, self.path = spark, path
-        self._schema = record(ARCHIVE_SCHEMA, event_date=DateType())
-
-    def read(self) -> DataFrame:
-        """All archived payments."""
-        return self._scan(self._dates())
+        super().__init__(spark, path, ARCHIVE_SCHEMA)
 
     def add_new(self, payments: DataFrame, identity: Sequence[str]) -> None:
         """Append the first of each set of like payments, unless the archive has one of the set.
 
-        Like payments share their event time, so only the dates of ``payments`` are read.
+        Payments are alike if they agree in the SQL expressions ``identity``.
         """
-        rows = _identified(payments.select(*ARCHIVE_SCHEMA.names))
-        fresh = first_message_per(rows, identity).select("*", event_date())
-        if not self._dates():
-            self._append(fresh)
-            return
-        same = [F.expr(f"new.`{name}` <=> old.`{name}`") for name in identity]
-        with cached(fresh):
-            stored = _identified(self._scan(self._dates_among(fresh))).alias("old")
-            # Narrowed to the new rows first, so that a small batch never shuffles the archive.
-            known = stored.join(fresh.alias("new"), same, "left_semi").select(*identity)
-            self._append(fresh.alias("new").join(known.alias("old"), same, "left_anti"))
-
-    def _append(self, payments: DataFrame) -> None:
-        by_date = payments.select(*self._schema.names).hint("rebalance", "event_date")
-        by_date.write.mode("append").partitionBy("event_date").parquet(self.path)
-
-    def _dates(self) -> list[str]:
-        return Files(self.spark).partition_values(self.path, "event_date")
-
-    def _dates_among(self, payments: DataFrame) -> list[str]:
-        dates = payments.select(F.col("event_date").cast("string").alias("date")).distinct()
-        return [row.date for row in dates.where(F.col("date").isin(self._dates())).collect()]
-
-    def _scan(self, dates: list[str]) -> DataFrame:
-        if not dates:
-            return small_frame(self.spark, [], self._schema)
-        reader = self.spark.read.schema(self._schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/event_date={date}" for date in dates))
-
-
-def _identified(payments: DataFrame) -> DataFrame:
-    """Without a ``txn_id``, a payment can only be told apart by its message."""
-    return payments.withColumn("_anonymous_id", F.when(F.isnull("txn_id"), F.col("msg_id")))
+        columns = ARCHIVE_SCHEMA.names
+        keys = {
+            text if text in columns else f"_key_{number}": F.expr(text)
+            for number, text in enumerate(identity)
+        }
+        firsts = first_message_per(payments.select(*columns).withColumns(keys), list(keys))
+        self.add_unseen(firsts.select(*columns), list(keys.values()))

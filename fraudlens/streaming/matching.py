@@ -3,22 +3,33 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.functions.clock import DAY_SECONDS, HOUR_SECONDS, MICROS_PER_SECOND
+from fraudlens.functions.clock import DAY_SECONDS, plus_seconds, utc_date
 from fraudlens.functions.payments import is_decided
 from fraudlens.operators.publication import PUBLISH_DEADLINE_SECONDS, unpublished
-from fraudlens.schema import FEATURE_SCHEMA, FEATURES, INT, LABEL, LONG, TIMESTAMP, record
+from fraudlens.operators.skew import lookup_side
+from fraudlens.schema import (
+    EVENT_TIME,
+    FEATURE_SCHEMA,
+    FEATURES,
+    INT,
+    LABEL,
+    LONG,
+    STRING,
+    TIMESTAMP,
+    record,
+)
+from fraudlens.sources.dated_table import DatedTable
 from fraudlens.streaming.runtime import Output, StreamJob
-from fraudlens.streaming.windows import watermark_clock
 
 WATCH_SECONDS = 30
-# Every batch of the label join passes over a week of state, and training only runs nightly.
+# Every batch of the label join scans a week of requests, and training only runs nightly.
 LABEL_SECONDS = 900
 
 _SIGHTING_SCHEMA = record(request_id=LONG, txn_id=LONG, seen_at=TIMESTAMP)
 _UNPUBLISHED_SCHEMA = record(request_id=LONG, txn_id=LONG, received_at=TIMESTAMP)
-_EXAMPLE_SCHEMA = record(
-    record(request_id=LONG, report_id=LONG), FEATURE_SCHEMA, is_fraude=INT, reported_at=TIMESTAMP
-)
+_PAIR = record(record(request_id=LONG, report_id=LONG), FEATURE_SCHEMA, is_fraude=INT)
+_ARRIVAL_SCHEMA = record(_PAIR, txn_id=LONG, event_time=TIMESTAMP, batch=LONG)
+_EXAMPLE_SCHEMA = record(_PAIR, reported_at=TIMESTAMP)
 
 
 class PublicationWatch(StreamJob):
@@ -87,59 +98,55 @@ class PublicationWatch(StreamJob):
 class LabelJoin(StreamJob):
     """Turn valid requests into training examples as decided reports on them arrive.
 
-    Requests wait in the join's state for ``horizon_seconds``. The retries of one ``txn_id`` are
-    dealt over ``salts`` state partitions, and each report is sent to all of them. Keep that
-    number for the life of a checkpoint.
+    A report labels the requests of its ``txn_id`` from the ``horizon_seconds`` before it. Both
+    streams are appended to one narrow table, and a pair belongs to the batch that brought its
+    second half. Unlike a stream-stream join, this keeps no week of requests in a state store,
+    drops nothing as late, and lets Spark broadcast the reports or split a hot ``txn_id``.
     """
 
-    # An empty batch would scan the whole state only to release what the next one releases too.
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        horizon_seconds: int = 7 * DAY_SECONDS,
-        lateness_seconds: int = DAY_SECONDS,
-        salts: int = 4,
+        self, spark: SparkSession, folder: str, horizon_seconds: int = 7 * DAY_SECONDS
     ) -> None:
         super().__init__(spark, folder)
-        self.horizon_seconds, self.lateness_seconds = horizon_seconds, lateness_seconds
-        self.salts = salts
+        self.horizon_seconds = horizon_seconds
+        self._arrivals = DatedTable(spark, self.path("arrivals"), _ARRIVAL_SCHEMA)
+        self._examples = self._table("examples", _EXAMPLE_SCHEMA)
 
     def outputs(self, requests: DataFrame, reports: DataFrame) -> list[Output]:
-        """Append each pair exactly once."""
-        lateness = f"{self.lateness_seconds} seconds"
-        asked = requests.select(
-            "txn_id",
-            F.pmod(F.hash("request_id"), self.salts).alias("salt"),
-            "request_id",
-            *FEATURES,
-            "received_at",
-            watermark_clock("received_at").alias("request_clock"),
-        ).withWatermark("request_clock", lateness)
-        decided = (
-            reports.where(is_decided())
-            .select("txn_id", "report_id", LABEL, "reported_at")
-            .withColumn("report_clock", watermark_clock("reported_at"))
-            .withWatermark("report_clock", lateness)
-            .dropDuplicates(["report_id", "report_clock"])
-            .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(self.salts - 1))))
-        )
-        # The range on the clocks tells Spark when to release state. It has some slack, because
-        # intervals follow the session's daylight saving; the exact limit is on elapsed time.
-        slack_horizon = f"INTERVAL {self.horizon_seconds + 2 * HOUR_SECONDS} SECONDS"
-        delay = F.unix_micros("reported_at") - F.unix_micros("received_at")
-        in_time = [
-            asked["txn_id"] == decided["txn_id"],
-            asked["salt"] == decided["salt"],
-            F.col("report_clock") >= F.col("request_clock"),
-            F.col("report_clock") <= F.expr(f"request_clock + {slack_horizon}"),
-            delay.between(0, self.horizon_seconds * MICROS_PER_SECOND),
-        ]
-        pairs = asked.join(decided, in_time).select(*_EXAMPLE_SCHEMA.names)
-        return [self._parquet_output("examples", pairs, LABEL_SECONDS)]
+        """Read both streams as one of arrivals, and append each pair exactly once."""
+        asked = requests.selectExpr("request_id", "txn_id", *FEATURES, "received_at AS event_time")
+        decided = reports.where(is_decided()).withColumnRenamed("reported_at", EVENT_TIME)
+        arrivals = asked.unionByName(decided, allowMissingColumns=True).where(F.isnotnull("txn_id"))
+        return [Output("examples", arrivals.writeStream.foreachBatch(self._match), LABEL_SECONDS)]
 
     def examples(self) -> DataFrame:
         """The labelled examples so far."""
-        return self._read_parquet("examples", _EXAMPLE_SCHEMA)
+        return self._examples.read()
+
+    def _match(self, arrived: DataFrame, batch: int) -> None:
+        if self._examples.has(batch):
+            return
+        numbered = arrived.withColumn("batch", F.lit(batch).cast(LONG))
+        self._arrivals.add_unseen(numbered, ["request_id", "report_id"])
+        asked, decided = self._within_reach(arrived) if batch else [self._arrivals.read()] * 2
+        requests = asked.where(F.isnotnull("request_id")).drop("report_id", LABEL)
+        reports = decided.where(F.isnotnull("report_id")).selectExpr(
+            "txn_id", "report_id", LABEL, "event_time AS reported_at", "batch AS report_batch"
+        )
+        deadline = plus_seconds(EVENT_TIME, self.horizon_seconds)
+        pairs = (
+            requests.join(lookup_side(reports.distinct()), "txn_id")
+            .where(F.col("reported_at").between(F.col(EVENT_TIME), deadline))
+            .where(F.greatest("batch", "report_batch") == batch)
+        )
+        self._examples.write(pairs, batch)
+
+    def _within_reach(self, arrived: DataFrame) -> list[DataFrame]:
+        """The stored rows that may be the request, and the report, of a pair with a new row."""
+        earliest = F.min(EVENT_TIME)
+        first_date = utc_date(plus_seconds(earliest, -self.horizon_seconds)).cast(STRING)
+        micros, date = arrived.agg(F.unix_micros(earliest), first_date).first()
+        recent = self._arrivals.read(date or "")
+        since = F.timestamp_micros(F.lit(micros).cast(LONG))
+        bounds = (plus_seconds(since, -self.horizon_seconds), since)
+        return [recent.where(F.col(EVENT_TIME) >= bound) for bound in bounds]

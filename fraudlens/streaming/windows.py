@@ -18,11 +18,6 @@ from fraudlens.schema import EVENT_TIME
 _LEAD_DAYS = 720_000
 
 
-def watermark_clock(time: str) -> Column:
-    """``time``, but at least a moment after the epoch."""
-    return F.greatest(time, F.timestamp_millis(F.lit(1)))
-
-
 def tumbling_windows(
     payments: DataFrame, keys: Sequence[str], aggregates: Sequence[Column], policy: CounterPolicy
 ) -> DataFrame:
@@ -32,7 +27,7 @@ def tumbling_windows(
     """
     window = F.window("_clock", f"{policy.window_seconds} seconds")
     start = period_start(EVENT_TIME, policy.window_seconds).alias("window_start")
-    clocked = _watermarked(payments, watermark_clock(EVENT_TIME), policy)
+    clocked = _watermarked(payments, F.greatest(EVENT_TIME, F.timestamp_millis(F.lit(1))), policy)
     return clocked.groupBy(window, start, *keys).agg(*aggregates).drop("window")
 
 

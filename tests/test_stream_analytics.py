@@ -5,12 +5,14 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from fraudlens.operators.messages import accepted_payments
 from fraudlens.operators.publication import unpublished
 from fraudlens.operators.requests import valid_requests
 from fraudlens.schema import HISTORY_SCHEMA, MESSAGE_SCHEMA, REPORT_SCHEMA, REQUEST_SCHEMA
 from fraudlens.session import overridden, small_frame
+from fraudlens.sources.batch_table import BatchTable
 from fraudlens.streaming.accounts import AccountBursts, AccountFeatures
 from fraudlens.streaming.matching import LabelJoin, PublicationWatch
 from fraudlens.streaming.monitors import HeavyHitters
@@ -24,6 +26,7 @@ def either_state_store(spark, request):
         yield
 
 
+@pytest.mark.usefixtures("either_state_store")
 def test_account_features_count_a_key_once_across_batches(spark, folder):
     inbox = Inbox(spark, f"{folder}/payments", HISTORY_SCHEMA)
     batches = [
@@ -104,7 +107,6 @@ def test_a_request_is_overdue_only_once_both_streams_have_passed_its_deadline(sp
     assert advance() == ([(2,)], [(2,), (3,)])
 
 
-@pytest.mark.usefixtures("either_state_store")
 def test_reports_meet_their_requests_once_whichever_comes_first(spark, folder):
     calls = Inbox(spark, f"{folder}/calls", REQUEST_SCHEMA)
     reports, week = Inbox(spark, f"{folder}/reports", REPORT_SCHEMA), 7 * 86_400
@@ -121,3 +123,37 @@ def test_reports_meet_their_requests_once_whichever_comes_first(spark, folder):
     reports.add(report(10, 1, 1, 0), report(13, 1, 2, 9))
     reports.add(report(14, 1, 0, week), report(15, 1, 0, week + 1e-6))
     assert advance() == [(1, 10, 1), (1, 14, 0), (2, 11, 1)]
+
+
+def test_examples_match_brute_force_in_any_order_and_after_a_failure(spark, folder, monkeypatch):
+    def fail(*_):
+        raise OSError("storage went away")
+
+    def made_up(count):
+        txns = (chance.choice([1, 1, n % 9]) for n in range(count))
+        return [(n, txn, 43_200 * chance.randrange(60)) for n, txn in enumerate(txns)]
+
+    def advance():
+        return LabelJoin(spark, folder).run(
+            valid_requests(calls.stream()), reports.stream(), drain=True
+        )
+
+    chance = random.Random(3)
+    asked, decided = made_up(60), made_up(45)
+    calls = Inbox(spark, f"{folder}/calls", REQUEST_SCHEMA)
+    reports = Inbox(spark, f"{folder}/reports", REPORT_SCHEMA)
+    for first, last in ((10, 22), (0, 12), (20, 30)):
+        days = range(first * 86_400, last * 86_400)
+        calls.add(*(request(n, time, txn_id=txn) for n, txn, time in asked if time in days))
+        reports.add(*(report(n, txn, n % 2, time) for n, txn, time in decided * 2 if time in days))
+        with monkeypatch.context() as broken:
+            broken.setattr(BatchTable, "write", fail)
+            with pytest.raises(StreamingQueryException, match="storage went away"):
+                advance()
+        job = advance()
+    assert rows(job.examples(), "request_id", "report_id") == [
+        (request_id, report_id)
+        for request_id, txn, received in asked
+        for report_id, other, reported in decided
+        if txn == other and 0 <= reported - received <= 7 * 86_400
+    ]
