@@ -18,10 +18,12 @@ from fraudlens.ml.bundling import bundled
 from fraudlens.ml.examples import examples_of, split_at_random
 from fraudlens.ml.forest import MAX_CELLS, Forest
 from fraudlens.schema import AMOUNT, EVENT_TIME, FEATURES, LABEL
-from fraudlens.workspace import cut_lineage, new_folder
+from fraudlens.workspace import cut_and_measure, cut_lineage, new_folder
 
 BUNDLE_FROM_ROWS = 250_000
 
+# Bundles are kept small enough for the bootstrap to have about this many to draw from.
+_MIN_BUNDLES = 50_000
 # Every task of a fit sends a histogram per open tree node, so tasks should not be tiny.
 _MIN_ROWS_PER_TASK = 10_000
 # Declaring two classes saves MLlib a scan, and keeps both in a model that saw only one.
@@ -76,12 +78,13 @@ def fit_forest(
     )
     own_weight = F.col(weight) if weight else F.lit(1.0)
     inputs = rows.select(*params.features, LABEL, own_weight.alias("weight"))
-    if (size := math.ceil(total / bundle_from)) > 1:
+    if total > bundle_from:
+        size = math.ceil(total / min(bundle_from, _MIN_BUNDLES))
         bundles = bundled(inputs, params.features, classifier.getMaxBins(), size)
-        inputs = bundles.withColumn("weight", F.col("weight") * F.col("copies"))
+        inputs, total = cut_and_measure(bundles.withColumn("weight", F.expr("weight * copies")))
 
     # The bootstrap goes by row position, so a lost partition must come back in the same order.
-    tasks = min(math.ceil(total / size / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
+    tasks = min(math.ceil(total / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
     fixed = cut_lineage(inputs.repartition(tasks).sortWithinPartitions(*inputs.columns))
     model = classifier.fit(assembler.transform(fixed.withMetadata(LABEL, _TWO_CLASSES)))
 
