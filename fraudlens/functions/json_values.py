@@ -73,36 +73,54 @@ def _any_number(token: str) -> str:
 class Reading:
     """How a JSON value becomes a column of ``sql_type``.
 
-    ``convert`` takes any token and gives null for a value that does not qualify. The two
-    patterns are shortcuts: ``usual`` matches the everyday spelling and ``sloppy`` the commonest
-    others. Each captures text for which a cast gives the same result, or nothing for a null.
+    ``convert`` takes any token and gives null for a value that does not qualify. The pattern
+    ``plain`` matches everyday spellings, for which :meth:`convert_plain` gives the same result.
     """
 
     sql_type: str
-    usual: str
-    sloppy: str
     convert: Callable[[str], str]
+    plain: str
+    takes_strings: bool = False
 
+    def convert_plain(self, value: str) -> str:
+        """Convert JSON text that matches ``plain``; empty text gives null."""
+        text = f"""replace({value}, '"')""" if self.takes_strings else value
+        # The first characters of no text, of null and, unless it is taken, of a string.
+        nothing = [0, ord("n")] if self.takes_strings else [0, ord("n"), ord('"')]
+        return f"if(ascii({value}) IN {tuple(nothing)}, NULL, try_cast({text} AS {self.sql_type}))"
+
+
+_PLAIN_INTEGER = r"-?+(?:[1-9]\d{0,8}+|0)"
+_PLAIN_STRING = r'"[\w .,:/+-]*+"'
+PLAIN_NUMBER = r"-?+(?:[1-9]\d{0,17}+|0)(?:\.\d++)?+"
+PLAIN_INSTANT = rf'"{_DATE}T\d\d:\d\d{_SECONDS}(?:{_ZONE})"'
+PLAIN_VALUE = f"{PLAIN_NUMBER}|{_PLAIN_STRING}|null|true|false"
+
+
+def _bare(number: str) -> str:
+    return f"{number}|{_PLAIN_STRING}|null"
+
+
+def _bare_or_quoted(number: str) -> str:
+    return f'{number}|" *+{number} *+"|null'
 
-_USUAL_NUMBER = r"(-?+(?:[1-9]\d{0,17}+|0)(?:\.\d++)?+)"
-_USUAL_INTEGER = r"(-?+(?:[1-9]\d{0,8}+|0))"
-_USUAL_INSTANT = rf'"({_DATE}T\d\d:\d\d{_SECONDS}(?:{_ZONE}))"'
-_QUOTED_NUMBER = f'" *+{_USUAL_NUMBER} *+"|null'
-_QUOTED_INTEGER = f'" *+{_USUAL_INTEGER} *+"|null'
-_NO_NUMBER = r'"[\w .,+-]*+"|null'
 
 #: A JSON number, or bare NaN, Infinity or -Infinity.
-NUMBER = Reading("DOUBLE", _USUAL_NUMBER, _NO_NUMBER, _number)
+NUMBER = Reading("DOUBLE", _number, _bare(PLAIN_NUMBER))
 #: An integer literal within 32 bits.
-INTEGER = Reading("INT", _USUAL_INTEGER, _NO_NUMBER, _integer)
+INTEGER = Reading("INT", _integer, _bare(_PLAIN_INTEGER))
 #: ISO-8601 text, in UTC unless it names an offset, or an integer of epoch seconds.
-INSTANT = Reading("TIMESTAMP_LTZ", _USUAL_INSTANT, "null", _instant)
+INSTANT = Reading("TIMESTAMP_LTZ", _instant, f"{PLAIN_INSTANT}|null", takes_strings=True)
 #: A finite JSON number, or a string that holds a plain decimal number.
-COERCED_NUMBER = Reading("DOUBLE", _USUAL_NUMBER, _QUOTED_NUMBER, _coerced_number)
+COERCED_NUMBER = Reading(
+    "DOUBLE", _coerced_number, _bare_or_quoted(PLAIN_NUMBER), takes_strings=True
+)
 #: A coerced number that is whole and within 32 bits.
-COERCED_INTEGER = Reading("INT", _USUAL_INTEGER, _QUOTED_INTEGER, _coerced_integer)
+COERCED_INTEGER = Reading(
+    "INT", _coerced_integer, _bare_or_quoted(_PLAIN_INTEGER), takes_strings=True
+)
 #: A number or a coerced number.
-ANY_NUMBER = Reading("DOUBLE", _USUAL_NUMBER, _QUOTED_NUMBER, _any_number)
+ANY_NUMBER = Reading("DOUBLE", _any_number, _bare_or_quoted(PLAIN_NUMBER), takes_strings=True)
 
 
 def read_members(text: str, readings: Mapping[str, Reading]) -> str:

@@ -1,13 +1,12 @@
 """Typed columns from a column of JSON text."""
 
 import re
-from collections.abc import Mapping
-from itertools import count, islice
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.json_values import Reading, read_members
+from fraudlens.functions.json_values import PLAIN_VALUE, Reading, read_members
 
 
 def with_json_fields(
@@ -21,41 +20,41 @@ def with_json_fields(
     A missing or unfit value makes its own column null; text that is not one well-formed object
     makes all of them null. ``wire_names`` gives the JSON name where it differs from the column.
 
-    Nearly all traffic is a flat object with the fields in order and plainly spelled. One
-    pattern match reads that layout much faster than the strict parser, which gets every
-    other text. The columns leave through a generator because filters are not pushed through
-    one, so each text is read once however the columns are used later.
+    Nearly all traffic is a flat object of plainly spelled values. One pattern match reads that
+    much faster than the strict parser, which gets every other text. The columns leave through a
+    generator because filters are not pushed through one, so each text is read once however the
+    columns are used later.
     """
     members = {(wire_names or {}).get(name, name): reading for name, reading in readings.items()}
     if len(members) < len(readings) or not all(re.fullmatch(r"[\w-]+", name) for name in members):
         raise ValueError(f"JSON names must be distinct and plain words, not {list(members)}")
     text = f"string(`{source}`)"
     matched = ", ".join(
-        f"if(_usual[{at}] = '', NULL, try_cast(_usual[{at}] AS {reading.sql_type})) AS `{name}`"
+        f"{reading.convert_plain(f'_plain[{at}]')} AS `{name}`"
         for at, (name, reading) in enumerate(members.items(), 1)
     )
-    fields = F.expr(f"if(_usual[0] != '', struct({matched}), {read_members(text, members)})")
+    fields = F.expr(f"if(_plain[0] != '', struct({matched}), {read_members(text, members)})")
     kept = [name for name in frame.columns if name not in readings]
     return (
-        frame.withColumn("_usual", _usual_values(F.expr(text), members))
+        frame.withColumn("_plain", _plain_values(F.expr(text), members))
         .select(*kept, fields.alias("_fields"))
         .select(*kept, F.inline(F.array("_fields")).alias(*readings))
     )
 
 
-def flat_layout(values: Mapping[str, str]) -> str:
-    """A pattern for an object of these names and value patterns, all optional but the first.
+def flat_object(members: Iterable[tuple[str, str]]) -> str:
+    """A pattern for an object of such ``(name, value)`` patterns, in any order and number.
 
     Its first group captures the opening brace.
     """
-    first, *others = (f'"{name}": ?+(?:{value})' for name, value in values.items())
-    return r"(\{)" + first + "".join(f"(?:, ?+{member})?+" for member in others) + r"\}\z"
+    member = "|".join(f'{name}": ?+(?:{value})' for name, value in members)
+    return rf'\A(\{{)(?:"(?:{member})(?:, ?+(?=")|(?=\}})))++\}}\z'
 
 
-def _usual_values(text: Column, members: Mapping[str, Reading]) -> Column:
-    """The opening brace, then each value's text or nothing; all empty for any other layout."""
-    values = {name: f"{reading.usual}|{reading.sloppy}" for name, reading in members.items()}
-    groups = (f"${number}" for number in count(2))
-    parts = ("".join(islice(groups, re.compile(value).groups)) for value in values.values())
-    any_text = rf"(?s)\A(?:{flat_layout(values)}|.*)"
-    return F.split(F.regexp_replace(text, any_text, ",".join(["$1", *parts])), ",")
+def _plain_values(text: Column, members: Mapping[str, Reading]) -> Column:
+    """The opening brace, then each member's last value or nothing; no brace for other text."""
+    wanted = [(name, f"({reading.plain})") for name, reading in members.items()]
+    unknown = (rf'(?!(?:{"|".join(members)})")\w++', PLAIN_VALUE)
+    groups = "\t".join(f"${number}" for number in range(1, len(members) + 2))
+    any_text = rf"(?s){flat_object([*wanted, unknown])}|\A.*"
+    return F.split(F.regexp_replace(text, any_text, groups), "\t")

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.clock import utc_hour
-from fraudlens.functions.json_values import ANY_NUMBER, INSTANT, member_types
+from fraudlens.functions.json_values import ANY_NUMBER, PLAIN_INSTANT, PLAIN_NUMBER, member_types
 from fraudlens.functions.payments import all_missing, missing_names
-from fraudlens.operators.json_fields import flat_layout, with_json_fields
+from fraudlens.operators.json_fields import flat_object, with_json_fields
 from fraudlens.operators.messages import PAYLOAD_READINGS, flag_invalid
 from fraudlens.operators.requests import REQUEST_READINGS
-from fraudlens.schema import AMOUNT, PAYMENT_FIELDS, REQUIRED_FIELDS
+from fraudlens.schema import AMOUNT, EVENT_TIME, PAYMENT_FIELDS, REQUIRED_FIELDS
 
 _LENIENT_READINGS = {**PAYLOAD_READINGS, **REQUEST_READINGS, AMOUNT: ANY_NUMBER}
+_EXPECTED_TYPES = {**dict.fromkeys(PAYMENT_FIELDS, "number"), EVENT_TIME: "string"}
+_EXPECTED_VALUES = {"number": PLAIN_NUMBER, "string": PLAIN_INSTANT}
 
 
 def rejection_reasons(parsed: DataFrame) -> DataFrame:
@@ -39,17 +41,15 @@ def reparse_leniently(dead_letters: DataFrame) -> DataFrame:
 def field_census(messages: DataFrame) -> DataFrame:
     """Count the top-level names and JSON types that producers send, in the schema or not.
 
-    A payload in the usual layout can only hold known names with known types, so it is
-    searched for them instead of being parsed.
+    Most payloads hold only known names with the expected types. Those are searched for the
+    names instead of being parsed.
     """
     known = ", ".join(
-        f"if(contains(text, '{name}'), "
-        f"struct('{name}' AS field, '{'string' if reading is INSTANT else 'number'}' AS json_type),"
-        " NULL)"
-        for name, reading in PAYLOAD_READINGS.items()
+        f"if(contains(text, '{name}'), struct('{name}' AS field, '{kind}' AS json_type), NULL)"
+        for name, kind in _EXPECTED_TYPES.items()
     )
-    layout = flat_layout({name: reading.usual for name, reading in PAYLOAD_READINGS.items()})
-    is_usual = F.col("text").rlike(rf"\A{layout}")
+    expected = ((name, _EXPECTED_VALUES[kind]) for name, kind in _EXPECTED_TYPES.items())
+    is_usual = F.col("text").rlike(flat_object(expected))
     members = F.when(is_usual, F.expr(f"array({known})")).otherwise(F.expr(member_types("text")))
     return (
         messages.select("appended_at", F.col("payload").cast("string").alias("text"))

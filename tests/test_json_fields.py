@@ -67,6 +67,8 @@ def made_up_payloads(count):
         if chance.random() < 0.3:
             name = chance.choice([*PAYMENT_FIELDS, "Tipo_Chave", "end", " tipo_chave", 'a"b', "é"])
             members.insert(chance.randrange(7), (name, chance.choice(values + ILLEGAL_VALUES)))
+        if chance.random() < 0.2:
+            chance.shuffle(members)
         gap = chance.choice(["", " "])
         inner = f",{gap}".join(f"{json.dumps(name)}:{gap}{value}" for name, value in members)
         text = f"{{{inner}}}".encode()
@@ -122,7 +124,7 @@ def assert_read_as(frame, key, contents, readers):
 
 @pytest.fixture(scope="module")
 def contents():
-    return list(made_up_payloads(6000))
+    return list(made_up_payloads(12_000))
 
 
 @pytest.fixture(scope="module")
