@@ -78,11 +78,12 @@ def _with_draw(
     """Add ``draw``, uniform in [0, 1), that depends only on the table's content and the seed.
 
     Unlike ``randomSplit``, it survives retried tasks, another cluster size and rewritten files.
-    It is a hash of the row, which needs no shuffle and keeps repeats together. One scan checks
-    that this gives a fair share below each of ``cuts``; if a flood of copies tips one, copies
-    are drawn one by one instead.
+    It is a hash of the row without its label, which needs no shuffle, keeps repeats together and
+    lets no later verdict move a payment. One scan checks that this gives a fair share below each
+    of ``cuts``; if a flood of copies tips one, copies are drawn one by one instead.
     """
-    hashed = rows.withColumn("draw", _hashed(seed, rows.columns))
+    content = [name for name in rows.columns if name != LABEL]
+    hashed = rows.withColumn("draw", _hashed(seed, content))
     below = {cut: f"_below_{number}" for number, cut in enumerate(cuts)}
     tallies = hashed.groupBy(*fair_within).agg(
         F.count("*").alias("_rows"),
@@ -93,7 +94,7 @@ def _with_draw(
     groups = tallies.cube(*tallies.columns[: len(fair_within)]) if fair_within else tallies
     if groups.agg(unfair.alias("unfair")).where("unfair").isEmpty():
         return hashed
-    draw = _hashed(seed, ["_copy", *rows.columns]).alias("draw")
+    draw = _hashed(seed, ["_copy", *content]).alias("draw")
     return staged(_numbered_copies(rows).select(*rows.columns, draw))
 
 

@@ -58,8 +58,8 @@ def fit_forest(
 ) -> FittedForest:
     """Fit a random forest on usable rows, optionally weighted, and save it to a new ``path``.
 
-    MLlib caches every row with a weight per tree and rereads them all at each tree level. From
-    ``bundle_from`` rows on, like rows are therefore merged into weighted bundles first, which
+    MLlib caches every row with a weight per tree and rereads them all at each tree level. Above
+    ``bundle_from`` rows, like rows are therefore merged into weighted bundles first, which
     takes three scans and makes the rest independent of the number of rows. Every row still
     counts; the one difference is that the bootstrap draws bundles instead of single rows.
     """

@@ -20,6 +20,7 @@ from fraudlens.schema import (
 )
 from fraudlens.sources.dated_table import DatedTable
 from fraudlens.streaming.runtime import Output, StreamJob
+from fraudlens.workspace import cached
 
 WATCH_SECONDS = 30
 # Every batch of the label join scans a week of requests, and training only runs nightly.
@@ -73,9 +74,8 @@ class PublicationWatch(StreamJob):
     def _advance(self, arrived: DataFrame, batch: int) -> None:
         if self._recent.has(batch):
             return
-        kept = sightings = arrived.unionByName(self._recent.version_before(batch)).persist()
-        try:
-            second, is_message = F.unix_seconds("seen_at"), F.isnull("request_id")
+        with cached(arrived.unionByName(self._recent.version_before(batch))) as sightings:
+            kept, second, is_message = sightings, F.unix_seconds("seen_at"), F.isnull("request_id")
             clocks = (F.max(F.when(kind, second)) for kind in (is_message, ~is_message))
             newest = tuple(sightings.agg(*clocks).first())
             if None not in newest:
@@ -84,8 +84,6 @@ class PublicationWatch(StreamJob):
                 self._overdue.write(overdue, batch)
                 kept = sightings.where(~settled)
             self._recent.write(kept, batch)
-        finally:
-            sightings.unpersist()
 
     def _without_message(self, asked: DataFrame, sent: DataFrame) -> DataFrame:
         return unpublished(

@@ -53,6 +53,13 @@ def test_the_split_depends_on_content_and_seed_but_not_on_layout(spark):
     assert rows(split_at_random(table, seed=1)) != first
 
 
+def test_a_new_label_moves_no_payment_to_the_other_side(spark):
+    before, after = (spark.range(3000).withColumn("is_fraude", F.lit(label)) for label in (0, 1))
+    assert rows(split_at_random(after), "id", "split") == rows(
+        split_at_random(before), "id", "split"
+    )
+
+
 def test_a_flood_of_copies_does_not_tip_the_shares(spark):
     split = split_at_random(spark.range(400_001).selectExpr("if(id < 250000, 0, id) AS a"))
     assert split.count() == 400_001
