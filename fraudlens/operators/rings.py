@@ -1,11 +1,12 @@
 """Accounts that are connected through the keys their fraudulent payments went to."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.operators.components import component_roots, follow, rank
 from fraudlens.operators.skew import lookup_side
 from fraudlens.schema import LABEL
-from fraudlens.workspace import cut_and_measure, cut_lineage
+from fraudlens.workspace import cut_lineage
 
 
 def find_rings(payments: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def find_rings(payments: DataFrame) -> DataFrame:
         (F.col(LABEL) == 1) & F.isnotnull("account_id") & (F.col("pay_key") != "")
     )
     pairs = cut_lineage(frauds.groupBy("account_id", "pay_key").agg(F.count("*").alias("payments")))
-    hubs = pairs.groupBy("pay_key").agg(F.min_by("account_id", _rank("account_id")).alias("hub"))
+    hubs = pairs.groupBy("pay_key").agg(F.min_by("account_id", rank("account_id")).alias("hub"))
     links = cut_lineage(pairs.join(lookup_side(hubs), "pay_key").drop("pay_key"))
 
     roots = component_roots(links.select(F.col("account_id").alias("a"), F.col("hub").alias("b")))
@@ -26,7 +27,7 @@ def find_rings(payments: DataFrame) -> DataFrame:
         F.count_if(F.col("account_id") == F.col("hub")).alias("keys"),
         F.sum("payments").alias("payments"),
     )
-    members = _follow(accounts.withColumn("root", F.col("account_id")), "root", roots)
+    members = follow(accounts.withColumn("root", F.col("account_id")), "root", roots)
     totals = members.groupBy("root").agg(
         F.min("account_id").alias("ring_id"),
         F.count("*").alias("ring_accounts"),
@@ -34,46 +35,3 @@ def find_rings(payments: DataFrame) -> DataFrame:
         F.sum("payments").alias("ring_payments"),
     )
     return members.select("account_id", "root").join(lookup_side(totals), "root").drop("root")
-
-
-def component_roots(edges: DataFrame) -> DataFrame:
-    """Map each ``node`` of the edges ``(a, b)`` to the ``leader`` of its connected component.
-
-    Leaders themselves get no row. In each step every node merges into the best-ranked among
-    itself and its neighbours, and merged edges disappear. Ranks are hashes, so even a long
-    chain of consecutive ids shrinks by a constant factor per step. The steps are then composed
-    from the last and smallest back to the first.
-    """
-    steps = []
-    edges, remaining = edges.where(F.col("a") != F.col("b")), True
-    while remaining:
-        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-        best = both_ways.groupBy("node").agg(
-            F.min_by("neighbour", _rank("neighbour")).alias("leader")
-        )
-        merges = lookup_side(best.where(_rank("leader") < _rank("node")))
-        steps.append(merges)
-        edges, remaining = cut_and_measure(
-            _follow(_follow(edges, "a", merges), "b", merges)
-            .where(F.col("a") != F.col("b"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-            .distinct()
-        )
-
-    roots = steps.pop()
-    for merges in reversed(steps):
-        untouched = roots.join(merges, "node", "left_anti")
-        roots = lookup_side(_follow(merges, "leader", roots).unionByName(untouched))
-    return roots
-
-
-def _rank(node: str) -> Column:
-    """A random-looking order without ties: this hash permutes the 64-bit integers."""
-    return F.xxhash64(F.col(node).cast("bigint"))
-
-
-def _follow(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by their leaders, where they have one."""
-    moves = merges.select(F.col("node").alias(column), F.col("leader").alias("_moved_to"))
-    moved = rows.join(moves, column, "left").withColumn(column, F.coalesce("_moved_to", column))
-    return moved.select(*rows.columns)

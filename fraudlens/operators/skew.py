@@ -4,8 +4,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from fraudlens.schema import STRING
 from fraudlens.workspace import cut_and_measure
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
@@ -24,15 +24,13 @@ _RUNNING_KINDS = {
 
 
 def lookup_side(frame: DataFrame) -> DataFrame:
-    """Prepare a derived table of plain columns as the side that a large table is joined to.
+    """Prepare a derived table as the side that a large table is joined to.
 
     The table is stored and measured first. If it is small it is broadcast, and the large side
     is never shuffled. Otherwise both sides enter the join through a plain shuffle, the one
     shape in which adaptive execution can split a hot key over many tasks.
     """
-    texts = [F.octet_length(field.name) for field in frame.schema if field.dataType == STRING]
-    fixed = F.lit(8 * (len(frame.columns) + 3))
-    stored, size = cut_and_measure(frame, sum((F.zeroifnull(text) for text in texts), fixed))
+    stored, size = cut_and_measure(frame, _bytes_of(F.struct("*"), frame.schema))
     switched_off = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] == "-"
     return stored if switched_off or size > BROADCAST_LIMIT_BYTES else F.broadcast(stored)
 
@@ -87,3 +85,15 @@ def with_running(
     carry = blocked.groupBy(*group).agg(*totals).select(*group, *carried)
     joined = blocked.withColumns(local).join(carry, group, "left")
     return joined.withColumns(combined).select(*rows.columns, *values)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """About how much memory a value takes in a join's hash table."""
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), F.lit(24))
+    if isinstance(kind, ArrayType):
+        items = F.transform(value, lambda item: _bytes_of(item, kind.elementType))
+        return 24 + F.zeroifnull(F.aggregate(items, F.lit(0), lambda total, item: total + item))
+    if isinstance(kind, StringType | BinaryType):
+        return 8 + F.zeroifnull(F.octet_length(value))
+    return F.lit(8)

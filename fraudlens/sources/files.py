@@ -27,6 +27,11 @@ class Files:
         """Whether ``path`` is reached through the operating system's own file system."""
         return self._open(path)[0].getUri().getScheme() == "file"
 
+    def uri(self, path: str) -> str:
+        """The full URI of ``path``, for a reader that does not know the session's defaults."""
+        system, location = self._open(path)
+        return system.makeQualified(location).toUri().toASCIIString()
+
     def size(self, path: str) -> int:
         """The bytes in a file, or in all files under a folder."""
         system, location = self._open(path)

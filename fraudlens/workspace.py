@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.errors import StorageError
@@ -62,6 +62,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def cut_and_measure(frame: DataFrame, size: Column | None = None) -> tuple[DataFrame, int]:
-    """Cut the lineage, then sum ``size`` over the stored rows or else count them."""
-    stored = cut_lineage(frame)
-    return stored, stored.count() if size is None else stored.agg(F.sum(size)).first()[0] or 0
+    """Cut the lineage and, in the same pass, sum ``size`` over the rows or else count them."""
+    seen = Observation()
+    total = F.count("*") if size is None else F.zeroifnull(F.sum(size))
+    return cut_lineage(frame.observe(seen, total.alias("total"))), seen.get["total"]
