@@ -36,7 +36,8 @@ class Quantizer:
         """The estimated product of each pair, and its standard error if the truth is ``at``."""
         (one, one_error), (other, other_error) = self._restore(left, 0), self._restore(right, 1)
         variance = np.add.outer(one_error, other_error) * (1 - at**2)
-        variance += np.outer(one_error, other_error)
+        # Of two errors, only the parts within the vectors' own dimensions meet.
+        variance += np.outer(one_error * (one.shape[1] - 1) / (self.bits - 1), other_error)
         return one @ other.T, np.sqrt(variance / (self.bits - 1))
 
     def _restore(self, codes: np.ndarray, which: int) -> tuple[np.ndarray, np.ndarray]:
