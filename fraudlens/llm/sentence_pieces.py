@@ -15,6 +15,7 @@ from pathlib import Path
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -193,22 +194,28 @@ class PieceDecoder:
             for piece, is_byte in zip(library.id_to_piece(numbers), library.is_byte(numbers))
         ]
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
-        self._surfaces = pa.array(surfaces)
-        self._visible = np.append(np.logical_not(library.is_control(numbers)), False)
+        self._silent = np.append(library.is_control(numbers), True)
+        self._surfaces = pc.if_else(self._silent, b"", pa.array([*surfaces, b""]))
 
     def decode(self, ids: pa.Array) -> list[str]:
         """The text of each list of ids; a byte that forms no character gives U+FFFD."""
         ids, offsets = list_rows(ids)
-        visible = self._visible[np.clip(ids, -1, len(self._surfaces))]
-        ids, offsets = ids[visible], offsets_of(visible)[offsets]
-        data, bounds = byte_rows(self._surfaces.take(ids))
+        ids = np.minimum(ids.astype(np.uint64), len(self._surfaces) - 1).view(np.int64)
+        (data, bounds), silent = byte_rows(self._surfaces.take(ids)), self._silent[ids]
         texts = []
         for start, end in pairwise(offsets.tolist()):
-            text = _lenient_text(data[bounds[start] : bounds[end]].tobytes())
-            added_space = text[:1] == " " and self._library.decode([int(ids[start])])[:1] != " "
-            texts.append(text[1:] if added_space else text)
+            cuts = bounds[[start, *(start + np.flatnonzero(silent[start:end])), end]]
+            text = "".join(_lenient_text(data[low:high].tobytes()) for low, high in pairwise(cuts))
+            if text.startswith(" "):
+                # The space that the model puts before a text is missing from a lone piece too.
+                first = int(ids[start + silent[start:end].argmin()])
+                text = text[self._library.decode([first]).encode() != self._surface(first) :]
+            texts.append(text)
         return texts
 
+    def _surface(self, number: int) -> bytes:
+        return self._surfaces[number].as_py()
+
 
 def _lenient_text(data: bytes) -> str:
     try:
