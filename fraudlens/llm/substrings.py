@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -91,10 +91,10 @@ def _repeated_spans(
     """The ``key``, ``start`` and ``end`` of spans that together cover all repeated windows."""
     anchor_length, *longer = anchor_lengths
     fragments = staged(_fragments(strings, params.min_bytes, anchor_length))
-    shared = staged(fragments.groupBy("anchor").count().where(F.col("count") > 1).drop("count"))
+    shared = staged(fragments.groupBy("anchor").agg(_may_repeat().alias("shared")).where("shared"))
     fragments = staged(fragments.join(shared, "anchor", "left_semi"))
     variants = staged(
-        fragments.groupBy("anchor", "digest", "size").agg(
+        fragments.groupBy("anchor", "digest", "size", "periodic").agg(
             F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("source")
         )
     )
@@ -111,19 +111,34 @@ def _repeated_spans(
     )
 
 
+def _may_repeat() -> Column:
+    """Aggregate: whether an anchor's fragments can hold a window twice."""
+    return (F.count("*") > 1) | F.bool_or("periodic")
+
+
 def _fragments(strings: DataFrame, window: int, anchor_length: int) -> DataFrame:
-    """The place, ``anchor`` and 128-bit ``digest`` of every fragment."""
+    """The place, ``anchor`` and 128-bit ``digest`` of every fragment.
+
+    A fragment can repeat a window within itself only if it is ``periodic``: the bytes that all
+    its windows cover occur in it again.
+    """
 
     def task(batches: Batches) -> Iterator[Sequence]:
         for chunk in chunks(batches, "data"):
             data, offsets = byte_rows(chunk["data"])
             owners, starts, sizes, anchors = _fragment_bounds(data, offsets, window, anchor_length)
-            view, bounds = memoryview(data), zip(starts.tolist(), (starts + sizes).tolist())
-            digests = [xxh3_128_digest(view[start:end]) for start, end in bounds]
-            yield chunk["key"].take(owners), starts - offsets[owners], sizes, anchors, digests
+            raw, bounds = data.tobytes(), zip(starts.tolist(), (starts + sizes).tolist())
+            digests, periodic = [], []
+            for start, end in bounds:
+                last = end - window
+                digests.append(xxh3_128_digest(raw[start:end]))
+                periodic.append(raw.find(raw[last : start + window], last + 1, end) >= 0)
+            places = chunk["key"].take(owners), starts - offsets[owners], sizes
+            yield *places, anchors, digests, periodic
 
     key = strings.schema["key"].dataType.simpleString()
-    return map_batches(strings, task, f"key {key}, start int, size int, anchor long, digest binary")
+    fields = f"key {key}, start int, size int, anchor long, digest binary, periodic boolean"
+    return map_batches(strings, task, fields)
 
 
 def _rivals(strings: DataFrame, variants: DataFrame) -> DataFrame:
@@ -131,7 +146,7 @@ def _rivals(strings: DataFrame, variants: DataFrame) -> DataFrame:
     anchors = (
         variants.groupBy("anchor")
         .agg(
-            ((F.count("*") > 1) & (F.min("copies") == 1)).alias("open"),
+            (_may_repeat() & (F.min("copies") == 1)).alias("open"),
             F.sum("size").alias("crowd"),
         )
         .where("open")
