@@ -1,11 +1,15 @@
 """Connected components of a graph whose nodes are integers."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.operators.skew import lookup_side
 from fraudlens.workspace import cut_and_measure
 
+_EDGES_PER_TASK = 50_000
+
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """Map each ``node`` of the edges ``(a, b)`` to the ``leader`` of its connected component.
@@ -13,28 +17,30 @@ def component_roots(edges: DataFrame) -> DataFrame:
     Leaders themselves get no row. In each step every node merges into the best-ranked among
     itself and its neighbours, and merged edges disappear. Ranks are hashes, so even a long
     chain of consecutive ids shrinks by a constant factor per step. The steps are then composed
-    from the last and smallest back to the first. ``edges`` is read twice.
+    from the last and smallest back to the first.
     """
     steps = []
-    edges, remaining = edges.where(F.col("a") != F.col("b")), True
-    while remaining:
-        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    edges, remaining = cut_and_measure(edges.where(F.col("a") != F.col("b")))
+    while remaining or not steps:
+        tasks = max(math.ceil(remaining / _EDGES_PER_TASK), 1)
+        both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)").coalesce(tasks)
         best = both_ways.groupBy("node").agg(
             F.min_by("neighbour", rank("neighbour")).alias("leader")
         )
-        merges = lookup_side(best.where(rank("leader") < rank("node")))
-        steps.append(merges)
+        merges = lookup_side(best.where(rank("leader") < rank("node")).coalesce(tasks))
+        steps.append((merges, tasks))
         edges, remaining = cut_and_measure(
-            follow(follow(edges, "a", merges), "b", merges)
+            follow(follow(edges.coalesce(tasks), "a", merges), "b", merges)
             .where(F.col("a") != F.col("b"))
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
             .distinct()
+            .coalesce(tasks)
         )
 
-    roots = steps.pop()
-    for merges in reversed(steps):
+    roots, _ = steps.pop()
+    for merges, tasks in reversed(steps):
         untouched = roots.join(merges, "node", "left_anti")
-        roots = lookup_side(follow(merges, "leader", roots).unionByName(untouched))
+        roots = lookup_side(follow(merges, "leader", roots).unionByName(untouched).coalesce(tasks))
     return roots
 
 
