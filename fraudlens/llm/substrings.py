@@ -175,7 +175,10 @@ def _merged_spans(fragments: DataFrame, window: int) -> DataFrame:
     def search(rows: pa.RecordBatch, anchors: np.ndarray) -> Iterator[Sequence]:
         sizes = np.diff(byte_rows(rows["data"])[1][anchors])
         for first, last in chunk_bounds(sizes, _MERGE_BYTES):
-            together = rows[anchors[first] : anchors[last]]
+            # Like fragments are dealt to different shards, where their suffixes soon differ.
+            numbers = np.arange(anchors[first], anchors[last])
+            hands = sizes[first:last].sum() // _SHARD_BYTES + 1
+            together = rows.take(numbers[np.argsort(numbers % hands)])
             symbols, offsets = symbols_of(*byte_rows(together["data"]))
             shards = [
                 transform(symbols[offsets[low] : offsets[high]], offsets[low])
