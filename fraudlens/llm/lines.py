@@ -132,7 +132,7 @@ def drop_repeated_lines(
     folder = new_folder(spark, "lines")
     # The largest ids go first, so that the first keeper of a line is also its last.
     shares = [number / batches for number in range(1, batches)]
-    cuts = docs.select("doc_id").approxQuantile("doc_id", shares, 0.01)
+    cuts = docs.select("doc_id").approxQuantile("doc_id", shares, 0.01) if shares else []
     batch = sum(((F.col("doc_id") < cut).cast("int") for cut in cuts), F.lit(0))
     keyed = keyed_lines(docs, rule).withColumn("batch", batch)
     keyed.write.partitionBy("batch").parquet(f"{folder}/keyed")
