@@ -18,6 +18,10 @@ from fraudlens.llm.tasks import chunks, map_texts
 from fraudlens.llm.words import split_at_white
 
 _CHARACTER_MULTIPLIER = np.uint32(0x9E3779B1)
+# A text of few distinct n-grams moves its mean vector at most this many times as far as others.
+_LONGEST_STRIDE = 16
+# A softmax layer that learned as fast as the embeddings would shrink to nothing before them.
+_OUTPUT_PACE = 0.03
 
 
 @dataclass(frozen=True)
@@ -86,8 +90,11 @@ def _descend(bags: list, labels: np.ndarray, params: QualityParams) -> QualityMo
     embeddings = np.zeros((2**params.bucket_bits, params.dimensions), np.float32)
     output = chance.standard_normal((params.dimensions, 2), np.float32) / params.dimensions**0.5
     bias = np.zeros(2, np.float32)
-    draws = chance.integers(len(bags), size=params.steps) if bags else []
-    for step, draw in enumerate(draws):
+    if not bags:
+        return QualityModel(params, embeddings, output, bias)
+    # Averaging thins out the gradient by this factor, which the steps make up for.
+    dilution = np.median([shares @ shares for _, shares in bags])
+    for step, draw in enumerate(chance.integers(len(bags), size=params.steps)):
         rate = params.learning_rate * (1 - step / params.steps)
         buckets, shares = bags[draw]
         vectors = embeddings.take(buckets, axis=0)
@@ -95,11 +102,10 @@ def _descend(bags: list, labels: np.ndarray, params: QualityParams) -> QualityMo
         logits = hidden @ output + bias
         error = np.exp(logits - np.logaddexp(*logits))
         error[labels[draw]] -= 1
-        # Scaled so that the mean vector moves equally far for long and for short texts.
-        vectors -= np.outer(shares / (shares @ shares), rate * output @ error)
-        embeddings[buckets] = vectors
-        output -= np.outer(hidden / (1 + hidden @ hidden), rate * error)
-        bias -= rate * error
+        stride = rate / max(dilution, shares @ shares / _LONGEST_STRIDE)
+        embeddings[buckets] = vectors - np.outer(shares, stride * output @ error)
+        output -= np.outer(hidden / (1 + hidden @ hidden), _OUTPUT_PACE * rate * error)
+        bias -= _OUTPUT_PACE * rate * error
     return QualityModel(params, embeddings, output, bias)
 
 
