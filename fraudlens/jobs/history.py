@@ -20,6 +20,7 @@ from fraudlens.schema import (
     TIMESTAMP,
     record,
 )
+from fraudlens.sources.append_table import AppendTable
 from fraudlens.sources.batch_table import BatchTable, write_version
 from fraudlens.sources.history import SAME_MESSAGE, DatedArchive
 from fraudlens.workspace import staged
@@ -74,7 +75,7 @@ class Backfill:
     """A copy of the history, under ``folder``, into which dumps of the topic are merged."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.merged = BatchTable(spark, f"{folder}/history", HISTORY_SCHEMA)
+        self.merged = AppendTable(spark, f"{folder}/history", HISTORY_SCHEMA, levels=0)
         self.unidentified = DatedArchive(spark, f"{folder}/without_txn_id")
 
     def merge(self, history: DataFrame, payments: DataFrame) -> DataFrame:

@@ -50,6 +50,10 @@ class BatchTable:
         """The number of the newest complete batch."""
         return next((batch for batch in reversed(self._numbers()) if self.has(batch)), None)
 
+    def next_batch(self) -> int:
+        """The number after the newest complete batch."""
+        return 0 if (last := self.last_batch()) is None else last + 1
+
     def write(
         self,
         rows: DataFrame,
@@ -62,8 +66,7 @@ class BatchTable:
         ``audit`` sees the written rows before any reader does, and rejects them by raising.
         """
         if batch is None:
-            last = self.last_batch()
-            batch = 0 if last is None else last + 1
+            batch = self.next_batch()
         elif folder := self.folder(batch):
             return self.scan([folder])
         folder = f"{self.path}/batch={batch}/attempt=a{uuid.uuid4().hex}"

@@ -67,7 +67,7 @@ class Files:
         system.create(location, False).close()
 
     def move(self, source: str, target: str) -> None:
-        """Give a folder a new path, which must be free."""
+        """Give a file or folder a new path, which must be free."""
         system, location = self._open(source)
         if self.exists(target) or not system.rename(location, self._path(target)):
             raise StorageError(f"cannot move {source} to {target}")

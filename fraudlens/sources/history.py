@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from fraudlens.errors import StorageError
 from fraudlens.operators.history import first_message_per
-from fraudlens.schema import ARCHIVE_SCHEMA, HEADER_SCHEMA, HISTORY_COLUMNS, PAYMENT_FIELDS
+from fraudlens.schema import (
+    ARCHIVE_SCHEMA,
+    HEADER_SCHEMA,
+    HISTORY_COLUMNS,
+    HISTORY_SCHEMA,
+    PAYMENT_FIELDS,
+)
+from fraudlens.sources.append_table import AppendTable
 from fraudlens.sources.dated_table import DatedTable
 
 #: Payments are the same if they came in the same message.
@@ -19,14 +26,17 @@ SAME_EVENT = ("txn_id", *PAYMENT_FIELDS, "if(txn_id IS NULL, msg_id, NULL)")
 
 
 def read_history(
-    spark: SparkSession, path: str, columns: Sequence[str] = HISTORY_COLUMNS
+    spark: SparkSession, path: str, columns: Sequence[str] = HISTORY_COLUMNS, others: bool = False
 ) -> DataFrame:
     """Read ``columns`` of a whole history, or raise an error that says why it cannot be done.
 
-    An archive of the bare payment fields will do; the headers that it lacks are null.
+    An archive of the bare payment fields will do; the headers that it lacks are null. With
+    ``others``, any further columns of the history follow.
     """
     try:
-        history = spark.read.parquet(path)
+        appended = AppendTable.is_at(spark, path)
+        folders = AppendTable(spark, path, HISTORY_SCHEMA).folders() if appended else [path]
+        history = spark.read.parquet(*folders)
     except (PySparkException, Py4JJavaError) as error:
         raise StorageError(f"cannot read the payment history at {path}") from error
     if "attempt" in history.columns:
@@ -35,7 +45,8 @@ def read_history(
     if missing := [name for name in absent if name not in HEADER_SCHEMA.names]:
         raise StorageError(f"the payment history at {path} lacks {', '.join(missing)}")
     blanks = {name: F.lit(None).cast(HEADER_SCHEMA[name].dataType).alias(name) for name in absent}
-    return history.select(*(blanks.get(name, name) for name in columns))
+    further = [name for name in history.columns if others and name not in columns]
+    return history.select(*(blanks.get(name, name) for name in columns), *further)
 
 
 class DatedArchive(DatedTable):

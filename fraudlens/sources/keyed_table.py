@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from fraudlens.errors import StorageError
 from fraudlens.schema import LONG, record
-from fraudlens.sources.batch_table import BatchTable
+from fraudlens.sources.append_table import AppendTable
 from fraudlens.sources.files import Files
 from fraudlens.workspace import cached
 
@@ -19,15 +19,20 @@ class ChangeLog:
     """One row per key, stored as numbered batches of changed rows.
 
     A batch holds only its own rows, with its number as ``changed_in``, and readers take each
-    key's newest. Writing never reads or rewrites what is there, which suits a table that grows
-    for as long as its job runs, such as one with a row per window.
+    key's newest. Old batches are folded ``levels`` deep but never rewritten all together, which
+    suits a table that grows for as long as its job runs, such as one with a row per window.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        keys: Sequence[str],
+        levels: int = 3,
     ) -> None:
-        self.keys = list(keys)
-        self.batches = BatchTable(spark, path, record(schema, changed_in=LONG))
+        self.keys, stored = list(keys), record(schema, changed_in=LONG)
+        self.batches = AppendTable(spark, path, stored, lambda rows: _newest(rows, keys), levels)
 
     def upsert(self, changed: DataFrame, batch: int) -> None:
         """Replace or insert the given rows, one per key. A repeated batch changes nothing."""
@@ -118,7 +123,8 @@ class KeyedTable:
         return self._starting_at(0)
 
     def _starting_at(self, first: int) -> ChangeLog:
-        return ChangeLog(self.spark, f"{self.path}/generation={first}", self.schema, self.keys)
+        path = f"{self.path}/generation={first}"
+        return ChangeLog(self.spark, path, self.schema, self.keys, levels=0)
 
 
 def _numbered(changed: DataFrame, batch: int) -> DataFrame:

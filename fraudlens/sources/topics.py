@@ -11,13 +11,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from fraudlens.functions.clock import period_number
-from fraudlens.schema import HEADER_SCHEMA, MESSAGE_SCHEMA, STRING, TIMESTAMP, record
+from fraudlens.schema import HEADER_SCHEMA, MESSAGE_SCHEMA, STRING, record
 from fraudlens.sources.batch_table import BatchTable
 from fraudlens.sources.files import Files
 
 # A message's id is its partition in the high bits and its offset in this many low bits.
 _OFFSET_BITS = 48
-_BACKLOG_SCHEMA = record(file_path=STRING, file_modification_time=TIMESTAMP)
+_BACKLOG_SCHEMA = record(file_path=STRING)
+# By default, Spark passes over a file that arrives with a time a week before that of the newest.
+_FILE_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
 
 
 class Topic(Protocol):
@@ -50,8 +52,8 @@ def file_stream(
         # A stream needs a folder or a pattern, so name the file by a pattern.
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
-    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **(options or {}))
-    return reader.parquet(path)
+    reader = spark.readStream.schema(schema).options(**_FILE_OPTIONS)
+    return reader.options(**(options or {})).parquet(path)
 
 
 @dataclass(frozen=True)
@@ -79,25 +81,30 @@ class FileTopic:
     def subscribe(self, bookmark: str) -> DataFrame:
         """A stream without the files that were there when ``bookmark`` was first used.
 
-        Files older than the newest of that backlog are not opened. Files of the same age are
-        told apart by name, because file times can be as coarse as a second.
+        They are known by their paths, since a file that is moved in later may be older than they.
         """
-        path, modified = (F.col(f"_metadata.{name}") for name in _BACKLOG_SCHEMA.names)
+        path = F.col("_metadata.file_path")
         lister = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        present = lister.load(self._existing_path()).select(path, modified)
+        present = lister.load(self._existing_path()).select(path)
         backlog = BatchTable(self.spark, bookmark, _BACKLOG_SCHEMA).write(present, 0)
-        newest = backlog.agg(F.unix_micros(F.max("file_modification_time"))).first()[0]
-        if newest is None:
-            return self.stream()
-        since = F.timestamp_micros(F.lit(newest))
-        same_age = backlog.where(F.col("file_modification_time") == since)
-        recent = self.stream().where(modified >= since).select("*", path)
-        return recent.join(same_age, "file_path", "left_anti").drop("file_path")
+        arriving = self.stream().select("*", path)
+        return arriving.join(backlog, "file_path", "left_anti").drop("file_path")
 
     def publish(self, messages: DataFrame, batch: int | None = None) -> None:
-        """Append one batch; a number that was published before is skipped."""
-        folder = f"{self.path}/producer=p{uuid.uuid5(uuid.NAMESPACE_URL, self.producer).hex}"
-        BatchTable(self.spark, folder, MESSAGE_SCHEMA).write(messages, batch)
+        """Append one batch exactly once, however often its number is published.
+
+        The batch is completed in a hidden outbox, and only then are its files moved into sight.
+        A retry moves those that are left.
+        """
+        producer = f"producer=p{uuid.uuid5(uuid.NAMESPACE_URL, self.producer).hex}"
+        outbox = BatchTable(self.spark, f"{self.path}/_outbox/{producer}", MESSAGE_SCHEMA)
+        batch = outbox.next_batch() if batch is None else batch
+        outbox.write(messages, batch)
+        files, source = Files(self.spark), outbox.folder(batch)
+        files.make_folder(target := f"{self.path}/{producer}/batch={batch}")
+        for name in sorted({*files.names(source)} - {*files.names(target)}):
+            if name.endswith(".parquet"):
+                files.move(f"{source}/{name}", f"{target}/{name}")
 
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that appends each message of a stream exactly once."""

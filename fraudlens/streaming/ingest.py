@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.config import DEFAULT_POLICY, CounterPolicy
 from fraudlens.functions.clock import period_start
+from fraudlens.operators.history import event_date
 from fraudlens.operators.messages import (
     MISSING_FIELD,
     PASSED,
@@ -33,7 +34,8 @@ class Ingest(StreamJob):
     Messages without a required field go unchanged to the ``dead_letters`` topic. Those that
     fail one of the optional ``checks`` go to quarantine. All others are archived and counted;
     one that is too late for its window is still archived. Each output has its own checkpoint
-    and pace, so a slow one holds up no other. Counts also go to the ``mirror``, if given.
+    and pace, so a slow one holds up no other. Counts also go to the ``mirror``, if given. With
+    ``by_date``, which must stay as it was first set, the history is partitioned by ``event_date``.
     """
 
     def __init__(
@@ -45,20 +47,23 @@ class Ingest(StreamJob):
         dead_letters: Topic | None = None,
         flush_seconds: int = HISTORY_FLUSH_SECONDS,
         mirror: KeyValueStore | None = None,
+        by_date: bool = False,
     ) -> None:
         super().__init__(spark, folder)
         self.policy, self.checks, self.flush_seconds = policy, checks or {}, flush_seconds
         self.dead_letters = dead_letters or FileTopic(spark, self.path("dead_letters"))
         self.counters = CounterPublisher(spark, folder, policy, mirror=mirror)
+        self.by_date = by_date
 
     def outputs(self, messages: DataFrame) -> list[Output]:
         """Dead letters, history, counts and, if there are checks, the quarantine."""
         parsed = parse_messages(messages)
         judged, outcome = with_outcome(parsed, self.checks), F.col("outcome")
         payments = judged.where(outcome == PASSED).select(*ARCHIVE_SCHEMA.names)
+        dates = {"event_date": event_date()} if self.by_date else {}
         outputs = [
             *self.counters.outputs(payments),
-            self._parquet_output("history", payments, self.flush_seconds),
+            self._parquet_output("history", payments.withColumns(dates), self.flush_seconds, dates),
             Output("dead_letters", self.dead_letters.writer(rejected(parsed))),
         ]
         if self.checks:
@@ -88,13 +93,14 @@ class Ingest(StreamJob):
 
     def routes_with_counts(self) -> DataFrame:
         """:meth:`routes`, and for archived payments the ``window_count`` of their window."""
-        count = F.when(F.col("route") == "history", F.zeroifnull("payments"))
+        routes, archived = self.routes(), F.col("route") == "history"
         return (
-            self.routes()
+            routes.where(archived)
             .withColumn("window_start", period_start(EVENT_TIME, self.policy.window_seconds))
             .join(self.counters.window_counts(), [self.policy.key, "window_start"], "left")
-            .withColumn("window_count", count)
+            .withColumn("window_count", F.zeroifnull("payments"))
             .drop("window_start", "payments")
+            .unionByName(routes.where(~archived), allowMissingColumns=True)
         )
 
 

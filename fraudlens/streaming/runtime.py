@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from fraudlens.session import is_local, overridden, scheduler_pool
+from fraudlens.sources.append_table import AppendTable
 from fraudlens.sources.batch_table import BatchTable
 from fraudlens.sources.files import Files
 from fraudlens.sources.keyed_table import ChangeLog
@@ -18,6 +19,7 @@ from fraudlens.workspace import cached
 
 _POLL_SECONDS = 0.1
 _CHANGES_PER_TASK = 100_000
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # State per account or request outgrows an executor's heap, so a cluster keeps it in RocksDB and
 # uploads only the changes of each batch.
@@ -92,11 +94,19 @@ class StreamJob(ABC):
     def outputs(self, *streams: DataFrame) -> list[Output]:
         """Declare the job's queries over its input streams."""
 
-    def start(self, *streams: DataFrame, drain: bool = False) -> RunningJob:
-        """Start all outputs. With ``drain`` they work off the present backlog and end."""
-        running = RunningJob(drain)
+    def start(
+        self, *streams: DataFrame, drain: bool = False, state_partitions: int | None = None
+    ) -> RunningJob:
+        """Start all outputs. With ``drain`` they work off the present backlog and end.
+
+        A checkpoint keeps the ``state_partitions`` of its first start for life, so choose them
+        for the largest cluster to come. The default is the session's shuffle partitions.
+        """
+        running, settings = RunningJob(drain), {**self._defaults(), **self.settings}
+        if state_partitions:
+            settings[_PARTITIONS_SETTING] = str(state_partitions)
         try:
-            with overridden(self.spark, {**self._defaults(), **self.settings}):
+            with overridden(self.spark, settings):
                 for output in self.outputs(*streams):
                     running.queries[output.name] = self._start(output, drain)
         except BaseException:
@@ -104,9 +114,11 @@ class StreamJob(ABC):
             raise
         return running
 
-    def run(self, *streams: DataFrame, drain: bool = False) -> Self:
+    def run(
+        self, *streams: DataFrame, drain: bool = False, state_partitions: int | None = None
+    ) -> Self:
         """Start all outputs and block until the job is over or one of them fails."""
-        self.start(*streams, drain=drain).wait()
+        self.start(*streams, drain=drain, state_partitions=state_partitions).wait()
         return self
 
     def path(self, name: str) -> str:
@@ -119,10 +131,9 @@ class StreamJob(ABC):
 
     def _defaults(self) -> dict[str, str]:
         """Settings that suit a stream, as far as the session has not chosen its own."""
-        # State is not coalesced adaptively, so Spark's 200 partitions rarely fit the cluster.
-        defaults = {"spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
-        if not is_local(self.spark):
-            defaults.update(CLUSTER_DEFAULTS)
+        # State is not coalesced adaptively, and Spark's 200 partitions would swamp one machine.
+        one_machine = {_PARTITIONS_SETTING: str(self.spark.sparkContext.defaultParallelism)}
+        defaults = one_machine if is_local(self.spark) else dict(CLUSTER_DEFAULTS)
         if Files(self.spark).is_local(self.folder):
             defaults.update(_LOCAL_DISK_DEFAULTS)
         return {name: self.spark.conf.get(name, value) for name, value in defaults.items()}
@@ -130,15 +141,20 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: StructType) -> BatchTable:
         return BatchTable(self.spark, self.path(name), schema)
 
+    def _append_table(self, name: str, schema: StructType) -> AppendTable:
+        return AppendTable(self.spark, self.path(name), schema)
+
     def _change_log(self, name: str, schema: StructType, keys: Sequence[str]) -> ChangeLog:
         return ChangeLog(self.spark, self.path(name), schema, keys)
 
-    def _parquet_output(self, name: str, rows: DataFrame, every_seconds: int = 0) -> Output:
+    def _parquet_output(
+        self, name: str, rows: DataFrame, every_seconds: int = 0, partition_by: Sequence[str] = ()
+    ) -> Output:
         writer = rows.writeStream.format("parquet").option("path", self.path(name))
-        return Output(name, writer, every_seconds)
+        return Output(name, writer.partitionBy(*partition_by), every_seconds)
 
     def _read_parquet(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(name))
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.names)
 
     def _start(self, output: Output, drain: bool) -> StreamingQuery:
         pace = f"{output.every_seconds} seconds"

@@ -20,6 +20,12 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_data_dir():
+    """Sample tables with more than 100,000 usable payments."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def small_data_dir():
     """The smallest sample tables."""

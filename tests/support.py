@@ -10,7 +10,9 @@ from datetime import UTC, datetime, timedelta
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Row
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from fraudlens.ml.forest import NODE_SCHEMA, Forest
 from fraudlens.ml.registry import RUN_SCHEMA, STORED_NODE_SCHEMA, Model
@@ -134,6 +136,26 @@ def physical_plan(frame):
     return printed.getvalue()
 
 
+def counting_reads(frame):
+    """The same rows, and an accumulator that counts them whenever they are read."""
+    reads = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), reads
+
+
+def write_tables(folder, **tables):
+    """Store lists of records as the input tables of the ready-made queries."""
+    for name, records in tables.items():
+        table = pa.Table.from_pylist(records, to_arrow_schema(TABLES[name]))
+        pq.write_table(table, f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def run_sql(sql, data_dir):
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:

@@ -1,16 +1,21 @@
 """Batch tables, the shared workspace and topics."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.errors import StorageError
 from fraudlens.schema import HEADERS, HISTORY_SCHEMA, INT, MESSAGE_SCHEMA, STRING, record
 from fraudlens.session import small_frame
+from fraudlens.sources.append_table import AppendTable
 from fraudlens.sources.batch_table import BatchTable
+from fraudlens.sources.files import Files
 from fraudlens.sources.history import read_history
-from fraudlens.sources.keyed_table import KeyedTable
+from fraudlens.sources.keyed_table import ChangeLog, KeyedTable
 from fraudlens.sources.topics import (
     FileTopic,
     KafkaTopic,
@@ -63,6 +68,32 @@ def test_a_merge_combines_and_rewrites_only_the_keys_that_it_names(spark, folder
     assert rows(table.read()) == [(1, "a", 1), (2, "o", 1), (3, "p", 0), (None, "q", 1)]
 
 
+def test_after_hundreds_of_batches_a_read_opens_few_folders(spark, folder):
+    # Batches 0 to 299 are laid down directly, which takes a moment instead of a minute.
+    for batch in range(300):
+        attempt = Path(folder, f"batch={batch}", "attempt=a0")
+        attempt.mkdir(parents=True)
+        row = {"key": pa.array([batch // 2], pa.int32()), "value": ["old"], "changed_in": [batch]}
+        pq.write_table(pa.table(row), attempt / "part.parquet")
+        (attempt / "_COMPLETE").touch()
+    log = ChangeLog(spark, folder, SCHEMA, ["key"])
+    log.upsert(pairs(spark, new=0), 305)
+    for repeated in 7, 299, 305:
+        log.upsert(pairs(spark, ignored=1), repeated)
+    assert len(log.batches.folders()) == 5
+    assert rows(log.read()) == [(0, "new", 305), *((n, "old", 2 * n + 1) for n in range(1, 150))]
+
+
+def test_folding_keeps_every_added_row_once_and_refuses_latecomers(spark, folder):
+    table, numbers = AppendTable(spark, folder, SCHEMA), [0, 15, 16, 40, 5000, 9000]
+    for batch in numbers:
+        table.write(pairs(spark, added=batch), batch)
+    expected = [(batch,) for batch in numbers]
+    assert rows(table.read(), "key") == rows(read_history(spark, folder, ["key"])) == expected
+    with pytest.raises(StorageError, match="too late"):
+        table.write(pairs(spark, late=1), 1)
+
+
 def test_a_complete_batch_is_never_written_again(spark, folder):
     table = BatchTable(spark, folder, SCHEMA)
     table.write(pairs(spark, first=1), 0)
@@ -128,6 +159,24 @@ def test_producers_of_one_topic_number_their_batches_apart(spark, folder):
     assert rows(FileTopic(spark, folder).read(), "msg_id") == [(0,), (1,)]
 
 
+@pytest.mark.parametrize("step, successes", [("touch", 0), ("move", 1)])
+def test_a_publish_that_fails_and_is_retried_doubles_nothing(spark, folder, step, successes):
+    topic, real, allowed = FileTopic(spark, folder), getattr(Files, step), iter(range(successes))
+    sent = small_frame(spark, [message(n, None) for n in range(6)], MESSAGE_SCHEMA).repartition(3)
+
+    def flaky(*arguments):
+        if next(allowed, None) is None:
+            raise OSError("storage went away")
+        real(*arguments)
+
+    with pytest.MonkeyPatch.context() as broken, pytest.raises(OSError):
+        broken.setattr(Files, step, flaky)
+        topic.publish(sent, 0)
+    assert topic.read().count() < 6
+    topic.publish(sent, 0)
+    assert rows(topic.read(), "msg_id") == [(n,) for n in range(6)]
+
+
 def test_messages_survive_the_trip_through_kafka_records(spark):
     sent = [message(5, b"\xff", txn_id=7, account_id=-8, pay_key="chave é"), message(6, None)]
     messages = small_frame(spark, sent, MESSAGE_SCHEMA)

@@ -1,5 +1,6 @@
 """Ingest and live counters over several runs. Damaged payloads are made up for the tests."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -126,3 +127,23 @@ def test_a_subscription_skips_the_backlog_at_its_first_start_only(spark, feed, f
     run()
     feed.send(b"c", topic_offset=9)
     assert rows(run().progress()) == [(0, 3, 1, 9, 6, 3)]
+
+
+def test_a_subscription_takes_in_a_late_file_that_is_older_than_the_backlog(spark, feed, folder):
+    report = ConsumptionReport(spark, folder)
+    feed.send(b"old")
+    backlog = data_files(feed.topic.path)
+    subscription = feed.topic.subscribe(report.checkpoint("bookmark"))
+    feed.send(b"ab", b"c")
+    for late in data_files(feed.topic.path) - backlog:
+        os.utime(late, (0, 86_400))
+    assert rows(report.run(subscription, drain=True).progress()) == [(0, 2, 1, 2, 0, 3)]
+
+
+def test_the_history_can_be_dated_and_the_state_partitions_chosen(spark, feed, folder):
+    feed.send(payload(-1), payload(0))
+    ingest = Ingest(spark, folder, by_date=True).run(feed.stream(), drain=True, state_partitions=3)
+    dates = sorted(path.name for path in Path(folder, "history").glob("event_date=*"))
+    assert dates == ["event_date=2025-03-16", "event_date=2025-03-17"]
+    assert rows(ingest.history(), "msg_id") == [(0,), (1,)]
+    assert len([*Path(ingest.checkpoint("window_counts"), "state/0").glob("[0-9]*")]) == 3
