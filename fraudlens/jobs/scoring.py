@@ -18,6 +18,7 @@ from fraudlens.operators.requests import (
     valid,
     valid_requests,
 )
+from fraudlens.operators.skew import cached_lookups
 from fraudlens.schema import (
     DOUBLE,
     FEATURE_SCHEMA,
@@ -30,8 +31,9 @@ from fraudlens.schema import (
     record,
 )
 from fraudlens.session import overridden
-from fraudlens.sources.batch_table import BatchTable, write_version
-from fraudlens.sources.counter_stores import Counters
+from fraudlens.sources.append_table import AppendTable
+from fraudlens.sources.batch_table import write_version
+from fraudlens.sources.counter_stores import Counters, attach_or_fall_back
 from fraudlens.sources.topics import FileTopic, Topic
 from fraudlens.workspace import cached
 
@@ -45,6 +47,7 @@ DECISION_SCHEMA = record(
     action=STRING,
     recent_count=LONG,
     reason=STRING,
+    fallback=BooleanType(),
 )
 
 
@@ -69,8 +72,8 @@ class Scorer:
         events: Topic | None = None,
     ) -> None:
         self.model, self.counters = model, counters
-        self.decisions = BatchTable(spark, f"{folder}/decisions", DECISION_SCHEMA)
-        self.invalid = BatchTable(
+        self.decisions = AppendTable(spark, f"{folder}/decisions", DECISION_SCHEMA)
+        self.invalid = AppendTable(
             spark, f"{folder}/invalid", record(REQUEST_SCHEMA, bad_fields=STRING)
         )
         self.events = events or FileTopic(spark, f"{folder}/events")
@@ -79,13 +82,15 @@ class Scorer:
         """Decide one numbered batch of raw requests and return its stored decision records.
 
         Repeating a batch only writes the outputs that it still lacks, so a request is never
-        decided twice, not even by a newer model.
+        decided twice, not even by a newer model. ``fallback`` marks the decisions that were made
+        with count 0 because the counter store was unreachable.
         """
-        with cached(_checked(requests)) as checked:
+        with cached(_checked(requests)) as checked, cached_lookups() as prepare:
             self.invalid.write(invalid(checked), batch)
-            counted = self.counters.attach(valid(checked), arrival_span(checked))
+            arrivals = arrival_span(checked)
+            counted = attach_or_fall_back(self.counters, valid(checked), arrivals, prepare)
             decided = decide(self.model.apply(counted), self.counters.policy)
-            records = self.decisions.write(as_records(decided), batch)
+            records = self.decisions.write(as_records(decided, "fallback"), batch)
         echoed = records.select("*", "request.*")
         self.events.publish(encode_events(echoed, F.col("received_at")), batch)
         return records

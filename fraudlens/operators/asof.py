@@ -1,13 +1,14 @@
 """Point-in-time joins against a log of changes."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.functions.clock import period_number, plus_seconds
-from fraudlens.operators.skew import lookup_side, with_running
+from fraudlens.functions.clock import DAY_SECONDS, HOUR_SECONDS, period_number, plus_seconds
+from fraudlens.operators.skew import Prepare, lookup_side, with_running
 
-_BUCKET_SECONDS = 120
-_BUCKETS_PER_BLOCK = 720
+# Widths of the time buckets in seconds. The last stands for a single bucket that holds all time.
+_SHORT, _LONG, _ENDLESS = 120, 6 * HOUR_SECONDS, 0
+_MOST_BUCKETS = 16
 
 
 def asof_join(
@@ -18,59 +19,72 @@ def asof_join(
     log_time: str,
     tie_breaker: str,
     max_age_seconds: int | None = None,
+    prepare: Prepare = lookup_side,
 ) -> DataFrame:
     """Give each probe the columns of its key's last log entry at or before its own time.
 
     Among entries of one instant the highest ``tie_breaker`` wins. The columns are null if there
     is no such entry or if it is ``max_age_seconds`` old or more.
 
-    The log is turned into validity periods, listed under every short time bucket that they
-    touch. Probes are then equi-joined on key and bucket, so they are never sorted, and not even
-    shuffled while the periods fit a broadcast. Without a maximum age a period may be endless;
-    it is then listed only under buckets that hold a probe, at the price of one more scan.
+    The log alone is turned into validity periods, listed under every time bucket that they touch.
+    Probes are then equi-joined on key and bucket, so they are read once, never sorted, and not
+    even shuffled while the periods fit a broadcast. Without a maximum age a period may be of any
+    length; long ones are listed under wider buckets, and a probe looks into one of each width.
     """
-    bucketed = probes.withColumn("_bucket", period_number(probe_time, _BUCKET_SECONDS))
-    first_bucket = period_number(log_time, _BUCKET_SECONDS)
-    replaced_at = F.lead(log_time).over(
-        Window.partitionBy(key, "_bucket").orderBy(log_time, tie_breaker)
-    )
     if max_age_seconds is None:
-        own = log.withColumn("_bucket", first_bucket)
-        listed = own.unionByName(_carried_in(own, bucketed, key, [log_time, tie_breaker]))
-        until = replaced_at
+        widths, periods = [_SHORT, _LONG, _ENDLESS], _lasting(log, key, log_time, tie_breaker)
     else:
-        expires_at = plus_seconds(log_time, max_age_seconds)
-        buckets = F.sequence(first_bucket, period_number(expires_at, _BUCKET_SECONDS))
-        listed = log.withColumn("_bucket", F.explode(buckets))
-        until = F.least(replaced_at, expires_at)
-
-    visible_from = F.greatest(log_time, F.timestamp_seconds(F.col("_bucket") * _BUCKET_SECONDS))
-    periods = (
-        listed.withColumn("_until", until)
-        .where(F.isnull("_until") | (F.col("_until") > visible_from))
-        .withColumnsRenamed({key: "_log_key", "_bucket": "_log_bucket"})
-    )
+        widths, periods = [_SHORT], _expiring(log, key, log_time, tie_breaker, max_age_seconds)
+    renamed = periods.withColumnsRenamed({key: "_log_key", "_width": "_log_width"})
     holds_probe = [
         F.col(key) == F.col("_log_key"),
-        F.col("_bucket") == F.col("_log_bucket"),
-        F.col(probe_time) >= F.col(log_time),
+        F.col("_width") == F.col("_log_width"),
+        _bucket_of(probe_time) == F.col("_bucket"),
+        F.col(probe_time) >= F.col("_from"),
         F.isnull("_until") | (F.col(probe_time) < F.col("_until")),
     ]
-    joined = bucketed.join(lookup_side(periods), holds_probe, "left")
-    return joined.drop("_bucket", "_log_key", "_log_bucket", "_until")
+    width = F.explode(F.lit(widths)) if len(widths) > 1 else F.lit(_SHORT)
+    found_nothing = F.isnull("_from") & (F.col("_width") == widths[-1])
+    return (
+        probes.withColumn("_width", width)
+        .join(prepare(renamed), holds_probe, "left")
+        .where(F.isnotnull(log_time) | found_nothing)
+        .drop("_width", "_log_key", "_log_width", "_bucket", "_from", "_until")
+    )
 
 
-def _carried_in(log: DataFrame, probes: DataFrame, key: str, order: list[str]) -> DataFrame:
-    """For each bucket with a probe or an entry, the last entry of all earlier buckets."""
-    others = [name for name in log.columns if name not in (key, "_bucket", *order)]
-    buckets = (
-        log.select(key, "_bucket", F.struct(*order, *others).alias("entry"))
-        .unionByName(probes.select(key, "_bucket").distinct(), allowMissingColumns=True)
-        .groupBy(key, "_bucket")
-        .agg(F.max("entry").alias("entry"))
+def _expiring(log: DataFrame, key: str, time: str, tie_breaker: str, max_age: int) -> DataFrame:
+    """The periods of entries that expire. Whatever replaces one in a bucket is in that bucket."""
+    expires_at = plus_seconds(time, max_age)
+    buckets = F.sequence(period_number(time, _SHORT), period_number(expires_at, _SHORT))
+    replaced_at = F.lead(time).over(Window.partitionBy(key, "_bucket").orderBy(time, tie_breaker))
+    return (
+        log.withColumns({"_width": F.lit(_SHORT), "_bucket": F.explode(buckets)})
+        .withColumn("_from", F.greatest(time, F.timestamp_seconds(F.col("_bucket") * _SHORT)))
+        .withColumn("_until", F.least(replaced_at, expires_at))
+        .where(F.col("_until") > F.col("_from"))
     )
-    block = F.floor(F.col("_bucket") / _BUCKETS_PER_BLOCK)
-    carried = with_running(
-        buckets, [key], ["_bucket"], block, {"earlier": ("max", "entry")}, include_current=False
+
+
+def _lasting(log: DataFrame, key: str, time: str, tie_breaker: str) -> DataFrame:
+    """The periods of entries that hold until they are replaced.
+
+    One more period per key, without an entry, begins with the key's first. A probe outside it
+    thereby knows that none of its buckets has an entry for it.
+    """
+    log = log.withColumn("_from", F.col(time))
+    backwards, day = [F.desc(time), F.desc(tie_breaker)], -period_number(time, DAY_SECONDS)
+    ended = with_running(log, [key], backwards, day, {"_until": ("min", time)}, False)
+    beginnings = log.groupBy(key).agg(F.min("_from").alias("_from"))
+    per_bucket = (F.unix_seconds("_until") - F.unix_seconds("_from")) / _MOST_BUCKETS
+    width = F.when(per_bucket <= _SHORT, _SHORT).when(per_bucket <= _LONG, _LONG)
+    return (
+        ended.where(~F.col("_until").eqNullSafe(F.col("_from")))
+        .unionByName(beginnings, allowMissingColumns=True)
+        .withColumn("_width", width.otherwise(_ENDLESS))
+        .withColumn("_bucket", F.explode(F.sequence(_bucket_of("_from"), _bucket_of("_until"))))
     )
-    return carried.where(F.isnotnull("earlier")).select(key, "_bucket", "earlier.*")
+
+
+def _bucket_of(time: str) -> Column:
+    return F.zeroifnull(F.floor(F.try_divide(F.unix_seconds(time), F.col("_width"))))

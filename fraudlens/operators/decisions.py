@@ -35,7 +35,7 @@ def decide(scored: DataFrame, policy: CounterPolicy = DEFAULT_POLICY) -> DataFra
     )
 
 
-def as_records(decided: DataFrame) -> DataFrame:
+def as_records(decided: DataFrame, *extra: str) -> DataFrame:
     """Shape decided requests for storage, with the features echoed in the struct ``request``."""
     return decided.select(
         "request_id",
@@ -48,6 +48,7 @@ def as_records(decided: DataFrame) -> DataFrame:
         "action",
         "recent_count",
         "reason",
+        *extra,
     )
 
 

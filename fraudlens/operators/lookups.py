@@ -10,16 +10,20 @@ from fraudlens.functions.rules import rule_fires
 from fraudlens.functions.store_keys import counted_value, stored_count
 from fraudlens.operators.asof import asof_join
 from fraudlens.operators.counters import is_live, tick_counts, tick_of, with_published_count
-from fraudlens.operators.skew import lookup_side, with_running
+from fraudlens.operators.skew import Prepare, lookup_side, with_running
 from fraudlens.schema import AMOUNT
 from fraudlens.workspace import cut_lineage
 
 
 def with_live_count(
-    requests: DataFrame, entries: DataFrame, clock: Column, policy: CounterPolicy = DEFAULT_POLICY
+    requests: DataFrame,
+    entries: DataFrame,
+    clock: Column,
+    policy: CounterPolicy = DEFAULT_POLICY,
+    prepare: Prepare = lookup_side,
 ) -> DataFrame:
     """Add ``recent_count`` from the store's present entries; 0 if missing or expired."""
-    held = lookup_side(entries.select(policy.key, "recent_count", "expires_at"))
+    held = prepare(entries.select(policy.key, "recent_count", "expires_at"))
     count = F.when(is_live(clock), F.col("recent_count")).otherwise(0)
     return requests.join(held, policy.key, "left").select(
         *requests.columns, count.alias("recent_count")
@@ -27,13 +31,16 @@ def with_live_count(
 
 
 def with_served_count(
-    requests: DataFrame, writes: DataFrame, policy: CounterPolicy = DEFAULT_POLICY
+    requests: DataFrame,
+    writes: DataFrame,
+    policy: CounterPolicy = DEFAULT_POLICY,
+    prepare: Prepare = lookup_side,
 ) -> DataFrame:
     """Add ``recent_count``: what the store held at ``received_at`` according to its write log.
 
     It is 0 if the key was never written, or if its last write had expired or was not a number.
     """
-    read = _read_at_arrival(requests, _decoded(writes, policy), policy, policy.ttl_seconds)
+    read = _read_at_arrival(requests, _decoded(writes, policy), policy, policy.ttl_seconds, prepare)
     return read.select(*requests.columns, F.zeroifnull("stored").alias("recent_count"))
 
 
@@ -157,9 +164,14 @@ def _decoded(writes: DataFrame, policy: CounterPolicy, *extra: str) -> DataFrame
 
 
 def _read_at_arrival(
-    requests: DataFrame, log: DataFrame, policy: CounterPolicy, max_age: int | None = None
+    requests: DataFrame,
+    log: DataFrame,
+    policy: CounterPolicy,
+    max_age: int | None = None,
+    prepare: Prepare = lookup_side,
 ) -> DataFrame:
-    return asof_join(requests, log, policy.key, "received_at", "written_at", "write_id", max_age)
+    times = "received_at", "written_at"
+    return asof_join(requests, log, policy.key, *times, "write_id", max_age, prepare)
 
 
 def _is_expired(policy: CounterPolicy) -> Column:

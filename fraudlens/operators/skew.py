@@ -1,15 +1,19 @@
 """Building blocks for joins and windows over keys of very uneven size."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from fraudlens.workspace import cut_and_measure
+from fraudlens.workspace import cached, cut_and_measure
 
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 
+#: Reads a derived table at once and readies it for a join, as :func:`lookup_side` does.
+Prepare = Callable[[DataFrame], DataFrame]
+
 # A key is worth splitting above the first number of rows and is always split above the second.
 _HOT_KEY_ROWS = (250_000, 5_000_000)
 # So few hot keys are broadcast whatever the session says: a shuffle would gather each of them.
@@ -30,9 +34,19 @@ def lookup_side(frame: DataFrame) -> DataFrame:
     is never shuffled. Otherwise both sides enter the join through a plain shuffle, the one
     shape in which adaptive execution can split a hot key over many tasks.
     """
-    stored, size = cut_and_measure(frame, _bytes_of(F.struct("*"), frame.schema))
-    switched_off = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] == "-"
-    return stored if switched_off or size > BROADCAST_LIMIT_BYTES else F.broadcast(stored)
+    return _broadcast_if_small(*cut_and_measure(frame, _bytes_of(F.struct("*"), frame.schema)))
+
+
+@contextmanager
+def cached_lookups() -> Iterator[Prepare]:
+    """A :func:`lookup_side` for micro-batches: it caches within the block and writes nothing."""
+    with ExitStack() as held:
+
+        def prepare(frame: DataFrame) -> DataFrame:
+            sizes = held.enter_context(cached(frame)).select(_bytes_of(F.struct("*"), frame.schema))
+            return _broadcast_if_small(frame, sizes.toDF("size").agg(F.sum("size")).first()[0] or 0)
+
+        yield prepare
 
 
 def hot_keys(rows: DataFrame, key: str, hot_rows: int | None = None) -> DataFrame | None:
@@ -87,6 +101,11 @@ def with_running(
     return joined.withColumns(combined).select(*rows.columns, *values)
 
 
+def _broadcast_if_small(frame: DataFrame, size: int) -> DataFrame:
+    switched_off = frame.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")[0] == "-"
+    return frame if switched_off or size > BROADCAST_LIMIT_BYTES else F.broadcast(frame)
+
+
 def _bytes_of(value: Column, kind: DataType) -> Column:
     """About how much memory a value takes in a join's hash table."""
     if isinstance(kind, StructType):

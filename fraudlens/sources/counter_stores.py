@@ -4,6 +4,8 @@ import logging
 from dataclasses import dataclass
 from typing import Protocol
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,25 +13,49 @@ from pyspark.sql.types import StructType
 from fraudlens.config import DEFAULT_POLICY, CounterPolicy
 from fraudlens.operators.counters import is_live, newest_entries
 from fraudlens.operators.lookups import with_live_count, with_served_count
+from fraudlens.operators.skew import Prepare, lookup_side
 from fraudlens.schema import COUNTER_WRITE_SCHEMA, LONG, TIMESTAMP, record
 from fraudlens.sources.files import Files
 from fraudlens.sources.keyed_table import KeyedTable
 
 logger = logging.getLogger(__name__)
 
+Span = tuple[int, int]
+
+# What Spark reports when a job is being stopped, which is no fault of the store.
+_STOP_SIGNS = ("SPARK_JOB_CANCELLED", "InterruptedException", "ClosedByInterruptException")
+
 
 class Counters(Protocol):
     """A source of counts, read anew at every call so that it is never out of date."""
 
     policy: CounterPolicy
 
-    def attach(self, requests: DataFrame, arrivals: tuple[int, int] | None = None) -> DataFrame:
+    def attach(
+        self, requests: DataFrame, arrivals: Span | None = None, prepare: Prepare = lookup_side
+    ) -> DataFrame:
         """Add each request's ``recent_count``, or 0 where none can be had.
 
         ``arrivals`` may bound ``received_at``, in epoch seconds, so that less has to be read.
         """
 
 
+def attach_or_fall_back(
+    counters: Counters, requests: DataFrame, arrivals: Span | None, prepare: Prepare
+) -> DataFrame:
+    """Add ``recent_count`` and ``fallback``. If the store cannot be read, warn and count 0.
+
+    Payments must be answered during an outage too, then by the model alone.
+    """
+    try:
+        return counters.attach(requests, arrivals, prepare).withColumn("fallback", F.lit(False))
+    except (OSError, Py4JJavaError, PySparkException) as error:
+        if any(sign in str(error) for sign in _STOP_SIGNS):
+            raise
+        logger.warning("the counter store is unreachable; going on with count 0: %.300s", error)
+        return _uncounted(requests).withColumn("fallback", F.lit(True))
+
+
 def entry_schema(policy: CounterPolicy) -> StructType:
     """The columns of a published count."""
     return record(
@@ -53,17 +79,19 @@ class CounterLog:
         """All writes."""
         return self.spark.read.schema(COUNTER_WRITE_SCHEMA).parquet(self.path)
 
-    def attach(self, requests: DataFrame, arrivals: tuple[int, int] | None = None) -> DataFrame:
+    def attach(
+        self, requests: DataFrame, arrivals: Span | None = None, prepare: Prepare = lookup_side
+    ) -> DataFrame:
         """Add the count that was served at ``received_at``; 0 if there is no log at all."""
         if not Files(self.spark).exists(self.path):
             logger.warning("no counter log at %s; the velocity rule cannot fire", self.path)
-            return requests.withColumn("recent_count", F.lit(0).cast("bigint"))
+            return _uncounted(requests)
         writes = self.writes()
         if arrivals:
             bounds = (arrivals[0] - self.policy.ttl_seconds, arrivals[1] + 1)
             earliest, latest = (F.timestamp_seconds(F.lit(bound)) for bound in bounds)
             writes = writes.where(F.col("written_at").between(earliest, latest))
-        return with_served_count(requests, writes, self.policy)
+        return with_served_count(requests, writes, self.policy, prepare)
 
 
 class CounterStore:
@@ -84,8 +112,14 @@ class CounterStore:
         """Take in one batch of changed window counts; a repeated batch changes nothing."""
         self._table.merge(changed, batch, lambda entries: newest_entries(entries, self.policy))
 
-    def attach(self, requests: DataFrame, arrivals: tuple[int, int] | None = None) -> DataFrame:
+    def attach(
+        self, requests: DataFrame, arrivals: Span | None = None, prepare: Prepare = lookup_side
+    ) -> DataFrame:
         """Add the count that the store holds now, unless it has expired by ``received_at``."""
         recent = is_live(F.timestamp_seconds(F.lit(arrivals[0]))) if arrivals else F.lit(True)
         entries = self._table.read(lambda stored: stored.where(recent))
-        return with_live_count(requests, entries, F.col("received_at"), self.policy)
+        return with_live_count(requests, entries, F.col("received_at"), self.policy, prepare)
+
+
+def _uncounted(requests: DataFrame) -> DataFrame:
+    return requests.withColumn("recent_count", F.lit(0).cast(LONG))

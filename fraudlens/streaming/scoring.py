@@ -9,8 +9,9 @@ from fraudlens.functions.rules import decision_class
 from fraudlens.jobs.scoring import Scorer
 from fraudlens.ml.registry import Model
 from fraudlens.operators.requests import arrival_span, check_requests
+from fraudlens.operators.skew import cached_lookups
 from fraudlens.schema import DOUBLE, LONG, TIMESTAMP, record
-from fraudlens.sources.counter_stores import Counters
+from fraudlens.sources.counter_stores import Counters, attach_or_fall_back
 from fraudlens.sources.keyed_table import KeyedTable
 from fraudlens.sources.topics import Topic
 from fraudlens.streaming.runtime import Output, StreamJob
@@ -75,10 +76,13 @@ class DecisionMetrics(StreamJob):
 
     def add_batch(self, requests: DataFrame, batch: int) -> None:
         """Add one numbered batch of raw requests to the totals, unless it is already in them."""
-        if not (arrivals := arrival_span(requests)):
-            return
-        policy = self.counters.policy
-        scored = self.model.apply(self.counters.attach(check_requests(requests), arrivals))
+        if arrivals := arrival_span(requests):
+            with cached_lookups() as prepare:
+                checked = check_requests(requests)
+                self._add(attach_or_fall_back(self.counters, checked, arrivals, prepare), batch)
+
+    def _add(self, counted: DataFrame, batch: int) -> None:
+        policy, scored = self.counters.policy, self.model.apply(counted)
         outcome = F.when(F.col("valid"), decision_class(policy)).otherwise("invalid")
         increment = (
             scored.withColumn("outcome", outcome)

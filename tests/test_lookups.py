@@ -14,7 +14,7 @@ from fraudlens.operators.lookups import (
 from fraudlens.operators.requests import valid_requests
 from fraudlens.schema import COUNTER_WRITE_SCHEMA, INT, REQUEST_SCHEMA, TIMESTAMP, record
 from fraudlens.session import small_frame
-from tests.support import at, counter_write, request, rows
+from tests.support import at, counter_write, counting_reads, request, rows
 
 
 def tables(spark, seconds, writes):
@@ -28,7 +28,7 @@ def test_asof_join_matches_brute_force(spark, max_age):
     chance = random.Random(3)
 
     def made_up(count, keys):
-        bases = [0, 0, 0, 86_400 * 40, -86_400 * 30_000]
+        bases = [0, 0, 0, 9_000, 86_400 * 2, 86_400 * 40, -86_400 * 30_000]
         return [
             (n, chance.randrange(keys), chance.choice(bases) + 10 * chance.randrange(-200, 200))
             for n in range(count)
@@ -44,8 +44,10 @@ def test_asof_join_matches_brute_force(spark, max_age):
 
     probes, log = made_up(900, 4), made_up(250, 3)
     left, right = frame(probes, "probe", "asked"), frame(log, "entry", "set")
+    left, reads = counting_reads(left)
     joined = asof_join(left, right, "key", "asked", "set", "entry", max_age)
     assert rows(joined, "probe", "entry") == [(n, expected(key, time)) for n, key, time in probes]
+    assert reads.value == len(probes)
 
 
 def test_each_lookup_has_a_status(spark):

@@ -1,18 +1,23 @@
 """Deciding requests: on tables, on streams, and in a loop with ingest."""
 
 import json
+import math
+from functools import partial
+from pathlib import Path
 
 import pytest
 
 from fraudlens.config import CounterPolicy, ForestParams
 from fraudlens.jobs import loops
-from fraudlens.jobs.scoring import Scorer, assess, sort_requests
+from fraudlens.jobs.scoring import Scorer, assess, replay_decisions, score_history, sort_requests
+from fraudlens.ml.examples import usable
 from fraudlens.operators.decisions import as_responses, flipped_retries
 from fraudlens.operators.messages import accepted_payments
 from fraudlens.operators.requests import valid_requests
 from fraudlens.plans import scoring, scoring_sql
-from fraudlens.schema import COUNTER_WRITE_SCHEMA, REQUEST_SCHEMA
+from fraudlens.schema import COUNTER_WRITE_SCHEMA, HISTORY_SCHEMA, REQUEST_SCHEMA
 from fraudlens.session import small_frame
+from fraudlens.sources.catalog import Catalog
 from fraudlens.sources.counter_stores import CounterLog, CounterStore, entry_schema
 from fraudlens.streaming.ingest import Ingest
 from fraudlens.streaming.scoring import DecisionMetrics, ScoringStream
@@ -23,6 +28,7 @@ from tests.support import (
     at,
     counter_write,
     payload,
+    payment,
     request,
     rows,
     run_sql,
@@ -109,6 +115,41 @@ def test_a_running_stream_sees_new_counter_writes(spark, folder, log):
     assert rows(job.decisions(), "request_id", "recent_count") == [(0, 3), (1, 30)]
 
 
+def test_scoring_rides_out_an_outage_of_the_store(spark, folder, log, caplog):
+    append(log, counter_write(1, 0, "15"))
+    stored = {path: path.read_bytes() for path in Path(log.path).glob("*.parquet")}
+    inbox = Inbox(spark, f"{folder}/calls", REQUEST_SCHEMA)
+    job = ScoringStream(spark, folder, stump_model(spark), log)
+    for number, readable in enumerate([True, False, True]):
+        # The store's files are corrupted on purpose, and then restored.
+        for path, content in stored.items():
+            path.write_bytes(content if readable else bytes(len(content)))
+        inbox.add(request(number))
+        job.run(inbox.stream(), drain=True)
+    found = rows(job.decisions(), "request_id", "fallback", "recent_count", "alert")
+    assert found == [(0, False, 15, True), (1, True, 0, False), (2, False, 15, True)]
+    assert job.scorer.events.read().count() == 3
+    assert caplog.text.count("the counter store is unreachable") == 1
+
+
+def test_a_batch_leaves_neither_a_checkpoint_nor_a_cache(spark, folder, log, monkeypatch):
+    append(log, counter_write(1, 0, "15"))
+    made, cached = calls(spark, request(1)), spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    monkeypatch.setattr(type(made), "checkpoint", lambda *_: pytest.fail("wrote a checkpoint"))
+    records = Scorer(spark, folder, stump_model(spark), log).score(made, 0)
+    assert rows(records, "recent_count") == [(15,)] and set(cached()) <= before
+
+
+@pytest.mark.parametrize("job", [score_history, replay_decisions])
+def test_payments_that_cannot_be_scored_are_set_aside(spark, folder, job):
+    faults = [{}, {"valor_pix": math.nan}, {"valor_pix": math.inf}, {"hora_transacao": None}]
+    sent = [payment(0, txn_id=number, **fault) for number, fault in enumerate(faults)]
+    scored = job(small_frame(spark, sent, HISTORY_SCHEMA), stump_model(spark), folder)
+    assert rows(scored, "txn_id") == [(0,)]
+    assert rows(spark.read.parquet(f"{folder}/unscorable"), "txn_id") == [(1,), (2,), (3,)]
+
+
 def test_metrics_add_late_requests_but_not_a_retried_batch(spark, folder, log):
     append(log, counter_write(1, 300, "11"))
     job = DecisionMetrics(spark, folder, stump_model(spark), log)
@@ -167,3 +208,39 @@ def test_a_cold_start_learns_from_what_it_has_just_archived(spark, feed, folder)
     scored = loops.cold_start(feed.stream(), made, folder, ForestParams(1, 2))
     found = rows(scored, "request_id", "model_version", "archived_rows", "usable_rows", "alert")
     assert found == [(1, 1, 101, 100, False), (2, 1, 101, 100, True)]
+
+
+def test_the_sample_responses_say_what_was_decided(spark, small_data_dir):
+    responses = dict(rows(scoring.decision_records(spark, small_data_dir)))
+    assert {number: json.loads(text) for number, text in responses.items()} == {
+        row["request_id"]: {
+            "transacao_processada": {name: row[name] for name in FEATURE_VALUES},
+            "alerta_fraude": row["alert"],
+            "acao_recomendada": row["action"],
+            "feature_redis": row["recent_count"],
+            "motivo": row["reason"],
+        }
+        for row in run_sql(scoring_sql.REQUEST_DECISIONS, small_data_dir).to_pylist()
+    }
+
+
+def test_a_cold_start_on_the_sample_scores_every_request_plausibly(spark, data_dir):
+    archive = accepted_payments(Catalog(spark, data_dir).messages())
+    labels = usable(archive).toPandas().is_fraude
+    found = scoring.cold_start_to_decisions(spark, data_dir).toPandas()
+    assert len(found) == valid_requests(Catalog(spark, data_dir).requests()).count()
+    sizes = zip(found.model_version, found.archived_rows, found.usable_rows)
+    assert set(sizes) == {(1, archive.count(), len(labels))}
+    assert labels.mean() / 2 <= found.score.mean() <= labels.mean() * 2
+    assert found.alert.any() and found.alert.equals(found.score > 0.5)
+
+
+def test_the_live_loop_decides_every_sample_request_once_in_two_waves(
+    spark, small_data_dir, monkeypatch
+):
+    hurried = partial(loops.live_loop, policy=CounterPolicy(refresh_seconds=2))
+    monkeypatch.setattr(loops, "live_loop", hurried)
+    decided = scoring.live_loop_decisions(spark, small_data_dir)
+    requests = valid_requests(Catalog(spark, small_data_dir).requests())
+    assert rows(decided, "request_id") == rows(requests, "request_id")
+    assert len(set(rows(decided, "decided_at"))) >= 2 and max(rows(decided, "recent_count")) > (0,)
