@@ -4,15 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.config import DEFAULT_POLICY, CounterPolicy
-from fraudlens.functions.clock import plus_seconds
 from fraudlens.functions.payments import finite, finite_sum
-from fraudlens.schema import AMOUNT, DOUBLE, EVENT_TIME, LONG, STRING, TIMESTAMP, record
+from fraudlens.schema import AMOUNT, DOUBLE, EVENT_TIME, LONG, TIMESTAMP, record
 from fraudlens.sources.files import Files
 from fraudlens.streaming.runtime import Output, StreamJob, on_changes
-from fraudlens.streaming.windows import session_windows, tumbling_windows
+from fraudlens.streaming.windows import in_tumbling_windows, session_windows
 
 _WINDOW = record(account_id=LONG, window_start=TIMESTAMP)
-_KEY_USE_SCHEMA = record(_WINDOW, pay_key=STRING, payments=LONG, amount=DOUBLE, changed_in=LONG)
 _FEATURE_SCHEMA = record(_WINDOW, payments=LONG, distinct_keys=LONG, amount=DOUBLE)
 _BURST_SCHEMA = record(
     account_id=LONG, first_time=TIMESTAMP, last_time=TIMESTAMP, payments=LONG, amount=DOUBLE
@@ -22,8 +20,9 @@ _BURST_SCHEMA = record(
 class AccountFeatures(StreamJob):
     """Keep each account's payments, distinct keys and amount per window.
 
-    The state has one small row per account, window and key, not one set per account. A busy
-    account is thereby spread over all partitions, and the distinct count stays exact.
+    Spark's state remembers each use of a key in a small row of its own, not in one set per
+    account, and only first uses are counted. A busy account is thereby spread over all
+    partitions, and the distinct count stays exact.
     """
 
     def __init__(
@@ -31,51 +30,30 @@ class AccountFeatures(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.policy = policy
-        self._open_uses = self._table("open_key_uses", _KEY_USE_SCHEMA)
         self._features = self._change_log("account_features", _FEATURE_SCHEMA, _WINDOW.names)
 
     def outputs(self, payments: DataFrame) -> list[Output]:
         """Upsert the changed windows once per refresh period."""
-        uses = tumbling_windows(
-            payments.where(F.isnotnull("account_id")),
-            ["account_id", "pay_key"],
-            [F.count("*").alias("payments"), finite_sum().alias("amount")],
-            self.policy,
+        rows = in_tumbling_windows(payments.where(F.isnotnull("account_id")), self.policy)
+        group = ["window", *_WINDOW.names]
+        first_uses = rows.select(*group, "pay_key").distinct()
+        totals = (
+            rows.select(*group, AMOUNT, F.lit(True).alias("paid"))
+            .unionByName(first_uses, allowMissingColumns=True)
+            .groupBy(*group)
+            .agg(
+                F.count("paid").alias("payments"),
+                F.count("pay_key").alias("distinct_keys"),
+                finite_sum().alias("amount"),
+            )
         )
-        writer = on_changes(uses, self._roll_up)
+        writer = on_changes(totals.drop("window"), self._features.upsert)
         return [Output("account_features", writer, self.policy.refresh_seconds)]
 
     def features(self) -> DataFrame:
         """The present row of every account and window."""
         return self._features.read().drop("changed_in")
 
-    def _roll_up(self, changed: DataFrame, batch: int) -> None:
-        """Total the changed keys together with the unchanged keys of their windows."""
-        uses = changed.withColumn("changed_in", F.lit(batch).cast(LONG))
-        if batch > 0:
-            unchanged = self._still_open(batch).alias("old")
-            same = [F.expr(f"old.{name} <=> new.{name}") for name in (*_WINDOW.names, "pay_key")]
-            uses = uses.unionByName(unchanged.join(changed.alias("new"), same, "left_anti"))
-        totals = (
-            self._open_uses.write(uses, batch)
-            .groupBy(*_WINDOW.names)
-            .agg(
-                F.sum("payments").alias("payments"),
-                F.count("pay_key").alias("distinct_keys"),
-                F.sum("amount").alias("amount"),
-                F.max("changed_in").alias("changed_in"),
-            )
-        )
-        self._features.upsert(totals.where(F.col("changed_in") == batch), batch)
-
-    def _still_open(self, batch: int) -> DataFrame:
-        """Leave out windows that Spark has closed, which it does by what it saw two batches ago."""
-        uses = self._open_uses.version_before(batch)
-        frontier = uses.where(F.col("changed_in") <= batch - 2).agg(F.max("window_start")).scalar()
-        lifetime = self.policy.window_seconds + self.policy.lateness_seconds
-        is_open = plus_seconds("window_start", lifetime) > frontier
-        return uses.where(F.coalesce(is_open, F.lit(True)))
-
 
 class AccountBursts(StreamJob):
     """Find runs of payments by one account that hold more than the policy's threshold.

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.functions.clock import DAY_SECONDS, plus_seconds, utc_date
+from fraudlens.functions.clock import DAY_SECONDS, period_number, plus_seconds, utc_date
 from fraudlens.functions.payments import is_decided
 from fraudlens.operators.publication import PUBLISH_DEADLINE_SECONDS, unpublished
-from fraudlens.operators.skew import lookup_side
+from fraudlens.operators.skew import Prepare, cached_lookups
 from fraudlens.schema import (
     EVENT_TIME,
     FEATURE_SCHEMA,
@@ -52,7 +52,7 @@ class PublicationWatch(StreamJob):
         super().__init__(spark, folder)
         self.deadline_seconds, self.lateness_seconds = deadline_seconds, lateness_seconds
         self._recent = self._table("recent", _SIGHTING_SCHEMA)
-        self._overdue = self._table("unpublished", _UNPUBLISHED_SCHEMA)
+        self._overdue = self._append_table("unpublished", _UNPUBLISHED_SCHEMA)
 
     def outputs(self, requests: DataFrame, messages: DataFrame) -> list[Output]:
         """Read both streams as one of sightings; a message has no ``request_id``."""
@@ -108,7 +108,7 @@ class LabelJoin(StreamJob):
         super().__init__(spark, folder)
         self.horizon_seconds = horizon_seconds
         self._arrivals = DatedTable(spark, self.path("arrivals"), _ARRIVAL_SCHEMA)
-        self._examples = self._table("examples", _EXAMPLE_SCHEMA)
+        self._examples = self._append_table("examples", _EXAMPLE_SCHEMA)
 
     def outputs(self, requests: DataFrame, reports: DataFrame) -> list[Output]:
         """Read both streams as one of arrivals, and append each pair exactly once."""
@@ -131,13 +131,37 @@ class LabelJoin(StreamJob):
         reports = decided.where(F.isnotnull("report_id")).selectExpr(
             "txn_id", "report_id", LABEL, "event_time AS reported_at", "batch AS report_batch"
         )
-        deadline = plus_seconds(EVENT_TIME, self.horizon_seconds)
-        pairs = (
-            requests.join(lookup_side(reports.distinct()), "txn_id")
+        with cached_lookups() as prepare:
+            pairs = self._pairs(requests.where(F.col("batch") == batch), reports, prepare)
+            if batch:
+                earlier = requests.where(F.col("batch") < batch)
+                news = reports.where(F.col("report_batch") == batch)
+                pairs = pairs.union(self._pairs(earlier, news, prepare))
+            self._examples.write(pairs, batch)
+
+    def _pairs(self, requests: DataFrame, reports: DataFrame, prepare: Prepare) -> DataFrame:
+        """Join on ``txn_id`` and on periods as long as the horizon.
+
+        A request is first held against the earliest and the latest report of its own period and
+        of the next. So one without a partner meets no report, however many its ``txn_id`` has.
+        """
+        keys, deadline = ["txn_id", "period"], plus_seconds(EVENT_TIME, self.horizon_seconds)
+        own = period_number("reported_at", self.horizon_seconds)
+        listed = prepare(reports.distinct().withColumn("period", F.explode(F.array(own - 1, own))))
+        spans = listed.groupBy(*keys, own).agg(
+            F.min("reported_at").alias("earliest"), F.max("reported_at").alias("latest")
+        )
+        asked = requests.withColumn("period", period_number(EVENT_TIME, self.horizon_seconds))
+        has_partner = [
+            *(F.expr(f"asked.{key} = spans.{key}") for key in keys),
+            (F.col("latest") >= F.col(EVENT_TIME)) & (F.col("earliest") <= deadline),
+        ]
+        return (
+            asked.alias("asked")
+            .join(prepare(spans).alias("spans"), has_partner, "left_semi")
+            .join(listed, keys)
             .where(F.col("reported_at").between(F.col(EVENT_TIME), deadline))
-            .where(F.greatest("batch", "report_batch") == batch)
         )
-        self._examples.write(pairs, batch)
 
     def _within_reach(self, arrived: DataFrame) -> list[DataFrame]:
         """The stored rows that may be the request, and the report, of a pair with a new row."""

@@ -25,10 +25,16 @@ def tumbling_windows(
 
     Tasks aggregate before the shuffle, so a hot key costs one row per task and window.
     """
+    windowed = in_tumbling_windows(payments, policy)
+    return windowed.groupBy("window", "window_start", *keys).agg(*aggregates).drop("window")
+
+
+def in_tumbling_windows(payments: DataFrame, policy: CounterPolicy) -> DataFrame:
+    """Add ``window_start``, and the ``window`` by which Spark expires state that is keyed on it."""
     window = F.window("_clock", f"{policy.window_seconds} seconds")
     start = period_start(EVENT_TIME, policy.window_seconds).alias("window_start")
     clocked = _watermarked(payments, F.greatest(EVENT_TIME, F.timestamp_millis(F.lit(1))), policy)
-    return clocked.groupBy(window, start, *keys).agg(*aggregates).drop("window")
+    return clocked.select(*payments.columns, window, start)
 
 
 def sliding_windows(

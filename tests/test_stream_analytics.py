@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from fraudlens.operators.messages import accepted_payments
 from fraudlens.operators.publication import unpublished
@@ -13,11 +14,22 @@ from fraudlens.operators.requests import valid_requests
 from fraudlens.schema import HISTORY_SCHEMA, MESSAGE_SCHEMA, REPORT_SCHEMA, REQUEST_SCHEMA
 from fraudlens.session import overridden, small_frame
 from fraudlens.sources.batch_table import BatchTable
+from fraudlens.sources.topics import file_stream
 from fraudlens.streaming.accounts import AccountBursts, AccountFeatures
 from fraudlens.streaming.matching import LabelJoin, PublicationWatch
 from fraudlens.streaming.monitors import HeavyHitters
 from fraudlens.streaming.runtime import CLUSTER_DEFAULTS
-from tests.support import Inbox, at, message, payload, payment, report, request, rows
+from tests.support import (
+    FEATURE_VALUES,
+    Inbox,
+    at,
+    message,
+    payload,
+    payment,
+    report,
+    request,
+    rows,
+)
 
 
 @pytest.fixture(params=[{}, CLUSTER_DEFAULTS], ids=["heap", "rocksdb"])
@@ -40,6 +52,11 @@ def test_account_features_count_a_key_once_across_batches(spark, folder):
         inbox.add(*sent, payment(0))
         job = AccountFeatures(spark, folder).run(inbox.stream(), drain=True)
     assert rows(job.features()) == [(1, at(0), 5, 2, 15.0), (1, at(900), 3, 2, 96.0)]
+    written = spark.read.parquet(job.path("account_features"))
+    assert rows(written, "window_start", "payments") == [
+        *((at(0), count) for count in (3, 5)),
+        *((at(900), count) for count in (1, 2, 3)),
+    ]
 
 
 @pytest.mark.usefixtures("either_state_store")
@@ -125,6 +142,25 @@ def test_reports_meet_their_requests_once_whichever_comes_first(spark, folder):
     assert advance() == [(1, 10, 1), (1, 14, 0), (2, 11, 1)]
 
 
+def test_a_hot_payment_whose_reports_are_out_of_range_is_not_paired_up(spark, folder):
+    # Comparing all 90 billion pairs would take a quarter of an hour.
+    fixed = {"txn_id": F.lit(1).cast("long"), **{k: F.lit(v) for k, v in FEATURE_VALUES.items()}}
+    many = spark.range(300_000).withColumns(fixed)
+    just_outside = f"timestamp_seconds(if(id % 2 = 0, 99, {7 * 86_400 + 101})) AS reported_at"
+    tables = {
+        "calls": many.selectExpr("*", "id AS request_id", "timestamp_seconds(100) AS received_at"),
+        "reports": many.selectExpr("txn_id", "id AS report_id", "1 AS is_fraude", just_outside),
+    }
+    streams = []
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+        streams.append(file_stream(spark, f"{folder}/{name}", table.schema))
+    job = LabelJoin(spark, folder)
+    with job.start(*streams, drain=True) as running:
+        assert running.queries["examples"].awaitTermination(120)
+    assert job.examples().isEmpty()
+
+
 def test_examples_match_brute_force_in_any_order_and_after_a_failure(spark, folder, monkeypatch):
     def fail(*_):
         raise OSError("storage went away")
