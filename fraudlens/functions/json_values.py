@@ -28,7 +28,11 @@ _DATE = r"\d{4}-\d\d-\d\d"
 _SECONDS = r":\d\d(?:\.\d+)?"
 _ZONE = r"Z|[+-]\d\d(?::?\d\d)?"
 _FULL_TIME_TOKEN = rf"\A {_DATE}[T ]\d\d:\d\d{_SECONDS}(?:{_ZONE})\z"
-_SHORT_TIME_TOKEN = rf"\A ({_DATE}(?:\z|[T ]\d\d:\d\d(?:{_SECONDS})?))({_ZONE})?\z"
+# Rarer spellings: parts left out, a decimal comma, or the basic format without separators.
+_FRACTION = r"(?:[.,]\d+)?"
+_LOCAL_TIME = rf"{_DATE}(?:\z|[T ]\d\d:\d\d(?::\d\d{_FRACTION})?)|\d{{8}}T\d{{6}}{_FRACTION}"
+_SHORT_TIME_TOKEN = rf"\A ({_LOCAL_TIME})({_ZONE})?\z"
+_BASIC_FORMAT = r"\A(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)"
 
 # From year 1 to shortly before microseconds overflow, which leaves room for window arithmetic.
 _EPOCH_SECONDS_RANGE = "-62135596800 AND 9000000000000"
@@ -45,6 +49,7 @@ def _integer(token: str, sql_type: str = "INT") -> str:
 
 def _instant(token: str) -> str:
     local, zone = (f"regexp_extract({token}, r'{_SHORT_TIME_TOKEN}', {at})" for at in (1, 2))
+    local = f"regexp_replace(replace({local}, ',', '.'), r'{_BASIC_FORMAT}', '$1-$2-$3T$4:$5:')"
     completed = f"string(try_cast({local} AS TIMESTAMP_NTZ)) || if({zone} = '', 'Z', {zone})"
     seconds = _integer(token, "BIGINT")
     return f"""CASE

@@ -32,6 +32,9 @@ TIMES = [
     "2025-03-17 10:00:00",
     "2025-03-17T10:00+02",
     "2025-03-17",
+    "20250317T101500Z",
+    "20250317T101500.25-0300",
+    "2025-03-17T10:15:00,5Z",
     "1969-12-31T23:59:59.999999Z",
     "2025-02-30T10:00:00Z",
     "17/03/2025 10h00",
