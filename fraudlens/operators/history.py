@@ -84,17 +84,17 @@ def verdicts(reports: DataFrame) -> DataFrame:
     return decided.groupBy("txn_id").agg(latest).select("txn_id", "verdict.*")
 
 
-def verdict_delays(history: DataFrame, latest: DataFrame, last_day: int = 30) -> DataFrame:
+def verdict_delays(history: DataFrame, latest: DataFrame) -> DataFrame:
     """Count verdicts by the whole days from a payment's first ``event_time`` to its verdict.
 
     ``frauds_known`` is the share of all fraud verdicts that were in by the end of that day, and
-    so tells how long a day's labels take to mature. Verdicts dated before their payment count
-    for day 0, and those after ``last_day`` for that day.
+    so tells how long a day's labels take to mature. Verdicts dated before their payment are
+    listed apart, as day -1.
     """
     paid = history.groupBy("txn_id").agg(F.min(EVENT_TIME).alias("paid_at"))
     waited = F.unix_micros("reported_at") - F.unix_micros("paid_at")
     days = F.floor(waited / (DAY_SECONDS * MICROS_PER_SECOND))
-    day = F.least(F.greatest(days, F.lit(0)), F.lit(last_day)).cast("int").alias("delay_days")
+    day = F.greatest(days, F.lit(-1)).cast("int").alias("delay_days")
     so_far, whole = Window.orderBy("delay_days"), Window.partitionBy()
     known = F.try_divide(F.sum("frauds").over(so_far), F.sum("frauds").over(whole))
     return (
@@ -117,8 +117,11 @@ def relabel(history: DataFrame, latest: DataFrame) -> DataFrame:
     fields = (*_VERDICT_ORDER, LABEL)
     offered = latest.select("txn_id", F.struct(*fields).alias("offered"))
     newer = F.greatest(F.struct(*fields), F.col("offered"))
+    known = F.isnotnull("txn_id")
     return (
-        history.join(offered, "txn_id", "left")
+        history.where(known)
+        .join(offered, "txn_id", "left")
         .withColumns({name: newer[name] for name in fields})
         .select(*history.columns)
+        .union(history.where(~known))
     )

@@ -58,11 +58,11 @@ FROM history h LEFT JOIN verdicts v USING (txn_id)
 VERDICT_DELAYS = f"""
 WITH {HISTORY}, {VERDICTS},
 delays AS (
-    SELECT is_fraude, (epoch_us(reported_at) - min(us)) // {DAY} AS days
+    SELECT is_fraude, epoch_us(reported_at) - min(us) AS waited
     FROM verdicts JOIN (SELECT txn_id, us FROM history) USING (txn_id)
     GROUP BY txn_id, is_fraude, reported_at),
 counts AS (
-    SELECT least(greatest(days, 0), 30)::INTEGER AS delay_days,
+    SELECT if(waited < 0, -1, waited // {DAY})::INTEGER AS delay_days,
         count(*) FILTER (is_fraude = 1) AS frauds, count(*) FILTER (is_fraude = 0) AS legitimate
     FROM delays GROUP BY ALL)
 SELECT *, sum(frauds) OVER (ORDER BY delay_days) / nullif(sum(frauds) OVER (), 0) AS frauds_known
@@ -76,3 +76,22 @@ SELECT request_id, report_id, {FEATURES}, is_fraude,
 FROM valid_requests JOIN (SELECT DISTINCT * FROM fraud_reports) f USING (txn_id)
 WHERE is_fraude IN (0, 1) AND epoch_us(f.reported_at) BETWEEN us AND us + {7 * DAY}
 """
+
+#: The columns of the upkeep report that depend neither on the split nor on the model.
+MAINTAINED_HISTORY = f"""
+WITH {HISTORY}, {MESSAGES}, {VERDICTS},
+merged AS (
+    SELECT txn_id, {FIELDS} FROM history
+    UNION ALL
+    SELECT txn_id, {FIELDS} FROM accepted ANTI JOIN history USING (txn_id)
+    WHERE txn_id IS NOT NULL QUALIFY msg_id = min(msg_id) OVER (PARTITION BY txn_id)),
+labelled AS (
+    SELECT event_time, coalesce(v.is_fraude, m.is_fraude) AS label, label IN (0, 1)
+        AND isfinite(valor_pix) AND hora_transacao IS NOT NULL AND score_conta_origem IS NOT NULL
+        AS is_usable
+    FROM merged m LEFT JOIN verdicts v USING (txn_id))
+SELECT event_time::DATE AS event_date, count(*) AS row_count,
+    count(*) FILTER (is_usable) AS usable_rows,
+    count(*) FILTER (is_usable AND label = 1) AS usable_frauds
+FROM labelled GROUP BY ALL
+"""
