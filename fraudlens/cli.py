@@ -15,12 +15,13 @@ from fraudlens.errors import FraudLensError
 from fraudlens.jobs.counters import export_snapshot
 from fraudlens.jobs.history import Backfill, CompactHistory, Relabelling, replay_dead_letters
 from fraudlens.jobs.retraining import retrain, retrain_unless_worse
+from fraudlens.jobs.upkeep import run_upkeep
 from fraudlens.ml.registry import ModelRegistry
 from fraudlens.operators.history import relabel, verdicts
 from fraudlens.operators.messages import accepted_payments, plausibility_checks
 from fraudlens.operators.skew import lookup_side
 from fraudlens.plans import named_queries
-from fraudlens.schema import HEADERS, KEY_TYPE, PAYMENT_FIELDS, REPORT_SCHEMA, REQUEST_SCHEMA
+from fraudlens.schema import HEADERS, KEY_TYPE, REPORT_SCHEMA, REQUEST_SCHEMA
 from fraudlens.session import job_session
 from fraudlens.sources.counter_stores import CounterLog, CounterStore
 from fraudlens.sources.history import DatedArchive, read_history
@@ -28,7 +29,6 @@ from fraudlens.sources.key_value import KeyValueStore
 from fraudlens.sources.topics import FileTopic, KafkaTopic, Topic, file_stream, scram_options
 from fraudlens.streaming.ingest import Ingest
 from fraudlens.streaming.scoring import ScoringStream
-from fraudlens.workspace import staged
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -62,22 +62,19 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
         checks=plausibility_checks() if args.guard else None,
         dead_letters=_topic(spark, args, args.dead_letter_topic),
         mirror=_mirror(args),
+        by_date=args.by_date,
     )
     topic = _topic(spark, args, args.topic)
     messages = topic.stream() if args.from_start else topic.subscribe(ingest.checkpoint("bookmark"))
-    ingest.run(messages, drain=args.drain)
+    ingest.run(messages, drain=args.drain, state_partitions=args.state_partitions)
 
 
 def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Train on the history and register the next model version."""
+    history = read_history(spark, args.history)
     if args.reports:
-        latest = verdicts(_reports(spark, args))
-        unmerged = read_history(spark, args.history, ["txn_id", *PAYMENT_FIELDS])
-        history = staged(relabel(unmerged, lookup_side(latest)).select(*PAYMENT_FIELDS))
-    else:
-        history = read_history(spark, args.history, PAYMENT_FIELDS)
-    params = ForestParams(num_trees=args.trees, max_depth=args.depth)
-    registry = ModelRegistry(spark, args.registry)
+        history = relabel(history, lookup_side(verdicts(_reports(spark, args))))
+    params, registry = _forest(args), ModelRegistry(spark, args.registry)
     if args.tolerated_loss is None:
         run = retrain(history, registry, params, args.model)
     else:
@@ -85,6 +82,15 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
     run.show(vertical=True, truncate=False)
 
 
+def _upkeep(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Backfill, relabel and compact a copy of the history, then train and register from it."""
+    payments = accepted_payments(FileTopic(spark, args.dump).read())
+    inputs = read_history(spark, args.history), payments, _reports(spark, args)
+    registry = ModelRegistry(spark, args.registry)
+    report = run_upkeep(*inputs, registry, args.out, _forest(args), args.model)
+    report.orderBy("event_date", ascending=False).show(truncate=False)
+
+
 def _score(spark: SparkSession, args: argparse.Namespace) -> None:
     """Decide the requests that arrive in a folder with the latest model."""
     model = ModelRegistry(spark, args.registry).load(args.model)
@@ -101,14 +107,17 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a history by date, and print the new Parquet folder."""
-    print(CompactHistory(spark, args.out).rewrite(read_history(spark, args.history)))
+    history = read_history(spark, args.history, others=True).drop("event_date")
+    print(CompactHistory(spark, args.out, history.schema).rewrite(history))
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge a dump of the topic into a copy of the history, adding only unknown payments."""
+    """Merge a dump of the topic into a copy of the history, and print that copy's folder."""
     payments = accepted_payments(FileTopic(spark, args.dump).read())
-    effect = Backfill(spark, args.out).merge(read_history(spark, args.history), payments)
+    job = Backfill(spark, args.out)
+    effect = job.merge(read_history(spark, args.history), payments)
     effect.where("rows_inserted > 0").orderBy("event_date", KEY_TYPE).show(truncate=False)
+    print(job.merged.path)
 
 
 def _relabel(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -144,6 +153,10 @@ def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.read.schema(REPORT_SCHEMA).parquet(args.reports)
 
 
+def _forest(args: argparse.Namespace) -> ForestParams:
+    return ForestParams(num_trees=args.trees, max_depth=args.depth, max_fit_rows=args.max_fit_rows)
+
+
 def _mirror(args: argparse.Namespace) -> KeyValueStore | None:
     return KeyValueStore.at(args.redis) if args.redis else None
 
@@ -209,18 +222,29 @@ def _parser() -> argparse.ArgumentParser:
     models.add_argument("--registry", required=True, help="folder of the model registry")
     models.add_argument("--model", default=MODEL_NAME, help="name of the model")
 
+    fits = argparse.ArgumentParser(add_help=False, parents=[histories, models])
+    add = fits.add_argument
+    add("--trees", type=int, default=DEFAULT_FOREST.num_trees)
+    add("--depth", type=int, default=DEFAULT_FOREST.max_depth)
+    add("--max-fit-rows", type=int, default=DEFAULT_FOREST.max_fit_rows, help="sample to fit on")
+
     add = command("ingest", _ingest, streams, mirrors).add_argument
     add("--topic", required=True, help="topic of payment messages")
     add("--dead-letter-topic", help="topic for rejected messages; by default under --out")
     add("--from-start", action="store_true", help="also read what the topic held at first start")
     add("--guard", action="store_true", help="quarantine impossible amounts and future times")
+    add("--by-date", action="store_true", help="partition the history by date, from first start")
+    add("--state-partitions", type=int, help="partitions of the counts, fixed at first start")
 
-    add = command("retrain", _retrain, histories, models).add_argument
+    add = command("retrain", _retrain, fits).add_argument
     add("--reports", help="Parquet fraud reports whose verdicts label the history")
-    add("--trees", type=int, default=DEFAULT_FOREST.num_trees)
-    add("--depth", type=int, default=DEFAULT_FOREST.max_depth)
     add("--tolerated-loss", type=float, help="register only if PR-AUC falls by at most this much")
 
+    add = command("upkeep", _upkeep, fits).add_argument
+    add("--dump", required=True, help="Parquet file or folder of raw messages")
+    add("--reports", required=True, help="Parquet fraud reports")
+    add("--out", required=True, help="folder of the maintained history; reuse it every night")
+
     score = command("score", _score, streams, models)
     score.add_argument("--requests", required=True, help="Parquet file or folder of requests")
     score.add_argument("--event-topic", help="topic for scored requests; by default under --out")

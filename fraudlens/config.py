@@ -53,12 +53,17 @@ class CounterPolicy:
 
 @dataclass(frozen=True)
 class ForestParams:
-    """Shape and inputs of a random forest."""
+    """Shape and inputs of a random forest.
+
+    A fit learns from a uniform sample of about ``max_fit_rows`` labelled rows, or from all if
+    there are fewer. Counts, scores and metrics always cover every row.
+    """
 
     num_trees: int = 50
     max_depth: int = 10
     seed: int = SEED
     features: tuple[str, ...] = FEATURES
+    max_fit_rows: int = 5_000_000
 
 
 DEFAULT_POLICY = CounterPolicy()

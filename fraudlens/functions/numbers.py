@@ -28,9 +28,15 @@ def integer_bin_number(name: str, edges: Sequence[float]) -> Column:
     return F.expr(f"get(array({bins}), int(least(greatest(`{name}`, {low}), {high}) - ({low})))")
 
 
-def bin_value(name: str, edges: Sequence[float], values: Sequence[float]) -> Column:
-    """The one of ``values`` that stands at the column's :func:`bin_number`."""
-    return F.expr(_search(name, edges, [_literal(value) for value in values]))
+def upper_edge(name: str, edges: Sequence[float]) -> Column:
+    """The least of the ascending ``edges`` that a column's value does not exceed, or infinity.
+
+    This binary search is a loop, so its code does not grow with the number of edges.
+    """
+    listed = f"array({', '.join(map(_literal, [*edges, math.inf]))})"
+    steps = ", ".join(str(2**power) for power in range(len(edges).bit_length(), -1, -1))
+    further = f"if(get({listed}, below + step - 1) < `{name}`, below + step, below)"
+    return F.expr(f"get({listed}, aggregate(array({steps}), 0, (below, step) -> {further}))")
 
 
 def _search(name: str, edges: Sequence[float], results: list[str]) -> str:

@@ -10,10 +10,10 @@ from pyspark.sql.types import BooleanType
 
 from fraudlens.config import DEFAULT_FOREST, MODEL_NAME, ForestParams
 from fraudlens.functions.rules import predicts_fraud
-from fraudlens.ml.examples import TEST, TRAIN, side, usable
+from fraudlens.ml.examples import TEST, TRAIN, side, split_examples
 from fraudlens.ml.metrics import curve_area, curve_points, pr_auc
 from fraudlens.ml.registry import ModelRegistry, new_run
-from fraudlens.ml.training import FittedForest, fit_forest, split_examples
+from fraudlens.ml.training import FittedForest, fit_forest
 from fraudlens.schema import DOUBLE, INT, LONG, STRING, record
 from fraudlens.session import side_by_side, small_frame
 
@@ -40,12 +40,12 @@ _CONTEST_SCHEMA = record(
 TOLERATED_LOSS = 0.01
 
 
-class _Night(NamedTuple):
-    """A run's record, its saved forest, and the rows that the forest was tested on."""
+class Night(NamedTuple):
+    """A run's record, its saved forest, and the stored examples with their ``split``."""
 
     run: dict
     fitted: FittedForest
-    held_out: DataFrame
+    examples: DataFrame
 
 
 def retrain(
@@ -58,10 +58,18 @@ def retrain(
 
     Returns the run's record as it was logged.
     """
-    run, fitted, _ = _train_and_test(history, registry, params, name)
+    run_id = train_and_register(history, registry, params, name).run["run_id"]
+    return registry.runs().where(F.col("run_id") == run_id)
+
+
+def train_and_register(
+    history: DataFrame, registry: ModelRegistry, params: ForestParams, name: str
+) -> Night:
+    """The work of :func:`retrain`, for a caller that also wants the examples and the forest."""
+    run, fitted, examples = _train_and_test(history, registry, params, name)
     version = registry.register(run, fitted.nodes)
     logger.info("registered %s version %d with PR-AUC %.4f", name, version, run["pr_auc"])
-    return registry.runs().where(F.col("run_id") == run["run_id"])
+    return Night({**run, "model_version": version}, fitted, examples)
 
 
 def retrain_unless_worse(
@@ -76,10 +84,10 @@ def retrain_unless_worse(
     Both are measured on the same held-out rows. A forest that loses is logged without a version,
     so that it can be examined but is never served. The first model of a name has no rival.
     """
-    run, fitted, held_out = _train_and_test(history, registry, params, name)
+    run, fitted, examples = _train_and_test(history, registry, params, name)
     outcome = {**run, "serving_version": registry.latest_version(name), "promoted": True}
     if outcome["serving_version"] is not None:
-        outcome["serving_pr_auc"] = pr_auc(registry.load(name).apply(held_out))
+        outcome["serving_pr_auc"] = pr_auc(registry.load(name).apply(side(examples, TEST)))
         outcome["promoted"] = run["pr_auc"] >= outcome["serving_pr_auc"] - tolerated_loss
     if outcome["promoted"]:
         outcome["model_version"] = registry.register(run, fitted.nodes)
@@ -109,7 +117,7 @@ def retrain_in_turn(
 
     def check(night: int) -> dict:
         fitted, reloaded = nights[night].fitted, registry.load(name, versions[night])
-        scored = reloaded.apply(fitted.apply_pipeline(usable(histories[night]), "fitted"))
+        scored = reloaded.apply(fitted.apply_pipeline(nights[night].examples, "fitted"))
         return {
             **reloaded.run.asDict(),
             "is_latest": reloaded.version == latest,
@@ -121,18 +129,17 @@ def retrain_in_turn(
 
 def _train_and_test(
     history: DataFrame, registry: ModelRegistry, params: ForestParams, name: str
-) -> _Night:
+) -> Night:
     """Fit and save a forest on 70% of the usable history, and measure the saved one on the rest."""
     run, examples = new_run(params, "nightly", name), split_examples(history, params)
     total = examples.count()
     logger.info("%d payments are usable for training", total)
     fitted = fit_forest(side(examples, TRAIN), params, path=registry.pipeline_path(run["run_id"]))
-    held_out = side(examples, TEST)
-    test = curve_area(curve_points(fitted.forest.apply(held_out))).first()
+    test = curve_area(curve_points(fitted.forest.apply(side(examples, TEST)))).first()
     measured = {
         "usable_rows": total,
         "train_rows": total - test.usable_rows,
         "test_rows": test.usable_rows,
         "pr_auc": test.pr_auc,
     }
-    return _Night({**run, **measured}, fitted, held_out)
+    return Night({**run, **measured}, fitted, examples)

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.config import SEED, TRAIN_SHARE
+from fraudlens.config import DEFAULT_FOREST, SEED, TRAIN_SHARE, ForestParams
 from fraudlens.functions.payments import is_usable, label_counts
 from fraudlens.schema import EVENT_TIME, FEATURES, LABEL
 from fraudlens.workspace import staged
@@ -15,8 +15,6 @@ TRAIN, TEST = "train", "test"
 
 _COPIES_PER_TASK = 100_000
 _DRAW_BITS = 53
-# Independent draws miss a share of n rows by this many times sqrt(n) less than once in a million.
-_FAIR_DEVIATION = 2.5
 
 
 def usable(history: DataFrame) -> DataFrame:
@@ -25,8 +23,8 @@ def usable(history: DataFrame) -> DataFrame:
 
 
 def examples_of(history: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
-    """The features and label of the usable rows, and the time that tells like payments apart."""
-    return usable(history).select(*features, LABEL, EVENT_TIME)
+    """The features and label of the usable rows, and what tells like payments apart."""
+    return usable(history).select("txn_id", EVENT_TIME, *features, LABEL)
 
 
 def with_feature_array(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -34,18 +32,15 @@ def with_feature_array(rows: DataFrame, features: Sequence[str] = FEATURES) -> D
     return rows.withColumn("features", F.array(*(F.col(name).cast("double") for name in features)))
 
 
-def split_at_random(
-    rows: DataFrame,
-    share: float = TRAIN_SHARE,
-    seed: int = SEED,
-    fair_within: Sequence[Column | str] = (),
-) -> DataFrame:
-    """Add ``split``: ``train`` for about ``share`` of the rows, else ``test``.
+def split_examples(history: DataFrame, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
+    """The examples of a history with their random ``split``, stored after one scan."""
+    return split_at_random(examples_of(history, params.features), seed=params.seed)
 
-    The share holds for the whole table and for each value of the columns ``fair_within``.
-    """
+
+def split_at_random(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
+    """Store the rows with ``split``: ``train`` for about ``share`` of them, else ``test``."""
     drawn = F.when(F.col("draw") < share, TRAIN).otherwise(TEST)
-    return _with_draw(rows, seed, [share], fair_within).withColumn("split", drawn).drop("draw")
+    return staged(_with_draw(rows, seed).withColumn("split", drawn).drop("draw"))
 
 
 def split_by_time(rows: DataFrame, cutoff: datetime) -> DataFrame:
@@ -54,9 +49,9 @@ def split_by_time(rows: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def deal_into_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
-    """Add ``fold``, from 0 to ``folds - 1``, at random."""
-    drawn = _with_draw(rows, seed, [fold / folds for fold in range(1, folds + 1)])
-    return drawn.withColumn("fold", F.floor(F.col("draw") * folds)).drop("draw")
+    """Store the rows with ``fold``, from 0 to ``folds - 1``, at random."""
+    fold = F.floor(F.col("draw") * folds)
+    return staged(_with_draw(rows, seed).withColumn("fold", fold).drop("draw"))
 
 
 def side(rows: DataFrame, name: str) -> DataFrame:
@@ -72,36 +67,18 @@ def with_class_weight(rows: DataFrame) -> DataFrame:
     return rows.withColumn("weight", F.when(F.col("split") == TRAIN, weight))
 
 
-def _with_draw(
-    rows: DataFrame, seed: int, cuts: Sequence[float], fair_within: Sequence[Column | str] = ()
-) -> DataFrame:
-    """Add ``draw``, uniform in [0, 1), that depends only on the table's content and the seed.
+def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
+    """Add ``draw``, uniform in [0, 1): a hash of the row and of its number among its copies.
 
     Unlike ``randomSplit``, it survives retried tasks, another cluster size and rewritten files.
-    It is a hash of the row without its label, which needs no shuffle, keeps repeats together and
-    lets no later verdict move a payment. One scan checks that this gives a fair share below each
-    of ``cuts``; if a flood of copies tips one, copies are drawn one by one instead.
+    A flood of copies is divided like any other rows and moves none of those. The label is not
+    hashed, so that a later verdict does not move a payment either.
     """
     content = [name for name in rows.columns if name != LABEL]
-    hashed = rows.withColumn("draw", _hashed(seed, content))
-    below = {cut: f"_below_{number}" for number, cut in enumerate(cuts)}
-    tallies = hashed.groupBy(*fair_within).agg(
-        F.count("*").alias("_rows"),
-        *(F.count_if(F.col("draw") < cut).alias(name) for cut, name in below.items()),
-    )
-    misses = (F.abs(F.sum(name) - cut * F.sum("_rows")) for cut, name in below.items())
-    unfair = F.array_max(F.array(*misses)) > _FAIR_DEVIATION * F.sqrt(F.sum("_rows"))
-    groups = tallies.cube(*tallies.columns[: len(fair_within)]) if fair_within else tallies
-    if groups.agg(unfair.alias("unfair")).where("unfair").isEmpty():
-        return hashed
-    draw = _hashed(seed, ["_copy", *content]).alias("draw")
-    return staged(_numbered_copies(rows).select(*rows.columns, draw))
-
-
-def _hashed(seed: int, columns: Sequence[str]) -> Column:
     # The hash passes over nulls, so their places are hashed as well.
-    bits = F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
-    return F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / 2**_DRAW_BITS
+    bits = F.xxhash64(F.lit(seed), "_copy", *content, *map(F.isnull, content))
+    draw = F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / 2**_DRAW_BITS
+    return _numbered_copies(rows).select(*rows.columns, draw.alias("draw"))
 
 
 def _numbered_copies(rows: DataFrame) -> DataFrame:

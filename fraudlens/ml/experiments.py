@@ -21,7 +21,6 @@ from fraudlens.ml.examples import (
     usable,
     with_class_weight,
 )
-from fraudlens.ml.inspection import areas
 from fraudlens.ml.metrics import pr_auc
 from fraudlens.ml.registry import ModelRegistry, new_run
 from fraudlens.ml.training import fit_forest
@@ -54,9 +53,8 @@ def grid_search(
 ) -> DataFrame:
     """Cross-validate each forest shape on the same folds and log it as a run.
 
-    Only the largest shape is grown for each fold; the others are the parts of it that their own
-    training would have given. ``best`` marks the highest mean PR-AUC; ties go to fewer trees,
-    then to less depth.
+    Every shape is fitted once per fold. ``best`` marks the highest mean PR-AUC; ties go to fewer
+    trees, then to less depth.
     """
     shapes = [
         replace(params, num_trees=trees, max_depth=depth)
@@ -67,14 +65,13 @@ def grid_search(
     dealt = deal_into_folds(examples_of(history, params.features), folds, params.seed)
     total = dealt.count()
 
-    def held_out_areas(fold: int) -> list[float]:
-        held_out = F.col("fold") == fold
-        largest = fit_forest(dealt.where(~held_out), shapes[-1]).forest
-        forests = dict(enumerate(largest.cut_down(s.num_trees, s.max_depth) for s in shapes))
-        found = dict(areas(dealt.where(held_out), forests).select("run_id", "pr_auc").collect())
-        return [found.get(number, 0.0) for number in forests]
+    def held_out_area(trial: tuple[ForestParams, int]) -> float:
+        shape, held_out = trial[0], F.col("fold") == trial[1]
+        return pr_auc(fit_forest(dealt.where(~held_out), shape).apply(dealt.where(held_out)))
 
-    by_shape = dict(zip(shapes, zip(*side_by_side(spark, held_out_areas, range(folds)))))
+    trials = list(product(shapes, range(folds)))
+    areas = dict(zip(trials, side_by_side(spark, held_out_area, trials)))
+    by_shape = {shape: [areas[shape, fold] for fold in range(folds)] for shape in shapes}
     means = {shape: fmean(values) for shape, values in by_shape.items()}
     registry.log(*({**run, "pr_auc": means[shape]} for shape, run in runs.items()))
     summary = [

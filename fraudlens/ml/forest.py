@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 import numpy as np
@@ -14,7 +14,6 @@ from pyspark.sql.types import ArrayType, IntegralType
 from fraudlens.errors import NoModelError
 from fraudlens.functions.numbers import bin_number, integer_bin_number
 from fraudlens.functions.payments import all_present
-from fraudlens.functions.rules import FRAUD_CUTOFF
 from fraudlens.schema import DOUBLE, FEATURES, INT, LONG, record
 from fraudlens.session import small_frame
 
@@ -39,8 +38,8 @@ MAX_CELLS = 2**22
 class Forest:
     """A forest as parallel arrays with one place per node; ``tested`` is -1 at a leaf.
 
-    A row goes left where its feature is at most the node's threshold. Its score is the mean,
-    over the trees, of the share of frauds among the training rows of its leaf.
+    A row goes left where its feature is at most the node's threshold, so NaN goes right. Its
+    score is the mean, over the trees, of the share of frauds among the training rows of its leaf.
     """
 
     features: tuple[str, ...]
@@ -50,6 +49,8 @@ class Forest:
     left: np.ndarray
     right: np.ndarray
     fraud_share: np.ndarray
+    # The scores of the cells reach the JVM once, however many micro-batches use them.
+    _score_tables: dict[str, Column] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def from_nodes(cls, nodes: DataFrame, features: Sequence[str] = FEATURES) -> "Forest":
@@ -84,26 +85,24 @@ class Forest:
         """The number of boxes into which the thresholds cut the feature space."""
         return math.prod(len(edges) + 1 for edges in self.edges.values())
 
-    def cut_down(self, num_trees: int, max_depth: int) -> "Forest":
-        """The smaller forest that the same training would have given.
+    @property
+    def base_score(self) -> float:
+        """The score before any feature is looked at: the mean fraud share of the roots."""
+        return float(self.fraud_share[self.roots].mean())
+
+    def credit_of(self, feature: str) -> "Forest":
+        """The forest whose score is what one feature adds to the ``base_score``.
 
-        Trees are independent and grown greedily from the root, so it consists of the first
-        trees, cut off at the depth. As in MLlib, two sibling leaves that predict the same label
-        are then merged.
+        Each step down a tree credits its change in fraud share to the feature that it tests.
         """
-        roots, tested = self.roots[:num_trees], np.full_like(self.tested, -1)
-        splits_by_level, nodes = [], roots
-        for _ in range(max_depth):
-            splits = nodes[self.tested[nodes] >= 0]
-            splits_by_level.append(splits)
-            nodes = np.concatenate([self.left[splits], self.right[splits]])
-        says_fraud = self.fraud_share > FRAUD_CUTOFF
-        for splits in reversed(splits_by_level):
-            left, right = self.left[splits], self.right[splits]
-            branches = (tested[left] >= 0) | (tested[right] >= 0)
-            kept = splits[branches | (says_fraud[left] != says_fraud[right])]
-            tested[kept] = self.tested[kept]
-        return replace(self, roots=roots, tested=tested)
+        credit, nodes = np.zeros_like(self.fraud_share), self.roots
+        while len(parents := np.tile(nodes[self.tested[nodes] >= 0], 2)):
+            half = len(parents) // 2
+            nodes = np.concatenate([self.left[parents[:half]], self.right[parents[half:]]])
+            change = self.fraud_share[nodes] - self.fraud_share[parents]
+            own = self.tested[parents] == self.features.index(feature)
+            credit[nodes] = credit[parents] + np.where(own, change, 0)
+        return replace(self, fraud_share=credit)
 
     def apply(self, rows: DataFrame, name: str = "score", max_cells: int = MAX_CELLS) -> DataFrame:
         """Add the score of each row of a table or stream; null if a feature is null.
@@ -123,11 +122,13 @@ class Forest:
             whole = isinstance(rows.schema[name].dataType, IntegralType)
             find_bin = integer_bin_number if whole else bin_number
             cell = cell * (len(edges) + 1) + find_bin(name, edges)
-        schema = record(scores=ArrayType(DOUBLE))
-        scores = small_frame(rows.sparkSession, [{"scores": self._cell_scores}], schema)
-        return F.get(scores.scalar(), cell)
+        spark = rows.sparkSession
+        if (application := spark.sparkContext.applicationId) not in self._score_tables:
+            schema = record(scores=ArrayType(DOUBLE))
+            table = small_frame(spark, [{"scores": self._cell_scores()}], schema)
+            self._score_tables[application] = table.scalar()
+        return F.get(self._score_tables[application], cell)
 
-    @cached_property
     def _cell_scores(self) -> np.ndarray:
         """Add each leaf's share to the box of cells that leads to it."""
         edges = list(self.edges.values())
@@ -159,8 +160,8 @@ class Forest:
                 nodes = np.full(len(values), root)
                 while (moving := np.flatnonzero(tested[nodes] >= 0)).size:
                     at = nodes[moving]
-                    above = values[moving, tested[at]] > threshold[at]
-                    nodes[moving] = np.where(above, right[at], left[at])
+                    at_most = values[moving, tested[at]] <= threshold[at]
+                    nodes[moving] = np.where(at_most, left[at], right[at])
                 total += fraud_share[nodes]
             return pd.Series(total / len(roots))
 

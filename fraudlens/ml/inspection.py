@@ -1,24 +1,26 @@
 """Looking into registered models, and comparing them."""
 
-import math
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from fraudlens.functions.numbers import bin_value
+from fraudlens.functions.numbers import upper_edge
 from fraudlens.functions.rules import predicts_fraud
 from fraudlens.ml.forest import Forest
 from fraudlens.ml.metrics import curve_area, curve_points, squared_error
 from fraudlens.ml.registry import ModelRegistry
-from fraudlens.schema import DOUBLE, LABEL, LONG, record
-from fraudlens.session import small_frame
+from fraudlens.schema import DOUBLE, INT, LABEL, LONG, STRING, record
+from fraudlens.session import side_by_side, small_frame
 from fraudlens.workspace import cut_lineage
 
-# The code for more forests than this would outgrow what the JVM compiles as one method.
-_FORESTS_PER_SCAN = 2
-_AREA_SCHEMA = record(run_id=LONG, usable_rows=LONG, frauds=LONG, pr_auc=DOUBLE)
+_VERSION_SCHEMA = record(
+    record(model_name=STRING, model_version=INT, num_trees=INT, max_depth=INT),
+    logged_pr_auc=DOUBLE,
+    usable_rows=LONG,
+    frauds=LONG,
+    pr_auc=DOUBLE,
+)
 
 
 def version_flips(rows: DataFrame, previous: Forest, current: Forest) -> DataFrame:
@@ -30,34 +32,28 @@ def version_flips(rows: DataFrame, previous: Forest, current: Forest) -> DataFra
     return flipped.withColumn("change", change)
 
 
-def areas(rows: DataFrame, forests: Mapping[int, Forest]) -> DataFrame:
-    """Measure several forests, each named by a ``run_id``, on the same usable rows."""
+def explained(rows: DataFrame, forest: Forest, names: Mapping[str, str]) -> DataFrame:
+    """Add ``score``, ``base_score``, and each feature's part of the difference under its name."""
+    rows = forest.apply(rows).withColumn("base_score", F.lit(forest.base_score))
+    for feature, name in names.items():
+        rows = forest.credit_of(feature).apply(rows, name)
+    return rows
 
-    def measure(run_ids: Sequence[int]) -> DataFrame:
-        scored = rows
-        for run_id in run_ids:
-            scored = forests[run_id].apply(scored, str(run_id))
-        tall = scored.unpivot(LABEL, [str(run_id) for run_id in run_ids], "run_id", "score")
-        numbered = tall.withColumn("run_id", F.col("run_id").cast(LONG))
-        return curve_area(curve_points(numbered, ["run_id"]), ["run_id"])
 
-    ids = list(forests)
-    groups = [ids[at : at + _FORESTS_PER_SCAN] for at in range(0, len(ids), _FORESTS_PER_SCAN)]
-    nothing = small_frame(rows.sparkSession, [], _AREA_SCHEMA)
-    return reduce(DataFrame.unionByName, map(measure, groups), nothing)
+def area_by_version(rows: DataFrame, registry: ModelRegistry) -> DataFrame:
+    """Measure every registered model on the same usable rows, beside what its run logged.
 
+    One scan reduces the rows to the cells that any of the models can tell apart. The models are
+    then loaded a few at a time and applied to those.
+    """
+    cells = cut_lineage(_cell_counts(rows, registry.thresholds()))
 
-def area_by_version(rows: DataFrame, registry: ModelRegistry) -> DataFrame:
-    """Measure every registered model on the same usable rows, beside what its run logged."""
-    measured = areas(rows, {model.run.run_id: model.forest for model in registry.load_all()})
-    return (
-        registry.registered()
-        .withColumnRenamed("pr_auc", "logged_pr_auc")
-        .select("run_id", "model_name", "model_version", "num_trees", "max_depth", "logged_pr_auc")
-        .join(measured, "run_id", "left")
-        .fillna(0, ["usable_rows", "frauds", "pr_auc"])
-        .drop("run_id")
-    )
+    def measure(run: Row) -> dict:
+        points = curve_points(registry.model_of(run).forest.apply(cells), copies="count")
+        return {**run.asDict(), "logged_pr_auc": run.pr_auc, **curve_area(points).first().asDict()}
+
+    measured = side_by_side(registry.spark, measure, registry.registered().collect())
+    return small_frame(registry.spark, measured, _VERSION_SCHEMA)
 
 
 def permutation_importance(rows: DataFrame, forest: Forest) -> DataFrame:
@@ -68,11 +64,7 @@ def permutation_importance(rows: DataFrame, forest: Forest) -> DataFrame:
     counts per cell, and each cell is tried with each bin of each feature. After that scan the
     work depends on the model and not on the number of rows.
     """
-
-    def upper_edge(name: str) -> Column:
-        return bin_value(name, forest.edges[name], [*forest.edges[name], math.inf]).alias(name)
-
-    counts = rows.groupBy(*map(upper_edge, forest.features), LABEL).count()
+    counts = _cell_counts(rows, forest.edges)
     spread = counts.repartition(rows.sparkSession.sparkContext.defaultParallelism, *counts.columns)
     cells = cut_lineage(forest.apply(spread, "base_score"))
     base_error = squared_error("base_score")
@@ -102,3 +94,9 @@ def permutation_importance(rows: DataFrame, forest: Forest) -> DataFrame:
             "importance",
         )
     )
+
+
+def _cell_counts(rows: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Count the rows by label, with each feature raised to the next of its edges."""
+    corner = (upper_edge(name, cuts).alias(name) for name, cuts in edges.items())
+    return rows.groupBy(*corner, LABEL).count()

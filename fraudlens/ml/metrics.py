@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.numbers import bin_number
-from fraudlens.functions.payments import label_counts, sum_where
+from fraudlens.functions.payments import sum_where
 from fraudlens.functions.rules import predicts_fraud
 from fraudlens.schema import AMOUNT, LABEL
 
@@ -18,17 +18,22 @@ PARTS_PER_MILLION = 1_000_000
 SWEEP_CUTOFFS = tuple(step / 20 for step in range(1, 20))
 
 
-def curve_points(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+def curve_points(
+    scored: DataFrame, keys: Sequence[str] = (), copies: str | None = None
+) -> DataFrame:
     """The precision-recall curve of each group: one point per distinct ``cutoff_ppm``.
 
     A point covers all rows that score at least its cutoff, so tied rows enter together.
-    ``frauds`` and ``legitimate`` count the rows that enter at the point.
+    ``frauds`` and ``legitimate`` count the rows that enter at the point. The column ``copies``
+    may say how many payments each row stands for.
     """
     cutoff = F.floor(F.col("score") * PARTS_PER_MILLION + 0.5).cast("int").alias("cutoff_ppm")
-    tally = scored.groupBy(*keys, cutoff).agg(
-        *label_counts(),
-        F.count_if(predicts_fraud() & (F.col(LABEL) == 1)).alias("frauds_flagged"),
-        F.count_if(predicts_fraud() & (F.col(LABEL) == 0)).alias("legitimate_flagged"),
+    kinds = {"frauds": F.col(LABEL) == 1, "legitimate": F.col(LABEL) == 0}
+    kinds |= {f"{name}_flagged": holds & predicts_fraud() for name, holds in kinds.items()}
+    tally = (
+        scored.withColumn("_copies", F.col(copies) if copies else F.lit(1))
+        .groupBy(*keys, cutoff)
+        .agg(*(sum_where(holds, "_copies").alias(name) for name, holds in kinds.items()))
     )
     group = Window.partitionBy(*keys).orderBy(F.desc("cutoff_ppm"))
     so_far = group.rowsBetween(Window.unboundedPreceding, 0)
@@ -113,12 +118,18 @@ def calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
 
 
 def money_by_cutoff(scored: DataFrame, cutoffs: Sequence[float] = SWEEP_CUTOFFS) -> DataFrame:
-    """What blocking above each score would have stopped, missed and turned away, in money.
+    """What blocking above each score would have stopped, missed and turned away.
 
+    Each sum of money comes with its number of payments, since one absurd amount can rule a sum.
     Payments are totalled between neighbouring cutoffs first, so more cutoffs cost no more work.
     """
     cutoffs, fraud = sorted(cutoffs), F.col(LABEL) == 1
     blocked = F.col("place") < F.col("cutoffs_below")
+    fates = {
+        "fraud_stopped": blocked & fraud,
+        "fraud_missed": ~blocked & fraud,
+        "legitimate_blocked": blocked & ~fraud,
+    }
     return (
         scored.groupBy(bin_number("score", cutoffs).alias("cutoffs_below"), LABEL)
         .agg(F.count("*").alias("payments"), F.sum(AMOUNT).alias("amount"))
@@ -126,9 +137,8 @@ def money_by_cutoff(scored: DataFrame, cutoffs: Sequence[float] = SWEEP_CUTOFFS)
         .groupBy("cutoff")
         .agg(
             sum_where(blocked, "payments").alias("blocked"),
-            sum_where(blocked & fraud, "amount").alias("fraud_stopped"),
-            sum_where(~blocked & fraud, "amount").alias("fraud_missed"),
-            sum_where(blocked & ~fraud, "amount").alias("legitimate_blocked"),
+            *(sum_where(met, "amount").alias(name) for name, met in fates.items()),
+            *(sum_where(met, "payments").alias(f"{name}_payments") for name, met in fates.items()),
         )
     )
 

@@ -12,7 +12,7 @@ from fraudlens.config import MODEL_NAME, ForestParams
 from fraudlens.errors import NoModelError
 from fraudlens.ml.forest import NODE_SCHEMA, Forest
 from fraudlens.schema import DOUBLE, FEATURES, INT, LONG, STRING, TIMESTAMP, record
-from fraudlens.session import side_by_side, small_frame
+from fraudlens.session import small_frame
 from fraudlens.sources.files import Files
 
 # The last four columns are null in runs that were logged without them.
@@ -98,9 +98,12 @@ class ModelRegistry:
             return self.model_of(run)
         raise NoModelError(f"version {version} of {name} is not registered in {self.folder}")
 
-    def load_all(self) -> list[Model]:
-        """Load every registered version of every name."""
-        return side_by_side(self.spark, self.model_of, self.registered().collect())
+    def thresholds(self) -> dict[str, list[float]]:
+        """For each input of any registered model, the ascending values at which any splits it."""
+        names = F.posexplode(F.coalesce("features", F.lit(list(FEATURES))))
+        inputs = self.registered().select("run_id", names.alias("feature_no", "feature"))
+        splits = inputs.join(self.nodes(), ["run_id", "feature_no"], "left").groupBy("feature")
+        return dict(splits.agg(F.sort_array(F.collect_set("threshold"))).collect())
 
     def model_of(self, run: Row) -> Model:
         """Load the forest of a run record."""

@@ -14,18 +14,12 @@ from pyspark.sql import functions as F
 from fraudlens.config import DEFAULT_FOREST, ForestParams
 from fraudlens.errors import NoTrainingDataError
 from fraudlens.functions.payments import label_counts
-from fraudlens.ml.bundling import bundled
-from fraudlens.ml.examples import examples_of, split_at_random
 from fraudlens.ml.forest import MAX_CELLS, Forest
-from fraudlens.schema import AMOUNT, EVENT_TIME, FEATURES, LABEL
-from fraudlens.workspace import cut_and_measure, cut_lineage, new_folder
+from fraudlens.schema import AMOUNT, FEATURES, LABEL
+from fraudlens.workspace import cut_lineage, new_folder
 
-BUNDLE_FROM_ROWS = 250_000
-
-# Bundles are kept small enough for the bootstrap to have about this many to draw from.
-_MIN_BUNDLES = 50_000
 # Every task of a fit sends a histogram per open tree node, so tasks should not be tiny.
-_MIN_ROWS_PER_TASK = 10_000
+_ROWS_PER_TASK = 16_000
 # Declaring two classes saves MLlib a scan, and keeps both in a model that saw only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -54,14 +48,11 @@ def fit_forest(
     params: ForestParams = DEFAULT_FOREST,
     weight: str | None = None,
     path: str | None = None,
-    bundle_from: int = BUNDLE_FROM_ROWS,
 ) -> FittedForest:
     """Fit a random forest on usable rows, optionally weighted, and save it to a new ``path``.
 
-    MLlib caches every row with a weight per tree and rereads them all at each tree level. Above
-    ``bundle_from`` rows, like rows are therefore merged into weighted bundles first, which
-    takes three scans and makes the rest independent of the number of rows. Every row still
-    counts; the one difference is that the bootstrap draws bundles instead of single rows.
+    MLlib caches every row with a weight per tree and rereads them all at each tree level, which
+    is why ``params.max_fit_rows`` bounds the rows that it learns from.
     """
     spark, total = rows.sparkSession, rows.count()
     if not total:
@@ -78,14 +69,12 @@ def fit_forest(
     )
     own_weight = F.col(weight) if weight else F.lit(1.0)
     inputs = rows.select(*params.features, LABEL, own_weight.alias("weight"))
-    if total > bundle_from:
-        size = math.ceil(total / min(bundle_from, _MIN_BUNDLES))
-        bundles = bundled(inputs, params.features, classifier.getMaxBins(), size)
-        inputs, total = cut_and_measure(bundles.withColumn("weight", F.expr("weight * copies")))
-
-    # The bootstrap goes by row position, so a lost partition must come back in the same order.
-    tasks = min(math.ceil(total / _MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-    fixed = cut_lineage(inputs.repartition(tasks).sortWithinPartitions(*inputs.columns))
+    wanted = min(total, params.max_fit_rows)
+    sample = inputs.sample(wanted / total, params.seed)
+
+    # The bootstrap goes by row position, so that must not depend on the cluster or on retries.
+    dealt = sample.repartition(math.ceil(wanted / _ROWS_PER_TASK), *params.features)
+    fixed = cut_lineage(dealt.sortWithinPartitions(*inputs.columns))
     model = classifier.fit(assembler.transform(fixed.withMetadata(LABEL, _TWO_CLASSES)))
 
     # A copy lacks the training summary, which would take the session along to every task.
@@ -109,11 +98,6 @@ def _saved_nodes(spark: SparkSession, pipeline: PipelineModel, path: str) -> Dat
     )
 
 
-def split_examples(history: DataFrame, params: ForestParams = DEFAULT_FOREST) -> DataFrame:
-    """The features and label of the usable rows, with their random ``split``."""
-    return split_at_random(examples_of(history, params.features), seed=params.seed).drop(EVENT_TIME)
-
-
 def fit_logistic(
     rows: DataFrame, penalty: float = 0.005, features: Sequence[str] = FEATURES
 ) -> dict[str, float]:

@@ -10,10 +10,12 @@ from fraudlens.ml.registry import ModelRegistry
 from fraudlens.operators.distributions import population_drift
 from fraudlens.operators.history import event_date
 from fraudlens.operators.requests import valid_requests
-from fraudlens.schema import EVENT_TIME, KEY_TYPE
+from fraudlens.schema import EVENT_TIME, FEATURES, KEY_TYPE
 from fraudlens.sources.catalog import Catalog
 from fraudlens.workspace import new_folder
 
+_PARTS = dict(zip(FEATURES, ("from_amount", "from_hour", "from_standing", "from_key_type")))
+
 
 def score_latest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the whole history with the newest registered model."""
@@ -65,6 +67,13 @@ def model_version_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     return flips.select("request_id", "previous_score", "current_score", "change")
 
 
+def score_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each valid request's score by how much each feature raised or lowered it."""
+    requests = valid_requests(Catalog(spark, data_dir).requests())
+    explained = inspection.explained(requests, ModelRegistry(spark, data_dir).load().forest, _PARTS)
+    return explained.select("request_id", "score", "base_score", *_PARTS.values())
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how much error the current model gains when each feature is shuffled."""
     forest = ModelRegistry(spark, data_dir).load().forest

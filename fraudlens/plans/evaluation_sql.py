@@ -41,7 +41,10 @@ WITH RECURSIVE {_SCORED}
 SELECT cutoff, count(*) FILTER (score > cutoff) AS blocked,
     coalesce(sum(valor_pix) FILTER (score > cutoff AND is_fraude = 1), 0) AS fraud_stopped,
     coalesce(sum(valor_pix) FILTER (score <= cutoff AND is_fraude = 1), 0) AS fraud_missed,
-    coalesce(sum(valor_pix) FILTER (score > cutoff AND is_fraude = 0), 0) AS legitimate_blocked
+    coalesce(sum(valor_pix) FILTER (score > cutoff AND is_fraude = 0), 0) AS legitimate_blocked,
+    count(*) FILTER (score > cutoff AND is_fraude = 1) AS fraud_stopped_payments,
+    count(*) FILTER (score <= cutoff AND is_fraude = 1) AS fraud_missed_payments,
+    count(*) FILTER (score > cutoff AND is_fraude = 0) AS legitimate_blocked_payments
 FROM (SELECT *, unnest(range(1, 20)) / 20 AS cutoff FROM scored) GROUP BY cutoff
 """
 
@@ -115,3 +118,26 @@ shares AS (
 SELECT request_date, feature, bins::INTEGER AS bins, requests, sum((p - q) * ln(p / q)) AS psi
 FROM shares GROUP BY ALL
 """
+
+FEATURE_CREDITS = f"""
+WITH RECURSIVE {REQUESTS}, {RUNS},
+nodes AS MATERIALIZED (
+    SELECT *, n_fraud / greatest(n_legit + n_fraud, 1) AS share
+    FROM forest_nodes SEMI JOIN current_run USING (run_id)),
+steps AS (
+    SELECT request_id, [{FEATURES}] AS inputs, tree_no, node_no, -1 AS credited, share AS credit
+    FROM valid_requests, nodes WHERE node_no = 0
+    UNION ALL
+    SELECT request_id, inputs, child.tree_no, child.node_no, parent.feature_no,
+        child.share - parent.share
+    FROM steps JOIN nodes parent USING (tree_no, node_no)
+    JOIN nodes child ON child.tree_no = parent.tree_no AND child.node_no
+        = if(inputs[parent.feature_no + 1] <= parent.threshold, parent.left_no, parent.right_no))
+SELECT request_id, fsum(credit) / count(DISTINCT tree_no) AS score,
+    favg(credit) FILTER (credited = -1) AS base_score,
+    fsum(if(credited = 0, credit, 0)) / count(DISTINCT tree_no) AS from_amount,
+    fsum(if(credited = 1, credit, 0)) / count(DISTINCT tree_no) AS from_hour,
+    fsum(if(credited = 2, credit, 0)) / count(DISTINCT tree_no) AS from_standing,
+    fsum(if(credited = 3, credit, 0)) / count(DISTINCT tree_no) AS from_key_type
+FROM steps GROUP BY request_id
+"""

@@ -10,22 +10,14 @@ from pyspark.sql import functions as F
 from fraudlens.functions.payments import label_counts
 from fraudlens.functions.rules import prediction
 from fraudlens.jobs.retraining import retrain, retrain_in_turn, retrain_unless_worse
+from fraudlens.jobs.upkeep import run_upkeep
 from fraudlens.ml import experiments
-from fraudlens.ml.examples import TRAIN, side, split_at_random, usable, with_feature_array
+from fraudlens.ml.examples import TRAIN, side, split_examples, usable, with_feature_array
 from fraudlens.ml.registry import ModelRegistry
-from fraudlens.ml.training import fit_forest, fit_logistic, split_examples
+from fraudlens.ml.training import fit_forest, fit_logistic
 from fraudlens.operators.distributions import bin_edges
-from fraudlens.operators.history import event_date
-from fraudlens.schema import (
-    AMOUNT,
-    DOUBLE,
-    EVENT_TIME,
-    LABEL,
-    PAYMENT_FIELDS,
-    STRING,
-    TRAINING_COLUMNS,
-    record,
-)
+from fraudlens.operators.messages import accepted_payments
+from fraudlens.schema import AMOUNT, DOUBLE, EVENT_TIME, LABEL, STRING, TRAINING_COLUMNS, record
 from fraudlens.session import small_frame
 from fraudlens.sources.catalog import Catalog
 from fraudlens.workspace import new_folder
@@ -53,9 +45,9 @@ def training_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the usable rows at random, 70 to 30, the same way every time."""
-    rows = usable(Catalog(spark, data_dir).history()).select("txn_id", EVENT_TIME, AMOUNT, LABEL)
-    return split_at_random(rows, fair_within=[LABEL, event_date()])
+    """Show the random 70 to 30 split of the usable rows that training uses."""
+    split = split_examples(Catalog(spark, data_dir).history())
+    return split.select("txn_id", EVENT_TIME, AMOUNT, LABEL, "split")
 
 
 def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,22 +57,29 @@ def feature_bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the fraud forest and show its predictions for the training and the held-out rows."""
-    examples = split_examples(Catalog(spark, data_dir).history(PAYMENT_FIELDS))
+    examples = split_examples(Catalog(spark, data_dir).history())
     forest = fit_forest(side(examples, TRAIN)).forest
-    return forest.apply(examples).withColumn("prediction", prediction())
+    return forest.apply(examples.drop("txn_id", EVENT_TIME)).withColumn("prediction", prediction())
 
 
 def nightly_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly training job against a copy of the registry, and show its run record."""
-    history = Catalog(spark, data_dir).history(PAYMENT_FIELDS)
+    history = Catalog(spark, data_dir).history()
     run = retrain(history, _copy_of_registry(spark, data_dir))
     sizes = ("usable_rows", "train_rows", "test_rows")
     return run.select("model_name", "model_version", "num_trees", "max_depth", *sizes, "pr_auc")
 
 
+def upkeep_to_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Backfill, relabel and compact a copy of the history, then train and register from it."""
+    tables, registry = Catalog(spark, data_dir), _copy_of_registry(spark, data_dir)
+    payments, folder = accepted_payments(tables.messages()), new_folder(spark, "upkeep")
+    return run_upkeep(tables.history(), payments, tables.reports(), registry, folder)
+
+
 def gated_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Retrain, but register the new model only if it holds up against the one being served."""
-    history = Catalog(spark, data_dir).history(PAYMENT_FIELDS)
+    history = Catalog(spark, data_dir).history()
     return retrain_unless_worse(history, _copy_of_registry(spark, data_dir))
 
 

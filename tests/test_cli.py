@@ -36,7 +36,7 @@ def test_an_installation_comes_up_from_the_command_line(spark, small_data_dir, f
 
     assert main(["compact", "--history", history, "--out", f"{folder}/compact"]) == 0
     compact = spark.read.parquet(capsys.readouterr().out.splitlines()[-1])
-    assert compact.count() == accepted_payments(tables.messages()).count()
+    assert rows(compact, "msg_id") == rows(accepted_payments(tables.messages()), "msg_id")
 
 
 def test_the_upkeep_commands_write_what_their_queries_report(spark, small_data_dir, folder, capsys):
@@ -66,6 +66,35 @@ def test_the_upkeep_commands_write_what_their_queries_report(spark, small_data_d
     assert not written("restore-counters", *history, "--clock", clock).isEmpty()
 
 
+def test_each_upkeep_command_can_read_what_the_one_before_wrote(
+    spark, small_data_dir, folder, capsys
+):
+    tables = Catalog(spark, small_data_dir)
+    history = tables.path("payment_history")
+    for command, *inputs in (
+        ["backfill", "--dump", tables.path("topic_messages")],
+        ["relabel", "--reports", tables.path("fraud_reports")],
+        ["compact"],
+    ):
+        assert main([command, "--history", history, *inputs, "--out", f"{folder}/{command}"]) == 0
+        history = capsys.readouterr().out.splitlines()[-1]
+    assert main(["retrain", "--history", history, "--registry", folder, "--trees", "1"]) == 0
+    expected = run_sql(history_sql.MAINTAINED_HISTORY, small_data_dir).to_pandas()
+    assert spark.read.parquet(history).count() == expected.row_count.sum()
+    assert ModelRegistry(spark, folder).load().run.usable_rows == expected.usable_rows.sum()
+
+
+def test_a_second_night_of_upkeep_adds_a_version_but_no_payment(spark, small_data_dir, folder):
+    path = Catalog(spark, small_data_dir).path
+    night = ["upkeep", "--history", path("payment_history"), "--dump", path("topic_messages")]
+    night += ["--reports", path("fraud_reports"), "--registry", folder, "--out", folder]
+    for _ in range(2):
+        assert main([*night, "--trees", "1", "--depth", "2", "--max-fit-rows", "500"]) == 0
+    usable = run_sql(history_sql.MAINTAINED_HISTORY, small_data_dir).to_pandas().usable_rows.sum()
+    runs = ModelRegistry(spark, folder).runs()
+    assert rows(runs, "model_version", "usable_rows") == [(1, usable), (2, usable)]
+
+
 def test_queries_can_be_listed_and_stored(spark, small_data_dir, folder, capsys):
     assert main(["list"]) == 0
     assert "\nwindow_counts: Count archived payments" in capsys.readouterr().out

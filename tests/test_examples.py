@@ -1,17 +1,15 @@
-"""Dividing, weighting and bundling of training rows."""
+"""Dividing and weighting of training rows."""
 
 import math
-import random
-from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from fraudlens.ml.bundling import bin_centres, bundled
 from fraudlens.ml.examples import (
     deal_into_folds,
     split_at_random,
     split_by_time,
+    split_examples,
     usable,
     with_class_weight,
 )
@@ -20,7 +18,7 @@ from fraudlens.plans.training import train_test_split
 from fraudlens.schema import HISTORY_SCHEMA
 from fraudlens.session import small_frame
 from fraudlens.sources.catalog import Catalog
-from tests.support import assert_same_rows, at, payment, physical_plan, rows
+from tests.support import assert_same_rows, at, payment, rows
 
 
 def assert_fair(split, *keys):
@@ -68,11 +66,20 @@ def test_a_flood_of_copies_does_not_tip_the_shares(spark):
 
 def test_copies_that_are_alone_in_their_group_are_split_too(spark):
     table = spark.range(90_000).selectExpr("if(id < 200, 0, id) AS a")
-    assert_fair(split_at_random(table, fair_within=[F.col("a") == 0]), F.col("a") == 0)
+    assert_fair(split_at_random(table), F.col("a") == 0)
 
 
-def test_a_table_without_floods_is_split_without_a_shuffle(spark):
-    assert "Exchange" not in physical_plan(split_at_random(spark.range(3000)))
+def test_a_flood_of_copies_moves_no_other_row(spark):
+    others, flood = spark.range(1, 3000), spark.range(5000).selectExpr("0L AS id")
+    flooded = split_at_random(others.union(flood))
+    assert rows(flooded.where("id > 0")) == rows(split_at_random(others))
+    assert_fair(flooded)
+
+
+def test_the_split_that_is_shown_is_the_one_that_training_uses(spark, small_data_dir):
+    shown = train_test_split(spark, small_data_dir)
+    used = split_examples(Catalog(spark, small_data_dir).history())
+    assert_same_rows(shown, used.select(*shown.columns))
 
 
 def test_folds_are_about_equally_large(spark):
@@ -85,26 +92,3 @@ def test_both_labels_weigh_the_same_in_training(spark):
     split = split_by_time(small_frame(spark, sent, HISTORY_SCHEMA), at(4))
     weights = [weight for _, weight in rows(with_class_weight(split), "event_time", "weight")]
     assert weights == [4 / 6, 4 / 6, 4 / 6, 2.0, None]
-
-
-def test_bundles_stand_for_every_row_at_its_nearest_centre(spark):
-    chance = random.Random(2)
-    sent = [(chance.expovariate(0.01), chance.choice([1, 2, 99])) for _ in range(3000)]
-    sent += [(1e300, 1), (-5.0, 7), *[(0.0, 2)] * 1000]
-    table = spark.createDataFrame(sent, "amount DOUBLE, kind INT")
-    bundles, found = rows(bundled(table, ["amount", "kind"], bins=8, size=50)), Counter()
-    for amount, kind, copies in bundles:
-        assert 0 < copies <= 50
-        found[amount, kind] += copies
-    centres = sorted({amount for amount, _ in found})
-    assert len(centres) == 8
-    assert found == Counter(
-        (min(centres, key=lambda centre: abs(centre - min(amount, centres[-1]))), kind)
-        for amount, kind in sent
-    )
-
-
-def test_a_dominant_value_takes_only_one_bin():
-    centres = bin_centres([1] * 900 + list(range(2, 126)), 16)
-    assert len(centres) == 16
-    assert centres[0] == 1 and centres[-1] > 110

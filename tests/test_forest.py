@@ -1,5 +1,6 @@
 """Scoring with stored forests, and judging the scores."""
 
+import math
 import random
 from statistics import fmean
 
@@ -7,14 +8,21 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from fraudlens.config import ForestParams
 from fraudlens.errors import NoModelError
 from fraudlens.ml.forest import MAX_CELLS, NODE_SCHEMA, Forest
-from fraudlens.ml.inspection import permutation_importance, version_flips
+from fraudlens.ml.inspection import (
+    area_by_version,
+    explained,
+    permutation_importance,
+    version_flips,
+)
 from fraudlens.ml.metrics import calibration, coarsened, curve_area, curve_points, pr_auc
+from fraudlens.ml.registry import ModelRegistry, new_run
 from fraudlens.plans import evaluation
 from fraudlens.schema import FEATURES, HISTORY_SCHEMA
 from fraudlens.session import small_frame
-from tests.support import payment, rows, stump_model
+from tests.support import counting_reads, payment, rows, stump_model, stump_nodes
 
 
 def made_up_trees(chance, count, depth):
@@ -85,6 +93,31 @@ def test_scores_match_a_walk_down_every_tree(spark, nodes, forest, payments, max
     assert [score for _, score in found] == pytest.approx([*expected, None], abs=1e-12)
 
 
+@pytest.mark.parametrize("max_cells", [MAX_CELLS, 0], ids=["looked_up", "walked"])
+def test_nan_and_infinities_score_alike_on_both_paths(spark, nodes, forest, max_cells):
+    odd = [payment(0, txn_id=n, valor_pix=v) for n, v in enumerate([math.nan, math.inf, -math.inf])]
+    table = small_frame(spark, odd, HISTORY_SCHEMA)
+    found = rows(forest.apply(table, max_cells=max_cells), "txn_id", "score")
+    assert [score for _, score in found] == pytest.approx([walked_score(nodes, row) for row in odd])
+
+
+def test_an_explanation_credits_only_the_feature_that_was_tested(spark):
+    table = small_frame(spark, [payment(0, valor_pix=v) for v in (1.0, 2.0)], HISTORY_SCHEMA)
+    names = {"valor_pix": "from_amount", "tipo_chave": "from_key_type"}
+    low, high = rows(explained(table, stump_model(spark, 1).forest, names).drop(*table.columns))
+    assert (*low, *high) == pytest.approx((0.1, 0.5, -0.4, 0, 0.9, 0.5, 0.4, 0))
+
+
+def test_any_number_of_versions_is_measured_in_one_scan(spark, folder):
+    registry = ModelRegistry(spark, folder)
+    for limit in range(5):
+        registry.register(new_run(ForestParams(1, 1), "test"), stump_nodes(spark, limit))
+    sent = [payment(0, valor_pix=float(n), is_fraude=int(n > 2)) for n in (1, 2, 3, 4)]
+    watched, reads = counting_reads(small_frame(spark, sent, HISTORY_SCHEMA))
+    areas = [row[-1] for row in rows(area_by_version(watched, registry))]
+    assert areas == pytest.approx([1 / 2, 2 / 3, 1, 7 / 8, 1 / 2]) and reads.value == len(sent)
+
+
 def test_a_forest_without_nodes_is_refused(spark):
     with pytest.raises(NoModelError):
         Forest.from_nodes(small_frame(spark, [], NODE_SCHEMA))

@@ -3,10 +3,11 @@
 from datetime import date
 
 from fraudlens.jobs.history import Backfill, CompactHistory, Relabelling, replay_dead_letters
+from fraudlens.ml.registry import ModelRegistry
 from fraudlens.operators.history import daily_totals, relabel, verdicts
 from fraudlens.operators.messages import accepted_payments
 from fraudlens.plans import history as history_plans
-from fraudlens.plans import history_sql
+from fraudlens.plans import history_sql, training
 from fraudlens.schema import HISTORY_SCHEMA, MESSAGE_SCHEMA, REPORT_SCHEMA
 from fraudlens.session import small_frame
 from fraudlens.sources.batch_table import BatchTable
@@ -99,3 +100,11 @@ def test_verdicts_wait_for_their_payment_and_late_old_reports_lose(spark, folder
     merged = job.merge(grown, late)
     assert rows(merged, *columns) == [(1, 0, 1, 11), (2, None, 1, 13), (None, 0, 0, None)]
     assert rows(relabel(merged, verdicts(late))) == rows(merged)
+
+
+def test_the_nights_upkeep_trains_on_the_maintained_sample(spark, data_dir):
+    found, expected = training.upkeep_to_retrain(spark, data_dir), history_sql.MAINTAINED_HISTORY
+    assert_same_rows(found.select(found.columns[:4]), run_sql(expected, data_dir))
+    assert found.where("abs(train_rows - 0.7 * usable_rows) > 3 * sqrt(usable_rows)").isEmpty()
+    ((version, area),) = set(rows(found, "model_version", "pr_auc"))
+    assert version == ModelRegistry(spark, data_dir).latest_version() + 1 and area >= 0.5

@@ -13,15 +13,15 @@ from fraudlens.config import ForestParams
 from fraudlens.errors import NoModelError, NoTrainingDataError
 from fraudlens.jobs.retraining import retrain, retrain_in_turn, retrain_unless_worse
 from fraudlens.ml import experiments
-from fraudlens.ml.examples import TEST, TRAIN, side, usable
+from fraudlens.ml.examples import TEST, TRAIN, side, split_examples, usable
 from fraudlens.ml.metrics import pr_auc
 from fraudlens.ml.registry import ModelRegistry, new_run
-from fraudlens.ml.training import fit_forest, fit_logistic, split_examples
+from fraudlens.ml.training import fit_forest, fit_logistic
 from fraudlens.plans import training
 from fraudlens.schema import FEATURES, HISTORY_SCHEMA
 from fraudlens.session import small_frame
 from fraudlens.sources.catalog import Catalog
-from tests.support import at, payment, rows, stump_nodes
+from tests.support import at, counting_reads, payment, rows, stump_nodes
 
 SMALL = ForestParams(num_trees=4, max_depth=3)
 ODD_PAYMENTS = [
@@ -60,21 +60,25 @@ def test_a_stored_forest_scores_like_the_weighted_mllib_model(history):
     assert largest_gap(fitted.forest.apply(fitted.apply_pipeline(weighted, "other"))) < 1e-12
 
 
-def test_a_cut_down_tree_is_the_one_that_a_shallower_fit_gives(history):
-    examples, deep = usable(history), ForestParams(num_trees=1, max_depth=6)
-    cut = fit_forest(examples, deep).forest.cut_down(1, 3)
-    shallow = fit_forest(examples, replace(deep, max_depth=3)).forest
-    assert largest_gap(cut.apply(shallow.apply(examples, "other"))) == 0
+def test_a_fit_does_not_depend_on_how_the_rows_are_laid_out(history):
+    examples = usable(history)
+    one, other = (fit_forest(table, SMALL).forest for table in (examples, examples.repartition(5)))
+    assert largest_gap(one.apply(other.apply(examples, "other"))) == 0
 
 
-def test_bundling_keeps_the_held_out_quality(spark, data_dir):
-    examples, params = split_examples(Catalog(spark, data_dir).history()), ForestParams(20, 6)
-    plain, merged = (
-        fit_forest(side(examples, TRAIN), params, bundle_from=limit).forest
-        for limit in (10**9, 3000)
-    )
-    areas = [pr_auc(forest.apply(side(examples, TEST))) for forest in (plain, merged)]
-    assert areas[1] == pytest.approx(areas[0], abs=0.02)
+@pytest.mark.parametrize("bound, fitted_rows", [(300, pytest.approx(300, abs=50)), (1500, 1500)])
+def test_a_fit_learns_from_a_bounded_sample(history, bound, fitted_rows):
+    # A single tree has no bootstrap, so its root counts the rows of the fit.
+    fitted = fit_forest(usable(history), replace(SMALL, num_trees=1, max_fit_rows=bound))
+    root = fitted.nodes.where("node_no = 0").first()
+    assert root.n_legit + root.n_fraud == fitted_rows
+
+
+def test_a_night_reads_the_history_once_and_measures_on_all_held_out_rows(spark, history, folder):
+    watched, reads = counting_reads(history)
+    run = retrain(watched, ModelRegistry(spark, folder), replace(SMALL, max_fit_rows=200)).first()
+    assert reads.value == history.count()
+    assert run.train_rows == side(split_examples(history), TRAIN).count() == 1500 - run.test_rows
 
 
 def test_each_night_adds_a_version_and_leaves_the_earlier_ones_loadable(spark, history, folder):
@@ -198,9 +202,68 @@ def test_the_forest_scores_every_sample_row_and_does_well_on_the_held_out_ones(s
     assert pr_auc(side(scored, TEST)) >= 0.5
 
 
-def test_class_weights_catch_most_of_the_sample_fraud(spark, data_dir):
-    held_out = side(training.train_balanced_forest(spark, data_dir), TEST)
+@pytest.mark.parametrize("tables, recall", [("data_dir", 0.5), ("large_data_dir", 0.7)])
+def test_class_weights_catch_most_of_the_sample_fraud(spark, request, tables, recall):
+    held_out = side(training.train_balanced_forest(spark, request.getfixturevalue(tables)), TEST)
     caught, flagged, frauds = held_out.selectExpr(
         "sum(prediction * is_fraude)", "sum(prediction)", "sum(is_fraude)"
     ).first()
-    assert caught / frauds >= 0.5 and caught / flagged >= 0.2
+    assert caught / frauds >= recall and caught / flagged >= 0.2
+
+
+def test_the_grid_search_fits_every_shape_on_every_fold(spark, data_dir, monkeypatch):
+    fitted, logged = [], []
+
+    def noting_fit(examples, params):
+        fitted.append((params.num_trees, params.max_depth))
+        return fit_forest(examples, params)
+
+    monkeypatch.setattr(experiments, "fit_forest", noting_fit)
+    monkeypatch.setattr(ModelRegistry, "log", lambda _, *runs: logged.extend(runs))
+    found = training.forest_grid_search(spark, data_dir).collect()
+    shapes = [(20, 5), (20, 10), (50, 5), (50, 10)]
+    assert sorted(fitted) == sorted(shapes * 3) and [row[:2] for row in found] == shapes
+    assert [run["pr_auc"] for run in logged] == [row.mean_pr_auc for row in found]
+    (best,) = (row.mean_pr_auc for row in found if row.best)
+    assert best == max(row.mean_pr_auc for row in found) >= 0.5
+
+
+def test_two_sample_nights_give_two_versions_that_reload(spark, small_data_dir):
+    examples = usable(Catalog(spark, small_data_dir).history())
+    early = examples.where(F.col("event_time") < training.FIRST_NIGHT).count()
+    found = rows(training.model_rollover(spark, small_data_dir).drop("pr_auc"))
+    assert found == [(1, early, False, 0), (2, examples.count(), True, 0)]
+
+
+def test_the_gate_sets_the_new_model_against_the_sample_registry(spark, small_data_dir):
+    serving = ModelRegistry(spark, small_data_dir).load()
+    held_out = side(split_examples(Catalog(spark, small_data_dir).history()), TEST)
+    outcome = training.gated_retrain(spark, small_data_dir).first()
+    assert outcome.serving_pr_auc == pytest.approx(pr_auc(serving.apply(held_out)))
+    assert outcome.promoted == (outcome.pr_auc >= outcome.serving_pr_auc - 0.01)
+    assert outcome.model_version == (serving.version + 1 if outcome.promoted else None)
+
+
+def test_each_sample_backtest_trains_on_the_days_tested_before(spark, small_data_dir):
+    found = sorted(training.walk_forward_backtest(spark, small_data_dir).collect())
+    examples = usable(Catalog(spark, small_data_dir).history())
+    known = examples.where(F.col("event_time") < training.BACKTEST_NIGHTS[0]).count()
+    assert len(found) == 3
+    for night in found:
+        assert night.train_rows == known and night.test_frauds / night.test_rows < night.pr_auc <= 1
+        known += night.test_rows
+
+
+def test_the_logistic_baseline_blames_large_amounts_and_poor_standing(spark, small_data_dir):
+    weights = dict(rows(training.logistic_baseline(spark, small_data_dir)))
+    assert set(weights) == {*FEATURES, "intercept"}
+    assert weights["valor_pix"] > 0 > max(weights["score_conta_origem"], weights["intercept"])
+
+
+def test_with_much_data_recent_keys_improve_the_forest(spark, large_data_dir):
+    held_out = side(training.train_with_velocity(spark, large_data_dir), TEST)
+    base, velocity = (
+        pr_auc(held_out.withColumnRenamed(name, "score"))
+        for name in ("base_score", "velocity_score")
+    )
+    assert velocity > base >= 0.45
