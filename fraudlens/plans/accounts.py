@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fraudlens.operators.reputation import with_key_reputation
 from fraudlens.operators.rings import find_rings
 from fraudlens.operators.sketches import active_counts, daily_sketches
 from fraudlens.operators.trailing import with_recent_distinct, with_trailing_activity
@@ -44,6 +45,12 @@ def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return active_counts(write_version(sketches, new_folder(spark, "daily_sketches")))
 
 
+def key_reputation_asof(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every payment, count the earlier ones to its key and the verdicts known by then."""
+    tables = Catalog(spark, data_dir)
+    return with_key_reputation(tables.history(["txn_id", "pay_key", EVENT_TIME]), tables.reports())
+
+
 def fraud_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group accounts whose fraudulent payments went to the same keys, directly or in a chain."""
     return find_rings(Catalog(spark, data_dir).history())

@@ -84,3 +84,21 @@ SELECT account_id, min(event_time) AS first_time, max(event_time) AS last_time,
     count(*) AS payments, {FINITE_AMOUNT} AS amount
 FROM sessions GROUP BY account_id, run HAVING count(*) > 10
 """
+
+KEY_REPUTATION = f"""
+WITH {HISTORY},
+earlier AS (
+    SELECT DISTINCT pay_key, now.us, past.txn_id FROM history now JOIN history past USING (pay_key)
+    WHERE past.us < now.us AND past.txn_id IS NOT NULL),
+known AS (
+    SELECT pay_key, us, e.txn_id, last(is_fraude ORDER BY reported_at, report_id) AS verdict
+    FROM earlier e LEFT JOIN (SELECT * FROM fraud_reports WHERE is_fraude IN (0, 1)) f
+    ON f.txn_id = e.txn_id AND epoch_us(reported_at) < us GROUP BY ALL),
+counts AS (
+    SELECT pay_key, us, count(*) AS n, count(*) FILTER (verdict = 1) AS frauds,
+        count(*) FILTER (verdict = 0) AS legitimate
+    FROM known GROUP BY ALL)
+SELECT txn_id, pay_key, event_time, coalesce(n, 0) AS earlier_payments,
+    coalesce(frauds, 0) AS known_frauds, coalesce(legitimate, 0) AS known_legitimate
+FROM history LEFT JOIN counts USING (pay_key, us) WHERE pay_key IS NOT NULL
+"""
