@@ -3,14 +3,16 @@
 import math
 import random
 from bisect import bisect_left, bisect_right
+from collections import Counter
 
 import pytest
 
 from fraudlens.operators.distributions import bin_edges, hourly_latency, population_drift
 from fraudlens.operators.sketches import active_counts, daily_sketches
-from fraudlens.plans import accounts, accounts_sql
+from fraudlens.plans import accounts, accounts_sql, ingest, scoring, training
 from fraudlens.schema import FEATURES, HISTORY_SCHEMA, REQUEST_SCHEMA
 from fraudlens.session import small_frame
+from fraudlens.sources.catalog import Catalog
 from tests.support import at, payment, request, rows, run_sql
 
 
@@ -75,3 +77,39 @@ def test_traffic_like_the_baseline_has_not_drifted(spark):
     found = rows(population_drift(baseline, requests), "bins", "requests", "psi")
     assert found == [(2, 100, 0.0)] * 3 + [(10, 100, 0.0)]
     assert not rows(population_drift(baseline.limit(0), requests))
+
+
+def test_the_sample_bin_edges_are_quantiles_of_the_usable_rows(spark, small_data_dir):
+    examples = training.training_set(spark, small_data_dir).toPandas()
+    found = rows(training.feature_bin_edges(spark, small_data_dir))
+    assert len(found) == 4 * 31
+    for name, number, total, edge in found:
+        assert total == len(examples)
+        assert_quantile(edge, number / 32, sorted(examples[name]))
+
+
+def test_the_sample_latencies_cover_all_requests_by_hour(spark, small_data_dir):
+    calls = rows(Catalog(spark, small_data_dir).requests(), "received_at", "latency_ms")
+    found = rows(scoring.latency_percentiles(spark, small_data_dir))
+    assert sum(requests for _, requests, *_ in found) == len(calls)
+    for start, _, count, *quantiles in found:
+        own = [ms for time, ms in calls if 0 <= (time - start).total_seconds() < 3600]
+        timed = sorted(ms for ms in own if ms is not None and math.isfinite(ms))
+        assert count == len(timed)
+        for quantile, share in zip(quantiles if timed else [], (0.5, 0.95, 0.99)):
+            assert_quantile(quantile, share, timed)
+
+
+def test_the_sample_heavy_hitters_keep_their_bounds(spark, data_dir):
+    payments = rows(ingest.accepted_records(spark, data_dir), "account_id", "pay_key")
+    truth = Counter(
+        (kind, str(entity))
+        for row in payments
+        for kind, entity in zip(("account", "key"), row)
+        if entity is not None
+    )
+    found = {row[:2]: row[3] for row in rows(ingest.stream_heavy_hitters(spark, data_dir))}
+    total = len(payments)
+    assert {entity for entity, count in truth.items() if count >= 0.005 * total} <= found.keys()
+    for entity, estimate in found.items():
+        assert truth[entity] >= 0.004 * total and abs(estimate - truth[entity]) <= 0.001 * total

@@ -1,5 +1,6 @@
 """Every query with an exact result agrees with its plain SQL statement."""
 
+from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -22,7 +23,7 @@ from fraudlens.plans import (
     training,
     training_sql,
 )
-from tests.support import assert_same_rows, physical_plan, run_sql
+from tests.support import assert_same_rows, run_sql
 
 EXACT_QUERIES = {
     ingest.parse_messages: ingest_sql.PARSED_MESSAGES,
@@ -59,6 +60,7 @@ EXACT_QUERIES = {
     accounts.distinct_keys_per_account: accounts_sql.RECENT_DISTINCT_KEYS,
     accounts.distinct_payers_per_key: accounts_sql.RECENT_DISTINCT_PAYERS,
     accounts.account_trailing_velocity: accounts_sql.TRAILING_ACTIVITY,
+    accounts.key_reputation_asof: accounts_sql.KEY_REPUTATION,
     accounts.fraud_rings: accounts_sql.FRAUD_RINGS,
     accounts.stream_account_features: accounts_sql.ACCOUNT_WINDOW_FEATURES,
     accounts.stream_account_bursts: accounts_sql.ACCOUNT_BURSTS,
@@ -84,6 +86,7 @@ EXACT_QUERIES = {
     evaluation.score_calibration: evaluation_sql.CALIBRATION_BANDS,
     evaluation.daily_model_quality: evaluation_sql.DAILY_QUALITY,
     evaluation.model_version_flips: evaluation_sql.VERSION_FLIPS,
+    evaluation.score_explanations: evaluation_sql.FEATURE_CREDITS,
     evaluation.feature_drift: evaluation_sql.POPULATION_DRIFT,
 }
 
@@ -93,22 +96,36 @@ SLOW_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "
 
 @pytest.fixture(scope="module")
 def runs(spark, data_dir, request):
-    """The selected queries, run a few at a time because each leaves most cores idle."""
+    """The selected queries, run a few at a time because each leaves most cores idle.
+
+    Beside its rows, each gives the plans of its result and of all that it stored on the way.
+    """
+    plans, frame_type = defaultdict(list), type(spark.range(0))
+
+    def noting_plan(store):
+        def noted(frame):
+            plan = frame._jdf.queryExecution().sparkPlan().toString()
+            plans[frame.sparkSession.conf.get("test.query", None)].append(plan)
+            return store(frame)
+
+        return noted
 
     def run(query):
-        result = query(spark.newSession(), data_dir)
-        return result, result.toArrow()
+        session = spark.newSession()
+        session.conf.set("test.query", query.__name__)
+        return noting_plan(frame_type.toArrow)(query(session, data_dir)), plans[query.__name__]
 
     selected = [item for item in request.session.items if item.path == request.path]
     queries = [item.callspec.params["query"] for item in selected]
-    with ThreadPoolExecutor(4) as pool:
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(frame_type, "write", property(noting_plan(frame_type.write.fget)))
+        patch.setattr(frame_type, "checkpoint", noting_plan(frame_type.checkpoint))
         yield {query: pool.submit(run, query) for query in queries}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("query", EXACT_QUERIES, ids=lambda query: query.__name__)
 def test_query_matches_its_sql_without_a_slow_operator(runs, data_dir, query):
-    result, found = runs[query].result()
+    found, plans = runs[query].result()
     assert_same_rows(found, run_sql(EXACT_QUERIES[query], data_dir))
-    plan = physical_plan(result)
-    assert not [name for name in SLOW_OPERATORS if name in plan]
+    assert not [name for name in SLOW_OPERATORS for plan in plans if name in plan]
