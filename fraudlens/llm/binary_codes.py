@@ -41,7 +41,7 @@ class Quantizer:
         return one @ other.T, np.sqrt(variance / (self.bits - 1))
 
     def _restore(self, codes: np.ndarray, which: int) -> tuple[np.ndarray, np.ndarray]:
-        """The corrected vectors of one of the two codes, and the squared lengths of their errors."""
+        """The corrected vectors of one of the codes, and the squared lengths of their errors."""
         records = np.ascontiguousarray(codes).view(self._record)[:, 0]
         signs = np.unpackbits(records["signs"][:, which], axis=1) * 2.0 - 1
         factors = records["factors"][:, which]

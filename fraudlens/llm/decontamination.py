@@ -64,7 +64,7 @@ DEFAULT_LEAKS = LeakParams()
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, params: LeakParams = DEFAULT_LEAKS
 ) -> DataFrame:
-    """Give each row its ``doc_id`` and ``leaks``: each ``item_id`` in it, with the fewest ``edits``.
+    """Give each row its ``doc_id`` and ``leaks``: each ``item_id`` in it, with its ``edits``.
 
     Texts and items are compared as UTF-8 in lower case, with every run of ASCII punctuation and
     white space as one space. Null and empty texts and items match nothing, and a repeated item

@@ -15,7 +15,8 @@ CLASHING = "score key row count leader family lines dropped leaks ids id data st
 
 def prose(chance, words):
     """So many random words."""
-    return " ".join("".join(chance.choices(_SYLLABLES, k=chance.randint(1, 4))) for _ in range(words))
+    lengths = (chance.randint(1, 4) for _ in range(words))
+    return " ".join("".join(chance.choices(_SYLLABLES, k=length)) for length in lengths)
 
 
 def documents(spark, texts, partitions=3):

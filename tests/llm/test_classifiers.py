@@ -44,7 +44,8 @@ def toxicity_model(spark):
 
 
 def test_the_sample_holds_distinct_whole_texts_within_both_bounds(spark):
-    docs = documents(spark, ["same", "same", None, "unlabelled", "odd label", "x" * 999, (0, "same")])
+    texts = ["same", "same", None, "unlabelled", "odd label", "x" * 999]
+    docs = documents(spark, [*texts, (0, "same")])
     marks = labels(spark, "toxic", [0, 1, 0, None, 2, 1])
 
     def sample(*bound):
@@ -102,7 +103,8 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_dir, query, label, c
     scored = query(spark, data_dir).toPandas()
     assert list(scored.held_out) == [zlib.crc32(b"%d" % n) % 5 == 0 for n in scored.doc_id]
     assert list(scored.predicted) == list(scored.score >= cutoff)
-    held_out = scored[scored.held_out].merge(pq.read_table(f"{data_dir}/labels.parquet").to_pandas())
+    truth = pq.read_table(f"{data_dir}/labels.parquet").to_pandas()
+    held_out = scored[scored.held_out].merge(truth)
     assert (held_out.predicted == held_out[label]).mean() >= 0.95
     learned_from = {n for (n,) in rows(Corpus(spark, data_dir).training_labels(), "doc_id")}
     assert learned_from and not learned_from & set(held_out.doc_id)

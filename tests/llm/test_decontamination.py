@@ -53,7 +53,8 @@ def test_recall_against_brute_force_and_no_false_report():
         if (edits := fewest_edits(item.encode(), text.encode())) <= len(item.encode()) // 10
     }
     index = ItemIndex(item_table(enumerate(items)), LeakParams())
-    found = {(row, *leak) for row, leaks in enumerate(index.leaks(pa.array(texts))) for leak in leaks}
+    by_text = index.leaks(pa.array(texts))
+    found = {(row, *leak) for row, leaks in enumerate(by_text) for leak in leaks}
     assert 100 < len(truth) < len(texts)
     assert found <= truth and len(found) >= 0.95 * len(truth) and index.recall >= 0.95
 

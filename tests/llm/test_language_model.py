@@ -62,13 +62,13 @@ def test_odd_rows_are_scored_on_all_their_tokens_and_on_nothing_else(spark, mode
     found = rows(model.score(documents(spark, odd)))
     counts = [(n, len((text or "").encode().split())) for n, text in odd]
     assert [row[:2] for row in found] == in_order(counts)
-    for _, tokens, log_likelihood, perplexity in found:
-        assert -math.inf < log_likelihood < 0 if tokens else (log_likelihood, perplexity) == (0, None)
+    for _, tokens, total, perplexity in found:
+        assert -math.inf < total < 0 if tokens else (total, perplexity) == (0, None)
     rearranged = rows(model.score(documents(spark, odd[::-1], partitions=1)))
     assert [row[2] for row in rearranged] == pytest.approx([row[2] for row in found], rel=1e-5)
 
 
-@pytest.mark.parametrize("corpus", [[], [None, " "], odd_documents()], ids=["empty", "blank", "odd"])
+@pytest.mark.parametrize("corpus", [[], [None, " "], odd_documents()])
 def test_any_corpus_gives_a_model_that_scores_unseen_words(spark, corpus):
     model = fit_language_model(documents(spark, corpus), LanguageModelParams(syncs=1))
     assert 1 < by_id(model.score(documents(spark, ["never seen"])), "perplexity")[0] < math.inf

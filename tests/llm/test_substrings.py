@@ -30,7 +30,7 @@ def brute_force(pairs, size):
         for start in range(len(text) - size + 1):
             if seen[text[start : start + size]] > 1:
                 gone[start : start + size] = b"\1" * size
-        runs = [list(run) for removed, run in groupby(range(len(text)), gone.__getitem__) if removed]
+        runs = [list(run) for cut, run in groupby(range(len(text)), gone.__getitem__) if cut]
         kept = bytes(byte for byte, removed in zip(text, gone) if not removed)
         results.append((doc_id, len(text), [r[0] for r in runs], [r[-1] + 1 for r in runs], kept))
     return in_order(results)
@@ -83,8 +83,9 @@ def test_empty_tables_and_tiny_windows(spark):
 
 def test_the_query_matches_brute_force(spark, small_data_dir):
     table = pq.read_table(f"{small_data_dir}/documents.parquet").to_pydict()
+    pairs = list(zip(table["doc_id"], table["text"]))
     expected = [
         (doc_id, size, size - len(kept), len(starts), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, starts, _, kept in brute_force([*zip(table["doc_id"], table["text"])], 400)
+        for doc_id, size, starts, _, kept in brute_force(pairs, 400)
     ]
     assert rows(queries.repeated_substrings(spark, small_data_dir)) == expected

@@ -28,7 +28,8 @@ def library_ids(texts, name=queries.BYTE_TOKENIZER):
 
 @pytest.mark.parametrize("size", [0, 1, 2, 3, 17, 50_000])
 def test_the_hash_function_is_minimal_and_perfect(size):
-    for keys in np.arange(size) - 2, np.random.default_rng(size).integers(-(2**63), 2**63 - 1, size):
+    scattered = np.random.default_rng(size).integers(-(2**63), 2**63 - 1, size)
+    for keys in np.arange(size) - 2, scattered:
         slots = slots_of(keys, find_pilots(keys)[buckets_of(keys, size)], size)
         assert sorted(slots.tolist()) == list(range(size))
 
