@@ -88,8 +88,9 @@ def map_groups(
     keys: Sequence[str],
     work: Callable[[pa.RecordBatch, np.ndarray], Iterable[Sequence]],
     fields: str,
+    *order: Column,
 ) -> DataFrame:
-    """Apply ``work`` to batches of whole groups, given with the offsets of the groups.
+    """Apply ``work`` to batches of whole groups, each in ``order``, given with their offsets.
 
     Unlike ``applyInArrow`` this handles many small groups per call. The keys must be integers,
     and the caller sees to it that every group is of bounded size.
@@ -109,7 +110,7 @@ def map_groups(
         for batch in unfinished:
             yield from work(batch, offsets(batch))
 
-    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys), task, fields)
+    return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), task, fields)
 
 
 def sum_over_tasks(

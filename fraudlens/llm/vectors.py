@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fraudlens.llm.arrays import binary_array, byte_rows, list_array, list_rows
 from fraudlens.llm.binary_codes import Quantizer
 from fraudlens.llm.tasks import Batches, map_batches, map_groups
-from fraudlens.operators.components import component_roots, follow
+from fraudlens.operators.components import component_roots, follow, rank
 from fraudlens.operators.skew import lookup_side
 from fraudlens.workspace import staged
 
@@ -222,7 +222,7 @@ def _confirmed(cells: DataFrame, params: VectorParams) -> DataFrame:
                 _unite(roots, left[first], right[second], np.union1d(left, right))
         yield node[links > 0], links[links > 0], node[roots[links > 0]]
 
-    return map_groups(cells, _CELL, confirm, "node long, links long, root long")
+    return map_groups(cells, _CELL, confirm, "node long, links long, root long", rank("node"))
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray, members: np.ndarray) -> None:
