@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from fraudlens.sources.files import Files
 
 _HELD_OUT_EVERY = 5
-# So many stored bytes of text are worth a task of their own.
-_BYTES_PER_TASK = 2**19
+# Spark gives a task at least 4 MB of stored text, although far less is worth one.
+_BYTES_PER_TASK, _IDLE_BELOW_BYTES_PER_CORE = 2**19, 3 * 2**20
 
 
 @dataclass(frozen=True)
@@ -21,11 +21,12 @@ class Corpus:
     folder: str
 
     def documents(self) -> DataFrame:
-        """The texts. A table too small to give half of the cores a split is dealt out anew."""
+        """The texts. A table so small that its scan would leave cores idle is dealt out anew."""
         docs, cores = self._table("documents"), self.spark.sparkContext.defaultParallelism
-        if 2 * docs.select().rdd.getNumPartitions() > cores:
+        size = Files(self.spark).size(self._path("documents"))
+        if size >= cores * _IDLE_BELOW_BYTES_PER_CORE:
             return docs
-        tasks = min(cores, Files(self.spark).size(self._path("documents")) // _BYTES_PER_TASK)
+        tasks = min(cores, size // _BYTES_PER_TASK)
         return docs.repartition(tasks, "doc_id") if tasks > 1 else docs
 
     def embeddings(self) -> DataFrame:
