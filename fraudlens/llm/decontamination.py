@@ -48,7 +48,7 @@ class LeakParams:
     edit_share: float = 0.1
     min_bytes: int = 16
     walk_steps: int = 40
-    target_recall: float = 0.95
+    target_recall: float = 0.995
     max_repetitions: int = 32
     block_bytes: int = 4 * 2**20
     seed: int = 42

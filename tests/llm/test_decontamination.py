@@ -56,7 +56,7 @@ def test_recall_against_brute_force_and_no_false_report():
     by_text = index.leaks(pa.array(texts))
     found = {(row, *leak) for row, leaks in enumerate(by_text) for leak in leaks}
     assert 100 < len(truth) < len(texts)
-    assert found <= truth and len(found) >= 0.95 * len(truth) and index.recall >= 0.95
+    assert found <= truth and len(found) >= 0.95 * len(truth) and index.recall >= 0.995
 
 
 def test_odd_rows_and_a_benchmark_of_several_blocks(spark):
