@@ -66,12 +66,12 @@ def test_a_fit_does_not_depend_on_how_the_rows_are_laid_out(history):
     assert largest_gap(one.apply(other.apply(examples, "other"))) == 0
 
 
-@pytest.mark.parametrize("bound, fitted_rows", [(300, pytest.approx(300, abs=50)), (1500, 1500)])
+@pytest.mark.parametrize("bound, fitted_rows", [(300, 300), (5000, 1500)])
 def test_a_fit_learns_from_a_bounded_sample(history, bound, fitted_rows):
-    # A single tree has no bootstrap, so its root counts the rows of the fit.
+    # A tree's root counts its bootstrap, which draws about as many rows as the fit has.
     fitted = fit_forest(usable(history), replace(SMALL, num_trees=1, max_fit_rows=bound))
     root = fitted.nodes.where("node_no = 0").first()
-    assert root.n_legit + root.n_fraud == fitted_rows
+    assert root.n_legit + root.n_fraud == pytest.approx(fitted_rows, abs=3 * fitted_rows**0.5)
 
 
 def test_a_night_reads_the_history_once_and_measures_on_all_held_out_rows(spark, history, folder):
