@@ -73,8 +73,11 @@ def fit_forest(
     sample = inputs.sample(wanted / total, params.seed)
 
     # The bootstrap goes by row position, so that must not depend on the cluster or on retries.
-    dealt = sample.repartition(math.ceil(wanted / _ROWS_PER_TASK), *params.features)
-    fixed = cut_lineage(dealt.sortWithinPartitions(*inputs.columns))
+    # Copies are numbered, which spreads a flood of them over all tasks.
+    copy = F.explode(F.sequence(F.lit(1), "count")).alias("_copy")
+    numbered = sample.groupBy(*inputs.columns).count().select(*inputs.columns, copy)
+    dealt = numbered.repartition(math.ceil(wanted / _ROWS_PER_TASK), *numbered.columns)
+    fixed = cut_lineage(dealt.drop("_copy").sortWithinPartitions(*inputs.columns))
     model = classifier.fit(assembler.transform(fixed.withMetadata(LABEL, _TWO_CLASSES)))
 
     # A copy lacks the training summary, which would take the session along to every task.
