@@ -11,7 +11,7 @@ copy with the square of the number of edits.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
@@ -96,7 +96,9 @@ def drop_leaks(
     return _block_by_block(docs, clean, benchmark, params)
 
 
-def _block_by_block(rows: DataFrame, apply, benchmark: DataFrame, params: LeakParams) -> DataFrame:
+def _block_by_block(
+    rows: DataFrame, apply: Callable, benchmark: DataFrame, params: LeakParams
+) -> DataFrame:
     """Apply the index of each block of items in turn, so that only one is in memory at a time."""
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 1
