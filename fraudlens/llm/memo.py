@@ -20,6 +20,11 @@ class Memo:
         self._keys = pa.array([], pa.binary())
         self._values = compute(self._keys)
 
+    @property
+    def known(self) -> pa.Array:
+        """The remembered strings, in the order in which they were first met."""
+        return self._keys
+
     def __call__(self, strings: pa.Array) -> pa.Array:
         if self._keys.nbytes + self._values.nbytes > self._capacity:
             # Frequent words tend to be met first, so the older half is the one worth keeping.

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fraudlens.llm.arrays import byte_rows, mix, offsets_of, row_sums
-from fraudlens.llm.samples import SampleBound, labelled_sample
+from fraudlens.llm.samples import SampleBound, fit_in_task, labelled_sample
 from fraudlens.llm.tasks import chunks, map_texts
 from fraudlens.llm.words import split_at_white
 
@@ -80,18 +80,19 @@ def fit_quality(
     Without any usable label, the model scores every text 0.5.
     """
     sample = labelled_sample(docs, labels, label, params.sample)
-    bags = [bag for chunk in chunks(sample.to_batches()) for bag in _bags(chunk["text"], params)]
-    return _descend(bags, sample["label"].to_numpy(), params)
+    return QualityModel(params, *fit_in_task(sample, lambda table: _descend(table, params)))
 
 
-def _descend(bags: list, labels: np.ndarray, params: QualityParams) -> QualityModel:
+def _descend(sample: pa.Table, params: QualityParams) -> tuple[np.ndarray, ...]:
     """Minimise the cross entropy, one text per step, with a linearly falling learning rate."""
+    bags = [bag for chunk in chunks(sample.to_batches()) for bag in _bags(chunk["text"], params)]
+    labels = sample["label"].to_numpy()
     chance = np.random.default_rng(params.seed)
     embeddings = np.zeros((2**params.bucket_bits, params.dimensions), np.float32)
     output = chance.standard_normal((params.dimensions, 2), np.float32) / params.dimensions**0.5
     bias = np.zeros(2, np.float32)
     if not bags:
-        return QualityModel(params, embeddings, output, bias)
+        return embeddings, output, bias
     # Averaging thins out the gradient by this factor, which the steps make up for.
     dilution = np.median([shares @ shares for _, shares in bags])
     for step, draw in enumerate(chance.integers(len(bags), size=params.steps)):
@@ -106,7 +107,7 @@ def _descend(bags: list, labels: np.ndarray, params: QualityParams) -> QualityMo
         embeddings[buckets] = vectors - np.outer(shares, stride * output @ error)
         output -= np.outer(hidden / (1 + hidden @ hidden), _OUTPUT_PACE * rate * error)
         bias -= _OUTPUT_PACE * rate * error
-    return QualityModel(params, embeddings, output, bias)
+    return embeddings, output, bias
 
 
 def _bags(texts: pa.Array, params: QualityParams) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,12 +1,16 @@
 """The bounded sample of labelled texts on which a classifier is fitted."""
 
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fraudlens.llm.tasks import whole_text
+from fraudlens.llm.tasks import Batches, map_batches, whole_text
+
+_SAMPLE_SCHEMA = pa.schema([("text", pa.string()), ("label", pa.int32())])
 
 
 @dataclass(frozen=True)
@@ -17,8 +21,22 @@ class SampleBound:
     text_bytes: int = 32 * 2**20
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound) -> pa.Table:
-    """Collect distinct texts with their ``label``, chosen by a hash of the ``doc_id``.
+def fit_in_task(sample: DataFrame, fit: Callable[[pa.Table], tuple]) -> tuple:
+    """Apply ``fit`` to a ``labelled_sample`` on an executor, and fetch only what it returns."""
+
+    def task(batches: Batches) -> Iterator[Sequence]:
+        table = pa.Table.from_batches((b.cast(_SAMPLE_SCHEMA) for b in batches), _SAMPLE_SCHEMA)
+        yield ([pickle.dumps(fit(table))],)
+
+    # Spark may start no task for an empty sample.
+    results = map_batches(sample.coalesce(1), task, "result binary").collect()
+    return pickle.loads(results[0].result) if results else fit(_SAMPLE_SCHEMA.empty_table())
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label: str, bound: SampleBound
+) -> DataFrame:
+    """Distinct texts with their ``label``, chosen by a hash of the ``doc_id``.
 
     Labels other than 0 and 1, and rows without an id, are passed over. A text that occurs
     several times counts once, and as 1 if any of its labels is 1.
@@ -44,5 +62,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
         distinct.withColumn("filled", F.greatest(size, F.sum(fitting).over(in_order)))
         .where(F.col("filled") <= bound.text_bytes)
         .select("text", "label")
-        .toArrow()
     )

@@ -8,6 +8,7 @@ A table of these last pieces, read backwards, is the encoding, in time linear in
 
 import math
 import re
+import weakref
 from collections.abc import Callable, Iterator, Sequence
 from itertools import groupby, pairwise
 from pathlib import Path
@@ -140,7 +141,9 @@ class PieceEncoder:
         self._may_cut = np.ones((256, 256), bool)
         self._may_cut[joined[:-1], joined[1:]] = False
         self._may_cut[:, 0x80:0xC0] = False
-        self._memo = Memo(self._encode_parts)
+        # A strong reference would keep these tables alive long after their task.
+        encoder = weakref.proxy(self)
+        self._memo = Memo(lambda parts: encoder._encode_parts(parts))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text."""

@@ -16,6 +16,7 @@ from fraudlens.llm.arrays import offsets_of, run_offsets
 CHUNK_BYTES = 2**20
 
 _VALUES_PER_ROW = 4096
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
 
 Batches = Iterable[pa.RecordBatch]
 # Called once in each task; gives the function that the task applies to its texts.
@@ -49,7 +50,7 @@ def map_batches(
     def task(batches: Batches) -> Batches:
         return (pa.record_batch(list(columns), schema=arrow_schema) for columns in work(batches))
 
-    return rows.mapInArrow(task, schema)
+    return _map_in_arrow(rows, task, schema)
 
 
 def map_texts(
@@ -80,7 +81,7 @@ def where_text(docs: DataFrame, worker: TextWorker, chunk_bytes: int = CHUNK_BYT
 
     numbered = docs.toDF(*(f"column_{number}" for number in range(len(docs.columns))))
     rows = numbered.withColumn("text", whole_text(numbered[docs.columns.index("text")]))
-    return rows.mapInArrow(task, numbered.schema).toDF(*docs.columns)
+    return _map_in_arrow(rows, task, numbered.schema).toDF(*docs.columns)
 
 
 def map_groups(
@@ -137,3 +138,21 @@ def sum_over_tasks(
     partial = map_batches(docs.select(whole_text().alias("text")), slices, fields)
     summed = map_batches(partial.repartition("start"), add, fields).toArrow().sort_by("start")
     return pc.list_flatten(summed["part"]).to_numpy() if len(summed) else np.zeros(size)
+
+
+def _map_in_arrow(
+    rows: DataFrame, task: Callable[[Batches], Batches], schema: StructType
+) -> DataFrame:
+    """``mapInArrow`` in little memory outside the JVM's heap.
+
+    Each batch exists several times on its way to Python, so the session gets a small batch size
+    unless it has chosen its own. Workers outlive their tasks, so each hands its buffers back.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+
+    def tidy_task(batches: Batches) -> Batches:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(tidy_task, schema)

@@ -7,8 +7,10 @@ seen: the least saving on a word that is more than chance, and the least saving
 makes a text toxic.
 """
 
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from fraudlens.llm.arrays import binary_array, offsets_of, ranges, row_numbers, run_offsets
 from fraudlens.llm.memo import MEMO_CHUNK_BYTES, Memo
-from fraudlens.llm.samples import SampleBound, labelled_sample
+from fraudlens.llm.samples import SampleBound, fit_in_task, labelled_sample
 from fraudlens.llm.tasks import chunks, map_texts, where_text
 from fraudlens.llm.words import plain_words
 
@@ -123,7 +125,13 @@ def fit_toxicity(
 
     Unless both labels occur and some word tells them apart, the model scores every text 0.
     """
-    sample = _Sample(labelled_sample(docs, labels, label, params.sample))
+    sample = labelled_sample(docs, labels, label, params.sample)
+    contents, thresholds = fit_in_task(sample, lambda table: _calibrated(_Sample(table), params))
+    return ToxicityModel(Dictionaries(*contents), params.window_words, *thresholds)
+
+
+def _calibrated(sample: "_Sample", params: ToxicityParams) -> tuple[tuple, tuple]:
+    """Both dictionaries, and the thresholds with the fewest errors in cross-validation."""
     folds = np.arange(len(sample.toxic)) % params.folds
     best = np.zeros((len(_WORD_THRESHOLDS), len(folds)))
     for fold in range(params.folds):
@@ -134,29 +142,27 @@ def fit_toxicity(
     errors, window_thresholds = np.transpose([_fewest_errors(row, sample.toxic) for row in best])
     equally_good = np.flatnonzero(errors == errors.min())
     chosen = equally_good[len(equally_good) // 2]
-    return ToxicityModel(
-        sample.train(folds >= 0, params),
-        params.window_words,
-        float(_WORD_THRESHOLDS[chosen]),
-        float(window_thresholds[chosen]),
-    )
+    thresholds = float(_WORD_THRESHOLDS[chosen]), float(window_thresholds[chosen])
+    return tuple(sample.train(folds >= 0, params)), thresholds
 
 
 class _Sample:
     """Labelled texts as sequences of word numbers."""
 
     def __init__(self, table: pa.Table) -> None:
-        parts = [_words(chunk["text"]) for chunk in chunks(table.to_batches())]
-        words = pa.chunked_array([words for words, _ in parts], pa.binary())
-        encoded = words.combine_chunks().dictionary_encode()
-        self.toxic = table["label"].to_numpy() == 1
-        self._vocabulary, self._numbers = encoded.dictionary, encoded.indices.to_numpy()
-        self._lengths = np.array([n for _, offsets in parts for n in np.diff(offsets)], np.int64)
-        uses = row_numbers(offsets_of(self._lengths)) << 32
-        uses |= self._numbers
-        uses.sort()
-        uses = uses[run_offsets(uses)[:-1]]
-        self._user, self._used = (uses >> 32).astype(np.int32), uses.astype(np.int32)
+        fresh = count()
+        numbering = Memo(lambda new: pa.array(islice(fresh, len(new)), pa.int32()), sys.maxsize)
+        parts, first = [[np.zeros(0, np.int32)] * 4], 0
+        for chunk in chunks(table.to_batches()):
+            words, offsets = _words(chunk["text"])
+            numbers = numbering(words).to_numpy()
+            uses = np.sort(first + row_numbers(offsets) << 32 | numbers)
+            uses = uses[run_offsets(uses)[:-1]]
+            columns = numbers, np.diff(offsets), uses >> 32, uses
+            parts.append([column.astype(np.int32) for column in columns])
+            first += len(chunk)
+        self._numbers, self._lengths, self._user, self._used = map(np.concatenate, zip(*parts))
+        self.toxic, self._vocabulary = table["label"].to_numpy() == 1, numbering.known
 
     def train(self, texts: np.ndarray, params: ToxicityParams) -> Dictionaries:
         """Fill each dictionary with the words that best cover the chosen texts of its label."""

@@ -49,8 +49,7 @@ def test_the_sample_holds_distinct_whole_texts_within_both_bounds(spark):
     marks = labels(spark, "toxic", [0, 1, 0, None, 2, 1])
 
     def sample(*bound):
-        table = labelled_sample(docs, marks, "toxic", SampleBound(*bound))
-        return sorted(zip(*table.to_pydict().values()))
+        return rows(labelled_sample(docs, marks, "toxic", SampleBound(*bound)))
 
     assert sample(10, 2_000) == [("", 0), ("same", 1), ("x" * 999, 1)]
     assert sample(10, 500) == [("", 0), ("same", 1)]
