@@ -29,7 +29,9 @@ TOXIC_FROM = 0.5
 
 # Zstandard stores a block raw unless it saves several bytes, and seeks no match near its end.
 # Between these two fillers, the saving on even a short word shows in the compressed length.
-_LEAD, _TAIL = bytes(24) + b" ", bytes(range(1, 18))
+_LEAD, _TAIL = bytes(24), bytes(range(1, 18))
+# A wide border between words lets a whole word save clearly more than its beginning or its end.
+_BORDER = b" | "
 _WORD_THRESHOLDS = np.arange(0.25, 0.7, 0.05)
 _SMALLEST_DICTIONARY = 8
 
@@ -44,10 +46,10 @@ class ToxicityParams:
     """
 
     window_words: int = 256
-    dictionary_bytes: int = 32 * 2**10
-    purity: float = 0.75
+    dictionary_bytes: int = 16 * 2**10
+    purity: float = 0.7
     evidence: float = 6.0
-    words_per_text: int = 2
+    words_per_text: int = 3
     folds: int = 4
     sample: SampleBound = SampleBound()
 
@@ -56,18 +58,20 @@ DEFAULT_TOXICITY = ToxicityParams()
 
 
 class Dictionaries(NamedTuple):
-    """The raw content of the two zstandard dictionaries."""
+    """The words of the two zstandard dictionaries, between spaces."""
 
     ordinary: bytes
     toxic: bytes
 
     def savings(self, words: pa.Array) -> np.ndarray:
         """By what share each word is shorter with the toxic dictionary than with the other."""
-        framed = [_LEAD + _TAIL, *pc.binary_join_element_wise(_LEAD, words, _TAIL, b"").to_pylist()]
+        bordered = pc.replace_substring(words, " ", _BORDER)
+        framed = pc.binary_join_element_wise(_LEAD + _BORDER, bordered, _TAIL, b"")
+        framed = [_LEAD + _TAIL, *framed.to_numpy(zero_copy_only=False)]
         lengths = []
         for content in self:
             sizes = np.fromiter(map(len, map(_compressor(content).compress, framed)), np.float32)
-            lengths.append(np.maximum(sizes[1:] - sizes[0] + 1, 1))
+            lengths.append(np.maximum(sizes[1:] - sizes[0], 1))
         return 1 - lengths[1] / lengths[0]
 
 
@@ -207,9 +211,10 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         hash_log=17,
         chain_log=16,
         search_log=4,
-        min_match=5,
+        min_match=6,
     )
-    dictionary = zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT)
+    bordered = content.replace(b" ", _BORDER)
+    dictionary = zstandard.ZstdCompressionDict(bordered, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
