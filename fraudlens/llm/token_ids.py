@@ -1,7 +1,7 @@
 """Encoding texts with the tokenizers library inside a task."""
 
 import json
-import os
+import re
 from collections.abc import Callable
 from itertools import pairwise
 from string import ascii_letters, digits, punctuation, whitespace
@@ -9,10 +9,14 @@ from string import ascii_letters, digits, punctuation, whitespace
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from fraudlens.llm.arrays import list_array
 from fraudlens.llm.memo import Memo, encode_in_parts
 
-_STRINGS_PER_CALL = 2_000
+# Latin letters after at most one space, which the byte-level splitter leaves in one piece.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+_LAST_PLAIN_LETTER = ord("ɏ")
 _LAST_WHITE_SPACE = 0x3000
 
 
@@ -22,24 +26,37 @@ def id_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     A byte-level tokenizer never merges across the end of a word, so each distinct word is encoded
     only once. Any other kind gets the whole texts.
     """
-    # Spark has already given every core a task.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    may_cut = _safe_cuts(json.loads(definition))
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    by_word = may_cut.any() and not any(_PLAIN_WORD.fullmatch(f"{text}a") for text in added)
+    spelling, merge = _byte_level_spelling(), tokenizer.model.tokenize
+
+    def ids_of(text: str) -> list[int]:
+        # Splitting costs the library twice as much as merging, and a plain word needs none.
+        if by_word and _PLAIN_WORD.fullmatch(text):
+            return [token.id for token in merge(text.translate(spelling))]
+        return tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(strings: pa.Array) -> pa.Array:
-        ids = []
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            texts = strings[start : start + _STRINGS_PER_CALL].cast(pa.string()).to_pylist()
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            ids += [encoding.ids for encoding in encodings]
-        return pa.array(ids, pa.list_(pa.int32()))
-
-    may_cut, memo = _safe_cuts(json.loads(definition)), Memo(encode)
+        texts, flat, offsets = strings.cast(pa.string()).to_numpy(zero_copy_only=False), [], [0]
+        for text in texts:
+            flat += ids_of(text)
+            offsets.append(len(flat))
+        return list_array(np.array(flat, np.int32), np.array(offsets))
+
+    memo = Memo(encode)
     return lambda texts: encode_in_parts(texts, may_cut, memo)
 
 
+def _byte_level_spelling() -> list[str]:
+    """How the byte-level splitter spells each character that a plain word may hold."""
+    speller = ByteLevel(add_prefix_space=False, use_regex=False)
+    return [speller.pre_tokenize_str(chr(code))[0][0] for code in range(_LAST_PLAIN_LETTER + 1)]
+
+
 def _safe_cuts(definition: dict) -> np.ndarray:
     """The pairs of bytes between which a text may be cut without changing its ids."""
     may_cut = np.zeros((256, 256), bool)

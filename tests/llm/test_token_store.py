@@ -36,7 +36,7 @@ def test_the_hash_function_is_minimal_and_perfect(size):
 
 @pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, "word_bpe_49k.json"])
 def test_encoding_word_by_word_equals_encoding_whole_texts(name):
-    parts = [*"aZ9'.!-é日🙂\n\t\r\x1c\x85  　à", *[" "] * 4, "'s", "<|endoftext|>"]
+    parts = [*"aZ9'.!-é×ɏ日🙂\n\t\r\x1c\x85  　à", *[" "] * 4, "'s", "<|endoftext|>"]
     chance = random.Random(6)
     texts = ["".join(chance.choices(parts, k=chance.randrange(20))) for _ in range(5_000)]
     encode = id_encoder(Path(tokenizer_file(name)).read_text("utf-8"))
