@@ -22,12 +22,14 @@ from fraudlens.llm.arrays import byte_rows, list_rows, mix, run_offsets
 from fraudlens.llm.signature_tree import connected_sets
 from fraudlens.llm.tasks import map_groups, map_texts, sum_over_tasks, whole_text
 from fraudlens.llm.words import ascii_lower, split_at_white
-from fraudlens.operators.components import component_roots, follow
+from fraudlens.operators.components import component_roots, follow, rank
 from fraudlens.operators.skew import lookup_side
 from fraudlens.workspace import staged
 
 _LINK_FIELDS = "a long, b long"
 _MOST_DOCUMENTS_PER_TILE = 512
+# For every so many of its shingles, one more than the least stands for a set.
+_SPARE_EVERY = 40
 
 
 @dataclass(frozen=True)
@@ -129,7 +131,9 @@ def _signatures(docs: DataFrame, commonness: np.ndarray, params: JaccardParams)
     """Describe each set by its size, a hashed bitmap, and the shingles that stand for it.
 
     With all sets in one order, rarest first, the first shingle that two similar sets share is
-    preceded in each by no more shingles than that set can afford not to share.
+    preceded in each by no more shingles than that set can afford not to share. Each spare
+    shingle after those guarantees one more match, so a set with fewer than ``needed`` matches
+    among its rare shingles has met the others by chance.
     """
 
     def signature(shingles: np.ndarray) -> tuple:
@@ -137,15 +141,17 @@ def _signatures(docs: DataFrame, commonness: np.ndarray, params: JaccardParams)
         bits = np.zeros(8 << size.bit_length() >> 1, bool)
         bits[shingles & len(bits) - 1] = True
         levels = commonness[shingles & len(commonness) - 1]
-        first = np.argsort(levels, kind="stable")[: size * (100 - params.percent) // 100 + 1]
+        least = size * (100 - params.percent) // 100 + 1
+        first = np.argsort(levels, kind="stable")[: least + size // _SPARE_EVERY]
         rare = np.count_nonzero(levels[first] == 0)
+        needed = 1 + size * params.percent // 100 // _SPARE_EVERY - (len(first) - rare)
         bitmap = np.packbits(bits, bitorder="little").tobytes()
-        return size, bitmap, shingles[first[:rare]], shingles[first[rare:]]
+        return size, bitmap, needed, shingles[first[:rare]], shingles[first[rare:least]]
 
     def signatures(texts: pa.Array) -> Sequence:
         return list(zip(*map(signature, shingle_sets(texts, params.words))))
 
-    fields = "n_shingles long, bitmap binary, rare array<long>, common array<long>"
+    fields = "n_shingles long, bitmap binary, needed long, rare array<long>, common array<long>"
     return map_texts(docs, lambda: signatures, fields)
 
 
@@ -160,18 +166,21 @@ def _possible_links(signatures: DataFrame, params: JaccardParams) -> DataFrame:
     classes = F.sequence(
         F.floor(F.log2(F.ceil(size * params.percent / 100))), F.floor(F.log2(size))
     )
+    # Shingles with the same first holder form one block, so near copies meet once, not for each.
+    holders = Window.partitionBy("shingle", "size_class")
+    block = F.xxhash64(F.min("doc_id").over(holders), "size_class")
     blocks = (
         signatures.select("doc_id", "n_shingles", F.explode("rare").alias("shingle"))
-        .withColumn("holders", F.count("*").over(Window.partitionBy("shingle")))
-        .where(F.col("holders") > 1)
+        .withColumn("shared", F.count("*").over(Window.partitionBy("shingle")) > 1)
+        .where("shared")
         .withColumn("size_class", F.explode(classes))
-        .groupBy("shingle", "size_class")
-        .agg(F.sort_array(F.collect_set("doc_id")).alias("members"))
-        .where(F.size("members") > 1)
-        .select("members")
-        .distinct()
-        .select(F.xxhash64("members").alias("block"), F.explode("members").alias("doc_id"))
-        .join(signatures.select("doc_id", "n_shingles", "bitmap"), "doc_id")
+        .withColumns({"block": block, "shared": F.count("*").over(holders) > 1})
+        .where("shared")
+        .groupBy("doc_id")
+        .agg(F.count("*").alias("matches"), F.collect_set("block").alias("blocks"))
+        .join(signatures, "doc_id")
+        .where(F.col("matches") >= F.col("needed"))
+        .select(F.explode("blocks").alias("block"), "doc_id", "n_shingles", "bitmap")
     )
 
     def link(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Sequence]:
@@ -185,7 +194,8 @@ def _possible_links(signatures: DataFrame, params: JaccardParams) -> DataFrame:
         yield _links(rows["doc_id"].to_numpy(), firsts)
 
     crowds = signatures.select("doc_id", F.explode("common"))
-    return staged(map_groups(blocks, ["block"], link, _LINK_FIELDS).distinct().union(crowds))
+    links = map_groups(blocks, ["block"], link, _LINK_FIELDS, rank("doc_id"))
+    return staged(links.union(crowds).distinct())
 
 
 def _family_sets(
@@ -265,7 +275,8 @@ def _exact_links(sets: DataFrame, cell: Sequence[str], params: JaccardParams) ->
             firsts.extend(start + first for first in found)
         yield _links(rows["doc_id"].to_numpy(), firsts)
 
-    return staged(map_groups(sets.select(*cell, "doc_id", "shingles"), cell, link, _LINK_FIELDS))
+    members = sets.select(*cell, "doc_id", "shingles")
+    return staged(map_groups(members, cell, link, _LINK_FIELDS, rank("doc_id")))
 
 
 def _tiles(params: JaccardParams) -> Column:
@@ -279,6 +290,7 @@ def _tile(tiles: str) -> Column:
 
 
 def _links(ids: np.ndarray, firsts: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Stars around the best-ranked members, which the component search settles in one step."""
     linked = ids != ids[firsts]
     return ids[linked], ids[firsts][linked]
 
