@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm.arrays import byte_rows, list_rows, mix, run_offsets
-from fraudlens.llm.signature_tree import connected_sets
+from fraudlens.llm.signature_tree import connected_sets, similar_pairs
 from fraudlens.llm.tasks import map_groups, map_texts, sum_over_tasks, whole_text
 from fraudlens.llm.words import ascii_lower, split_at_white
 from fraudlens.operators.components import component_roots, follow, rank
@@ -55,7 +55,9 @@ class JaccardParams:
 DEFAULT_JACCARD = JaccardParams()
 
 
-def similarity_components(docs: DataFrame, params: JaccardParams = DEFAULT_JACCARD) -> DataFrame:
+def similarity_components(
+    docs: DataFrame, params: JaccardParams = DEFAULT_JACCARD, count_links: bool = False
+) -> DataFrame:
     """Give each row its ``doc_id``, ``n_shingles`` and ``component_id``.
 
     Words are separated by ASCII white space, and A-Z count as lower case. A text with fewer
@@ -63,6 +65,9 @@ def similarity_components(docs: DataFrame, params: JaccardParams = DEFAULT_JACCA
     ``component_id`` is the smallest id reachable over links. Rows that share an id are one
     document with the links of all its texts. A row without an id links with nothing, and its
     component is null.
+
+    ``count_links`` adds ``n_links``, the other rows that a document links with directly. Unlike
+    the components, that takes time with the square of the different texts of a component.
     """
     signatures = staged(_signatures(docs, _commonness(docs, params), params))
     named = signatures.where(F.isnotnull("doc_id"))
@@ -70,11 +75,15 @@ def similarity_components(docs: DataFrame, params: JaccardParams = DEFAULT_JACCA
     roots = _true_components(sets, params)
     smallest = roots.groupBy("leader").agg(F.least(F.min("node"), "leader").alias("smallest"))
     rows = signatures.select("doc_id", "n_shingles", F.col("doc_id").alias("leader"))
-    return (
+    found = (
         follow(rows, "leader", roots)
         .join(lookup_side(smallest), "leader", "left")
         .select("doc_id", "n_shingles", F.coalesce("smallest", "leader").alias("component_id"))
     )
+    if not count_links:
+        return found
+    counts = lookup_side(_link_counts(sets, roots, params))
+    return found.join(counts, "doc_id", "left").fillna(0, "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, params: JaccardParams = DEFAULT_JACCARD) -> DataFrame:
@@ -279,6 +288,46 @@ def _exact_links(sets: DataFrame, cell: Sequence[str], params: JaccardParams) ->
     return staged(map_groups(members, cell, link, _LINK_FIELDS, rank("doc_id")))
 
 
+def _link_counts(sets: DataFrame, roots: DataFrame, params: JaccardParams) -> DataFrame:
+    """Each document's ``n_links``. Equal sets are counted first; all tiles of a component meet."""
+    digest = F.struct(F.xxhash64("shingles"), F.xxhash64(F.lit(1), "shingles"))
+    sets = follow(sets.withColumns({"leader": F.col("doc_id"), "digest": digest}), "leader", roots)
+    distinct = staged(
+        sets.groupBy("leader", "digest", "n_shingles").agg(
+            F.first("shingles").alias("shingles"), F.count("*").alias("copies")
+        )
+    )
+    sizes = distinct.groupBy("leader").agg(_tiles(params).alias("tiles"))
+    cells = (
+        distinct.join(lookup_side(sizes), "leader")
+        .withColumn("tile", F.pmod(F.xxhash64("digest"), F.col("tiles")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+    )
+
+    def count(rows: pa.RecordBatch, offsets: np.ndarray) -> Iterator[Sequence]:
+        copies, tile, low, high = (rows[n].to_numpy() for n in ("copies", "tile", "low", "high"))
+        similar = (copies - 1) * (low == high)
+        for start, end in pairwise(offsets.tolist()):
+            shingles, bounds = list_rows(rows["shingles"][start:end])
+            sides = (np.flatnonzero(tile[start:end] == side[start]) for side in (low, high))
+            bitmaps, lengths = _exact_bitmaps(shingles, bounds), np.diff(bounds).tolist()
+            for one, other in similar_pairs(bitmaps, lengths, params.percent, *sides):
+                if low[start] != high[start] or one < other:
+                    similar[start + one] += copies[start + other]
+                    similar[start + other] += copies[start + one]
+        yield rows["digest"], similar
+
+    fields = "digest struct<col1: long, col2: long>, similar long"
+    totals = (
+        map_groups(cells, ["leader", "low", "high"], count, fields)
+        .groupBy("digest")
+        .agg(F.sum("similar").alias("n_links"))
+    )
+    counted = sets.join(lookup_side(totals), "digest")
+    return counted.groupBy("doc_id").agg(F.max("n_links").alias("n_links"))
+
+
 def _tiles(params: JaccardParams) -> Column:
     """The number of tiles that a group of sets fills."""
     least = F.lit(params.tile_shingles / _MOST_DOCUMENTS_PER_TILE)

@@ -5,7 +5,7 @@ of any set under one node with any set under another, so a traversal of node pai
 all their pairs at once. Bitmaps are Python integers.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 
@@ -71,6 +71,31 @@ def connected_sets(
     return [find(member) for member in range(len(sizes))]
 
 
+def similar_pairs(
+    bitmaps: Sequence[int],
+    sizes: Sequence[int],
+    percent: int,
+    left: Sequence[int],
+    right: Sequence[int],
+) -> Iterator[tuple[int, int]]:
+    """Every similar pair of one of the sets ``left`` and one of ``right``; bitmaps are exact."""
+
+    def tree(members: Sequence[int]) -> _Node:
+        return _tree([_Node(bitmaps[n], 0, sizes[n], sizes[n], n) for n in members])
+
+    pending = [(tree(left), tree(right))] if len(left) and len(right) else []
+    while pending:
+        one, other = pending.pop()
+        if not _may_link(one, other, percent):
+            continue
+        if one.count > other.count:
+            pending += [(child, other) for child in one.children]
+        elif other.children:
+            pending += [(one, child) for child in other.children]
+        else:
+            yield one.member, other.member
+
+
 def _tree(leaves: list[_Node]) -> _Node:
     """Halve the sets by their distance from one of them, so that like sets share a node."""
     if len(leaves) == 1:

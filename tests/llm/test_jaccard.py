@@ -79,8 +79,10 @@ def test_a_tree_settles_a_crowd_without_visiting_all_pairs(monkeypatch, own_toke
 def test_chains_crowds_and_pairs_at_the_threshold_match_brute_force(spark, params):
     texts = tricky_texts()
     sets = [shingles(text) for text in texts]
-    expected = list(zip(range(len(sets)), map(len, sets), components(sets)))
-    assert rows(similarity_components(documents(spark, texts), params)) == expected
+    links = [sum(5 * len(a & b) >= 4 * len(a | b) for b in sets) - 1 for a in sets]
+    expected = list(zip(range(len(sets)), map(len, sets), components(sets), links))
+    found = similarity_components(documents(spark, texts), params, count_links=True)
+    assert rows(found) == expected
 
 
 def test_odd_rows_stay_alone_and_one_row_of_each_group_is_kept(spark):
