@@ -41,14 +41,16 @@ class ToxicityParams:
     """How the dictionaries are trained and applied.
 
     A word may enter the toxic dictionary if at least ``purity`` of the texts that hold it are
-    toxic, with a log-likelihood ratio against chance of ``evidence`` or more. Each toxic text
-    adds only its ``words_per_text`` best, which keeps the ordinary words of near copies out.
+    toxic, with a log-likelihood ratio against chance of ``evidence`` or more. A rare inflection
+    may enter on the joint record of all words that begin with the same ``stem_bytes``. Each toxic
+    text adds only its ``words_per_text`` best, which keeps the ordinary words of near copies out.
     """
 
     window_words: int = 256
     dictionary_bytes: int = 16 * 2**10
     purity: float = 0.7
     evidence: float = 6.0
+    stem_bytes: int = 6
     words_per_text: int = 3
     folds: int = 4
     sample: SampleBound = SampleBound()
@@ -173,10 +175,16 @@ class _Sample:
         toxic_use, size = (texts & self.toxic)[self._user], len(self._vocabulary)
         in_toxic = np.bincount(self._used[toxic_use], minlength=size)
         in_ordinary = np.bincount(self._used[(texts & ~self.toxic)[self._user]], minlength=size)
-        evidence = _log_likelihood_ratios(in_toxic, in_ordinary)
-        pure = in_toxic >= params.purity * (in_toxic + in_ordinary)
+        pure, evidence = _record(in_toxic, in_ordinary, params.purity)
 
-        telling = toxic_use & (pure & (evidence >= params.evidence))[self._used]
+        stems = pc.binary_slice(self._vocabulary, 0, params.stem_bytes).dictionary_encode()
+        stem = stems.indices.to_numpy()
+        pooled = (np.bincount(stem, counts) for counts in (in_toxic, in_ordinary))
+        inherited = _record(*pooled, params.purity)[1][stem]
+        pure |= inherited >= params.evidence
+        evidence = np.maximum(evidence, inherited)
+
+        telling = toxic_use & (evidence >= params.evidence)[self._used]
         user, used = self._user[telling], self._used[telling]
         used = used[np.lexsort((-evidence[used], user))]
         chosen = np.unique(used[ranges(0, np.diff(run_offsets(user))) < params.words_per_text])
@@ -240,6 +248,12 @@ def _fewest_errors(values: np.ndarray, toxic: np.ndarray) -> tuple[int, float]:
     return (missed + accused).min(), thresholds[(missed + accused).argmin()]
 
 
+def _record(in_toxic: np.ndarray, in_ordinary: np.ndarray, purity: float) -> tuple[np.ndarray, ...]:
+    """Which pairs of counts are toxic enough, and the evidence for those; 0 for the others."""
+    pure = in_toxic >= purity * (in_toxic + in_ordinary)
+    return pure, pure * _log_likelihood_ratios(in_toxic, in_ordinary)
+
+
 def _log_likelihood_ratios(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """How strongly each pair of counts departs from the proportion of the two totals."""
     both = np.maximum(first + second, 1)

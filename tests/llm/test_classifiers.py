@@ -75,6 +75,18 @@ def test_toxicity_finds_one_insult_in_a_long_text_and_spares_the_rest(spark, tox
     assert "Exchange" not in physical_plan(clean)
 
 
+def test_toxicity_learns_inflections_that_are_each_too_rare_on_their_own(spark):
+    chance = random.Random(5)
+    forms = [INSULTS[0] + first + last for first in "aeiou" for last in "klmnrstz"]
+    toxic = [f"{prose(chance, 40)} {' '.join(chance.sample(forms, 3))}" for _ in range(40)]
+    clean = [prose(chance, 50) for _ in range(140)]
+    marks = labels(spark, "toxic", [1] * 20 + [0] * 100)
+    model = fit_toxicity(documents(spark, toxic[:20] + clean[:100]), marks)
+    scores = by_id(model.score(documents(spark, toxic[20:] + clean[100:])), "score")
+    flagged = {n for n, score in scores.items() if score >= 0.5}
+    assert flagged <= set(range(20)) and len(flagged) >= 18
+
+
 @pytest.mark.parametrize("name", ["quality_model", "toxicity_model"])
 def test_odd_rows_get_scores_that_depend_on_their_text_alone(spark, request, name):
     model, odd = request.getfixturevalue(name), odd_documents()
