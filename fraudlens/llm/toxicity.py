@@ -43,7 +43,8 @@ class ToxicityParams:
     A word may enter the toxic dictionary if at least ``purity`` of the texts that hold it are
     toxic, with a log-likelihood ratio against chance of ``evidence`` or more. A rare inflection
     may enter on the joint record of all words that begin with the same ``stem_bytes``. Each toxic
-    text adds only its ``words_per_text`` best, which keeps the ordinary words of near copies out.
+    text adds only its ``words_per_text`` best, and all but the first need ``further_evidence``.
+    That keeps out ordinary words that merely happen to stand beside insults.
     """
 
     window_words: int = 256
@@ -52,6 +53,7 @@ class ToxicityParams:
     evidence: float = 6.0
     stem_bytes: int = 6
     words_per_text: int = 3
+    further_evidence: float = 12.0
     folds: int = 4
     sample: SampleBound = SampleBound()
 
@@ -187,7 +189,9 @@ class _Sample:
         telling = toxic_use & (evidence >= params.evidence)[self._used]
         user, used = self._user[telling], self._used[telling]
         used = used[np.lexsort((-evidence[used], user))]
-        chosen = np.unique(used[ranges(0, np.diff(run_offsets(user))) < params.words_per_text])
+        place = ranges(0, np.diff(run_offsets(user)))
+        strong = (place == 0) | (evidence[used] >= params.further_evidence)
+        chosen = np.unique(used[strong & (place < params.words_per_text)])
         common = np.flatnonzero(~pure)
         return Dictionaries(
             self._content(common, in_ordinary[common], params.dictionary_bytes),
@@ -248,7 +252,7 @@ def _fewest_errors(values: np.ndarray, toxic: np.ndarray) -> tuple[int, float]:
     return (missed + accused).min(), thresholds[(missed + accused).argmin()]
 
 
-def _record(in_toxic: np.ndarray, in_ordinary: np.ndarray, purity: float) -> tuple[np.ndarray, ...]:
+def _record(in_toxic: np.ndarray, in_ordinary: np.ndarray, purity: float) -> tuple:
     """Which pairs of counts are toxic enough, and the evidence for those; 0 for the others."""
     pure = in_toxic >= purity * (in_toxic + in_ordinary)
     return pure, pure * _log_likelihood_ratios(in_toxic, in_ordinary)
