@@ -30,6 +30,8 @@ from fraudlens.workspace import staged
 _LEAKS = "array<struct<item_id: long, edits: int>>"
 _WALKS_AT_ONCE = 2**15
 _TRIALS = 1_000
+# Items up to so many times as long as the shortest of their class serve in the trials.
+_TRIAL_SPREAD = 1.25
 # Walks that agree with no item are abandoned after every so many sampled steps.
 _SAMPLES_PER_SIEVE = 4
 _GRAM = 4
@@ -40,9 +42,9 @@ class LeakParams:
     """An item has leaked if at most ``edit_share`` of its bytes must be edited to find it.
 
     Items of fewer than ``min_bytes`` prove nothing and are never reported. Hashes are repeated
-    until they find ``target_recall`` of trial copies with the most edits allowed, or until there
-    are ``max_repetitions``; a copy without edits is always found. Each pass over the documents
-    carries about ``block_bytes`` of items.
+    until they find ``target_recall`` of trial copies of the shortest items with the most edits
+    allowed, or until there are ``max_repetitions``; a copy without edits is always found. Each
+    pass over the documents carries about ``block_bytes`` of items.
     """
 
     edit_share: float = 0.1
@@ -196,8 +198,12 @@ class ItemIndex:
     def _calibrate(
         self, words: Words, chosen: np.ndarray, steps: int, params: LeakParams, chance
     ) -> None:
-        """Add repetitions for the chosen items until enough of their edited copies are found."""
-        sources = np.resize(chance.permutation(np.flatnonzero(chosen)), _TRIALS)
+        """Add repetitions for the chosen items until enough of their edited copies are found.
+
+        The trials are copies of the shortest items, which have the fewest walks that may agree.
+        """
+        shortest = chosen & (self._lengths <= _TRIAL_SPREAD * self._lengths[chosen].min())
+        sources = np.resize(chance.permutation(np.flatnonzero(shortest)), _TRIALS)
         copies = [_edited(self._texts[item], self._allowed[item], chance) for item in sources]
         data = np.frombuffer(b"".join(copies), np.uint8)
         trials = split_at_white(data, offsets_of([len(copy) for copy in copies]))

@@ -59,6 +59,26 @@ def test_recall_against_brute_force_and_no_false_report():
     assert found <= truth and len(found) >= 0.95 * len(truth) and index.recall >= 0.995
 
 
+def test_short_items_reach_the_recall_among_many_long_ones():
+    chance = random.Random(10)
+    texts = [prose(chance, 120).encode("ascii", "ignore").decode() for _ in range(300)]
+    items = [" ".join(text[: 70 if n < 3 else None].split()) for n, text in enumerate(texts)]
+    # Deliberately corrupted copies, each with the most edits allowed.
+    copies = []
+    for item in items[:3] * 300:
+        places = chance.sample(range(len(item)), len(item) // 10)
+        copy = "".join(letter for at, letter in enumerate(item) if at not in places)
+        copies.append(" ".join(copy.split()))
+    truth = {
+        (row, row % 3)
+        for row, (item, copy) in enumerate(zip(items[:3] * 300, copies))
+        if fewest_edits(item.encode(), copy.encode()) <= len(item) // 10
+    }
+    by_text = ItemIndex(item_table(enumerate(items)), LeakParams()).leaks(pa.array(copies))
+    found = {(row, item_id) for row, leaks in enumerate(by_text) for item_id, _ in leaks}
+    assert len(truth) > 700 and found <= truth and len(found) >= 0.95 * len(truth)
+
+
 def test_odd_rows_and_a_benchmark_of_several_blocks(spark):
     chance = random.Random(9)
     first, second, nameless = (prose(chance, 30).replace("ß", "s") for _ in range(3))
