@@ -68,9 +68,9 @@ def find_leaks(
 ) -> DataFrame:
     """Give each row its ``doc_id`` and ``leaks``: each ``item_id`` in it, with its ``edits``.
 
-    Texts and items are compared as UTF-8 in lower case, with every run of ASCII punctuation and
-    white space as one space. Null and empty texts and items match nothing, and a repeated item
-    counts once. Repeated documents, and documents or items without an id, are treated like others.
+    Texts and items are compared as UTF-8 in lower case, with every run of punctuation and white
+    space as one space. Null and empty texts and items match nothing, and a repeated item counts
+    once. Repeated documents, and documents or items without an id, are treated like others.
     """
 
     def search(rows: DataFrame, index: ItemIndex) -> DataFrame:

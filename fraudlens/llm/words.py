@@ -1,5 +1,6 @@
 """Finding the words of many texts at once inside a task."""
 
+import unicodedata
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,11 @@ def is_white(data: np.ndarray) -> np.ndarray:
     return (data == SPACE) | _between(data, "\t", "\r")
 
 
+def begins_character(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 are the first of their character."""
+    return data >> 6 != 0b10
+
+
 def ascii_lower(data: np.ndarray) -> np.ndarray:
     """The bytes with A-Z in lower case."""
     return data + _between(data, "A", "Z").view(np.uint8) * np.uint8(32)
@@ -47,11 +53,14 @@ def split_at_white(data: np.ndarray, offsets: np.ndarray) -> Words:
 def plain_words(texts: pa.Array) -> Words:
     """The texts as lower-case words, each followed by exactly one space.
 
-    Every ASCII character but a letter or a digit separates words.
+    Every ASCII character but a letter or a digit separates words, and so do the punctuation and
+    the spaces of all other scripts.
     """
     data, offsets = byte_rows(pc.utf8_lower(texts))
     data, offsets = np.insert(data, offsets[1:], SPACE), offsets + np.arange(len(offsets))
-    inside = _between(data, "a", "z") | _between(data, "0", "9") | (data > 127)
+    inside = _between(data, "a", "z") | _between(data, "0", "9")
+    beyond_ascii = np.flatnonzero(data > 127)
+    inside[beyond_ascii] = ~_separates(data[beyond_ascii])
     closing = np.zeros(len(data), bool)
     closing[1:] = inside[:-1] & ~inside[1:]
     closings = np.flatnonzero(closing)
@@ -62,5 +71,13 @@ def plain_words(texts: pa.Array) -> Words:
     return Words(data, ends - lengths, lengths, np.searchsorted(closings, offsets))
 
 
+def _separates(data: np.ndarray) -> np.ndarray:
+    """Which bytes of valid UTF-8 belong to a punctuation mark or a space."""
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<i4")
+    seen = np.flatnonzero(np.bincount(codes)).tolist()
+    separators = [code for code in seen if unicodedata.category(chr(code))[0] in "PZ"]
+    return np.isin(codes, separators)[np.cumsum(begins_character(data)) - 1]
+
+
 def _between(data: np.ndarray, first: str, last: str) -> np.ndarray:
     return data - np.uint8(ord(first)) <= ord(last) - ord(first)

@@ -75,6 +75,13 @@ def test_toxicity_finds_one_insult_in_a_long_text_and_spares_the_rest(spark, tox
     assert "Exchange" not in physical_plan(clean)
 
 
+def test_typographic_punctuation_hides_no_insult(spark, toxicity_model):
+    frames = ["ba {} de", "ba “{}” de", "ba—{}… de", "ba\xa0{}\xa0de", "ba ¡{}! de"]
+    docs = documents(spark, [frame.format(INSULTS[2]) for frame in frames])
+    (score,) = set(by_id(toxicity_model.score(docs), "score").values())
+    assert score >= 0.5
+
+
 def test_toxicity_learns_inflections_that_are_each_too_rare_on_their_own(spark):
     chance = random.Random(5)
     forms = [INSULTS[0] + first + last for first in "aeiou" for last in "klmnrstz"]

@@ -17,7 +17,7 @@ from fraudlens.session import overridden
 from tests.llm.support import documents
 from tests.support import rows
 
-TEXTS = st.lists(st.text("aB1é\x00 \t\n,", max_size=40), max_size=5)
+TEXTS = st.lists(st.text("aB1é日🙂\x00 \t\n,\xa0“…。", max_size=40), max_size=5)
 
 
 def listed(words):
@@ -31,7 +31,8 @@ def test_words_match_regular_expressions_and_hash_by_content(texts):
     array = pa.array(["skipped", *texts])[1:]
     words = split_at_white(*byte_rows(array))
     assert listed(words) == [re.findall(r"[^ \t\n]+", text) for text in texts]
-    assert listed(plain_words(array)) == [re.findall("[ab1é]+", text.lower()) for text in texts]
+    plain = [re.findall("[ab1é日🙂]+", text.lower()) for text in texts]
+    assert listed(plain_words(array)) == plain
     spelled, hashes = sum(listed(words), []), words.hashes().tolist()
     assert len(set(spelled)) == len(set(hashes)) == len(set(zip(spelled, hashes)))
 
