@@ -7,28 +7,37 @@ randomly sampled steps is likely to agree. Walks start at every word of the item
 documents. Where two agree, the item-sized window around them is verified by exact edit distance.
 
 Walks are short and restart at each word because one walk over a whole item drifts apart from its
-copy with the square of the number of edits.
+copy with the square of the number of edits. In text without spaces they restart at each character.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.llm.arrays import GOLDEN, offsets_of, ranges, row_numbers, row_sums
+from fraudlens.llm.arrays import GOLDEN, offsets_of, ranges, row_sums, run_offsets
 from fraudlens.llm.edit_distance import fewest_edits
-from fraudlens.llm.tasks import Batches, chunks, map_batches, where_text, whole_text
-from fraudlens.llm.words import Words, plain_words, split_at_white
+from fraudlens.llm.tasks import Batches, chunk_bounds, chunks, map_batches, where_text, whole_text
+from fraudlens.llm.words import Words, begins_character, plain_words, split_at_white
 from fraudlens.workspace import staged
 
+logger = logging.getLogger(__name__)
+
 _LEAKS = "array<struct<item_id: long, edits: int>>"
 _WALKS_AT_ONCE = 2**15
+_COLLISIONS_AT_ONCE = 2**16
+_GRAMS_AT_ONCE = 2**18
+# A word of so many bytes may hold an item anywhere within it.
+_LONG_WORD = 32
+# The scripts that use no spaces take three bytes or more in UTF-8, the first of them from this on.
+_WIDE_LEAD = 0xE0
 _TRIALS = 1_000
 # Items up to so many times as long as the shortest of their class serve in the trials.
 _TRIAL_SPREAD = 1.25
@@ -43,8 +52,9 @@ class LeakParams:
 
     Items of fewer than ``min_bytes`` prove nothing and are never reported. Hashes are repeated
     until they find ``target_recall`` of trial copies of the shortest items with the most edits
-    allowed, or until there are ``max_repetitions``; a copy without edits is always found. Each
-    pass over the documents carries about ``block_bytes`` of items.
+    allowed; falling short of that after ``max_repetitions`` is logged as a warning. A copy without
+    edits is always found if it begins a word, or lies in a long word or in a script without
+    spaces. Each pass over the documents carries about ``block_bytes`` of items.
     """
 
     edit_share: float = 0.1
@@ -120,24 +130,32 @@ class _Repetition:
     def __init__(self, items: Words, chosen: np.ndarray, steps: int, chance) -> None:
         self._moves = chance.integers(0, 2, (steps, 256))
         self._sampled = chance.permutation(steps) < steps // 2
-        owners = row_numbers(items.offsets)
-        starts, owners = items.starts[chosen[owners]], owners[chosen[owners]]
+        starts, (begins, ends) = _walk_starts(items), _text_bounds(items)
+        owners = np.searchsorted(begins, starts, "right") - 1
+        starts, owners = starts[chosen[owners]], owners[chosen[owners]]
         self._sieve = np.zeros(16 << len(starts).bit_length(), np.uint8)
         _, hashes, reached = self._walk(_padded(items.data), starts, learn=True)
-        begins, ends = _text_bounds(items)
         inside = np.flatnonzero(reached <= ends[owners])
-        order = inside[np.argsort(hashes[inside])]
-        self._hashes, self._owners = hashes[order], owners[order]
-        self._depths = (starts - begins[owners])[order]
-
-    def collisions(self, data: np.ndarray, starts: np.ndarray) -> Iterator[np.ndarray]:
-        """Columns of a start, an item whose walk agrees with it, and that walk's place in it."""
+        order = inside[np.argsort(hashes[inside], kind="stable")]
+        # An item that repeats itself has one entry per hash, with the first and the last place.
+        runs = run_offsets(hashes[order], owners[order])
+        first, last = order[runs[:-1]], order[runs[1:] - 1]
+        depths = starts - begins[owners]
+        self._hashes = hashes[first]
+        self._entries = np.stack([owners[first], depths[first], depths[last]])
+
+    def collisions(self, data: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """Starts, the items whose walks agree with them, and the first and last such place in each.
+
+        They come in bounded portions, since all items of a benchmark may share a phrase.
+        """
         for first in range(0, len(starts), _WALKS_AT_ONCE):
             alive, hashes, _ = self._walk(data, starts[first : first + _WALKS_AT_ONCE])
             low = np.searchsorted(self._hashes, hashes)
             counts = np.searchsorted(self._hashes, hashes, "right") - low
-            matches = ranges(low, counts)
-            yield np.stack([np.repeat(alive, counts), self._owners[matches], self._depths[matches]])
+            for part in starmap(slice, chunk_bounds(counts, _COLLISIONS_AT_ONCE)):
+                matches = ranges(low[part], counts[part])
+                yield np.repeat(alive[part], counts[part]), *self._entries[:, matches]
 
     def _walk(self, data: np.ndarray, starts: np.ndarray, learn: bool = False) -> tuple:
         """The starts whose walks pass the sieve, their hashes, and where their pointers end."""
@@ -214,24 +232,32 @@ class ItemIndex:
             found[trial[item == sources[trial]]] = True
             if found.mean() >= params.target_recall:
                 break
+        else:
+            logger.warning("walks of %d steps find only %.3f of edited items", steps, found.mean())
         self.recall = min(self.recall, float(found.mean()))
 
     def _windows(self, words: Words, repetitions: Sequence[_Repetition]) -> np.ndarray:
         """Columns of a text, an item, and the begin and end of a window that may hold it."""
-        data = _padded(words.data)
-        hits = [hit for each in repetitions for hit in each.collisions(data, words.starts)]
-        place, item, depth = np.concatenate([np.zeros((3, 0), np.int64), *hits], axis=1)
-        begins, ends = _text_bounds(words)
-        text = np.searchsorted(begins, place, "right") - 1
-        begin = np.maximum(place - depth - self._allowed[item], begins[text])
-        end = np.minimum(place - depth + self._lengths[item] + self._allowed[item], ends[text])
-        windows = _merged(np.stack([text, item, begin, end]), len(data))
-
-        # One edit destroys at most _GRAM of an item's grams, so this rules out no true match.
-        _, item, begin, end = windows
-        known = self._grams[self._gram_slots(data, item, begin, end)]
-        needed = self._lengths[item] + 1 - _GRAM * (self._allowed[item] + 1)
-        return windows[:, row_sums(known, offsets_of(end - begin), np.int64) >= needed]
+        data, starts, (begins, ends) = _padded(words.data), _walk_starts(words), _text_bounds(words)
+        likely = [np.zeros((4, 0), np.int64)]
+        for repetition in repetitions:
+            for place, item, first, last in repetition.collisions(data, starts):
+                text, slack = np.searchsorted(begins, place, "right") - 1, self._allowed[item]
+                begin = np.maximum(place - last - slack, begins[text])
+                end = np.minimum(place - first + self._lengths[item] + slack, ends[text])
+                likely += self._sifted(data, _merged(np.stack([text, item, begin, end]), len(data)))
+        return _merged(np.concatenate(likely, axis=1), len(data))
+
+    def _sifted(self, data: np.ndarray, windows: np.ndarray) -> Iterator[np.ndarray]:
+        """Portions of those windows that hold enough of their item's grams.
+
+        One edit destroys at most ``_GRAM`` of them, so this rules out no true match.
+        """
+        for low, high in chunk_bounds(windows[3] - windows[2], _GRAMS_AT_ONCE):
+            _, item, begin, end = portion = windows[:, low:high]
+            known = self._grams[self._gram_slots(data, item, begin, end)]
+            needed = self._lengths[item] + 1 - _GRAM * (self._allowed[item] + 1)
+            yield portion[:, row_sums(known, offsets_of(end - begin), np.int64) >= needed]
 
     def _gram_slots(self, data, items, begins, ends) -> np.ndarray:
         """The slot of every gram that starts in each stretch, hashed with that stretch's item."""
@@ -251,6 +277,15 @@ def _merged(windows: np.ndarray, size: int) -> np.ndarray:
     return np.stack([text[first], item[first], begin[first], reach[last] % size])
 
 
+def _walk_starts(words: Words) -> np.ndarray:
+    """The start of each word, and of each character where spaces do not mark the words."""
+    starts, long = words.data >= _WIDE_LEAD, words.lengths >= _LONG_WORD
+    within = ranges(words.starts[long], words.lengths[long])
+    starts[within] = begins_character(words.data[within])
+    starts[words.starts] = True
+    return np.flatnonzero(starts)
+
+
 def _text_bounds(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Where each text begins, and where it ends without its last space."""
     bounds = np.append(words.starts, len(words.data))[words.offsets]

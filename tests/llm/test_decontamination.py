@@ -1,9 +1,11 @@
 """Benchmark items in documents."""
 
 import random
+import tracemalloc
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -79,6 +81,49 @@ def test_short_items_reach_the_recall_among_many_long_ones():
     assert len(truth) > 700 and found <= truth and len(found) >= 0.95 * len(truth)
 
 
+@pytest.mark.parametrize(
+    "alphabet, length",
+    [(range(0x4E00, 0x5600), 8), (range(0x0E01, 0x0E2F), 40), (b"acgt", 120)],
+    ids=["chinese", "thai", "genes"],
+)
+def test_items_are_found_within_text_without_spaces(alphabet, length):
+    chance = random.Random(11)
+
+    def run(size):
+        return "".join(map(chr, chance.choices(alphabet, k=size)))
+
+    items = [run(length) for _ in range(40)]
+    index = ItemIndex(item_table(enumerate(items)), LeakParams())
+    verbatim = pa.array([run(1 + n) + item + run(n) for n, item in enumerate(items)])
+    assert index.leaks(verbatim) == [[(n, 0)] for n in range(40)]
+    # Deliberately corrupted copies.
+    edited = [f"{run(9)}{item[: length // 2]}q{item[length // 2 :]}{run(9)}" for item in items]
+    assert sum(leaks == [(n, 1)] for n, leaks in enumerate(index.leaks(pa.array(edited)))) >= 36
+    assert not any(index.leaks(pa.array([run(500) for _ in range(40)])))
+
+
+def test_a_phrase_of_all_items_and_a_periodic_item_take_little_memory():
+    chance, phrase = random.Random(12), "which of the following statements is true of"
+    items = [f"{phrase} {prose(chance, 30)}" for _ in range(1_000)]
+    items.append(prose(chance, 40) + " 0" * 100)
+    texts = [f"{prose(chance, 50)} {phrase} {prose(chance, 50)}" for _ in range(100)]
+    texts += [f"{phrase} {items[7]}", "0 " * 30_000 + items[-1]]
+    index = ItemIndex(item_table(enumerate(items)), LeakParams())
+    tracemalloc.start()
+    try:
+        found, (_, peak) = index.leaks(pa.array(texts)), tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert found == [[]] * 100 + [[(7, 0)], [(1_000, 0)]]
+    assert peak < 64 * 2**20
+
+
+def test_a_recall_below_the_target_is_reported(caplog):
+    items = item_table([(0, prose(random.Random(13), 12))])
+    assert ItemIndex(items, LeakParams(max_repetitions=1)).recall < 0.995
+    assert "find only" in caplog.text
+
+
 def test_odd_rows_and_a_benchmark_of_several_blocks(spark):
     chance = random.Random(9)
     first, second, nameless = (prose(chance, 30).replace("ß", "s") for _ in range(3))
