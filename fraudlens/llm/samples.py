@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.llm.tasks import Batches, map_batches, whole_text
+from fraudlens.operators.skew import lookup_side
+from fraudlens.workspace import staged
 
 _SAMPLE_SCHEMA = pa.schema([("text", pa.string()), ("label", pa.int32())])
 
@@ -39,7 +41,8 @@ def labelled_sample(
     """Distinct texts with their ``label``, chosen by a hash of the ``doc_id``.
 
     Labels other than 0 and 1, and rows without an id, are passed over. A text that occurs
-    several times counts once, and as 1 if any of its labels is 1.
+    several times counts once, and as 1 if any of its labels is 1. The bound on bytes is applied
+    to the sizes alone, so only texts within it reach the one partition of the result.
     """
     chosen = (
         labels.where(F.col(label).isin(0, 1) & F.isnotnull("doc_id"))
@@ -49,17 +52,19 @@ def labelled_sample(
         .orderBy("draw")
         .limit(bound.rows)
     )
-    size = F.octet_length("text")
-    distinct = (
+    distinct = staged(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .groupBy(whole_text().alias("text"))
         .agg(F.max("label").alias("label"), F.min("draw").alias("draw"))
+        .withColumns({"size": F.octet_length("text"), "digest": F.md5("text")})
+        .where(F.col("size") <= bound.text_bytes)
     )
-    fitting = F.when(size <= bound.text_bytes, size)
-    in_order = Window.orderBy("draw", "text").rowsBetween(Window.unboundedPreceding, 0)
+    in_order = Window.orderBy("draw", "digest").rowsBetween(Window.unboundedPreceding, 0)
+    filled = distinct.select("digest", F.sum("size").over(in_order).alias("filled"))
     return (
-        distinct.withColumn("filled", F.greatest(size, F.sum(fitting).over(in_order)))
-        .where(F.col("filled") <= bound.text_bytes)
+        distinct.join(lookup_side(filled.where(F.col("filled") <= bound.text_bytes)), "digest")
+        .repartition(1)
+        .sortWithinPartitions("draw", "digest")
         .select("text", "label")
     )

@@ -56,6 +56,16 @@ def test_the_sample_holds_distinct_whole_texts_within_both_bounds(spark):
     assert len(sample(1, 2_000)) == 1
 
 
+def test_the_sample_and_its_order_do_not_depend_on_the_partitions(spark):
+    texts = [(n, f"{n:0100d}") for n in range(60)]
+    marks, bound = labels(spark, "toxic", [0, 1] * 30), SampleBound(40, 2_550)
+    one, other = (
+        labelled_sample(docs, marks, "toxic", bound).collect()
+        for docs in (documents(spark, texts, 1), documents(spark, texts[::-1]).repartition(7))
+    )
+    assert one == other and len(one) == 25
+
+
 def test_quality_tells_unseen_junk_from_prose_wherever_it_stands(spark, quality_model):
     chance = random.Random(3)
     texts = [prose(chance, 60) if n % 2 else junk(chance) for n in range(100)]
