@@ -4,6 +4,10 @@ Equal vectors are counted and travel once. Random hyperplanes deal the rest into
 *band*. Only the codes are shuffled there. Where the upper confidence bound of an estimated cosine
 reaches the threshold, the two vectors are fetched and compared exactly. Tasks report a count and
 one link per vector, never pairs. A large bucket is cut into *tiles*, of which a task holds two.
+
+Vectors within half the threshold's angle of one centre all link with each other. In a large bucket
+they form a *core*, whose links are counted instead of searched for, so a flood of near copies is
+compared only with the vectors around it.
 """
 
 import math
@@ -23,8 +27,11 @@ from fraudlens.operators.components import component_roots, follow, rank
 from fraudlens.operators.skew import lookup_side
 from fraudlens.workspace import staged
 
-_CELL = ("dimension", "band", "bucket", "low", "high")
+_BUCKET = ["dimension", "band", "bucket"]
+_CELL = [*_BUCKET, "low", "high"]
 _FEWEST_PLANES = 8
+# Far more than the rounding error of a cosine in double precision.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -81,9 +88,12 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     codes = staged(_codes(distinct, params))
-    suspects = _suspects(_cells(codes, params), params)
-    vectors = distinct.select("node", "embedding", "copies").join(codes.drop("dimension"), "node")
-    links = staged(_confirmed(suspects.join(vectors, "node"), params))
+    crowded = _crowded_buckets(codes, params)
+    cores = lookup_side(_cores(distinct, codes, crowded, params))
+    codes = follow(codes.withColumn("core", F.col("node")), "core", cores)
+    suspects = _suspects(_cells(codes, crowded, params), params)
+    vectors = distinct.drop("digest", "first_id").join(codes.drop("dimension", "core"), "node")
+    links = staged(_confirmed(suspects.join(vectors, "node"), params).union(_core_links(cores)))
 
     roots = component_roots(links.selectExpr("node AS a", "root AS b"))
     nodes = follow(distinct.drop("embedding").withColumn("leader", F.col("node")), "leader", roots)
@@ -124,50 +134,100 @@ def _codes(vectors: DataFrame, params: VectorParams) -> DataFrame:
     quantizers = _Quantizers(params.seed)
 
     def task(batches: Batches) -> Iterator[Sequence]:
-        for batch in batches:
-            dimensions = batch["embedding"].value_lengths().to_numpy()
-            for dimension in np.unique(dimensions).tolist():
-                own = batch.filter(dimensions == dimension)
-                scaled, norms = _scaled(list_rows(own["embedding"])[0].reshape(len(own), -1))
-                codes = quantizers[dimension].encode(scaled / norms[:, None])
-                chance = np.random.default_rng([params.seed, 1])
-                buckets = np.empty((len(own), bands), np.int64)
-                for band in range(bands):
-                    sides = scaled @ chance.standard_normal((dimension, planes)) > 0
-                    buckets[:, band] = sides @ (1 << np.arange(planes))
-                rows = np.arange(len(own) + 1)
-                yield (
-                    own["node"],
-                    np.full(len(own), dimension),
-                    binary_array(codes, rows * codes.shape[1]),
-                    list_array(buckets.ravel(), rows * bands),
-                )
+        for dimension, own in _by_dimension(batches):
+            units = _units(own["embedding"])
+            codes = quantizers[dimension].encode(units)
+            chance = np.random.default_rng([params.seed, 1])
+            buckets = np.empty((len(own), bands), np.int64)
+            for band in range(bands):
+                sides = units @ chance.standard_normal((dimension, planes)) > 0
+                buckets[:, band] = sides @ (1 << np.arange(planes))
+            rows = np.arange(len(own) + 1)
+            yield (
+                own["node"],
+                np.full(len(own), dimension),
+                binary_array(codes, rows * codes.shape[1]),
+                list_array(buckets.ravel(), rows * bands),
+            )
 
     fields = "node long, dimension int, code binary, buckets array<long>"
     return map_batches(vectors.select("node", "embedding"), task, fields)
 
 
-def _cells(codes: DataFrame, params: VectorParams) -> DataFrame:
-    """Deal each code to every pair of tiles, ``low`` and ``high``, that its own ``tile`` is in."""
-    bucket = list(_CELL[:3])
-    dealt = codes.select("node", "dimension", "code", F.posexplode("buckets").alias(*bucket[1:]))
-    sizes = dealt.groupBy(bucket).agg(F.ceil(F.count("*") / params.tile_rows).alias("tiles"))
-    tiles = F.coalesce("tiles", F.lit(1))
+def _in_buckets(codes: DataFrame) -> DataFrame:
+    return codes.select("*", F.posexplode("buckets").alias("band", "bucket")).drop("buckets")
+
+
+def _crowded_buckets(codes: DataFrame, params: VectorParams) -> DataFrame:
+    """The buckets of more than one tile, each with its best-ranked member as ``leader``."""
+    size, leader = F.count("*").alias("size"), F.min_by("node", rank("node")).alias("leader")
+    buckets = _in_buckets(codes).groupBy(_BUCKET).agg(size, leader)
+    return lookup_side(buckets.where(F.col("size") > params.tile_rows).drop("size"))
+
+
+def _cores(
+    vectors: DataFrame, codes: DataFrame, crowded: DataFrame, params: VectorParams
+) -> DataFrame:
+    """Each ``node`` of a core, with its ``copies`` and the ``leader`` at the centre.
+
+    Of the leaders of its buckets that are close enough, a node takes the best-ranked. So near
+    copies agree on one, although each band divides them differently.
+    """
+    closeness = math.cos(math.acos(params.threshold) / 2) + _ROUNDING
+
+    def task(batches: Batches) -> Iterator[Sequence]:
+        for _, own in _by_dimension(batches):
+            cosines = (_units(own["embedding"]) * _units(own["centre"])).sum(axis=1)
+            yield own.select(["node", "copies", "leader"]).filter(cosines >= closeness).columns
+
+    offers = _in_buckets(codes).join(crowded, _BUCKET).select("node", "leader").distinct()
+    centres = vectors.selectExpr("node AS leader", "embedding AS centre")
+    pairs = offers.join(vectors.select("node", "copies", "embedding"), "node").join(
+        lookup_side(centres.join(crowded, "leader", "left_semi")), "leader"
+    )
+    close = map_batches(pairs, task, "node long, copies long, leader long")
+    return close.groupBy("node", "copies").agg(F.min_by("leader", rank("leader")).alias("leader"))
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    """Each node's ``links`` with the rest of its core, and the ``root`` that they all reach."""
+    totals = lookup_side(cores.groupBy("leader").agg(F.sum("copies").alias("total")))
+    members = cores.join(totals, "leader")
+    return members.selectExpr("node", "total - copies AS links", "leader AS root")
+
+
+def _cells(codes: DataFrame, crowded: DataFrame, params: VectorParams) -> DataFrame:
+    """Deal each code to every pair of tiles, ``low`` and ``high``, that its own ``tile`` is in.
+
+    The largest core of a crowded bucket fills *inner* tiles, which meet only the outer ones.
+    """
+    dealt = _in_buckets(codes)
+    by_core = dealt.join(crowded, _BUCKET, "left_semi").groupBy(*_BUCKET, "core").count()
+    layout = by_core.groupBy(_BUCKET).agg(
+        F.max_by("core", "count").alias("inner_core"),
+        F.ceil(F.max("count") / params.tile_rows).alias("inner"),
+        F.ceil((F.sum("count") - F.max("count")) / params.tile_rows).alias("outer"),
+    )
+    inner, outer = F.zeroifnull("inner"), F.coalesce("outer", F.lit(1))
+    is_inner, draw = F.col("core") == F.col("inner_core"), F.xxhash64("node")
+    tile = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    to_meet = F.when(is_inner, outer).otherwise(outer + inner)
     return (
-        dealt.join(lookup_side(sizes.where(F.col("tiles") > 1)), bucket, "left")
-        .withColumn("tile", F.pmod(F.xxhash64("node"), tiles))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), tiles - 1)))
+        dealt.join(lookup_side(layout), _BUCKET, "left")
+        .where(to_meet > 0)
+        .withColumn("tile", tile)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), to_meet - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
-        .select(*_CELL, "tile", "node", "code")
+        .select(*_CELL, "tile", "node", "core", "code")
     )
 
 
 def _doubtful_pairs(
     rows: pa.RecordBatch, cells: np.ndarray, quantizers: _Quantizers, params: VectorParams
 ) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each cell, the rows of its two sides and the pairs that the codes cannot rule out."""
-    names = "node", "dimension", "tile", "low", "high"
-    node, dimension, tile, low, high = (rows[name].to_numpy() for name in names)
+    """For each cell, the rows of its two sides and the pairs that no code or core settles."""
+    names = "node", "core", "dimension", "tile", "low", "high"
+    node, core, dimension, tile, low, high = (rows[name].to_numpy() for name in names)
     codes = byte_rows(rows["code"])
     for start, end in pairwise(cells.tolist()):
         members = np.arange(start, end)
@@ -177,6 +237,7 @@ def _doubtful_pairs(
                 _matrix(*codes, left), _matrix(*codes, right), params.threshold
             )
             doubtful = estimates + params.deviations * errors >= params.threshold
+            doubtful &= core[left, None] != core[right]
             if low[start] == high[start]:
                 doubtful &= node[left, None] < node[right]
             yield left, right, doubtful
@@ -234,6 +295,20 @@ def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray, members: np.ndarray)
             roots[members] = further
 
 
+def _by_dimension(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Divide batches by the length of their ``embedding``."""
+    for batch in batches:
+        dimensions = batch["embedding"].value_lengths().to_numpy()
+        for dimension in np.unique(dimensions).tolist():
+            yield dimension, batch.filter(dimensions == dimension)
+
+
+def _units(vectors: pa.Array) -> np.ndarray:
+    """The directions of equally long vectors."""
+    scaled, norms = _scaled(list_rows(vectors)[0].reshape(len(vectors), -1))
+    return scaled / norms[:, None]
+
+
 def _matrix(values: np.ndarray, offsets: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Equally long rows of a ragged array."""
     return values[offsets[rows, None] + np.arange(offsets[rows[0] + 1] - offsets[rows[0]])]

@@ -9,6 +9,7 @@ import pytest
 from fraudlens.llm import queries
 from fraudlens.llm.binary_codes import Quantizer
 from fraudlens.llm.queries_sql import COSINE_COMPONENTS
+from fraudlens.llm.tasks import map_groups
 from fraudlens.llm.vectors import VectorParams, near_duplicate_vectors
 from tests.llm.support import corpus_sql, smallest_reachable
 from tests.support import assert_same_rows, rows
@@ -30,6 +31,14 @@ def turned(chance, unit, cosine):
     return cosine * unit + math.sqrt(1 - cosine**2) * aside / np.linalg.norm(aside)
 
 
+def brute_force(stored):
+    """The expected rows for vectors that are numbered from 0."""
+    units = stored / np.linalg.norm(stored.astype(float), axis=1, keepdims=True)
+    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
+    smallest = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
+    return [(n, linked[n].sum(), smallest[n], smallest[n] == n) for n in range(len(units))]
+
+
 @pytest.mark.parametrize("cosine", [0.2, 0.95])
 def test_estimates_are_unbiased_and_as_uncertain_as_they_claim(cosine):
     unit = np.eye(24)[0]
@@ -52,12 +61,28 @@ def test_chains_borderline_pairs_and_a_crowd_of_many_tiles_match_brute_force(spa
     for step in range(40):
         vectors.append(turned(chance, vectors[-1] if step else vectors[199], 0.96))
     stored = np.array(vectors, np.float32)
-    units = stored / np.linalg.norm(stored.astype(float), axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.95) & ~np.eye(len(units), dtype=bool)
-    smallest = smallest_reachable(range(len(units)), np.argwhere(linked).tolist())
-    expected = [(n, linked[n].sum(), smallest[n], smallest[n] == n) for n in range(len(units))]
     table = embeddings(spark, list(enumerate(stored)))
-    assert rows(near_duplicate_vectors(table, VectorParams(tile_rows=16))) == expected
+    assert rows(near_duplicate_vectors(table, VectorParams(tile_rows=16))) == brute_force(stored)
+
+
+def test_a_flood_of_near_copies_is_counted_exactly_without_pairing_its_tiles(spark, monkeypatch):
+    chance, axis = np.random.default_rng(2), np.eye(48)[0]
+    beside = turned(chance, axis, 0.952)
+    vectors = [turned(chance, axis, 0.998) for _ in range(1_000)]
+    vectors += vectors[:20] + [turned(chance, beside, 0.998) for _ in range(20)]
+    vectors += [turned(chance, axis, cosine) for cosine in [0.952, 0.97, 0, 0, 0] * 5]
+    dealt = []
+
+    def counting(cells, *arguments):
+        dealt.append(cells.count())
+        return map_groups(cells, *arguments)
+
+    monkeypatch.setattr("fraudlens.llm.vectors.map_groups", counting)
+    stored, params = np.array(vectors, np.float32), VectorParams(tile_rows=16)
+    table = embeddings(spark, list(enumerate(stored)))
+    assert rows(near_duplicate_vectors(table, params)) == brute_force(stored)
+    bands, _ = params.banding(len(stored))
+    assert max(dealt) < 4 * bands * len(stored)
 
 
 def test_odd_vectors_link_with_nothing_and_a_repeated_row_with_its_twin(spark):
