@@ -71,8 +71,9 @@ def similarity_components(
     """
     signatures = staged(_signatures(docs, _commonness(docs, params), params))
     named = signatures.where(F.isnotnull("doc_id"))
-    sets = staged(_family_sets(docs, named, _possible_links(named, params), params))
-    roots = _true_components(sets, params)
+    block_links = _block_links(named, params)
+    sets = staged(_family_sets(docs, named, block_links, params))
+    roots = _true_components(sets, _seekers(named, block_links, params), params)
     smallest = roots.groupBy("leader").agg(F.least(F.min("node"), "leader").alias("smallest"))
     rows = signatures.select("doc_id", "n_shingles", F.col("doc_id").alias("leader"))
     found = (
@@ -164,12 +165,8 @@ def _signatures(docs: DataFrame, commonness: np.ndarray, params: JaccardParams)
     return map_texts(docs, lambda: signatures, fields)
 
 
-def _possible_links(signatures: DataFrame, params: JaccardParams) -> DataFrame:
-    """Edges that connect every pair of similar documents, and few others.
-
-    A common shingle would make too large a block. It becomes a node of the graph instead, which
-    puts the documents that it stands for into one family.
-    """
+def _block_links(signatures: DataFrame, params: JaccardParams) -> DataFrame:
+    """Edges that connect all similar documents that share a rare shingle, and few others."""
     # Two sets meet in the size class of the smaller one.
     size = F.col("n_shingles")
     classes = F.sequence(
@@ -202,15 +199,29 @@ def _possible_links(signatures: DataFrame, params: JaccardParams) -> DataFrame:
             firsts.extend(start + first for first in found)
         yield _links(rows["doc_id"].to_numpy(), firsts)
 
-    crowds = signatures.select("doc_id", F.explode("common"))
-    links = map_groups(blocks, ["block"], link, _LINK_FIELDS, rank("doc_id"))
-    return staged(links.union(crowds).distinct())
+    return staged(map_groups(blocks, ["block"], link, _LINK_FIELDS, rank("doc_id")).distinct())
+
+
+def _seekers(signatures: DataFrame, block_links: DataFrame, params: JaccardParams) -> DataFrame:
+    """Ids among which every similar pair has at least one of its two.
+
+    A pair without a block link shares no rare shingle. Its smaller set can afford few of those:
+    a ninth of its size at 80 percent, as against the fifth that brings a set into a family.
+    """
+    spare = F.col("n_shingles") * (100 - params.percent) / (100 + params.percent)
+    mostly_common = signatures.where(F.size("rare") <= spare).select("doc_id")
+    return mostly_common.union(block_links.select(F.explode(F.array("a", "b"))))
 
 
 def _family_sets(
-    docs: DataFrame, signatures: DataFrame, links: DataFrame, params: JaccardParams
+    docs: DataFrame, signatures: DataFrame, block_links: DataFrame, params: JaccardParams
 ) -> DataFrame:
-    """The ``shingles`` of each document that has a ``family``, and that family's ``tiles``."""
+    """The ``shingles`` of each document that has a ``family``, and that family's ``tiles``.
+
+    A common shingle would make too large a block. It becomes a node of the graph instead, which
+    puts the documents that it stands for into one family.
+    """
+    links = block_links.union(signatures.select("doc_id", F.explode("common")))
     sizes = signatures.select("doc_id", "n_shingles", F.col("doc_id").alias("family"))
     members = follow(sizes, "family", component_roots(links))
     families = (
@@ -230,7 +241,7 @@ def _family_sets(
     return sets.where(F.col("n_shingles") > 0)
 
 
-def _true_components(sets: DataFrame, params: JaccardParams) -> DataFrame:
+def _true_components(sets: DataFrame, seekers: DataFrame, params: JaccardParams) -> DataFrame:
     """Map documents to the leaders of their components.
 
     At first each tile meets only the next. That settles families of up to two tiles, and unites
@@ -243,19 +254,29 @@ def _true_components(sets: DataFrame, params: JaccardParams) -> DataFrame:
     wide = sets.where(tiles > 2)
     if wide.isEmpty():
         return roots
-    links = _exact_links(_open_cells(wide, roots, params), ["family", "low", "high"], params)
+    open_cells = _open_cells(wide, roots, seekers, params)
+    links = _exact_links(open_cells, ["family", "low", "high"], params)
     new = follow(follow(links, "a", roots), "b", roots).where(F.col("a") != F.col("b"))
     return roots if new.isEmpty() else component_roots(new.union(roots))
 
 
-def _open_cells(sets: DataFrame, roots: DataFrame, params: JaccardParams) -> DataFrame:
-    """Deal sets to all pairs of tiles, ``low`` and ``high``, that are not within one component.
+def _open_cells(
+    sets: DataFrame, roots: DataFrame, seekers: DataFrame, params: JaccardParams
+) -> DataFrame:
+    """Deal sets to the pairs of tiles, ``low`` and ``high``, that may hold a new link.
 
-    A component of several tiles is a *part* of its own; the smaller ones share the part null.
+    There is none within a *part*. Each component of several tiles is one. The other documents
+    that are not ``seekers`` form another, such as pages that share only a template. All that
+    remain have the part null, which does meet itself.
     """
+    idle = sets.select("doc_id").subtract(seekers).withColumn("idle", F.lit("idle"))
     sets = follow(sets.drop("tiles").withColumn("leader", F.col("doc_id")), "leader", roots)
     large = sets.groupBy("leader").agg(_tiles(params).alias("tiles")).where(F.col("tiles") > 1)
-    sets = sets.join(lookup_side(large.selectExpr("leader", "leader AS part")), "leader", "left")
+    sets = (
+        sets.join(lookup_side(large.selectExpr("leader", "leader AS part")), "leader", "left")
+        .join(lookup_side(idle), "doc_id", "left")
+        .withColumn("part", F.coalesce(F.col("part").cast("string"), "idle"))
+    )
     parts = sets.groupBy("family", "part").agg(_tiles(params).alias("tiles"))
     meetings = (
         parts.toDF("family", "own_part", "own_tiles")

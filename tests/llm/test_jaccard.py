@@ -11,6 +11,7 @@ from fraudlens.llm import queries, signature_tree
 from fraudlens.llm.jaccard import JaccardParams, drop_near_duplicates, similarity_components
 from fraudlens.llm.queries_sql import JACCARD_COMPONENTS
 from fraudlens.llm.signature_tree import connected_sets
+from fraudlens.llm.tasks import map_groups
 from tests.llm.support import (
     corpus_sql,
     documents,
@@ -85,6 +86,27 @@ def test_chains_crowds_and_pairs_at_the_threshold_match_brute_force(spark, param
     assert rows(found) == expected
 
 
+def test_pages_of_one_template_meet_their_few_partners_but_not_each_other(spark, monkeypatch):
+    chance = random.Random(6)
+    shown, hidden = prose(chance, 60), prose(chance, 60)
+    # Each page is similar to its bare template, but not to another page.
+    texts = [f"{template} {prose(chance, 11)}" for template in (shown, hidden) * 300]
+    # Twins, and pages with just few enough words of their own to be similar.
+    texts += [shown, *(f"{text} too" for text in texts[1:9:2])]
+    texts += [f"{hidden} {n} {prose(chance, 6)}" for n in range(4)]
+    dealt = []
+
+    def counting(cells, *arguments):
+        dealt.append(cells.count())
+        return map_groups(cells, *arguments)
+
+    monkeypatch.setattr("fraudlens.llm.jaccard.map_groups", counting)
+    found = similarity_components(documents(spark, texts), JaccardParams(tile_shingles=800))
+    expected = components([shingles(text) for text in texts])
+    assert rows(found, "doc_id", "component_id") == list(enumerate(expected))
+    assert len(set(expected)) == 302 and max(dealt) < 8 * len(texts)
+
+
 def test_odd_rows_stay_alone_and_one_row_of_each_group_is_kept(spark):
     odd = odd_documents()
     copies = [(1, odd[4][1] + " and more"), (2, odd[-1][1]), (3, None)]
