@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.llm.arrays import byte_rows, mix, row_numbers, row_sums
+from fraudlens.llm.arrays import byte_rows, list_array, mix, offsets_of, row_numbers, row_sums
 from fraudlens.llm.tasks import Batches, chunks, map_batches, map_texts, sum_over_tasks, whole_text
 from fraudlens.llm.window_network import NetworkShape, WindowNetwork
 from fraudlens.llm.words import split_at_white
@@ -30,10 +30,10 @@ _COUNTING_CHUNK_BYTES = 4 * 2**20
 class LanguageModelParams:
     """The size of the model, and how it is trained.
 
-    The ``vocabulary`` most frequent words have their own probability, the first ``input_words``
-    also an embedding, and the first ``word_classes`` a class. The rarer words of a class share
-    their counts evenly. Training passes over every token ``epochs`` times; all tasks learn on
-    their own part, and their weights are averaged ``syncs`` times per epoch.
+    Every word has its own probability. Tasks hold the counts of the ``vocabulary`` most frequent
+    ones, of which the first ``input_words`` have an embedding and the first ``word_classes`` a
+    class; all other counts are joined. Training passes over every token ``epochs`` times; all
+    tasks learn on their own part, and their weights are averaged ``syncs`` times per epoch.
     """
 
     context: int = 2
@@ -65,7 +65,10 @@ DEFAULT_LANGUAGE_MODEL = LanguageModelParams()
 
 
 class Vocabulary:
-    """The *entries* of the model: the frequent words by rank, then a stand-in for each shape."""
+    """The *entries* of the model: the frequent words by rank, then a stand-in for each shape.
+
+    A stand-in has the share of one occurrence, which a rare word multiplies by its own count.
+    """
 
     def __init__(self, words: pa.Table, shapes: pa.Table, params: LanguageModelParams) -> None:
         self._keys, counts = words["key"].to_numpy(), words["count"].to_numpy()
@@ -75,6 +78,7 @@ class Vocabulary:
         self._inputs = np.where(rank < params.input_words, rank, params.input_words + shape)
         shape_class = params.word_classes + shape % params.shape_classes
         self.classes = np.where(rank < params.word_classes, rank, shape_class)
+        self.stands_in = np.arange(len(rank)) >= len(counts)
 
         def by_class(of_shapes: np.ndarray, amounts) -> np.ndarray:
             classes = params.word_classes + of_shapes % params.shape_classes
@@ -84,14 +88,13 @@ class Vocabulary:
         seen, known = shapes["shape"].to_numpy(), shape[: len(counts)]
         room = np.arange(params.network.classes) >= params.word_classes
         rare_tokens = by_class(seen, shapes["tokens"].to_numpy()) - by_class(known, counts) + room
-        rare_words = by_class(seen, shapes["words"].to_numpy()) - by_class(known, None) + 1
         frequent = np.bincount(self.classes[: len(counts)], counts, params.network.classes)
         self.class_counts = frequent + rare_tokens
-        each = np.concatenate([counts, (rare_tokens / rare_words)[self.classes[len(counts) :]]])
+        each = np.concatenate([counts, np.ones(_SHAPES)])
         self.log_share_of_class = np.log(each / self.class_counts[self.classes])
 
     def reader(self) -> Callable[[pa.Array], tuple[np.ndarray, ...]]:
-        """A function that gives each token's entry and context, and the offsets of each text."""
+        """A function that gives each token's key, entry and context, and each text's offsets."""
         ranks, reach = pd.Index(self._keys), self._context
         sides = np.delete(np.arange(-reach, reach + 1), reach)
 
@@ -102,15 +105,17 @@ class Vocabulary:
             places = np.arange(len(keys)) + reach * (row_numbers(offsets) + 1)
             spaced = np.full(len(keys) + reach * len(offsets), self._nothing)
             spaced[places] = self._inputs[entries]
-            return entries, np.stack([spaced[places + side] for side in sides], axis=1), offsets
+            contexts = np.stack([spaced[places + side] for side in sides], axis=1)
+            return keys, entries, contexts, offsets
 
         return read
 
 
 @dataclass(frozen=True, eq=False)
 class LanguageModel:
-    """A vocabulary and the network that was trained with it."""
+    """The ``count`` of every word's ``key``, a vocabulary, and the network trained with it."""
 
+    counts: DataFrame
     vocabulary: Vocabulary
     shape: NetworkShape
     weights: np.ndarray
@@ -120,22 +125,35 @@ class LanguageModel:
 
         The log-likelihood is the sum, in nats, over every token given its neighbours. A null or
         blank text has no tokens, log-likelihood 0 and a null perplexity. Repeated rows and rows
-        without an id are scored like any other.
+        without an id are scored like any other. A word that the corpus lacks counts as seen once.
         """
-        vocabulary = self.vocabulary
+        vocabulary, shape, weights = self.vocabulary, self.shape, self.weights
 
         def worker() -> Callable:
-            read, network = vocabulary.reader(), WindowNetwork(self.shape, self.weights)
+            read, network = vocabulary.reader(), WindowNetwork(shape, weights)
 
             def sums(texts: pa.Array) -> Sequence:
-                entries, contexts, offsets = read(texts)
+                keys, entries, contexts, offsets = read(texts)
                 of_class = network.log_probabilities(contexts, vocabulary.classes[entries])
                 each = of_class + vocabulary.log_share_of_class[entries]
-                return np.diff(offsets), row_sums(each, offsets)
+                rare = vocabulary.stands_in[entries]
+                rare_keys = list_array(keys[rare], offsets_of(row_sums(rare, offsets, np.int64)))
+                return np.diff(offsets), row_sums(each, offsets), rare_keys
 
             return sums
 
-        scored = map_texts(docs, worker, "n_tokens long, log_likelihood double")
+        partial = map_texts(docs, worker, "n_tokens long, of_entries double, rare array<long>")
+        # Ids may repeat or be null, so rows get numbers, which storing them makes stable.
+        partial = staged(partial.withColumn("row", F.monotonically_increasing_id()))
+        # The logarithm of a count of 1 adds nothing.
+        rare_sums = (
+            partial.select("row", F.explode("rare").alias("key"))
+            .join(self.counts.where(F.col("count") > 1), "key")
+            .groupBy("row")
+            .agg(F.sum(F.log("count")).alias("of_counts"))
+        )
+        total = (F.col("of_entries") + F.zeroifnull("of_counts")).alias("log_likelihood")
+        scored = partial.join(rare_sums, "row", "left").select("doc_id", "n_tokens", total)
         return scored.withColumn("perplexity", F.exp(-F.try_divide("log_likelihood", "n_tokens")))
 
 
@@ -146,25 +164,29 @@ def fit_language_model(
 
     The weights depend a little on how the documents are partitioned.
     """
-    vocabulary = _count_words(docs, params)
+    counts = _count_words(docs)
+    vocabulary = _vocabulary(counts, params)
     weights = params.network.initial_weights(vocabulary.class_counts, params.seed)
     slices, steps = F.pmod(F.xxhash64("doc_id"), F.lit(params.syncs)), params.epochs * params.syncs
     for step in range(steps):
         rate = params.learning_rate * (1 - step / steps)
         part = docs.where(slices == step % params.syncs)
         weights = _learn_and_average(part, vocabulary, weights, rate, params)
-    return LanguageModel(vocabulary, params.network, weights)
+    return LanguageModel(counts, vocabulary, params.network, weights)
 
 
-def _count_words(docs: DataFrame, params: LanguageModelParams) -> Vocabulary:
+def _count_words(docs: DataFrame) -> DataFrame:
     def task(batches: Batches) -> Iterator[Sequence]:
         for chunk in chunks(batches, limit=_COUNTING_CHUNK_BYTES):
             yield np.unique(_token_keys(chunk["text"])[0], return_counts=True)
 
     partial = map_batches(docs.select(whole_text().alias("text")), task, "key long, count long")
-    counts = staged(partial.groupBy("key").agg(F.sum("count").alias("count")))
+    return staged(partial.groupBy("key").agg(F.sum("count").alias("count")))
+
+
+def _vocabulary(counts: DataFrame, params: LanguageModelParams) -> Vocabulary:
     shapes = counts.groupBy(F.pmod("key", F.lit(_SHAPES)).alias("shape")).agg(
-        F.sum("count").alias("tokens"), F.count("*").alias("words")
+        F.sum("count").alias("tokens")
     )
     frequent = counts.orderBy(F.desc("count"), "key").limit(params.vocabulary)
     return Vocabulary(frequent.toArrow(), shapes.toArrow(), params)
@@ -184,7 +206,7 @@ def _learn_and_average(
 
         def batches() -> Iterator[tuple[np.ndarray, np.ndarray]]:
             for texts in parts:
-                entries, contexts, _ = read(texts)
+                _, entries, contexts, _ = read(texts)
                 classes, order = vocabulary.classes[entries], chance.permutation(len(entries))
                 for start in range(0, len(order), params.batch_tokens):
                     chosen = order[start : start + params.batch_tokens]

@@ -57,6 +57,23 @@ def test_the_probabilities_of_a_masked_token_add_up_to_one(spark):
     assert 0.5 < sum(map(math.exp, alone.values())) <= 1
 
 
+def test_every_word_is_scored_by_its_own_count_however_few_the_tasks_hold(spark):
+    corpus = documents(spark, [" ".join(WORDS[:n]) for n in range(1, 13)])
+    twice = (20, " ".join(WORDS * 2 + ["unseen"]))
+    docs = documents(spark, [*WORDS, twice, twice, (20, WORDS[5]), (None, WORDS[6]), (None, "")])
+
+    def scores(vocabulary):
+        params = LanguageModelParams(
+            vocabulary=vocabulary, input_words=2, word_classes=1, shape_classes=1, syncs=1
+        )
+        return [row[2] for row in rows(fit_language_model(corpus, params).score(docs))]
+
+    found = scores(2)
+    # All words but the first share a class, in which they occur from 11 times down to once.
+    assert np.exp(np.array(found[1:12]) - found[11]) == pytest.approx(np.arange(11, 0, -1))
+    assert found == pytest.approx(scores(len(WORDS)))
+
+
 def test_odd_rows_are_scored_on_all_their_tokens_and_on_nothing_else(spark, model):
     odd = odd_documents()
     found = rows(model.score(documents(spark, odd)))
