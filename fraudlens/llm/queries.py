@@ -41,8 +41,8 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Group the documents that share at least 80% of their five-word shingles."""
-    return similarity_components(Corpus(spark, sf_dir).documents())
+    """Group the documents that share at least 80% of their five-word shingles; count links."""
+    return similarity_components(Corpus(spark, sf_dir).documents(), count_links=True)
 
 
 def stored_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:

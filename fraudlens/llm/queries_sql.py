@@ -52,7 +52,8 @@ links AS (
     HAVING 100 * count(*) >= 80 * (one.size + other.size - count(*))
 ),
 {_SMALLEST_REACHABLE}
-SELECT id AS doc_id, len(shingles) AS n_shingles, component_id
+SELECT id AS doc_id, len(shingles) AS n_shingles, component_id,
+       (SELECT count(*) FROM links WHERE a = id AND b <> id) AS n_links
 FROM nodes JOIN components USING (id)
 """
 

@@ -122,6 +122,15 @@ def test_an_empty_table_gives_no_rows(spark):
     assert rows(drop_near_duplicates(documents(spark, []))) == []
 
 
+def test_the_query_counts_the_direct_links_of_each_document(spark, folder):
+    words = [f"word{n}" for n in range(16)]
+    chain = [" ".join(words[start : start + 14]) for start in range(3)]
+    docs = documents(spark, [*chain, chain[0], "all alone", None])
+    docs.select("doc_id", "text").write.parquet(f"{folder}/documents.parquet")
+    found = rows(queries.similar_documents(spark, folder), "doc_id", "component_id", "n_links")
+    assert found == [(0, 0, 2), (1, 0, 3), (2, 0, 1), (3, 0, 2), (4, 4, 0), (5, 5, 0)]
+
+
 def test_the_query_matches_its_sql(spark, data_dir):
     found = queries.similar_documents(spark, data_dir)
     assert_same_rows(found, corpus_sql(JACCARD_COMPONENTS, data_dir))
