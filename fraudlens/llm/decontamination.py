@@ -8,6 +8,7 @@ documents. Where two agree, the item-sized window around them is verified by exa
 
 Walks are short and restart at each word because one walk over a whole item drifts apart from its
 copy with the square of the number of edits. In text without spaces they restart at each character.
+Items that are too short for walks are found by their pieces instead.
 """
 
 import logging
@@ -15,8 +16,9 @@ import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import pairwise, starmap
+from itertools import islice, pairwise, product, starmap
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 from fraudlens.llm.arrays import GOLDEN, offsets_of, ranges, row_sums, run_offsets
 from fraudlens.llm.edit_distance import fewest_edits
 from fraudlens.llm.tasks import Batches, chunk_bounds, chunks, map_batches, where_text, whole_text
-from fraudlens.llm.words import Words, begins_character, plain_words, split_at_white
+from fraudlens.llm.words import SPACE, Words, begins_character, plain_words, split_at_white
 from fraudlens.workspace import staged
 
 logger = logging.getLogger(__name__)
@@ -50,11 +52,12 @@ _GRAM = 4
 class LeakParams:
     """An item has leaked if at most ``edit_share`` of its bytes must be edited to find it.
 
-    Items of fewer than ``min_bytes`` prove nothing and are never reported. Hashes are repeated
-    until they find ``target_recall`` of trial copies of the shortest items with the most edits
-    allowed; falling short of that after ``max_repetitions`` is logged as a warning. A copy without
-    edits is always found if it begins a word, or lies in a long word or in a script without
-    spaces. Each pass over the documents carries about ``block_bytes`` of items.
+    Items of at least ``min_bytes`` are found by walks. Their hashes are repeated until they find
+    ``target_recall`` of trial copies of the shortest items with the most edits allowed; falling
+    short of that after ``max_repetitions`` is logged as a warning. A copy without edits is always
+    found if it begins a word, or lies in a long word or in a script without spaces. Of a shorter
+    item every copy is found, edited or not, that consists of whole words or lies in such text.
+    Each pass over the documents carries about ``block_bytes`` of items.
     """
 
     edit_share: float = 0.1
@@ -179,6 +182,46 @@ class _Repetition:
         return starts, hashes, pointers
 
 
+class _Pieces:
+    """Short items, each cut into one piece more than it may have edits, so that one stays whole."""
+
+    def __init__(self, texts: Sequence[bytes], allowed: np.ndarray, chosen: np.ndarray) -> None:
+        spans = {}
+        for item in np.flatnonzero(chosen).tolist():
+            text, slack = texts[item].decode("latin-1"), int(allowed[item])
+            for start, end in pairwise(len(text) * n // (slack + 1) for n in range(slack + 2)):
+                # Where a copy may begin and end, counted from the last byte of its piece.
+                spans.setdefault(text[start:end], []).extend(
+                    (item, 1 - end + left, 1 - end + len(text) + right)
+                    for left, right in product(range(-slack, slack + 1), repeat=2)
+                    if abs(left) + abs(right) <= slack
+                )
+        self._automaton = ahocorasick.Automaton()
+        for number, piece in enumerate(spans):
+            self._automaton.add_word(piece, number)
+        self._automaton.make_automaton()
+        self._offsets = offsets_of([len(own) for own in spans.values()])
+        self._spans = np.concatenate(list(spans.values())).T
+
+    def candidates(self, words: Words) -> Iterator[list[int]]:
+        """A text, an item, and the begin and end of whole words around one of its pieces."""
+        (opens, closes), (begins, ends) = _word_edges(words), _text_bounds(words)
+        hits = self._automaton.iter(words.data.tobytes().decode("latin-1"))
+        while portion := list(islice(hits, _COLLISIONS_AT_ONCE)):
+            lasts, pieces = np.array(portion).T
+            low = self._offsets[pieces]
+            counts = self._offsets[pieces + 1] - low
+            for part in starmap(slice, chunk_bounds(counts, _COLLISIONS_AT_ONCE)):
+                item, to_begin, to_end = self._spans[:, ranges(low[part], counts[part])]
+                last = np.repeat(lasts[part], counts[part])
+                text = np.searchsorted(begins, last, "right") - 1
+                begin = np.maximum(last + to_begin, begins[text])
+                end = np.minimum(last + to_end, ends[text])
+                whole = opens.take(begin, mode="clip") & closes.take(end, mode="clip")
+                whole &= begin < end
+                yield from np.stack([text, item, begin, end], axis=1)[whole].tolist()
+
+
 class ItemIndex:
     """A block of benchmark items, ready to be looked for.
 
@@ -202,6 +245,10 @@ class ItemIndex:
         self.repetitions, self.recall = [], 1.0
         for own_steps in np.unique(steps[usable]):
             self._calibrate(words, usable & (steps == own_steps), own_steps, params, chance)
+        short = ~usable & (self._lengths > 0)
+        self._pieces = _Pieces(self._texts, self._allowed, short) if short.any() else None
+        if self._pieces:
+            logger.warning("%d items are so short that they may match by chance", short.sum())
 
     def leaks(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id and the fewest edits of every item in it."""
@@ -211,6 +258,11 @@ class ItemIndex:
             edits = fewest_edits(self._texts[item], words.data[begin:end].tobytes())
             if edits <= found[text].get(item, self._allowed[item]):
                 found[text][item] = edits
+        for text, item, begin, end in self._pieces.candidates(words) if self._pieces else ():
+            most = found[text].get(item, self._allowed[item])
+            edits = _whole_edits(self._texts[item], words.data[begin:end].tobytes(), most)
+            if edits <= most:
+                found[text][item] = edits
         return [[(self._ids[item], edits) for item, edits in leaks.items()] for leaks in found]
 
     def _calibrate(
@@ -286,6 +338,25 @@ def _walk_starts(words: Words) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
+def _word_edges(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Before which bytes a word may begin, and before which one may end."""
+    spaces = words.data == SPACE
+    edges = spaces.copy()
+    characters = np.flatnonzero(begins_character(words.data))
+    edges[characters[1:][words.data[characters[:-1]] >= _WIDE_LEAD]] = True
+    edges[_walk_starts(words)] = True
+    return edges & ~spaces, edges & ~np.roll(spaces, 1)
+
+
+def _whole_edits(item: bytes, copy: bytes, most: int) -> int:
+    """The edits between an item and all of a copy, exact up to ``most``.
+
+    Both are framed by more foreign bytes than so many edits can remove, which pins their ends.
+    """
+    head, tail = b"\xfe" * int(most + 1), b"\xff" * int(most + 1)
+    return fewest_edits(head + item + tail, head + copy + tail)
+
+
 def _text_bounds(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Where each text begins, and where it ends without its last space."""
     bounds = np.append(words.starts, len(words.data))[words.offsets]

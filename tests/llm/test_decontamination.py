@@ -118,6 +118,51 @@ def test_a_phrase_of_all_items_and_a_periodic_item_take_little_memory():
     assert peak < 64 * 2**20
 
 
+def test_the_shortest_items_are_found_as_whole_words():
+    index = ItemIndex(item_table(enumerate(["Cat", "hello world", "東京", "?!"])), LeakParams())
+    # Made-up texts, some of them deliberately corrupted.
+    expected = {
+        "a CAT.": [(0, 0)],
+        "": [],
+        "cats scat othello worldwide?!": [],
+        "hello": [],
+        "world": [],
+        "hello wurld and Hello, world!": [(1, 0)],
+        "say helloworld": [(1, 1)],
+        "私は東京のcatです": [(0, 0), (2, 0)],
+    }
+    assert [sorted(leaks) for leaks in index.leaks(pa.array([*expected]))] == [*expected.values()]
+
+
+@pytest.mark.parametrize("edit_share", [0.1, 0.25])
+def test_the_shortest_items_match_brute_force(edit_share):
+    chance = random.Random(14)
+
+    def words(count):
+        return ["".join(chance.choices("ab", k=chance.randint(1, 3))) for _ in range(count)]
+
+    def distance(item, copy):
+        row = list(range(len(copy) + 1))
+        for wanted in item:
+            above, row = row, [row[0] + 1]
+            for at, found in enumerate(copy):
+                row.append(min(above[at] + (wanted != found), above[at + 1] + 1, row[-1] + 1))
+        return row[-1]
+
+    items, texts = [" ".join(words(1 + n % 4)) for n in range(24)], [words(7) for _ in range(40)]
+    runs = [[" ".join(text[a:b]) for b in range(8) for a in range(b)] for text in texts]
+    truth = {
+        (row, item_id, edits)
+        for row, copies in enumerate(runs)
+        for item_id, item in enumerate(items)
+        if (edits := min(distance(item, copy) for copy in copies)) <= len(item) * edit_share
+    }
+    index = ItemIndex(item_table(enumerate(items)), LeakParams(edit_share=edit_share))
+    by_text = index.leaks(pa.array([" ".join(text) for text in texts]))
+    assert {(row, *leak) for row, leaks in enumerate(by_text) for leak in leaks} == truth
+    assert {0, 1} <= {edits for _, _, edits in truth}
+
+
 def test_a_recall_below_the_target_is_reported(caplog):
     items = item_table([(0, prose(random.Random(13), 12))])
     assert ItemIndex(items, LeakParams(max_repetitions=1)).recall < 0.995
@@ -138,12 +183,19 @@ def test_odd_rows_and_a_benchmark_of_several_blocks(spark):
     docs, params = documents(spark, clean + leaking), LeakParams(block_bytes=300)
     found = find_leaks(docs, benchmark, params)
     assert found.count() == len(clean + leaking)
+    holders = [(n, text) for n, text in clean + leaking if "ba" in (text or "").split()]
+    holders += [leaking[1]] * ("ba" in second.split() and leaking[1] not in holders)
+    with_short = found.where("array_contains(leaks.item_id, 5)")
+    assert rows(with_short, "doc_id") == in_order((n,) for n, _ in holders)
+    found = found.selectExpr("doc_id", "filter(leaks, leak -> NOT leak.item_id <=> 5) AS leaks")
     assert by_id(found.where("size(leaks) > 0"), "leaks.item_id", "leaks.edits") == {
         2: ([1], [0]),
         3: ([1, 2], [0, 0]),
         4: ([None], [0]),
     }
     kept = drop_leaks(docs, benchmark, params)
+    assert rows(kept, "doc_id", "text") == in_order(row for row in clean if row not in holders)
+    kept = drop_leaks(docs, benchmark.where("NOT item_id <=> 5"), params)
     assert kept.columns == docs.columns and rows(kept, "doc_id", "text") == in_order(clean)
     assert drop_leaks(docs, benchmark.limit(0)).count() == len(clean + leaking)
     assert find_leaks(documents(spark, []), benchmark).count() == 0
