@@ -23,7 +23,7 @@ from fraudlens.ml.examples import (
 )
 from fraudlens.ml.metrics import pr_auc
 from fraudlens.ml.registry import ModelRegistry, new_run
-from fraudlens.ml.training import fit_forest
+from fraudlens.ml.training import fit_forest, prepare_fit
 from fraudlens.operators.trailing import with_recent_distinct
 from fraudlens.schema import DOUBLE, EVENT_TIME, INT, LABEL, LONG, TIMESTAMP, record
 from fraudlens.session import side_by_side, small_frame
@@ -64,10 +64,13 @@ def grid_search(
     spark = history.sparkSession
     dealt = deal_into_folds(examples_of(history, params.features), folds, params.seed)
     total = dealt.count()
+    without = side_by_side(
+        spark, lambda fold: prepare_fit(dealt.where(F.col("fold") != fold), params), range(folds)
+    )
 
     def held_out_area(trial: tuple[ForestParams, int]) -> float:
-        shape, held_out = trial[0], F.col("fold") == trial[1]
-        return pr_auc(fit_forest(dealt.where(~held_out), shape).apply(dealt.where(held_out)))
+        shape, fold = trial
+        return pr_auc(fit_forest(without[fold], shape).apply(dealt.where(F.col("fold") == fold)))
 
     trials = list(product(shapes, range(folds)))
     areas = dict(zip(trials, side_by_side(spark, held_out_area, trials)))

@@ -18,8 +18,10 @@ from fraudlens.ml.forest import MAX_CELLS, Forest
 from fraudlens.schema import AMOUNT, FEATURES, LABEL
 from fraudlens.workspace import cut_lineage, new_folder
 
-# Every task of a fit sends a histogram per open tree node, so tasks should not be tiny.
-_ROWS_PER_TASK = 16_000
+# At each tree level, every task of a fit sends a histogram per open node, in one block for every
+# other task. So once there are enough tasks, they grow in size before they grow in number.
+_ENOUGH_TASKS = 24
+_SMALL_TASK_ROWS, _LARGE_TASK_ROWS = 16_000, 250_000
 # Declaring two classes saves MLlib a scan, and keeps both in a model that saw only one.
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -43,20 +45,56 @@ class FittedForest:
         return self.pipeline.transform(rows).select(*rows.columns, score.alias(name))
 
 
+@dataclass(frozen=True)
+class FitInput:
+    """The checkpointed ``rows`` that a fit learns from; ``large`` if they outgrow small tasks."""
+
+    rows: DataFrame
+    large: bool
+
+
+def prepare_fit(
+    rows: DataFrame, params: ForestParams = DEFAULT_FOREST, weight: str | None = None
+) -> FitInput:
+    """Lay out usable rows, optionally weighted, once for forests of any size and depth.
+
+    MLlib caches every row with a weight per tree and rereads them all at each tree level, which
+    is why ``params.max_fit_rows`` bounds the rows that it learns from.
+    """
+    total = rows.count()
+    if not total:
+        raise NoTrainingDataError("no usable payment to train on: is the history labelled?")
+    own_weight = F.col(weight) if weight else F.lit(1.0)
+    inputs = rows.select(*params.features, LABEL, own_weight.alias("weight"))
+    wanted = min(total, params.max_fit_rows)
+    sample = inputs.sample(wanted / total, params.seed)
+
+    tasks, order = math.ceil(wanted / _SMALL_TASK_ROWS), inputs.columns
+    if large := tasks > _ENOUGH_TASKS:
+        tasks = max(_ENOUGH_TASKS, math.ceil(wanted / _LARGE_TASK_ROWS))
+        # With the nearly unique amount last, neighbouring rows take like paths down the trees.
+        order = sorted(order, key=lambda name: name == AMOUNT)
+
+    # The bootstrap goes by row position, so that must not depend on the cluster or on retries.
+    # Copies are numbered, which spreads a flood of them over all tasks.
+    copy = F.explode(F.sequence(F.lit(1), "count")).alias("_copy")
+    numbered = sample.groupBy(*inputs.columns).count().select(*inputs.columns, copy)
+    dealt = numbered.repartition(tasks, *numbered.columns)
+    return FitInput(cut_lineage(dealt.drop("_copy").sortWithinPartitions(*order)), large)
+
+
 def fit_forest(
-    rows: DataFrame,
+    rows: DataFrame | FitInput,
     params: ForestParams = DEFAULT_FOREST,
     weight: str | None = None,
     path: str | None = None,
 ) -> FittedForest:
     """Fit a random forest on usable rows, optionally weighted, and save it to a new ``path``.
 
-    MLlib caches every row with a weight per tree and rereads them all at each tree level, which
-    is why ``params.max_fit_rows`` bounds the rows that it learns from.
+    Fits on the same rows can share the result of :func:`prepare_fit`, which holds the weights.
     """
-    spark, total = rows.sparkSession, rows.count()
-    if not total:
-        raise NoTrainingDataError("no usable payment to train on: is the history labelled?")
+    prepared = rows if isinstance(rows, FitInput) else prepare_fit(rows, params, weight)
+    spark = prepared.rows.sparkSession
     assembler = VectorAssembler(inputCols=list(params.features), outputCol="features")
     classifier = RandomForestClassifier(
         labelCol=LABEL,
@@ -64,21 +102,11 @@ def fit_forest(
         numTrees=params.num_trees,
         maxDepth=params.max_depth,
         seed=params.seed,
-        cacheNodeIds=True,
+        # This cache changes no tree, and keeps three more numbers per row and tree in memory.
+        cacheNodeIds=not prepared.large,
         checkpointInterval=-1,
     )
-    own_weight = F.col(weight) if weight else F.lit(1.0)
-    inputs = rows.select(*params.features, LABEL, own_weight.alias("weight"))
-    wanted = min(total, params.max_fit_rows)
-    sample = inputs.sample(wanted / total, params.seed)
-
-    # The bootstrap goes by row position, so that must not depend on the cluster or on retries.
-    # Copies are numbered, which spreads a flood of them over all tasks.
-    copy = F.explode(F.sequence(F.lit(1), "count")).alias("_copy")
-    numbered = sample.groupBy(*inputs.columns).count().select(*inputs.columns, copy)
-    dealt = numbered.repartition(math.ceil(wanted / _ROWS_PER_TASK), *numbered.columns)
-    fixed = cut_lineage(dealt.drop("_copy").sortWithinPartitions(*inputs.columns))
-    model = classifier.fit(assembler.transform(fixed.withMetadata(LABEL, _TWO_CLASSES)))
+    model = classifier.fit(assembler.transform(prepared.rows.withMetadata(LABEL, _TWO_CLASSES)))
 
     # A copy lacks the training summary, which would take the session along to every task.
     pipeline = PipelineModel([assembler, model.copy()])

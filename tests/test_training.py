@@ -7,6 +7,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from fraudlens.config import ForestParams
@@ -21,6 +22,7 @@ from fraudlens.plans import training
 from fraudlens.schema import FEATURES, HISTORY_SCHEMA
 from fraudlens.session import small_frame
 from fraudlens.sources.catalog import Catalog
+from fraudlens.workspace import cut_lineage
 from tests.support import at, counting_reads, payment, rows, stump_nodes
 
 SMALL = ForestParams(num_trees=4, max_depth=3)
@@ -74,6 +76,29 @@ def test_a_fit_learns_from_a_bounded_sample(history, bound, fitted_rows):
     assert root.n_legit + root.n_fraud == pytest.approx(fitted_rows, abs=3 * fitted_rows**0.5)
 
 
+def test_a_large_fit_takes_every_row_in_few_even_tasks_whatever_the_layout(spark, monkeypatch):
+    fit, seen = RandomForestClassifier.fit, []
+
+    def noting_fit(classifier, examples):
+        sizes = dict(rows(examples.groupBy(F.spark_partition_id()).count())).values()
+        even = max(sizes) < 1.1 * min(sizes)
+        seen.append((len(sizes), sum(sizes), even, classifier.getCacheNodeIds()))
+        return fit(classifier, examples)
+
+    monkeypatch.setattr(RandomForestClassifier, "fit", noting_fit)
+    flooded = spark.range(450_000).selectExpr("if(id < 150000, 0, id) AS id")
+    examples = flooded.selectExpr(
+        "id / 100 AS valor_pix",
+        "int(id % 24) AS hora_transacao",
+        "int(id % 101) AS score_conta_origem",
+        "int(id % 5) AS tipo_chave",
+        "int(id > 400000 AND id % 101 < 50) AS is_fraude",
+    )
+    one, other = (fit_forest(table, SMALL).nodes for table in (examples, examples.repartition(5)))
+    assert seen == [(24, 450_000, True, False)] * 2
+    assert rows(one) == rows(other)
+
+
 def test_a_night_reads_the_history_once_and_measures_on_all_held_out_rows(spark, history, folder):
     watched, reads = counting_reads(history)
     run = retrain(watched, ModelRegistry(spark, folder), replace(SMALL, max_fit_rows=200)).first()
@@ -141,6 +166,18 @@ def test_the_grid_search_logs_every_shape_and_prefers_the_one_that_fits(spark, h
     assert logged == [(row.num_trees, row.max_depth, row.mean_pr_auc, None) for row in found]
 
 
+def test_the_grid_search_lays_out_each_fold_once(spark, history, folder, monkeypatch):
+    stored = []
+
+    def noting_cut(examples):
+        stored.append(cut := cut_lineage(examples))
+        return cut
+
+    monkeypatch.setattr("fraudlens.ml.training.cut_lineage", noting_cut)
+    experiments.grid_search(history, ModelRegistry(spark, folder), (1, 2), (1,), folds=2)
+    assert len(stored) == 2 and sum(examples.count() for examples in stored) == 1500
+
+
 def test_a_backtest_does_not_learn_from_the_future(history):
     label = F.col("is_fraude")
     turned = F.when(F.col("event_time") >= at(500), 1 - label).otherwise(label)
