@@ -55,15 +55,17 @@ class CounterPolicy:
 class ForestParams:
     """Shape and inputs of a random forest.
 
-    A fit learns from a uniform sample of about ``max_fit_rows`` labelled rows, or from all if
-    there are fewer. Counts, scores and metrics always cover every row.
+    A fit learns from all labelled rows, unless ``max_fit_rows`` asks for a uniform sample of about
+    that many. Counts, scores and metrics always cover every row. More than ``max_single_rows``
+    rows reach MLlib as counts of like rows instead of one by one, which leaves none out.
     """
 
     num_trees: int = 50
     max_depth: int = 10
     seed: int = SEED
     features: tuple[str, ...] = FEATURES
-    max_fit_rows: int = 5_000_000
+    max_fit_rows: int | None = None
+    max_single_rows: int = 5_000_000
 
 
 DEFAULT_POLICY = CounterPolicy()

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fraudlens.config import DEFAULT_FOREST, ForestParams
 from fraudlens.errors import NoTrainingDataError
 from fraudlens.functions.payments import label_counts
+from fraudlens.ml.cells import Cells, count_cells, fit_on_cells
 from fraudlens.ml.forest import MAX_CELLS, Forest
 from fraudlens.schema import AMOUNT, FEATURES, LABEL
 from fraudlens.workspace import cut_lineage, new_folder
@@ -55,19 +56,21 @@ class FitInput:
 
 def prepare_fit(
     rows: DataFrame, params: ForestParams = DEFAULT_FOREST, weight: str | None = None
-) -> FitInput:
+) -> FitInput | Cells:
     """Lay out usable rows, optionally weighted, once for forests of any size and depth.
 
     MLlib caches every row with a weight per tree and rereads them all at each tree level, which
-    is why ``params.max_fit_rows`` bounds the rows that it learns from.
+    is why more than ``params.max_single_rows`` are counted per cell first.
     """
     total = rows.count()
     if not total:
         raise NoTrainingDataError("no usable payment to train on: is the history labelled?")
     own_weight = F.col(weight) if weight else F.lit(1.0)
     inputs = rows.select(*params.features, LABEL, own_weight.alias("weight"))
-    wanted = min(total, params.max_fit_rows)
+    wanted = total if params.max_fit_rows is None else min(total, params.max_fit_rows)
     sample = inputs.sample(wanted / total, params.seed)
+    if wanted > params.max_single_rows:
+        return count_cells(sample, params.features)
 
     tasks, order = math.ceil(wanted / _SMALL_TASK_ROWS), inputs.columns
     if large := tasks > _ENOUGH_TASKS:
@@ -84,7 +87,7 @@ def prepare_fit(
 
 
 def fit_forest(
-    rows: DataFrame | FitInput,
+    rows: DataFrame | FitInput | Cells,
     params: ForestParams = DEFAULT_FOREST,
     weight: str | None = None,
     path: str | None = None,
@@ -93,7 +96,7 @@ def fit_forest(
 
     Fits on the same rows can share the result of :func:`prepare_fit`, which holds the weights.
     """
-    prepared = rows if isinstance(rows, FitInput) else prepare_fit(rows, params, weight)
+    prepared = prepare_fit(rows, params, weight) if isinstance(rows, DataFrame) else rows
     spark = prepared.rows.sparkSession
     assembler = VectorAssembler(inputCols=list(params.features), outputCol="features")
     classifier = RandomForestClassifier(
@@ -103,10 +106,14 @@ def fit_forest(
         maxDepth=params.max_depth,
         seed=params.seed,
         # This cache changes no tree, and keeps three more numbers per row and tree in memory.
-        cacheNodeIds=not prepared.large,
+        cacheNodeIds=isinstance(prepared, FitInput) and not prepared.large,
         checkpointInterval=-1,
     )
-    model = classifier.fit(assembler.transform(prepared.rows.withMetadata(LABEL, _TWO_CLASSES)))
+    examples = assembler.transform(prepared.rows.withMetadata(LABEL, _TWO_CLASSES))
+    if isinstance(prepared, Cells):
+        model = fit_on_cells(classifier, replace(prepared, rows=examples))
+    else:
+        model = classifier.fit(examples)
 
     # A copy lacks the training summary, which would take the session along to every task.
     pipeline = PipelineModel([assembler, model.copy()])
