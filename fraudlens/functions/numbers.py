@@ -4,8 +4,9 @@ import math
 from bisect import bisect_left
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 _MAX_LISTED_INTEGERS = 1024
 
@@ -28,6 +29,12 @@ def integer_bin_number(name: str, edges: Sequence[float]) -> Column:
     return F.expr(f"get(array({bins}), int(least(greatest(`{name}`, {low}), {high}) - ({low})))")
 
 
+def bin_number_in(rows: DataFrame, name: str, edges: Sequence[float]) -> Column:
+    """:func:`bin_number` in the shortest form that suits the type of a table's column."""
+    whole = isinstance(rows.schema[name].dataType, IntegralType)
+    return (integer_bin_number if whole else bin_number)(name, edges)
+
+
 def upper_edge(name: str, edges: Sequence[float]) -> Column:
     """The least of the ascending ``edges`` that a column's value does not exceed, or infinity.
 

@@ -18,7 +18,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.functions.numbers import bin_number
+from fraudlens.functions.numbers import bin_number_in
 from fraudlens.operators.skew import with_running
 from fraudlens.schema import LONG, record
 from fraudlens.session import side_by_side
@@ -42,7 +42,7 @@ def count_cells(rows: DataFrame, features: Sequence[str]) -> Cells:
     """Count the rows that agree in the bin of every feature and in all their other columns."""
     edges = split_points(rows, features)
     # Bins count from 1, because MLlib does not look for zeros but estimates their number.
-    bins = {name: bin_number(name, cuts) + 1 for name, cuts in edges.items()}
+    bins = {name: bin_number_in(rows, name, cuts) + 1 for name, cuts in edges.items()}
     counts, size = cut_and_measure(rows.withColumns(bins).groupBy(*rows.columns).count())
     dealt = counts.repartition(math.ceil(size / _CELLS_PER_TASK), *rows.columns)
     return Cells(cut_lineage(dealt.sortWithinPartitions(*rows.columns)), edges)

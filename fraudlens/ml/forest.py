@@ -9,10 +9,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegralType
+from pyspark.sql.types import ArrayType
 
 from fraudlens.errors import NoModelError
-from fraudlens.functions.numbers import bin_number, integer_bin_number
+from fraudlens.functions.numbers import bin_number_in
 from fraudlens.functions.payments import all_present
 from fraudlens.schema import DOUBLE, FEATURES, INT, LONG, record
 from fraudlens.session import small_frame
@@ -116,18 +116,20 @@ class Forest:
         score = self._looked_up(rows) if self.cells <= max_cells else self._walked()
         return rows.withColumn(name, F.when(all_present(self.features), score))
 
-    def _looked_up(self, rows: DataFrame) -> Column:
-        cell = F.lit(0)
+    def cell_number(self, rows: DataFrame) -> Column:
+        """The number of the cell in which a complete row lies."""
+        cell = F.lit(0).cast("int" if self.cells < 2**31 else "bigint")
         for name, edges in self.edges.items():
-            whole = isinstance(rows.schema[name].dataType, IntegralType)
-            find_bin = integer_bin_number if whole else bin_number
-            cell = cell * (len(edges) + 1) + find_bin(name, edges)
+            cell = cell * (len(edges) + 1) + bin_number_in(rows, name, edges)
+        return cell
+
+    def _looked_up(self, rows: DataFrame) -> Column:
         spark = rows.sparkSession
         if (application := spark.sparkContext.applicationId) not in self._score_tables:
             schema = record(scores=ArrayType(DOUBLE))
             table = small_frame(spark, [{"scores": self._cell_scores()}], schema)
             self._score_tables[application] = table.scalar()
-        return F.get(self._score_tables[application], cell)
+        return F.get(self._score_tables[application], self.cell_number(rows))
 
     def _cell_scores(self) -> np.ndarray:
         """Add each leaf's share to the box of cells that leads to it."""

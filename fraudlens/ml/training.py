@@ -16,6 +16,7 @@ from fraudlens.errors import NoTrainingDataError
 from fraudlens.functions.payments import label_counts
 from fraudlens.ml.cells import Cells, count_cells, fit_on_cells
 from fraudlens.ml.forest import MAX_CELLS, Forest
+from fraudlens.operators.skew import lookup_side
 from fraudlens.schema import AMOUNT, FEATURES, LABEL
 from fraudlens.workspace import cut_lineage, new_folder
 
@@ -37,7 +38,9 @@ class FittedForest:
 
     def apply(self, rows: DataFrame, name: str = "score") -> DataFrame:
         """Score complete rows in the JVM: by lookup, or by MLlib if there are too many cells."""
-        score = self.forest.apply if self.forest.cells <= MAX_CELLS else self.apply_pipeline
+        if self.forest.cells <= MAX_CELLS:
+            return self.forest.apply(rows, name)
+        score = self._apply_per_cell if self.forest.cells < 2**63 else self.apply_pipeline
         return score(rows, name)
 
     def apply_pipeline(self, rows: DataFrame, name: str = "score") -> DataFrame:
@@ -45,6 +48,14 @@ class FittedForest:
         score = vector_to_array(F.col("rawPrediction"))[1] / len(self.forest.roots)
         return self.pipeline.transform(rows).select(*rows.columns, score.alias(name))
 
+    def _apply_per_cell(self, rows: DataFrame, name: str) -> DataFrame:
+        """Walk the trees once for each cell that holds rows, since those all score alike."""
+        placed = rows.withColumn("_cell", self.forest.cell_number(rows))
+        corner = (F.min(feature).alias(feature) for feature in self.forest.features)
+        scores = self.apply_pipeline(placed.groupBy("_cell").agg(*corner), name)
+        scored = placed.join(lookup_side(scores.select("_cell", name)), "_cell", "left")
+        return scored.select(*rows.columns, name)
+
 
 @dataclass(frozen=True)
 class FitInput:

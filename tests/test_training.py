@@ -62,6 +62,22 @@ def test_a_stored_forest_scores_like_the_weighted_mllib_model(history):
     assert largest_gap(fitted.forest.apply(fitted.apply_pipeline(weighted, "other"))) < 1e-12
 
 
+def test_a_forest_too_fine_for_a_lookup_is_walked_once_per_occupied_cell(history, monkeypatch):
+    fitted, transform, walked = fit_forest(usable(history), SMALL), PipelineModel.transform, []
+    expected = fitted.apply_pipeline(usable(history), "other")
+
+    def noting_transform(pipeline, examples):
+        walked.append(examples.count())
+        return transform(pipeline, examples)
+
+    monkeypatch.setattr(PipelineModel, "transform", noting_transform)
+    monkeypatch.setattr("fraudlens.ml.training.MAX_CELLS", 0)
+    scored = fitted.apply(expected)
+    assert scored.columns == [*expected.columns, "score"]
+    assert (scored.where("score = other").count(), scored.count()) == (1500, 1500)
+    assert 0 < sum(walked) <= fitted.forest.cells < 1500
+
+
 def test_a_fit_does_not_depend_on_how_the_rows_are_laid_out(history):
     examples = usable(history)
     one, other = (fit_forest(table, SMALL).forest for table in (examples, examples.repartition(5)))
