@@ -8,10 +8,13 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fraudlens.config import ForestParams
+from fraudlens.jobs.upkeep import run_upkeep
 from fraudlens.ml.cells import split_points
+from fraudlens.ml.registry import ModelRegistry
 from fraudlens.ml.training import fit_forest, prepare_fit
-from fraudlens.schema import FEATURES
-from tests.support import rows
+from fraudlens.schema import ARCHIVE_SCHEMA, FEATURES, HISTORY_SCHEMA, REPORT_SCHEMA
+from fraudlens.session import small_frame
+from tests.support import at, payment, rows
 
 COUNTED = ForestParams(num_trees=3, max_depth=4, max_single_rows=0)
 
@@ -73,3 +76,20 @@ def test_a_forest_grown_on_counts_is_repeatable_and_loads_as_one_model(spark, fo
     assert (tuple(assembler.getInputCols()), trees.getNumTrees) == (FEATURES, 3)
     scored = fitted.forest.apply(loaded.apply_pipeline(table, "other"))
     assert scored.agg(F.max(F.abs(F.col("score") - F.col("other")))).first()[0] < 1e-12
+
+
+def test_the_upkeep_registers_a_forest_grown_on_counts(spark, folder):
+    sent = [payment(n, txn_id=n, hora_transacao=n % 24, is_fraude=0) for n in range(1200)]
+    late = (row["txn_id"] for row in sent if row["hora_transacao"] > 20)
+    reports = [{"report_id": n, "txn_id": n, "is_fraude": 1, "reported_at": at(n)} for n in late]
+    registry = ModelRegistry(spark, f"{folder}/registry")
+    (day,) = run_upkeep(
+        small_frame(spark, sent[:1000], HISTORY_SCHEMA),
+        small_frame(spark, [{**row, "msg_id": row["txn_id"]} for row in sent], ARCHIVE_SCHEMA),
+        small_frame(spark, reports, REPORT_SCHEMA),
+        registry,
+        folder,
+        replace(COUNTED, num_trees=1),
+    ).collect()
+    assert (day.usable_rows, day.usable_frauds, day.model_version, day.pr_auc) == (1200, 150, 1, 1)
+    assert list(registry.load().forest.edges["hora_transacao"]) == [20.5]
