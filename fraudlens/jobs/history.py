@@ -1,5 +1,7 @@
 """Upkeep of the payment history. No job here changes its source."""
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
@@ -20,6 +22,7 @@ from fraudlens.schema import (
     TIMESTAMP,
     record,
 )
+from fraudlens.session import bulk_settings, side_by_side
 from fraudlens.sources.append_table import AppendTable
 from fraudlens.sources.batch_table import BatchTable, write_version
 from fraudlens.sources.history import SAME_MESSAGE, DatedArchive
@@ -53,7 +56,8 @@ class CompactHistory:
             .hint("rebalance", "event_date")
             .sortWithinPartitions("event_date", EVENT_TIME)
         )
-        self._table.write(laid_out, partition_by=["event_date"], audit=check_size)
+        with bulk_settings(history.sparkSession):
+            self._table.write(laid_out, partition_by=["event_date"], audit=check_size)
         return self._table.newest_folder()
 
     def read(self) -> DataFrame:
@@ -84,11 +88,19 @@ class Backfill:
         ``history`` is copied at the first merge only. Payments without a ``txn_id`` cannot be
         checked against it and are set aside.
         """
-        self.merged.write(history, 0)
-        before = self.merged.read()
-        payments = staged(payments.select(*ARCHIVE_SCHEMA.names))
-        self.unidentified.add_new(payments.where(F.isnull("txn_id")), SAME_MESSAGE)
-        inserted = self.merged.write(missing_from(before, payments))
+        spark = self.merged.spark
+        with bulk_settings(spark):
+            storing = (
+                lambda: staged(payments.select(*ARCHIVE_SCHEMA.names)),
+                lambda: self.merged.write(history, 0),
+            )
+            dump, _ = side_by_side(spark, call, storing)
+            before = self.merged.read()
+            adding = (
+                lambda: self.merged.write(missing_from(before, dump)),
+                lambda: self.unidentified.add_new(dump.where(F.isnull("txn_id")), SAME_MESSAGE),
+            )
+            inserted, _ = side_by_side(spark, call, adding)
         return (
             before.withColumn("new", F.lit(False))
             .unionByName(inserted.withColumn("new", F.lit(True)))
@@ -115,8 +127,9 @@ class Relabelling:
 
     def merge(self, history: DataFrame, reports: DataFrame) -> DataFrame:
         """Take in new reports, then store and return the history with its latest verdicts."""
-        known = self.verdicts.write(verdicts(self.verdicts.latest().unionByName(reports)))
-        return self.copies.write(relabel(history, known))
+        with bulk_settings(history.sparkSession):
+            known = self.verdicts.write(verdicts(self.verdicts.latest().unionByName(reports)))
+            return self.copies.write(relabel(history, known))
 
     def waiting(self, history: DataFrame) -> DataFrame:
         """The verdicts whose payment is not in the history yet."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from fraudlens.config import DEFAULT_FOREST, SEED, TRAIN_SHARE, ForestParams
 from fraudlens.functions.payments import is_usable, label_counts
 from fraudlens.schema import EVENT_TIME, FEATURES, LABEL
+from fraudlens.session import bulk_settings
 from fraudlens.workspace import staged
 
 TRAIN, TEST = "train", "test"
@@ -40,7 +41,8 @@ def split_examples(history: DataFrame, params: ForestParams = DEFAULT_FOREST) ->
 def split_at_random(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = SEED) -> DataFrame:
     """Store the rows with ``split``: ``train`` for about ``share`` of them, else ``test``."""
     drawn = F.when(F.col("draw") < share, TRAIN).otherwise(TEST)
-    return staged(_with_draw(rows, seed).withColumn("split", drawn).drop("draw"))
+    with bulk_settings(rows.sparkSession):
+        return staged(_with_draw(rows, seed).withColumn("split", drawn).drop("draw"))
 
 
 def split_by_time(rows: DataFrame, cutoff: datetime) -> DataFrame:
