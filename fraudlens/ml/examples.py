@@ -42,7 +42,7 @@ def split_at_random(rows: DataFrame, share: float = TRAIN_SHARE, seed: int = SEE
     """Store the rows with ``split``: ``train`` for about ``share`` of them, else ``test``."""
     drawn = F.when(F.col("draw") < share, TRAIN).otherwise(TEST)
     with bulk_settings(rows.sparkSession):
-        return staged(_with_draw(rows, seed).withColumn("split", drawn).drop("draw"))
+        return _stored_with(rows, "split", drawn, seed)
 
 
 def split_by_time(rows: DataFrame, cutoff: datetime) -> DataFrame:
@@ -52,8 +52,7 @@ def split_by_time(rows: DataFrame, cutoff: datetime) -> DataFrame:
 
 def deal_into_folds(rows: DataFrame, folds: int, seed: int = SEED) -> DataFrame:
     """Store the rows with ``fold``, from 0 to ``folds - 1``, at random."""
-    fold = F.floor(F.col("draw") * folds)
-    return staged(_with_draw(rows, seed).withColumn("fold", fold).drop("draw"))
+    return _stored_with(rows, "fold", F.floor(F.col("draw") * folds), seed)
 
 
 def side(rows: DataFrame, name: str) -> DataFrame:
@@ -69,8 +68,31 @@ def with_class_weight(rows: DataFrame) -> DataFrame:
     return rows.withColumn("weight", F.when(F.col("split") == TRAIN, weight))
 
 
-def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
-    """Add ``draw``, uniform in [0, 1): a hash of the row and of its number among its copies.
+def _stored_with(rows: DataFrame, name: str, drawn: Column, seed: int) -> DataFrame:
+    """Store the rows with the column ``name``, which ``drawn`` derives from each one's ``draw``.
+
+    Equal rows are counted once, and one task numbers the first copies of each. What remains of a
+    flood is found in the stored counts and spread over further tasks.
+    """
+    copies, first, step = F.col("_copies"), F.col("_first"), F.lit(_COPIES_PER_TASK)
+
+    def store(portions: DataFrame) -> DataFrame:
+        numbers = F.explode(F.sequence(first, F.least(first + step - 1, copies)))
+        numbered = portions.withColumn("_copy", numbers).withColumn("draw", _draw(rows, seed))
+        return staged(numbered.select(*rows.columns, copies, drawn.alias("_drawn")))
+
+    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    stored = store(groups.withColumn("_first", F.lit(1)))
+    floods = stored.where(copies > step).drop("_drawn")
+    if floods.count():
+        rest = floods.distinct().withColumn("_first", F.explode(F.sequence(step + 1, copies, step)))
+        tasks = rows.sparkSession.sparkContext.defaultParallelism
+        stored = stored.union(store(rest.repartition(tasks, "_first", *rows.columns)))
+    return stored.withColumn(name, F.col("_drawn")).drop("_copies", "_drawn")
+
+
+def _draw(rows: DataFrame, seed: int) -> Column:
+    """A number uniform in [0, 1): a hash of the row and of ``_copy``, its number among its copies.
 
     Unlike ``randomSplit``, it survives retried tasks, another cluster size and rewritten files.
     A flood of copies is divided like any other rows and moves none of those. The label is not
@@ -79,19 +101,4 @@ def _with_draw(rows: DataFrame, seed: int) -> DataFrame:
     content = [name for name in rows.columns if name != LABEL]
     # The hash passes over nulls, so their places are hashed as well.
     bits = F.xxhash64(F.lit(seed), "_copy", *content, *map(F.isnull, content))
-    draw = F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / 2**_DRAW_BITS
-    return _numbered_copies(rows).select(*rows.columns, draw.alias("draw"))
-
-
-def _numbered_copies(rows: DataFrame) -> DataFrame:
-    """Add ``_copy``, from 1 among equal rows; the numbering of a flood is spread over tasks."""
-    groups = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    copies, first = F.col("_copies"), F.col("_first")
-    few = groups.where(copies <= _COPIES_PER_TASK).withColumn("_first", F.lit(1))
-    many = (
-        groups.where(copies > _COPIES_PER_TASK)
-        .withColumn("_first", F.explode(F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_TASK))))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_first", *rows.columns)
-    )
-    numbers = F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, copies))
-    return few.unionByName(many).withColumn("_copy", F.explode(numbers))
+    return F.shiftrightunsigned(bits, 64 - _DRAW_BITS) / 2**_DRAW_BITS

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from fraudlens.jobs.history import Backfill, CompactHistory, Relabelling
+from fraudlens.ml import examples
 from fraudlens.operators.history import missing_from, relabel
 from fraudlens.operators.membership import may_be_in
 from fraudlens.schema import ARCHIVE_SCHEMA, HISTORY_SCHEMA, REPORT_SCHEMA
 from fraudlens.session import bulk_settings, overridden, small_frame
+from fraudlens.workspace import staged
 from tests.support import payment, physical_plan, report, rows
 
 TIMESTAMP_TYPE = "spark.sql.parquet.outputTimestampType"
@@ -41,6 +43,25 @@ def test_a_backfill_shuffles_few_ids_that_the_dump_does_not_name(spark):
     assert 200 <= shuffled < 2500
 
 
+def test_a_split_groups_its_rows_once(spark, monkeypatch):
+    plans = []
+
+    def recorded(frame):
+        plans.append(physical_plan(frame))
+        return staged(frame)
+
+    monkeypatch.setattr(examples, "staged", recorded)
+    assert examples.split_at_random(spark.range(1000).selectExpr("id % 900 AS a")).count() == 1000
+    assert "".join(plans).count("[count(1)]") == 1
+
+
+def test_a_split_is_the_same_however_floods_are_portioned(spark, monkeypatch):
+    table = spark.range(1000).selectExpr("nullif(int(sqrt(2 * id)), 30) AS a")
+    whole = rows(examples.split_at_random(table))
+    monkeypatch.setattr(examples, "_COPIES_PER_TASK", 10)
+    assert rows(examples.split_at_random(table)) == whole
+
+
 @pytest.mark.parametrize("max_words", [1, 16, 1000])
 def test_the_id_filter_loses_no_id_however_full_it_is(spark, monkeypatch, max_words):
     monkeypatch.setattr(f"{may_be_in.__module__}.MAX_WORDS", max_words)
@@ -76,3 +97,12 @@ def test_bulk_settings_give_way_to_the_sessions_own(spark):
         with bulk_settings(spark):
             assert spark.conf.get(TIMESTAMP_TYPE) == "INT96"
         assert spark.conf.get(TIMESTAMP_TYPE) == "INT96"
+
+
+def test_bulk_writes_keep_dictionaries_only_for_columns_with_few_values(spark, folder):
+    sent = [payment(0, txn_id=1, account_id=2, pay_key="k")] * 500
+    CompactHistory(spark, folder).rewrite(small_frame(spark, sent, HISTORY_SCHEMA))
+    (path,) = Path(folder).rglob("*.parquet")
+    columns = pq.read_metadata(path).row_group(0).to_dict()["columns"]
+    coded = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert coded == {"hora_transacao", "score_conta_origem", "tipo_chave", "is_fraude"}
